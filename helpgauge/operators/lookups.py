@@ -1,0 +1,39 @@
+"""Use a derived table that is usually small, without assuming that it is."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from helpgauge.sources.folders import materialize
+
+SMALL_ROWS_SETTING = "spark.helpgauge.smallTableRows"
+DEFAULT_SMALL_ROWS = 500_000
+SMALL_BYTES = 64 * 2**20
+SALTS = 64
+
+
+def fetch_if_small(rows: DataFrame) -> pa.Table | None:
+    """All of `rows` as a local table, or None if they are too many or too large for that."""
+    most = int(rows.sparkSession.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
+    fetched = rows.limit(most + 1).toArrow()
+    return fetched if fetched.num_rows <= most and fetched.nbytes <= SMALL_BYTES else None
+
+
+class Lookup:
+    """A table with one row per key, computed once, to be joined to facts with very uneven keys."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
+        fetched = fetch_if_small(rows)
+        self._key = list(key)
+        self._is_small = fetched is not None
+        self.rows = rows.sparkSession.createDataFrame(fetched, rows.schema) if self._is_small else materialize(rows)
+
+    def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Join by broadcast if the table proved small, and otherwise by a salted shuffle."""
+        if self._is_small:
+            return facts.join(F.broadcast(self.rows), self._key, how)
+        salted = facts.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
+        copies = self.rows.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        return salted.join(copies, [*self._key, "_salt"], how).drop("_salt")
