@@ -1,13 +1,36 @@
-"""Turn Spark SQL expressions into named columns."""
+"""General column helpers."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for use in `select` and `agg`.
 
-    An expression given as text reaches the JVM in one call, where `Column` operators take
-    several each. That matters to the streaming jobs, which build their plans anew in every run.
+def evaluated_once(value: Column) -> Column:
+    """`value` as a column that Spark computes once per row.
+
+    Spark copies a plain projection into every filter on it, which doubles the cost of parsing.
+    It cannot do that through a generator, while filters on other columns still run first.
     """
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    return F.explode(F.array(value))
+
+
+def quotient(dividend: ColumnOrName, divisor: int) -> Column:
+    """Integer division, rounding towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def bucket_of(columns: Sequence[ColumnOrName], buckets: Column | int) -> Column:
+    """An evenly spread number below `buckets`, the same in every attempt of a task."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+
+def is_true(condition: Column) -> Column:
+    """`condition` with null read as false."""
+    return condition.eqNullSafe(True)

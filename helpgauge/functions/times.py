@@ -1,10 +1,13 @@
-"""Event-time arithmetic. Each function takes and returns Spark SQL expression text.
+"""Event-time arithmetic. It is all in UTC, whatever the time zone of the session."""
 
-Everything here is in UTC and gives the same answer under any session time zone.
-"""
+from datetime import timedelta
 
-from datetime import UTC, datetime, timedelta
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import ColumnOrName, as_column, quotient
+
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -14,13 +17,12 @@ WEEK = timedelta(weeks=1)
 # The only accepted layout of an event time: yyyy-MM-dd HH:mm:ss, from year 1 on.
 _EVENT_TIME_LAYOUT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_CLOCK_AT_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def interval(span: timedelta) -> str:
@@ -28,63 +30,64 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def time_literal(moment: datetime) -> str:
-    """A timestamp constant for a datetime that carries its time zone."""
-    return f"timestamp_micros({micros(moment - _EPOCH)})"
+def instant(since_epoch: int) -> Column:
+    """A constant time, given in microseconds since the epoch."""
+    return F.timestamp_micros(F.lit(since_epoch))
 
 
-def parse_event_time(text: str) -> str:
+def parse_event_time(text: ColumnOrName) -> Column:
     """The time that `text` spells exactly, or null for other layouts and impossible dates."""
-    # Spark folds this IF away, so UTC sessions do not pay for parsing a zone in every row.
-    zoned = f"IF(current_timezone() IN ('UTC', 'Etc/UTC'), {text}, concat({text}, 'Z'))"
-    return f"IF({text} RLIKE r'{_EVENT_TIME_LAYOUT}', try_cast({zoned} AS TIMESTAMP_LTZ), NULL)"
+    text = as_column(text)
+    # Spark folds this choice away, so UTC sessions do not pay for parsing a zone in every row.
+    in_utc = F.current_timezone().isin("UTC", "Etc/UTC")
+    zoned = F.when(in_utc, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_EVENT_TIME_LAYOUT), zoned.try_cast("timestamp_ltz"))
 
 
-def shifted(time: str, span: timedelta) -> str:
+def shifted(time: ColumnOrName, span: timedelta) -> Column:
     """`time` moved by `span`, which may be negative."""
-    return f"timestamp_micros(unix_micros({time}) + {micros(span)})"
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
-def floored(time: str, span: timedelta) -> str:
+def period_start(time: ColumnOrName, span: timedelta) -> Column:
     """The start of the epoch-aligned period of length `span` that holds `time`."""
-    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {micros(span)}))"
+    return F.timestamp_micros(_rounded_down(time, span))
 
 
-def period_no(time: str, span: timedelta) -> str:
+def period_no(time: ColumnOrName, span: timedelta) -> Column:
     """The number of that period, counted from the epoch and negative before it."""
-    return f"(unix_micros({floored(time, span)}) div {micros(span)})"
+    return quotient(_rounded_down(time, span), micros(span))
 
 
-def utc_date(time: str) -> str:
-    """The UTC calendar date of `time`."""
-    return f"date_from_unix_date(int({period_no(time, DAY)}))"
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The microseconds from `start` to `end`, negative if `end` comes first."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
-
-
-def seconds_between(start: str, end: str) -> str:
-    """The whole seconds from `start` to `end`."""
-    return f"({micros_between(start, end)} div {micros(SECOND)})"
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def minutes_between(start: str, end: str) -> str:
-    """The whole minutes from `start` to `end`: elapsed time, not minute marks passed."""
-    return f"({micros_between(start, end)} div {micros(MINUTE)})"
+def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
+    """The whole units from `start` to `end`: 359 seconds are five minutes, wherever they begin."""
+    return quotient(micros_between(start, end), micros(unit))
 
 
-def sooner_than(start: str, end: str, span: timedelta) -> str:
-    """Whether less than `span` passes from `start` to `end`."""
-    return f"({micros_between(start, end)} < {micros(span)})"
+def sooner_than(start: ColumnOrName, end: ColumnOrName, span: timedelta) -> Column:
+    """Whether less than `span` passes from `start` to `end`. False if either is null."""
+    return F.coalesce(micros_between(start, end) < micros(span), F.lit(False))
 
 
-def from_utc_clock(reading: str) -> str:
+def from_utc_clock(reading: ColumnOrName) -> Column:
     """The instant at which a UTC clock shows `reading`, a timestamp without time zone."""
-    return f"timestamp_micros(timestampdiff(MICROSECOND, {_WALL_CLOCK_EPOCH}, {reading}))"
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_CLOCK_AT_EPOCH), reading))
 
 
-def to_utc_clock(time: str) -> str:
+def to_utc_clock(time: ColumnOrName) -> Column:
     """What a UTC clock shows at `time`, as a timestamp without time zone."""
-    return f"timestampadd(MICROSECOND, unix_micros({time}), {_WALL_CLOCK_EPOCH})"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr(_CLOCK_AT_EPOCH))
+
+
+def _rounded_down(time: ColumnOrName, span: timedelta) -> Column:
+    since_epoch = F.unix_micros(time)
+    return since_epoch - F.pmod(since_epoch, F.lit(micros(span)))

@@ -1,39 +1,63 @@
-"""From raw events to actions: the reads and issues that can be judged."""
+"""From raw events to actions: the reads and issues that have a user and a valid time."""
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from helpgauge.functions.columns import named
+from helpgauge.functions.columns import evaluated_once, is_true
 from helpgauge.functions.times import parse_event_time
 
 logger = logging.getLogger(__name__)
 
-# Event types: `f` is an article read and `i` a filed issue. All others are ignored.
-IS_READ = "type = 'f'"
-IS_ISSUE = "type = 'i'"
-IS_READ_OR_ISSUE = "type IN ('f', 'i')"
+# The values of `type`. Only reads and issues take part in a verdict.
+READ = "f"
+ISSUE = "i"
+SEARCH = "s"
+PAGE = "p"
+CHAT = "c"
 
-HAS_USER = "uid <> ''"
 
+def is_read() -> Column:
+    return F.col("type") == READ
 
-def with_action_time(events: DataFrame) -> DataFrame:
-    """Add `event_time`, which is null exactly for the events that are not actions."""
-    time = f"IF({IS_READ_OR_ISSUE} AND {HAS_USER}, {parse_event_time('ts')}, NULL)"
-    # Spark copies a plain projection into every filter on it. Behind a generator the text is
-    # parsed once, and filters on the other columns still run before it.
-    return events.selectExpr("*", f"explode(array({time})) AS event_time")
+
+def is_issue() -> Column:
+    return F.col("type") == ISSUE
+
+
+def is_read_or_issue() -> Column:
+    return F.col("type").isin(READ, ISSUE)
+
+
+def has_user() -> Column:
+    return F.col("uid") != ""
+
+
+def typed_events(events: DataFrame, *types: str) -> DataFrame:
+    """The events of these types that have a user and a valid time; `event_time` replaces `ts`."""
+    wanted = events.where(F.col("type").isin(*types) & has_user())
+    return _timed_only(wanted.withColumn("event_time", evaluated_once(parse_event_time("ts"))))
 
 
 def to_actions(events: DataFrame) -> DataFrame:
-    """Keep the reads and issues that have a user and a valid time; `event_time` replaces `ts`."""
-    candidates = events.where(f"{IS_READ_OR_ISSUE} AND {HAS_USER}")
-    return with_action_time(candidates).where("event_time IS NOT NULL").drop("ts")
+    return typed_events(events, READ, ISSUE)
+
+
+def with_action_time(events: DataFrame) -> DataFrame:
+    """Every event with an `event_time`, which is null exactly if the event is not an action."""
+    time = F.when(is_read_or_issue() & has_user(), parse_event_time("ts"))
+    return events.withColumn("event_time", evaluated_once(time))
+
+
+def named_reads(actions: DataFrame) -> DataFrame:
+    """The reads whose article is known."""
+    return actions.where(is_read() & F.isnotnull("eid"))
 
 
 def without_unnamed_reads(actions: DataFrame) -> DataFrame:
-    """Discard the reads whose article is unknown, for reports that follow articles."""
-    return actions.where(f"{IS_ISSUE} OR eid IS NOT NULL")
+    """The issues and the reads whose article is known, for reports that follow articles."""
+    return actions.where(is_issue() | F.isnotnull("eid"))
 
 
 class RejectCounter:
@@ -44,15 +68,19 @@ class RejectCounter:
 
     def to_actions(self, events: DataFrame) -> DataFrame:
         """Like `to_actions`, counting during the first job that runs on the result."""
-        counts = named(
-            no_user="count_if(uid IS NULL OR uid = '')",
-            bad_time=f"count_if({HAS_USER} AND event_time IS NULL)",
+        observed = with_action_time(events.where(is_read_or_issue())).observe(
+            self._observation,
+            F.count_if(~is_true(has_user())).alias("no_user"),
+            F.count_if(has_user() & F.isnull("event_time")).alias("bad_time"),
         )
-        observed = with_action_time(events.where(IS_READ_OR_ISSUE)).observe(self._observation, *counts)
-        return observed.where("event_time IS NOT NULL").drop("ts")
+        return _timed_only(observed)
 
     def report(self) -> dict[str, int]:
         """Log and return the counts by reason, once that job has finished."""
         counts = self._observation.get
         logger.info("dropped reads and issues: %s", counts)
         return counts
+
+
+def _timed_only(events: DataFrame) -> DataFrame:
+    return events.where(F.isnotnull("event_time")).drop("ts")

@@ -1,15 +1,23 @@
-"""Top-k lists. Every task keeps only its own best rows, so no group is gathered whole."""
+"""Top-k lists."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import ColumnOrName
 
-def top(rows: DataFrame, count: int, order: str, per: Sequence[str] = (), name: str = "place") -> DataFrame:
-    """The first `count` rows by the SQL ordering `order`, overall or `per` group, numbered from 1.
 
-    Spark turns a limit on `row_number` into a limit before the shuffle.
+def top(
+    rows: DataFrame,
+    count: int,
+    order: Sequence[ColumnOrName],
+    per: Sequence[str] = (),
+    name: str = "place",
+) -> DataFrame:
+    """The first `count` rows by `order`, overall or `per` group, numbered from 1.
+
+    Spark applies a limit on `row_number` before the shuffle too, so no group is gathered whole.
     """
-    groups = f"PARTITION BY {', '.join(per)} " if per else ""
-    ranked = rows.selectExpr("*", f"row_number() OVER ({groups}ORDER BY {order}) AS {name}")
-    return ranked.where(f"{name} <= {count}")
+    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= count)

@@ -3,14 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from helpgauge.functions.columns import named
 from helpgauge.functions.times import shifted
-from helpgauge.operators.actions import IS_ISSUE, IS_READ
-from helpgauge.operators.timelines import Timelines
+from helpgauge.operators.actions import is_issue, is_read
+from helpgauge.operators.timelines import FirstAfter, LastBefore, SumSoFar, Timelines
 
 
-def with_recent_reads(actions: DataFrame, span: timedelta, at_most_rows: int | None = None) -> DataFrame:
+def issues_with_recent_reads(actions: DataFrame, span: timedelta) -> DataFrame:
     """The issues, each with the count and the first and last article of its recent reads.
 
     A read is recent if it is the same user's, comes before the issue, and is less than `span`
@@ -18,32 +18,29 @@ def with_recent_reads(actions: DataFrame, span: timedelta, at_most_rows: int | N
     each issue puts a marker on the timeline where its span opens, and the reads between marker
     and issue follow from running values at those two places.
     """
-    marked = actions.selectExpr(
-        "*", f"explode(IF({IS_ISSUE}, array(false, true), array(false))) AS is_marker"
-    ).selectExpr("*", f"IF(is_marker, {shifted('event_time', -span)}, event_time) AS moment")
-    timelines = Timelines.of(
-        marked,
-        order=("moment", "is_marker", "seq"),
-        at_most_rows=None if at_most_rows is None else 2 * at_most_rows,
-    )
+    is_marker = F.col("is_marker")
+    copies = F.when(is_issue(), F.lit([False, True])).otherwise(F.lit([False]))
+    moment = F.when(is_marker, shifted("event_time", -span)).otherwise(F.col("event_time"))
+    marked = actions.withColumn("is_marker", F.explode(copies)).withColumn("moment", moment)
+
     # The struct keeps a read with an unknown article from being skipped as null.
-    read = f"IF({IS_READ}, struct(eid), NULL)"
-    ends = timelines.with_running(
-        sums={"reads_so_far": f"int({IS_READ})"},
-        earlier={"read_before": read},
-        later={"read_after": read},
-    ).rows.where(IS_ISSUE)
-    issue = ["seq", "uid", "eid", "event_time", "type"]
-    spans = ends.groupBy(*issue).agg(
-        *named(
-            recent_reads="sum(IF(is_marker, -reads_so_far, reads_so_far))",
-            first_eid="max(IF(is_marker, read_after.eid, NULL))",
-            last_eid="max(IF(is_marker, NULL, read_before.eid))",
-        )
+    read = F.when(is_read(), F.struct("eid"))
+    timelines = Timelines.of(marked, order=("moment", "is_marker", "seq")).with_running(
+        reads_so_far=SumSoFar(is_read().cast("int")),
+        read_before=LastBefore(read),
+        read_after=FirstAfter(read),
     )
-    return spans.selectExpr(
-        *issue,
-        "recent_reads",
-        "IF(recent_reads > 0, first_eid, NULL) AS first_eid",
-        "IF(recent_reads > 0, last_eid, NULL) AS last_eid",
+
+    reads_so_far = F.col("reads_so_far")
+    recent_reads = F.sum(F.when(is_marker, -reads_so_far).otherwise(reads_so_far))
+    first_eid = F.max(F.when(is_marker, F.col("read_after.eid")))
+    last_eid = F.max(F.when(~is_marker, F.col("read_before.eid")))
+    return (
+        timelines.rows.where(is_issue())
+        .groupBy("seq", "uid", "eid", "event_time", "type")
+        .agg(
+            recent_reads.alias("recent_reads"),
+            F.when(recent_reads > 0, first_eid).alias("first_eid"),
+            F.when(recent_reads > 0, last_eid).alias("last_eid"),
+        )
     )

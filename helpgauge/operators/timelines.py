@@ -1,7 +1,7 @@
 """Window functions over ordered rows that stay balanced when one key holds most of them.
 
 `Window.partitionBy("uid")` hands all rows of a shared account to one task. `Timelines` cuts long
-timelines into slices and partitions by (key, slice) instead:
+timelines into slices and partitions by key and slice instead:
 
 1. A small hash sample of the rows finds the long timelines, and picks some of their rows as cuts.
 2. Every row finds its slice by binary search among its key's cuts. Short timelines have none.
@@ -18,28 +18,75 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from helpgauge.functions.columns import named
-
-SLICE_ROWS_SETTING = "spark.helpgauge.sliceRows"
-DEFAULT_SLICE_ROWS = 8192
+from helpgauge.functions.columns import quotient
+from helpgauge.operators.sizing import is_small, slice_rows
 
 # Bounds everything that is collected or broadcast here. On larger inputs the slices grow instead.
 MAX_CUTS = 2**18
-
-# Every slice but a timeline's last holds this many sampled rows, so it is never shorter.
 SAMPLES_PER_SLICE = 4
 
 
+@dataclass(frozen=True)
+class SumSoFar:
+    """The sum of `value` over this row and all before it. `value` must not be null."""
+
+    value: Column
+
+    def within(self, name: str, window: WindowSpec) -> Column:
+        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    def of_slice(self, name: str, place: Column) -> Column:
+        return F.sum(name)
+
+    def from_other_slices(self, name: str, slices: WindowSpec) -> Column:
+        return F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combined(self, within: str, outside: str) -> Column:
+        return F.col(within) + F.zeroifnull(outside)
+
+
+@dataclass(frozen=True)
+class LastBefore:
+    """The nearest non-null `value` before this row."""
+
+    value: Column
+
+    def within(self, name: str, window: WindowSpec) -> Column:
+        return F.expr(f"lag({name}) IGNORE NULLS").over(window)
+
+    def of_slice(self, name: str, place: Column) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), place))
+
+    def from_other_slices(self, name: str, slices: WindowSpec) -> Column:
+        return self.within(name, slices)
+
+    def combined(self, within: str, outside: str) -> Column:
+        return F.coalesce(within, outside)
+
+
+class FirstAfter(LastBefore):
+    """The nearest non-null `value` after this row."""
+
+    def within(self, name: str, window: WindowSpec) -> Column:
+        return F.expr(f"lead({name}) IGNORE NULLS").over(window)
+
+    def of_slice(self, name: str, place: Column) -> Column:
+        return F.min_by(name, F.when(F.isnotnull(name), place))
+
+
+Running = SumSoFar | LastBefore | FirstAfter
+
+
 @dataclass(frozen=True)
 class Timelines:
-    """Rows grouped by a key and ordered within it. Each method adds columns; `rows` ends a chain."""
+    """Rows grouped by a key and ordered within it. Each method adds columns; `rows` returns them."""
 
     _rows: DataFrame
-    _key: tuple[str, ...]
-    _order: tuple[str, ...]
+    _key: list[str]
+    _order: list[str]
     _cuts: DataFrame | None = None
     _most_cuts: int = 0
 
@@ -49,30 +96,24 @@ class Timelines:
         rows: DataFrame,
         key: Sequence[str] = ("uid",),
         order: Sequence[str] = ("event_time", "seq"),
-        *,
-        sample_from: DataFrame | None = None,
-        at_most_rows: int | None = None,
     ) -> Timelines:
-        """Find the cuts for `rows`, which runs one light job.
+        """Find the cuts for `rows`. Unless the input is small, this runs one light job.
 
         Args:
-            rows: A deterministic frame.
-            key: The columns that name a timeline.
+            rows: A frame that gives the same rows each time it is read.
+            key: The columns that name a timeline, without nulls.
             order: The columns that order a timeline, without ties.
-            sample_from: A frame with the same keys and positions that is cheaper to scan.
-            at_most_rows: A known bound on a timeline's length. If it is small, no job is needed.
         """
-        whole = cls(rows, tuple(key), tuple(order))
-        slice_rows = _slice_rows(rows.sparkSession)
-        if at_most_rows is not None and at_most_rows <= 2 * slice_rows:
+        whole = cls(rows, list(key), list(order))
+        if is_small(rows):
             return whole
-        cuts = _pick_cuts(rows if sample_from is None else sample_from, key, order, slice_rows)
+        cuts = _pick_cuts(rows, key, order)
         picked = cuts.toArrow()
         if not picked.num_rows:
             return whole
         return replace(
             whole,
-            _cuts=rows.sparkSession.createDataFrame(picked, cuts.schema),
+            _cuts=F.broadcast(rows.sparkSession.createDataFrame(picked, cuts.schema)),
             _most_cuts=pc.max(pc.list_value_length(picked["_cuts"])).as_py(),
         )
 
@@ -82,183 +123,106 @@ class Timelines:
 
     def with_next(self, *columns: str) -> Timelines:
         """Add `next_<column>` from the following row; null at the end of a timeline."""
-        shifted = {f"next_{name}": f"lead({name}) OVER ({self._window})" for name in columns}
-        return self._adding(self._sliced_with_shared_cuts(lend_to=-1), shifted)
-
-    def with_previous(self, *columns: str, depth: int = 1) -> Timelines:
-        """Add `prev_<column>` from the row before, `prev2_<column>` from the one before it, ..."""
-        if not 1 <= depth <= SAMPLES_PER_SLICE:
-            raise ValueError(f"depth must be between 1 and {SAMPLES_PER_SLICE}")
-        shifted = {
-            f"prev{back if back > 1 else ''}_{name}": f"lag({name}, {back}) OVER ({self._window})"
-            for back in range(1, depth + 1)
-            for name in columns
-        }
-        if depth == 1:
-            return self._adding(self._sliced_with_shared_cuts(lend_to=1), shifted)
-        return self._adding(self._sliced_with_tails(depth), shifted)
-
-    def with_last_flag(self, name: str) -> Timelines:
-        """Add a column that is true for the last row of each timeline."""
-        ends_slice = f"lead(true) OVER ({self._window}) IS NULL"
-        flag = ends_slice if self._cuts is None else f"_slice = 0 AND {ends_slice}"
-        return self._adding(self._sliced(), {name: flag})
-
-    def with_running(
-        self,
-        *,
-        sums: Mapping[str, str] | None = None,
-        earlier: Mapping[str, str] | None = None,
-        later: Mapping[str, str] | None = None,
-    ) -> Timelines:
+        window = self._window()
+        following = {f"next_{name}": F.lead(name).over(window) for name in columns}
+        return self._with_neighbour(following, cut_side=1)
+
+    def with_previous(self, *columns: str) -> Timelines:
+        """Add `prev_<column>` from the row before; null at the start of a timeline."""
+        window = self._window()
+        preceding = {f"prev_{name}": F.lag(name).over(window) for name in columns}
+        return self._with_neighbour(preceding, cut_side=0)
+
+    def with_running(self, **running: Running) -> Timelines:
         """Add columns that depend on a whole side of the timeline.
 
         Each is computed within the slices, and completed from a one-row summary per slice.
-
-        Args:
-            sums: By new column, an expression to sum over this row and all before it.
-            earlier: By new column, an expression whose nearest non-null value before this row
-                is taken.
-            later: The same, after this row.
         """
-        kinds = [(_SUM, sums), (_EARLIER, earlier), (_LATER, later)]
-        wanted = [(kind, *column) for kind, given in kinds for column in (given or {}).items()]
-        within = {name: kind.within.format(value=value, over=self._window) for kind, name, value in wanted}
-        sliced = self._sliced()
+        window = self._window()
+        values = self._sliced().withColumns({name: each.value for name, each in running.items()})
+        rows = values.withColumns(
+            {name: each.within(name, window) for name, each in running.items()}
+        )
         if self._cuts is None:
-            return self._adding(sliced, within)
-
-        place = f"struct({', '.join(self._order)})"
-        slices = f"PARTITION BY {', '.join(self._key)} ORDER BY _slice"
-        summaries, outside, combined = {}, {}, {}
-        for kind, name, value in wanted:
-            summaries[name] = kind.summary.format(value=value, place=place)
-            outside[f"_{name}"] = kind.outside.format(value=name, over=slices)
-            combined[name] = F.expr(kind.combined.format(within=name, outside=f"_{name}"))
-        slice_key = [*self._key, "_slice"]
+            return replace(self, _rows=rows)
+
+        place = F.struct(*self._order)
+        slices = Window.partitionBy(*self._key).orderBy("_slice")
+        outside = {
+            f"_{name}": each.from_other_slices(name, slices) for name, each in running.items()
+        }
         carried = (
-            sliced.join(F.broadcast(self._cuts), list(self._key), "semi")
-            .groupBy(*slice_key)
-            .agg(*named(**summaries))
-            .select(*slice_key, *named(**outside))
+            values.join(self._cuts, self._key, "semi")
+            .groupBy(*self._key, "_slice")
+            .agg(*(each.of_slice(name, place).alias(name) for name, each in running.items()))
+            .withColumns(outside)
+            .drop(*running)
         )
-        rows = sliced.select("*", *named(**within)).join(F.broadcast(carried), slice_key, "left")
-        return replace(self, _rows=rows.withColumns(combined).drop(*outside))
-
-    @property
-    def _window(self) -> str:
-        group = self._key if self._cuts is None else (*self._key, "_slice")
-        return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(self._order)}"
-
-    def _adding(self, sliced: DataFrame, columns: Mapping[str, str]) -> Timelines:
-        rows = sliced.select("*", *named(**columns))
-        if "_lent" in sliced.columns:
-            rows = rows.where("NOT _lent").drop("_lent")
-        return replace(self, _rows=rows)
+        completed = rows.join(F.broadcast(carried), [*self._key, "_slice"], "left").withColumns(
+            {name: each.combined(name, f"_{name}") for name, each in running.items()}
+        )
+        return replace(self, _rows=completed.drop(*outside))
 
-    def _sliced(self) -> DataFrame:
-        """The rows with `_slice`, which counts up to 0 for the last slice of a timeline."""
-        if self._cuts is None or "_slice" in self._rows.columns:
-            return self._rows
-        return self._located().drop("_is_cut")
+    def _window(self) -> WindowSpec:
+        group = self._key if self._cuts is None else [*self._key, "_slice"]
+        return Window.partitionBy(*group).orderBy(*self._order)
 
-    def _sliced_with_shared_cuts(self, lend_to: int) -> DataFrame:
-        """Slice the rows, and lend a copy of each cut to the slice before (-1) or after (1)."""
+    def _with_neighbour(self, columns: Mapping[str, Column], cut_side: int) -> Timelines:
+        """Of a cut's two copies, keep that in the slice before it (0) or after it (1)."""
         if self._cuts is None:
-            return self._rows
-        sides = self._located().selectExpr("*", "explode(IF(_is_cut, array(0, 1), array(0))) AS _side")
-        lent_side = int(lend_to > 0)
-        return sides.selectExpr(
-            *self.rows.columns,
-            "_slice + _side AS _slice",
-            f"_is_cut AND _side = {lent_side} AS _lent",
+            return replace(self, _rows=self._rows.withColumns(columns))
+        is_cut, side = F.col("_is_cut"), F.col("_side")
+        rows = (
+            self._located()
+            .withColumn("_side", F.explode(F.when(is_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+            .withColumns({"_slice": F.col("_slice") + side, "_lent": is_cut & (side != cut_side)})
+            .repartition(*self._key, "_slice")
+            .withColumns(columns)
+            .where(~F.col("_lent"))
         )
+        return replace(self, _rows=rows.drop("_is_cut", "_side", "_lent"))
 
-    def _sliced_with_tails(self, depth: int) -> DataFrame:
-        """Slice the rows, and lend each slice's last rows to the next, at the price of a scan."""
-        if self._cuts is None:
+    def _sliced(self) -> DataFrame:
+        if self._cuts is None or "_slice" in self._rows.columns:
             return self._rows
-        sliced = self._sliced()
-        backwards = ", ".join(f"{name} DESC" for name in self._order)
-        over = f"PARTITION BY {', '.join(self._key)}, _slice ORDER BY {backwards}"
-        tails = (
-            sliced.where("_slice < 0")
-            .selectExpr("*", f"row_number() OVER ({over}) AS _from_end")
-            .where(f"_from_end <= {depth}")
-            .selectExpr(*self.rows.columns, "_slice + 1 AS _slice", "true AS _lent")
-        )
-        return sliced.selectExpr("*", "false AS _lent").unionByName(tails)
+        # Rows that are already partitioned by key would satisfy the window and stay together.
+        return self._located().drop("_is_cut").repartition(*self._key, "_slice")
 
     def _located(self) -> DataFrame:
-        """The rows with the slice that they lie in or end, and whether they are a cut."""
-        rows = self.rows
-        search = rows.join(F.broadcast(self._cuts), list(self._key), "left").selectExpr(
-            "*", f"struct({', '.join(self._order)}) AS _place", "0 AS _passed"
+        """The rows with `_slice`, the number of cuts before them, and whether they are a cut."""
+        place, passed = F.col("_place"), F.col("_slice")
+        search = self.rows.join(self._cuts, self._key, "left").withColumns(
+            {"_place": F.struct(*self._order), "_slice": F.lit(0)}
         )
         # The binary search is unrolled, because a loop over the array would leave generated code.
         for bit in reversed(range(self._most_cuts.bit_length())):
             step = 2**bit
-            search = search.selectExpr(
-                "* EXCEPT (_passed)",
-                f"_passed + IF(get(_cuts, _passed + {step - 1}) < _place, {step}, 0) AS _passed",
-            )
-        return search.selectExpr(
-            *rows.columns,
-            "_passed - coalesce(array_size(_cuts), 0) AS _slice",
-            "get(_cuts, _passed) <=> _place AS _is_cut",
-        )
+            is_beyond = F.get("_cuts", passed + (step - 1)) < place
+            search = search.withColumn("_slice", passed + F.when(is_beyond, step).otherwise(0))
+        is_cut = F.get("_cuts", passed).eqNullSafe(place)
+        return search.withColumn("_is_cut", is_cut).drop("_place", "_cuts")
 
 
-@dataclass(frozen=True)
-class _Running:
-    """SQL templates for a running column: inside a slice, per slice, across slices, and joined."""
-
-    within: str
-    summary: str
-    outside: str
-    combined: str
-
-
-_SUM = _Running(
-    within="sum({value}) OVER ({over} ROWS UNBOUNDED PRECEDING)",
-    summary="sum({value})",
-    outside="sum({value}) OVER ({over} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-    combined="coalesce({within} + {outside}, {within}, {outside})",
-)
-_EARLIER = _Running(
-    within="lag({value}) IGNORE NULLS OVER ({over})",
-    summary="max_by({value}, {place}) FILTER (WHERE ({value}) IS NOT NULL)",
-    outside="lag({value}) IGNORE NULLS OVER ({over})",
-    combined="coalesce({within}, {outside})",
-)
-_LATER = _Running(
-    within="lead({value}) IGNORE NULLS OVER ({over})",
-    summary="min_by({value}, {place}) FILTER (WHERE ({value}) IS NOT NULL)",
-    outside="lead({value}) IGNORE NULLS OVER ({over})",
-    combined="coalesce({within}, {outside})",
-)
-
-
-def _slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
-def _pick_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+def _pick_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per long timeline, with the ascending positions of its cuts in `_cuts`."""
-    every = max(slice_rows // SAMPLES_PER_SLICE, 1)
+    every = max(slice_rows(rows.sparkSession) // SAMPLES_PER_SLICE, 1)
     # Drawing by `seq` alone lets Spark discard the other rows before it parses their times.
-    lot = "xxhash64(seq)" if "seq" in order else f"xxhash64({', '.join([*key, *order])})"
-    row = f"struct({', '.join(key)}, struct({', '.join(order)}) AS _place)"
+    lot = F.xxhash64("seq") if "seq" in order else F.xxhash64(*key, *order)
+    drawn = F.struct(*key, F.struct(*order).alias("_place"))
+    # Each of a fixed number of slots keeps one row, which bounds the sample at any input size.
     sample = (
-        rows.where(f"pmod({lot}, {every}) = 0")
-        .groupBy(F.expr(f"pmod({lot} div {every}, {MAX_CUTS * SAMPLES_PER_SLICE})"))
-        .agg(*named(drawn=f"min_by({row}, {lot})"))
+        rows.where(F.pmod(lot, F.lit(every)) == 0)
+        .groupBy(F.pmod(quotient(lot, every), F.lit(MAX_CUTS * SAMPLES_PER_SLICE)))
+        .agg(F.min_by(drawn, lot).alias("drawn"))
         .select("drawn.*")
     )
-    is_cut = f"(i + 1) % {SAMPLES_PER_SLICE} = 0 AND i + 1 < size(places)"
+
+    def ends_slice(_: Column, index: Column) -> Column:
+        return (index + 1) % SAMPLES_PER_SLICE == 0
+
     return (
         sample.groupBy(*key)
-        .agg(*named(places="sort_array(collect_list(_place))"))
-        .where(f"size(places) > {SAMPLES_PER_SLICE}")
-        .selectExpr(*key, f"filter(places, (place, i) -> {is_cut}) AS _cuts")
+        .agg(F.sort_array(F.collect_list("_place")).alias("places"))
+        .where(F.size("places") > SAMPLES_PER_SLICE)
+        .select(*key, F.filter("places", ends_slice).alias("_cuts"))
     )

@@ -2,43 +2,55 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpgauge.functions.columns import named
+from helpgauge.functions.columns import ColumnOrName, as_column
 from helpgauge.functions.times import interval
 
-# Aggregates over outcome rows.
-SUCCESSES = "sum(s_def_count)"
-FAILURES = "sum(f_def_count)"
 
-IS_FAILURE = "f_def_count = 1"
+def is_failure() -> Column:
+    return F.col("f_def_count") == 1
 
-# The order of every list of failing articles.
-WORST_FIRST = "failures DESC, successes, eid"
 
+def is_success() -> Column:
+    return F.col("s_def_count") == 1
 
-def deflection_rate(successes: str, failures: str) -> str:
+
+def verdict_sums(successes: str = "successes", failures: str = "failures") -> list[Column]:
+    """The two aggregates over outcome rows, under the given names."""
+    return [F.sum("s_def_count").alias(successes), F.sum("f_def_count").alias(failures)]
+
+
+def worst_first() -> list[Column]:
+    """The order of every list of failing articles."""
+    return [F.desc("failures"), F.asc("successes"), F.asc("eid")]
+
+
+def deflection_rate(successes: ColumnOrName, failures: ColumnOrName) -> Column:
     """The share of successes among the verdicts, or null without any."""
-    return f"try_divide({successes}, {successes} + {failures})"
+    return F.try_divide(successes, as_column(successes) + as_column(failures))
 
 
 def attributable(outcomes: DataFrame) -> DataFrame:
     """The outcomes that name both an article and the time it was read."""
-    return outcomes.where("event_time IS NOT NULL AND eid IS NOT NULL")
+    return outcomes.where(F.isnotnull("event_time") & F.isnotnull("eid"))
 
 
-def window_totals(
-    outcomes: DataFrame, window: timedelta, slide: timedelta | None = None, **further: str
+def per_window(
+    outcomes: DataFrame, window: timedelta, *aggregates: Column, slide: timedelta | None = None
 ) -> DataFrame:
-    """Successful and failed deflections per article and half-open, epoch-aligned window.
+    """Aggregate per article and half-open, epoch-aligned window of the time of the read.
 
     Outcomes without a time are skipped; an unknown article is a group of its own. Windows
-    overlap if `slide` is shorter than `window`. `further` names additional aggregates.
+    overlap if `slide` is shorter than `window`.
     """
-    sums = {"successful_deflections": SUCCESSES, "failed_deflections": FAILURES, **further}
-    return (
-        outcomes.groupBy(F.window("event_time", interval(window), interval(slide or window)), "eid")
-        .agg(*named(**sums))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "eid", *sums)
-    )
+    windows = F.window("event_time", interval(window), interval(slide or window))
+    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    return outcomes.groupBy(windows, "eid").agg(*aggregates).select(*bounds, "*").drop("window")
+
+
+def window_totals(outcomes: DataFrame, window: timedelta, *further: Column) -> DataFrame:
+    """Successful and failed deflections, and any `further` aggregates, per article and window."""
+    sums = verdict_sums("successful_deflections", "failed_deflections")
+    return per_window(outcomes, window, *sums, *further)

@@ -2,25 +2,22 @@
 
 An issue before the deadline fails the read. A slower issue, or silence, makes it a success.
 The verdict is credited to the article and the time of the read, never to those of the issue.
+
+The conditions here apply to an action that carries its successor, as from `with_next_action`.
+None of them is ever null.
 """
 
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from helpgauge.functions.columns import named
-from helpgauge.functions.times import minutes_between, seconds_between, sooner_than
-from helpgauge.operators.actions import IS_READ
+from helpgauge.functions.times import MINUTE, SECOND, elapsed, sooner_than
+from helpgauge.operators.actions import ISSUE, READ, is_read
 from helpgauge.operators.timelines import Timelines
 from helpgauge.rules import DEFAULT_RULES, Rules
 
-# Expressions on an action that carries its successor, as `with_next_action` gives it.
-ISSUE_FOLLOWS = "(next_type <=> 'i')"
-READ_FOLLOWS = "(next_type <=> 'f')"
-NOTHING_FOLLOWS = "(next_type IS NULL)"
-GAP_SECONDS = seconds_between("event_time", "next_event_time")
-GAP_MINUTES = minutes_between("event_time", "next_event_time")
-
 
 class Reread(StrEnum):
     """What becomes of a read whose user goes on to another read."""
@@ -32,49 +29,72 @@ class Reread(StrEnum):
     """It succeeds if the deadline passed first, as it would have in a live system."""
 
 
-def follows_soon(rules: Rules) -> str:
-    """Whether the next action comes before the deadline. Never null."""
-    return f"coalesce({sooner_than('event_time', 'next_event_time', rules.deadline)}, false)"
+def issue_follows() -> Column:
+    return F.col("next_type").eqNullSafe(ISSUE)
+
+
+def read_follows() -> Column:
+    return F.col("next_type").eqNullSafe(READ)
+
+
+def nothing_follows() -> Column:
+    return F.isnull("next_type")
+
+
+def follows_soon(rules: Rules) -> Column:
+    """Whether the next action comes before the deadline."""
+    return sooner_than("event_time", "next_event_time", rules.deadline)
 
 
-def fails(rules: Rules) -> str:
-    """Whether a read is a failed deflection. Never null."""
-    return f"({ISSUE_FOLLOWS} AND {follows_soon(rules)})"
+def fails(rules: Rules) -> Column:
+    """Whether a read is a failed deflection."""
+    return issue_follows() & follows_soon(rules)
 
 
-def is_judged(rules: Rules, reread: Reread) -> str:
+def is_judged(rules: Rules, reread: Reread) -> Column:
     """Whether a read gets a verdict at all."""
     if Reread(reread) is Reread.SUPERSEDE:
-        return f"(NOT {READ_FOLLOWS})"
-    return f"(NOT ({READ_FOLLOWS} AND {follows_soon(rules)}))"
+        return ~read_follows()
+    return ~(read_follows() & follows_soon(rules))
 
 
-def verdict_columns(rules: Rules, cites_issue: str = ISSUE_FOLLOWS) -> list[Column]:
-    """The outcome record of a judged read. Unless `cites_issue`, `current_*` repeat the read."""
-    return named(
-        event_time="event_time",
-        eid="eid",
-        s_def_count=f"int(NOT {fails(rules)})",
-        f_def_count=f"int({fails(rules)})",
-        current_event_time=f"IF({cites_issue}, next_event_time, event_time)",
-        current_eid=f"IF({cites_issue}, next_eid, eid)",
-        uid="uid",
-    )
-
-
-def with_next_action(timelines: Timelines, *also: str) -> DataFrame:
-    """Every action with the type, time, id and any further columns of the one after it."""
-    return timelines.with_next("type", "event_time", "eid", *also).rows
+def gap_seconds() -> Column:
+    return elapsed("event_time", "next_event_time", SECOND)
+
+
+def gap_minutes() -> Column:
+    return elapsed("event_time", "next_event_time", MINUTE)
 
 
-def reads_with_next_action(actions: DataFrame, *also: str) -> DataFrame:
-    """Every read with the action that follows it by time and arrival."""
-    return with_next_action(Timelines.of(actions), *also).where(IS_READ)
+def verdict_columns(failed: Column, cites_issue: Column) -> list[Column]:
+    """The outcome record of a judged read. Unless `cites_issue`, `current_*` repeat the read."""
+    event_time, eid = F.col("event_time"), F.col("eid")
+    cited_time = F.when(cites_issue, F.col("next_event_time")).otherwise(event_time)
+    cited_eid = F.when(cites_issue, F.col("next_eid")).otherwise(eid)
+    return [
+        event_time,
+        eid,
+        (~failed).cast("int").alias("s_def_count"),
+        failed.cast("int").alias("f_def_count"),
+        cited_time.alias("current_event_time"),
+        cited_eid.alias("current_eid"),
+        F.col("uid"),
+    ]
+
+
+def with_next_action(
+    actions: DataFrame,
+    also: Sequence[str] = (),
+    key: Sequence[str] = ("uid",),
+    order: Sequence[str] = ("event_time", "seq"),
+) -> DataFrame:
+    """Every action with the type, time, id and any further columns of the one after it."""
+    return Timelines.of(actions, key, order).with_next("type", "event_time", "eid", *also).rows
 
 
 def classify(
-    timelines: Timelines, rules: Rules = DEFAULT_RULES, reread: Reread = Reread.SUPERSEDE
+    actions: DataFrame, rules: Rules = DEFAULT_RULES, reread: Reread = Reread.SUPERSEDE
 ) -> DataFrame:
     """One verdict per judged read of a whole history. The end of the data counts as silence."""
-    judged = with_next_action(timelines).where(f"{IS_READ} AND {is_judged(rules, reread)}")
-    return judged.select("seq", *verdict_columns(rules))
+    judged = with_next_action(actions).where(is_read() & is_judged(rules, reread))
+    return judged.select("seq", *verdict_columns(fails(rules), cites_issue=issue_follows()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from helpgauge import schemas
+from helpgauge.operators.actions import to_actions
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -10,6 +11,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "faq_events", schemas.EVENT)
 
 
+def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reads and issues of the event log that have a user and a valid time."""
+    return to_actions(read_events(spark, data_dir))
+
+
 def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV files that wait to be loaded."""
     return _read(spark, data_dir, "faq_file_lines", schemas.FILE_LINE)

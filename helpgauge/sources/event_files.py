@@ -1,129 +1,155 @@
 """CSV event files: read them with their origin, check them, and append them to the event table.
 
-Files are read as numbered lines and split into fields afterwards. Unlike a plain CSV scan, that
-keeps the arrival order that breaks ties in time, and the original text of a line that is refused.
+Files are read as numbered lines and parsed as CSV afterwards. Unlike a plain CSV scan, that keeps
+the arrival order that breaks ties in time, and the place and text of a line that is refused.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from helpgauge import schemas
-from helpgauge.functions.columns import named
 from helpgauge.functions.times import parse_event_time
-from helpgauge.operators.lookups import Lookup
-from helpgauge.sources.folders import Folder
+from helpgauge.operators.joins import join_lookup
+from helpgauge.sources.folders import Folder, cached
 from helpgauge.sources.tables import AppendTable
 
 LOADED_EVENT = f"{schemas.EVENT}, file_name STRING, line_no BIGINT"
 QUARANTINED_LINE = f"{schemas.FILE_LINE}, reason STRING"
 
-HEADER = "ts,uid,eid,type"
-IS_DATA_LINE = "line_no <> 1 AND trim(line) <> ''"
+HEADER = ",".join(schemas.column_names(schemas.RAW_EVENT))
 
 # Each load owns this many values of `seq`.
 _SEQ_PER_LOAD = 2**40
 
-# `misfit` is set when a line does not have exactly four fields.
-_FIELDS = f"""
-    from_csv(line, '{schemas.RAW_EVENT}, misfit STRING',
-             map('escape', '"', 'columnNameOfCorruptRecord', 'misfit'))"""
-
-_REFUSAL_REASON = f"""
-    CASE WHEN line = '{HEADER}' THEN 'header'
-         WHEN misfit IS NOT NULL THEN 'field_count'
-         WHEN {parse_event_time("ts")} IS NULL THEN 'bad_time'
-         WHEN uid IS NULL THEN 'no_user'
-         WHEN type IS NULL THEN 'no_type' END"""
-
-# A large file may come in pieces, below a partition folder `file_name=<URL-encoded name>`. That
-# name is escaped again as a folder name, and once more as part of the URI that Spark reports.
-_FILE_NAME = """
-    IF(path LIKE '%/file_name=%',
-       url_decode(url_decode(url_decode(regexp_extract(path, '.*/file_name=([^/]*)')))),
-       url_decode(replace(substring_index(path, '/', -1), '+', '%2B')))"""
-
-
-def read_lines(files: Folder, load_no: int, first_seq: int = 0) -> DataFrame:
-    """Every line of the files, with `file_name`, `line_no` and a `seq` that follows their order.
-
-    One pass counts the lines of each input split. A second adds to each line's position in its
-    split the lines of the splits before, so no line is shuffled and large files stay split.
-    """
-    scan = files.spark.read.text(files.path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row_id",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
-    before = "ORDER BY file_name, path, split_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    splits = (
-        scan.groupBy("path", "split_start")
-        .agg(*named(lines="count(*)", first_row_id="min(row_id)"))
-        .selectExpr("*", f"{_FILE_NAME} AS file_name")
-        .selectExpr(
-            "*",
-            f"coalesce(sum(lines) OVER ({before}), 0) AS earlier_in_load",
-            f"coalesce(sum(lines) OVER (PARTITION BY file_name {before}), 0) AS earlier_in_file",
-        )
-    )
-    placed = Lookup(splits, ["path", "split_start"]).attach_to(scan)
-    return placed.selectExpr(
-        f"{first_seq} + earlier_in_load + (row_id - first_row_id) AS seq",
-        "file_name",
-        f"int({load_no}) AS load_no",
-        "1 + earlier_in_file + (row_id - first_row_id) AS line_no",
-        "line",
-    )
-
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Drop first and blank lines, and add the first four fields of the others, unparsed."""
-    return lines.where(IS_DATA_LINE).selectExpr("*", f"inline(array({_FIELDS}))")
-
-
-def event_table(spark: SparkSession, path: str) -> AppendTable:
+def event_table(folder: Folder) -> AppendTable:
     """The table that the loaders append to and the classifiers read."""
-    return AppendTable(Folder(spark, path), LOADED_EVENT)
-
+    return AppendTable(folder, LOADED_EVENT)
 
-def lines_for(events: AppendTable, files: Folder, load_no: int) -> DataFrame:
-    """The lines of a load, numbered to come after those of the table's earlier loads."""
-    earlier_loads = sum(loaded < load_no for loaded in events.batches())
-    return read_lines(files, load_no, earlier_loads * _SEQ_PER_LOAD)
 
-
-def load_checked(lines: DataFrame, events: AppendTable, quarantine: AppendTable) -> None:
-    """Append the sound lines to `events`, and the others, with the reason, to `quarantine`."""
-    checked = parse_lines(lines).selectExpr("*", f"{_REFUSAL_REASON} AS reason")
-    quarantine.append_loads(checked.where("reason IS NOT NULL"))
-    events.append_loads(checked.where("reason IS NULL"))
+def quarantine_table(folder: Folder) -> AppendTable:
+    """The table of refused lines."""
+    return AppendTable(folder, QUARANTINED_LINE)
 
 
 def load_event_files(
-    spark: SparkSession,
-    files_path: str,
-    table_path: str,
-    load_no: int | None = None,
-    quarantine_path: str | None = None,
+    files: Folder, table: Folder, load_no: int | None = None, quarantine: Folder | None = None
 ) -> int:
     """Append a CSV file, or a folder of them, to the event table as one load.
 
     Args:
-        spark: The session.
-        files_path: The file or folder. The first line of each file is its header.
-        table_path: The event table, which is created if need be.
+        files: The file or folder. The first line of each file is its header.
+        table: The event table, which is created if need be.
         load_no: The number of the load; by default, the one after the table's last. A number
             that the table already has adds nothing, so a scheduler can retry safely.
-        quarantine_path: If given, unsound lines go to a table there instead of being loaded.
+        quarantine: If given, unsound lines go to a table there instead of being loaded.
 
     Returns:
         The number of the load.
     """
-    events = event_table(spark, table_path)
+    events = event_table(table)
     if load_no is None:
         load_no = max(events.batches(), default=-1) + 1
-    lines = lines_for(events, Folder(spark, files_path), load_no)
-    if quarantine_path is None:
-        events.append(parse_lines(lines), load_no)
-    else:
-        load_checked(lines, events, AppendTable(Folder(spark, quarantine_path), QUARANTINED_LINE))
+    with numbered_lines(files, load_no, first_seq(events, load_no)) as lines:
+        if quarantine is None:
+            events.append(parse_lines(lines), load_no)
+        else:
+            load_checked(lines, events, quarantine_table(quarantine))
     return load_no
+
+
+def load_checked(lines: DataFrame, events: AppendTable, quarantine: AppendTable) -> None:
+    """Append the sound lines to `events`, and the others, with the reason, to `quarantine`."""
+    checked = parse_lines(lines).withColumn("reason", _refusal_reason())
+    quarantine.append_loads(checked.where(F.isnotnull("reason")))
+    events.append_loads(checked.where(F.isnull("reason")))
+
+
+def first_seq(events: AppendTable, load_no: int) -> int:
+    """Where a load's `seq` begins, so that its rows come after those of the earlier loads."""
+    loaded = events.batches()
+    if load_no not in loaded and any(other > load_no for other in loaded):
+        raise ValueError(f"load {load_no} must come before load {loaded[-1]}, which is loaded")
+    return sum(other < load_no for other in loaded) * _SEQ_PER_LOAD
+
+
+def is_data_line() -> Column:
+    """False for a file's header, and for lines that are empty or only spaces."""
+    return (F.col("line_no") != 1) & (F.trim("line") != "")
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The data lines with their first four fields as strings, null if empty or missing.
+
+    `misfit` is set for a line that does not have exactly four fields.
+    """
+    options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
+    fields = F.from_csv("line", f"{schemas.RAW_EVENT}, misfit STRING", options)
+    return lines.where(is_data_line()).select("*", F.inline(F.array(fields)))
+
+
+@contextmanager
+def numbered_lines(files: Folder, load_no: int, start: int = 0) -> Iterator[DataFrame]:
+    """Every line of the files, with `file_name`, `line_no` and a `seq` that counts from `start`.
+
+    A line's number is its position in its input split plus the lines of the splits before it, so
+    no line is shuffled and large files stay split. The scan is cached for the length of the
+    block, because two scans may split the files differently when executors come and go.
+    """
+    text = F.col("value")
+    scan = files.spark.read.text(files.path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+    )
+    with cached(scan):
+        row_id = F.col("row_id")
+        yield join_lookup(scan, _split_offsets(scan), ["path", "split_start"]).select(
+            (row_id + F.col("load_offset") + start).alias("seq"),
+            "file_name",
+            F.lit(load_no).alias("load_no"),
+            (row_id + F.col("file_offset") + 1).alias("line_no"),
+            "line",
+        )
+
+
+def _split_offsets(scan: DataFrame) -> DataFrame:
+    """Per input split, what to add to a `row_id` for its position in the load and in its file."""
+    earlier = Window.orderBy("file_name", "path", "split_start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+
+    def offset(*per: str) -> Column:
+        return F.zeroifnull(F.sum("lines").over(earlier.partitionBy(*per))) - F.col("first_row_id")
+
+    return (
+        scan.groupBy("path", "split_start")
+        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_row_id"))
+        .withColumn("file_name", _file_name(F.col("path")))
+        .withColumns({"load_offset": offset(), "file_offset": offset("file_name")})
+    )
+
+
+def _file_name(uri: Column) -> Column:
+    """The name of a file, or of the file that it is a piece of.
+
+    A large file may come in pieces below a partition folder `file_name=<URL-encoded name>`. That
+    name is escaped again as a folder name, and once more in the URI.
+    """
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    piece_of = F.url_decode(F.url_decode(F.regexp_extract(path, ".*/file_name=([^/]*)", 1)))
+    return F.when(piece_of != "", piece_of).otherwise(F.substring_index(path, "/", -1))
+
+
+def _refusal_reason() -> Column:
+    return (
+        F.when(F.col("line") == HEADER, "header")
+        .when(F.isnotnull("misfit"), "field_count")
+        .when(parse_event_time("ts").isNull(), "bad_time")
+        .when(F.isnull("uid"), "no_user")
+        .when(F.isnull("type"), "no_type")
+    )

@@ -2,33 +2,27 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
     """A location on a Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = os.fspath(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    @cached_property
-    def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -39,9 +33,9 @@ class Folder:
         """The numbers of the subfolders named `label=number`, ascending."""
         if not self.exists():
             return []
-        prefix = f"{label}="
-        names = (item.getPath().getName() for item in self._file_system.listStatus(self._location))
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        entries = self._file_system.listStatus(self._location)
+        names = (entry.getPath().getName().partition("=") for entry in entries)
+        return sorted(int(number) for name, _, number in names if name == label)
 
     def publish_as(self, target: Folder) -> bool:
         """Rename this folder to `target` in one step. Returns False if `target` is taken."""
@@ -79,6 +73,14 @@ class Folder:
         finally:
             self._file_system.delete(hidden._location, True)
 
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
 
 def new_workspace(spark: SparkSession, purpose: str) -> Folder:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
@@ -88,6 +90,22 @@ def new_workspace(spark: SparkSession, purpose: str) -> Folder:
     return workspace
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into shared storage, where they have a size and outlive executors."""
+    path = (new_workspace(rows.sparkSession, "rows") / "data").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -97,10 +115,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="helpgauge-"))
     return context.getCheckpointDir()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, so that reusing them survives lost executors."""
-    path = (new_workspace(rows.sparkSession, "rows") / "data").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,8 +1,16 @@
 """Load a landing folder incrementally, so that a file delivered again is not loaded again."""
 
-from helpgauge.functions.columns import named
-from helpgauge.operators.lookups import Lookup
-from helpgauge.sources.event_files import IS_DATA_LINE, lines_for, parse_lines
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from helpgauge.operators.joins import join_lookup
+from helpgauge.sources.event_files import (
+    event_table,
+    first_seq,
+    is_data_line,
+    numbered_lines,
+    parse_lines,
+)
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable
 
@@ -13,14 +21,14 @@ LEDGER_ENTRY = (
 
 
 class LandingLoader:
-    """Appends new files to the event table, and records every delivery in a ledger.
+    """Appends files with new names to the event table, and records every delivery in a ledger.
 
     A load is finished once its ledger entries are stored. If the loader stops before that, the
     next run repeats the load, and the event table ignores the batch that it already has.
     """
 
-    def __init__(self, events: AppendTable, ledger: Folder) -> None:
-        self.events = events
+    def __init__(self, events: Folder, ledger: Folder) -> None:
+        self.events = event_table(events)
         self.ledger = AppendTable(ledger, LEDGER_ENTRY)
 
     def run_once(self, landing: Folder) -> None:
@@ -28,27 +36,27 @@ class LandingLoader:
         finished = set(self.ledger.batches())
         for load_no in landing.numbered("load_no"):
             if load_no not in finished:
-                self._load(landing / f"load_no={load_no}", load_no)
+                start = first_seq(self.events, load_no)
+                with numbered_lines(landing / f"load_no={load_no}", load_no, start) as lines:
+                    self._load(lines, load_no)
 
-    def _load(self, files: Folder, load_no: int) -> None:
-        lines = lines_for(self.events, files, load_no)
+    def _load(self, lines: DataFrame, load_no: int) -> None:
         seen = self.ledger.read().where("loaded").select("file_name", "first_load_no")
-        deliveries = Lookup(
+        self.events.append(parse_lines(join_lookup(lines, seen, ["file_name"], "anti")), load_no)
+
+        added = self.events.read_batch(load_no).groupBy("file_name").count()
+        entries = (
             lines.groupBy("file_name", "load_no")
-            .agg(*named(data_lines=f"count_if({IS_DATA_LINE})"))
-            .join(seen, "file_name", "left"),
-            ["file_name", "load_no"],
-        )
-        new_lines = deliveries.attach_to(lines, "inner").where("first_load_no IS NULL")
-        self.events.append(parse_lines(new_lines), load_no)
-
-        added = self.events.read_batch(load_no).groupBy("file_name").agg(*named(added="count(*)"))
-        entries = deliveries.rows.join(added, "file_name", "left").selectExpr(
-            "file_name",
-            "load_no",
-            "data_lines",
-            "first_load_no IS NULL AS loaded",
-            "coalesce(first_load_no, load_no) AS first_load_no",
-            "coalesce(added, 0) AS rows_added",
+            .agg(F.count_if(is_data_line()).alias("data_lines"))
+            .join(seen, "file_name", "left")
+            .join(added, "file_name", "left")
+            .select(
+                "file_name",
+                "load_no",
+                "data_lines",
+                F.isnull("first_load_no").alias("loaded"),
+                F.coalesce("first_load_no", "load_no").alias("first_load_no"),
+                F.zeroifnull("count").alias("rows_added"),
+            )
         )
         self.ledger.append(entries, load_no)

@@ -6,12 +6,14 @@ The recording is written out in one pass. Each load then becomes visible by a re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import quotient
 from helpgauge.sources.folders import Folder, new_workspace
 from helpgauge.sources.tables import AppendTable, write_by_load
 
-LINES_PER_PIECE = 500_000
+LINES_PER_PIECE = 250_000
 
 
 @contextmanager
@@ -47,20 +49,24 @@ def replay_deliveries(lines: DataFrame, run: Callable[[Folder, int], None]) -> N
             run(landing, load_no)
 
 
-def write_deliveries(lines: DataFrame, target: Folder, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def write_deliveries(
+    lines: DataFrame, target: Folder, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
     """Lay recorded lines out as CSV files. Long files are written in pieces, by several tasks."""
-    pieces = lines.selectExpr("*", f"(line_no - 1) div {lines_per_piece} AS piece_no").selectExpr(
+    lines_before = F.col("line_no") - 1
+    pieces = lines.select(
         "load_no",
-        "url_encode(file_name) AS file_name",
-        "lpad(string(piece_no), 19, '0') AS piece",
-        f"line_no - piece_no * {lines_per_piece} AS place",
+        F.url_encode("file_name").alias("file_name"),
+        F.lpad(quotient(lines_before, lines_per_piece).cast("string"), 19, "0").alias("piece"),
+        (lines_before % lines_per_piece).cast("int").alias("place"),
         "line",
     )
     folders = ["load_no", "file_name", "piece"]
     # Lines that the recording lacks are left blank, so that the others keep their numbers.
-    missing = f"place - 1 - lag(place, 1, 0) OVER (PARTITION BY {', '.join(folders)} ORDER BY place)"
+    place_before = F.lag("place", default=-1).over(Window.partitionBy(*folders).orderBy("place"))
+    blanks = F.repeat(F.lit("\n"), F.col("place") - place_before - 1)
     (
-        pieces.selectExpr(*folders, "place", rf"concat(repeat('\n', int({missing})), line) AS value")
+        pieces.withColumn("line", F.concat(blanks, "line"))
         .sortWithinPartitions(*folders, "place")
         .drop("place")
         .write.partitionBy(*folders)

@@ -7,7 +7,7 @@ three kinds of table differ in which of their folders count. Each expects one wr
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpgauge.schemas import column_names
@@ -16,7 +16,13 @@ from helpgauge.sources.folders import Folder
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame, which Spark prunes from any plan that uses it."""
-    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").limit(0)
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)
+
+
+def write_by_load(rows: DataFrame, target: Folder) -> list[int]:
+    """Write each load to `target/batch=load_no` in a single pass, and return the load numbers."""
+    rows.withColumn("batch", F.col("load_no")).write.partitionBy("batch").parquet(target.path)
+    return target.numbered("batch")
 
 
 class _Table:
@@ -72,12 +78,6 @@ class AppendTable(_Table):
         return self.folder / f"batch={batch_no}"
 
 
-def write_by_load(rows: DataFrame, target: Folder) -> list[int]:
-    """Write each load to `target/batch=load_no` in a single pass, and return the load numbers."""
-    rows.selectExpr("*", "load_no AS batch").write.partitionBy("batch").parquet(target.path)
-    return target.numbered("batch")
-
-
 class _VersionedTable(_Table):
     def versions(self) -> list[int]:
         return self.folder.numbered("version")
@@ -127,8 +127,8 @@ class PartitionedTable(_VersionedTable):
         version: int,
         *,
         key: Sequence[str],
-        part_of: str,
-        deleted: str = "false",
+        part_of: Column,
+        deleted: Column | None = None,
     ) -> None:
         """Insert, update and delete rows by key, rewriting only the parts that change.
 
@@ -138,18 +138,19 @@ class PartitionedTable(_VersionedTable):
             version: The rising number of this set of changes. One that is not above the table's
                 newest version was applied before, and is skipped.
             key: The columns that identify a row. Nulls match each other.
-            part_of: An integer expression for a row's part, fixed for a given key.
+            part_of: The number of a row's part, fixed for a given key.
             deleted: The condition under which a change removes its row.
         """
         # Read even changes that are then skipped: a stateful stream saves its state only when read.
-        touched = [row[0] for row in changes.selectExpr(part_of).distinct().collect()]
+        touched = [row[0] for row in changes.select(part_of).distinct().collect()]
         if any(applied >= version for applied in self.versions()):
             return
-        same_key = F.expr(" AND ".join(f"stored.{name} <=> changed.{name}" for name in key))
-        unchanged = self.read(touched).alias("stored").join(changes.alias("changed"), same_key, "anti")
-        merged = unchanged.unionByName(changes.where(f"NOT ({deleted})").select(*self.columns))
+        stored = self.read(touched)
+        same_key = [stored[name].eqNullSafe(changes[name]) for name in key]
+        upserts = changes if deleted is None else changes.where(~deleted)
+        merged = stored.join(changes, same_key, "anti").unionByName(upserts.select(*self.columns))
         with self.folder.draft() as draft:
-            parts = merged.selectExpr("*", f"{part_of} AS part").hint("rebalance", "part")
+            parts = merged.withColumn("part", part_of).hint("rebalance", "part")
             parts.write.partitionBy("part").parquet(draft.path)
             # A part that lost its last row needs an empty copy to hide the older ones.
             for part_no in set(touched).difference(draft.numbered("part")):
@@ -162,6 +163,9 @@ class PartitionedTable(_VersionedTable):
         wanted = copies if parts is None else [part_no for part_no in parts if part_no in copies]
         return self._read([copies[part_no][-1] for part_no in wanted])
 
+    def parts(self) -> list[int]:
+        return sorted(self._copies())
+
     def superseded(self) -> list[str]:
         """The paths that no longer count, for a retention policy to clear."""
         return [copy.path for copies in self._copies().values() for copy in copies[:-1]]

@@ -15,19 +15,22 @@ A run is committed by the one rename that creates its folder. Its output is move
 the output table, by the next start if need be, so it is appended exactly once.
 """
 
+from __future__ import annotations
+
 import json
 import logging
 import threading
 from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from helpgauge import schemas
-from helpgauge.functions.columns import named
-from helpgauge.functions.times import micros
-from helpgauge.operators.actions import IS_READ_OR_ISSUE, to_actions, with_action_time
+from helpgauge.functions.columns import ColumnOrName, as_column
+from helpgauge.functions.times import instant, micros
+from helpgauge.operators.actions import is_read_or_issue, to_actions, with_action_time
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable, no_rows
@@ -38,7 +41,7 @@ logger = logging.getLogger(__name__)
 _PROGRESS_FILE = "progress.json"
 _PROGRESS = (
     "run_no INT, load_no INT, input_rows BIGINT, rejected BIGINT, actions BIGINT, "
-    "late_actions BIGINT, held_rows BIGINT, watermark BIGINT, max_action_time BIGINT"
+    "late_actions BIGINT, watermark BIGINT, max_action_time BIGINT"
 )
 
 
@@ -54,7 +57,6 @@ class Run:
         rejected: The reads and issues dropped for a bad time or no user.
         actions: The other reads and issues, late ones included.
         late_actions: The actions dropped for being at or before `watermark`.
-        held_rows: The rows held for the next run; while the run is under way, from the last.
         watermark: The watermark in force during the run.
         max_action_time: The latest time among the run's actions.
         next_watermark: The watermark afterwards. No action at or before it will be accepted.
@@ -68,27 +70,28 @@ class Run:
     rejected: int = 0
     actions: int = 0
     late_actions: int = 0
-    held_rows: int = 0
     watermark: int = 0
     max_action_time: int | None = None
     next_watermark: int = 0
     final: bool = False
 
-    def following(self, **fields) -> "Run":
+    def following(self) -> Run:
         """The record with which the next run starts."""
-        fresh = Run(
+        return Run(
             run_no=self.run_no + 1,
             batch_id=self.batch_id,
             load_no=self.load_no,
-            held_rows=self.held_rows,
             watermark=self.next_watermark,
             next_watermark=self.next_watermark,
         )
-        return replace(fresh, **fields)
 
-    def has_passed(self, time: str) -> str:
-        """SQL for whether no action at or before `time` can come after this run."""
-        return "true" if self.final else f"({time} <= timestamp_micros({self.next_watermark}))"
+    def is_late(self) -> Column:
+        """Whether an action comes too late for this run."""
+        return F.col("event_time") <= instant(self.watermark)
+
+    def has_passed(self, time: ColumnOrName) -> Column:
+        """Whether no action at or before `time` can come after this run."""
+        return F.lit(True) if self.final else as_column(time) <= instant(self.next_watermark)
 
 
 class ActionStream:
@@ -97,18 +100,19 @@ class ActionStream:
     def __init__(self, checkpoint: Folder, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = checkpoint.spark
         self.rules = rules
-        self.position = checkpoint / "stream"
+        self._position = checkpoint / "stream"
         self._runs = checkpoint / "runs"
         self._one_run_at_a_time = threading.Lock()
 
     def run_once(self, events: AppendTable) -> None:
         """Process the events appended since the last run, then stop."""
-        run_available(self.writer(events), self.position)
+        run_available(self.writer(events))
 
     def writer(self, events: AppendTable) -> DataStreamWriter:
-        """The stream, ready to be started with any trigger and `position` as its checkpoint."""
+        """The stream, ready to be started with any trigger."""
         stream = events.read_stream().select(*schemas.column_names(schemas.EVENT))
-        return stream.writeStream.foreachBatch(self._on_batch)
+        writer = stream.writeStream.option("checkpointLocation", self._position.path)
+        return writer.foreachBatch(self._on_batch)
 
     def last_run(self) -> Run:
         numbers = self._runs.numbered("run")
@@ -120,35 +124,35 @@ class ActionStream:
         """One row per committed run, with the fields of `Run` that are worth monitoring."""
         records = no_rows(self.spark, _PROGRESS)
         if self._runs.numbered("run"):
-            records = self.spark.read.schema(_PROGRESS).json(f"{self._runs.path}/run=*/{_PROGRESS_FILE}")
-        return records.selectExpr(
-            "* EXCEPT (watermark, max_action_time)",
-            "timestamp_micros(watermark) AS watermark",
-            "timestamp_micros(max_action_time) AS max_action_time",
-        )
+            notes = self._runs / "run=*" / _PROGRESS_FILE
+            records = self.spark.read.schema(_PROGRESS).json(notes.path)
+        times = ("watermark", "max_action_time")
+        return records.withColumns({name: F.timestamp_micros(name) for name in times})
 
     def _on_batch(self, events: DataFrame, batch_id: int) -> None:
         with self._one_run_at_a_time:
             last = self._resume()
-            if batch_id <= last.batch_id:
-                return
-            run = self._measure(events, last.following(batch_id=batch_id))
-            self._process(to_actions(events).where(f"event_time > timestamp_micros({run.watermark})"), run)
-
-    def _measure(self, events: DataFrame, run: Run) -> Run:
-        """Count the batch, and move the watermark behind its latest action."""
-        latest = "unix_micros(max(event_time))"
-        measures = named(
-            load_no=f"coalesce(max(load_no), {run.load_no})",
-            input_rows="count(*)",
-            rejected=f"count_if({IS_READ_OR_ISSUE} AND event_time IS NULL)",
-            actions="count(event_time)",
-            late_actions=f"count_if(event_time <= timestamp_micros({run.watermark}))",
-            max_action_time=latest,
-            next_watermark=f"greatest({run.watermark}, {latest} - {micros(self.rules.watermark_delay)})",
+            if batch_id > last.batch_id:
+                self._process(*self._admit(events, replace(last.following(), batch_id=batch_id)))
+
+    def _admit(self, events: DataFrame, run: Run) -> tuple[DataFrame, Run]:
+        """The actions that are in time, and the run with its counts and the next watermark."""
+        latest = F.unix_micros(F.max("event_time"))
+        trailing = latest - micros(self.rules.watermark_delay)
+        [measured] = (
+            with_action_time(events)
+            .agg(
+                F.coalesce(F.max("load_no"), F.lit(run.load_no)).alias("load_no"),
+                F.count("*").alias("input_rows"),
+                F.count_if(is_read_or_issue() & F.isnull("event_time")).alias("rejected"),
+                F.count("event_time").alias("actions"),
+                F.count_if(run.is_late()).alias("late_actions"),
+                latest.alias("max_action_time"),
+                F.greatest(F.lit(run.watermark), trailing).alias("next_watermark"),
+            )
+            .collect()
         )
-        [measured] = with_action_time(events).agg(*measures).collect()
-        return replace(run, **measured.asDict())
+        return to_actions(events).where(~run.is_late()), replace(run, **measured.asDict())
 
     def _resume(self) -> Run:
         return self.last_run()
@@ -189,8 +193,14 @@ class HoldingStream(ActionStream, ABC):
         """Decide everything that is held, because no further input is expected."""
         with self._one_run_at_a_time:
             last = self._resume()
-            if last.held_rows:
-                self._process(no_rows(self.spark, schemas.ACTION), last.following(final=True))
+            if self._held_folder(last.run_no).exists():
+                nothing_new = no_rows(self.spark, schemas.ACTION)
+                self._process(nothing_new, replace(last.following(), final=True))
+
+    def superseded(self) -> list[str]:
+        """The held rows of earlier runs, for a retention policy to clear."""
+        earlier = map(self._held_folder, self._runs.numbered("run")[:-1])
+        return [folder.path for folder in earlier if folder.exists()]
 
     def _resume(self) -> Run:
         last = self.last_run()
@@ -201,12 +211,9 @@ class HoldingStream(ActionStream, ABC):
         self._store(self.advance(self._held_after(run.run_no - 1), actions, run), run)
 
     def _store(self, rows: DataFrame, run: Run) -> None:
-        written = Observation()
         with self._runs.draft() as draft:
-            counted = rows.observe(written, *named(held_rows="count_if(held)"))
-            counted.write.partitionBy("held").parquet(draft.path)
-            holds_rows = (draft / "held=true").exists()
-            self._commit(draft, replace(run, held_rows=written.get["held_rows"] if holds_rows else 0))
+            rows.write.partitionBy("held").parquet(draft.path)
+            self._commit(draft, run)
         self._publish(run)
 
     def _publish(self, run: Run) -> None:
@@ -215,7 +222,10 @@ class HoldingStream(ActionStream, ABC):
             self.table.adopt(decided, run.run_no)
 
     def _held_after(self, run_no: int) -> DataFrame:
-        folder = self._run_folder(run_no) / "held=true"
+        folder = self._held_folder(run_no)
         if not folder.exists():
             return no_rows(self.spark, self.held_schema)
         return self.spark.read.schema(self.held_schema).parquet(folder.path)
+
+    def _held_folder(self, run_no: int) -> Folder:
+        return self._run_folder(run_no) / "held=true"

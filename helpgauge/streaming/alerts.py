@@ -1,18 +1,27 @@
 """Streams that point at failing articles."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from helpgauge.functions.columns import named
 from helpgauge.operators.ranking import top
-from helpgauge.operators.totals import FAILURES, SUCCESSES, WORST_FIRST, attributable, window_totals
+from helpgauge.operators.totals import attributable, per_window, verdict_sums, worst_first
+from helpgauge.sources.folders import cached
 from helpgauge.sources.tables import AppendTable, PartitionedTable
-from helpgauge.streaming.feeds import OutcomeStream, cached
+from helpgauge.streaming.feeds import OutcomeStream
 
 
+@dataclass
 class FailureAlerts(OutcomeStream):
-    """Raises one alert for each sliding window in which an article comes to fail more than help."""
+    """Raises one alert for each sliding window in which an article comes to fail more than help.
+
+    Windows last `length` and start every `rules.window`. An alert keeps the sums that raised it.
+    """
+
+    length: timedelta = timedelta(minutes=30)
+    least_failures: int = 3
 
     output_mode = "update"
     table_type = AppendTable
@@ -20,35 +29,38 @@ class FailureAlerts(OutcomeStream):
         "window_start TIMESTAMP, window_end TIMESTAMP, eid STRING, load_no INT, "
         "successes BIGINT, failures BIGINT"
     )
-    length = timedelta(minutes=30)
-    least_failures = 3
 
     def transform(self, outcomes: DataFrame) -> DataFrame:
-        totals = window_totals(attributable(outcomes), self.length, self.rules.window, load_no="max(load_no)")
-        renamed = totals.withColumnsRenamed({"successful_deflections": "successes", "failed_deflections": "failures"})
-        return renamed.where(f"failures >= {self.least_failures} AND failures > successes")
+        sums = *verdict_sums(), F.max("load_no").alias("load_no")
+        totals = per_window(attributable(outcomes), self.length, *sums, slide=self.rules.window)
+        failures = F.col("failures")
+        return totals.where((failures >= self.least_failures) & (failures > F.col("successes")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch.join(self.table.read(), ["window_start", "eid"], "anti"), batch_id)
 
 
+@dataclass
 class WorstArticles(OutcomeStream):
     """Publishes after every run the articles with the most failures so far, and how they moved."""
 
+    listed: int = 10
+
     output_mode = "complete"
     table_type = PartitionedTable
-    table_schema = "load_no INT, place INT, eid STRING, successes BIGINT, failures BIGINT, prev_place INT"
-    listed = 10
+    table_schema = (
+        "load_no INT, place INT, eid STRING, successes BIGINT, failures BIGINT, prev_place INT"
+    )
 
     def transform(self, outcomes: DataFrame) -> DataFrame:
         # The unknown article is never listed, but its group shows that a load has arrived.
-        return outcomes.groupBy("eid").agg(
-            *named(successes=SUCCESSES, failures=FAILURES, last_load_no="max(load_no)")
-        )
+        return outcomes.groupBy("eid").agg(*verdict_sums(), F.max("load_no").alias("last_load_no"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        before = self.table.read([batch_id - 1]).selectExpr("eid", "place AS prev_place")
+        before = self.table.read([batch_id - 1]).select("eid", F.col("place").alias("prev_place"))
         with cached(batch) as sums:
-            worst = top(sums.where("eid IS NOT NULL AND failures > 0"), self.listed, WORST_FIRST)
-            dated = worst.withColumn("load_no", sums.selectExpr("max(last_load_no)").scalar())
-            self.table.replace_part(dated.join(before, "eid", "left"), batch_id)
+            [[load_no]] = sums.agg(F.max("last_load_no")).collect()
+            failing = sums.where(F.isnotnull("eid") & (F.col("failures") > 0))
+            worst = top(failing, self.listed, worst_first()).join(before, "eid", "left")
+            dated = worst.withColumn("load_no", F.lit(load_no).cast("int"))
+            self.table.replace_part(dated, batch_id)

@@ -1,19 +1,18 @@
 """Two ways to judge reads while their users may still act."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from helpgauge import schemas
-from helpgauge.functions.columns import named
-from helpgauge.functions.times import micros, shifted
-from helpgauge.operators.actions import IS_READ, to_actions
-from helpgauge.operators.timelines import Timelines
+from helpgauge.functions.times import instant, micros, shifted
+from helpgauge.operators.actions import has_user, is_issue, is_read
 from helpgauge.operators.verdicts import (
-    ISSUE_FOLLOWS,
-    NOTHING_FOLLOWS,
     Reread,
     fails,
     follows_soon,
     is_judged,
+    issue_follows,
+    nothing_follows,
     verdict_columns,
     with_next_action,
 )
@@ -32,45 +31,45 @@ class TimerClassifier(HoldingStream):
     output_schema = f"{schemas.OUTCOME}, carried BOOLEAN"
 
     def take_over(self, saved_state: DataFrame) -> None:
-        """Start from the reads that another deployment left pending. Only the first call counts."""
-        last = self.last_run()
+        """Start from the reads that another deployment left pending, marked as `carried`.
+
+        It must come before the first run. Later calls do nothing.
+        """
+        last = self._resume()
         if last.run_no:
             return
-        pending = saved_state.where("prev_action_type = 'f' AND uid <> '' AND ts IS NOT NULL")
         run = last.following()
-        rows = pending.selectExpr(
-            "ts AS event_time",
+        last_actions = saved_state.select(
+            F.col("ts").alias("event_time"),
             "uid",
-            "prev_eid AS eid",
-            "prev_action_type AS type",
-            "true AS carried",
-            f"{self._timer(run)} AS timeout_at",
-            "true AS held",
+            F.col("prev_eid").alias("eid"),
+            F.col("prev_action_type").alias("type"),
+            F.lit(True).alias("carried"),
+            self._timer(run).alias("timeout_at"),
+            F.lit(True).alias("held"),
         )
-        self._store(rows, run)
+        self._store(last_actions.where(is_read() & has_user() & F.isnotnull("event_time")), run)
 
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
-        arrived = actions.selectExpr("*", "false AS carried", f"{self._timer(run)} AS timeout_at")
-        rows = held.selectExpr("*", "0 AS arrival").unionByName(arrived.selectExpr("*", "1 AS arrival"))
-        timelines = Timelines.of(rows, order=("arrival", "event_time", "seq"), at_most_rows=run.actions + 1)
-        fired = "true" if run.final else f"timeout_at < timestamp_micros({run.watermark})"
-        reads = (
-            with_next_action(timelines)
-            .where(f"{IS_READ} AND {is_judged(self.rules, Reread.SUPERSEDE)}")
-            .selectExpr("*", f"{NOTHING_FOLLOWS} AND NOT ({fired}) AS held")
+        arrived = actions.withColumns(
+            {"carried": F.lit(False), "timeout_at": self._timer(run), "is_new": F.lit(True)}
         )
-        return reads.select(
-            "seq",
-            *verdict_columns(self.rules, cites_issue=ISSUE_FOLLOWS),
-            *named(load_no=f"IF(held, load_no, {run.load_no})"),
-            "type",
-            "carried",
-            "timeout_at",
-            "held",
+        known = held.withColumn("is_new", F.lit(False)).unionByName(arrived)
+        timer_fired = F.lit(run.final) | (F.col("timeout_at") < instant(run.watermark))
+        waits = nothing_follows() & ~timer_fired
+        return (
+            with_next_action(known, order=("is_new", "event_time", "seq"))
+            .where(is_read() & is_judged(self.rules, Reread.SUPERSEDE))
+            .select(
+                *verdict_columns(fails(self.rules), cites_issue=issue_follows()),
+                *_bookkeeping(waits, run),
+                "carried",
+                "timeout_at",
+            )
         )
 
-    def _timer(self, run: Run) -> str:
-        return f"timestamp_micros({run.watermark + micros(self.rules.timer)})"
+    def _timer(self, run: Run) -> Column:
+        return instant(run.watermark + micros(self.rules.timer))
 
 
 class DeadlineClassifier(HoldingStream):
@@ -87,39 +86,42 @@ class DeadlineClassifier(HoldingStream):
     def backfill(self, backlog: DataFrame) -> None:
         """Judge old events as a batch, and leave the stream its watermark and the open actions.
 
-        It must come before the first run. Only the first call counts.
+        It must come before the first run. Later calls do nothing.
         """
         last = self._resume()
         if last.run_no:
             return
-        run = self._measure(backlog, last.following())
-        actions = to_actions(backlog).where(f"event_time > timestamp_micros({run.watermark})")
-        self._store(self._judge(actions, run, self._deadline_passed(run), "'backfill'"), run)
+        actions, run = self._admit(backlog, last.following())
+        self._store(self._judge(actions, run, self._deadline_passed(run), F.lit("backfill")), run)
 
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
         # An issue stays until the watermark passes it, for a delayed read may still precede it.
-        decided = f"""
-            CASE WHEN NOT {IS_READ} THEN {run.has_passed("event_time")}
-                 WHEN {follows_soon(self.rules)} THEN {run.has_passed("next_event_time")}
-                 ELSE {self._deadline_passed(run)} END"""
+        decided = (
+            F.when(is_issue(), run.has_passed("event_time"))
+            .when(follows_soon(self.rules), run.has_passed("next_event_time"))
+            .otherwise(self._deadline_passed(run))
+        )
         waited_for = "silence" if run.final else "watermark"
-        decided_by = f"IF({fails(self.rules)}, 'issue', '{waited_for}')"
+        decided_by = F.when(fails(self.rules), "issue").otherwise(waited_for)
         return self._judge(held.unionByName(actions), run, decided, decided_by)
 
-    def _deadline_passed(self, run: Run) -> str:
+    def _deadline_passed(self, run: Run) -> Column:
         return run.has_passed(shifted("event_time", self.rules.deadline))
 
-    def _judge(self, actions: DataFrame, run: Run, decided: str, decided_by: str) -> DataFrame:
-        timelines = Timelines.of(actions, at_most_rows=run.actions + run.held_rows)
-        rows = (
-            with_next_action(timelines)
-            .selectExpr("*", f"NOT ({decided}) AS held")
-            .where(f"held OR ({IS_READ} AND {is_judged(self.rules, Reread.EXPIRE)})")
-        )
-        return rows.select(
-            "seq",
-            *verdict_columns(self.rules, cites_issue=fails(self.rules)),
-            *named(load_no=f"IF(held, load_no, {run.load_no})", decided_by=decided_by),
-            "type",
-            "held",
+    def _judge(self, known: DataFrame, run: Run, decided: Column, decided_by: Column) -> DataFrame:
+        failed = fails(self.rules)
+        return (
+            with_next_action(known)
+            .where(~decided | (is_read() & is_judged(self.rules, Reread.EXPIRE)))
+            .select(
+                *verdict_columns(failed, cites_issue=failed),
+                *_bookkeeping(~decided, run),
+                decided_by.alias("decided_by"),
+            )
         )
+
+
+def _bookkeeping(held: Column, run: Run) -> list[Column]:
+    """A held action keeps the load that brought it; a verdict gets the load that decided it."""
+    load_no = F.when(held, F.col("load_no")).otherwise(run.load_no)
+    return [F.col("seq"), F.col("type"), load_no.alias("load_no"), held.alias("held")]

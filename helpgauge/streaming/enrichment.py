@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpgauge import schemas
-from helpgauge.functions.columns import named
-from helpgauge.functions.times import micros, micros_between, period_no, shifted
-from helpgauge.operators.actions import IS_ISSUE, IS_READ
-from helpgauge.operators.recent_reads import with_recent_reads
+from helpgauge.functions.times import MICROSECOND, micros_between, period_no, shifted
+from helpgauge.operators.actions import is_issue, is_read
+from helpgauge.operators.recent_reads import issues_with_recent_reads
 from helpgauge.streaming.action_stream import HoldingStream, Run
 
 
@@ -18,18 +16,20 @@ class RepeatFilter(HoldingStream):
     Copies are combined before the shuffle, so a flood of one event does not reach one task.
     """
 
-    held_schema = output_schema = "event_time TIMESTAMP, uid STRING, eid STRING, type STRING, load_no INT"
+    output_schema = "event_time TIMESTAMP, uid STRING, eid STRING, type STRING, load_no INT"
+    held_schema = output_schema
 
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
-        copies = held.selectExpr("*", "true AS known").unionByName(
-            actions.selectExpr(*held.columns, "false AS known")
-        )
-        events = copies.groupBy("event_time", "uid", "eid", "type").agg(
-            *named(load_no="min(load_no)", known="max(known)")
+        copies = held.withColumn("known", F.lit(True)).unionByName(
+            actions.select(*held.columns, F.lit(False).alias("known"))
         )
+        # A new event near the watermark is both appended and held.
+        wanted = F.when(F.col("held"), ~run.has_passed("event_time")).otherwise(~F.col("known"))
         return (
-            events.selectExpr("*", "explode(array(false, true)) AS held")
-            .where(f"IF(held, NOT {run.has_passed('event_time')}, NOT known)")
+            copies.groupBy("event_time", "uid", "eid", "type")
+            .agg(F.min("load_no").alias("load_no"), F.bool_or("known").alias("known"))
+            .withColumn("held", F.explode(F.lit([False, True])))
+            .where(wanted)
             .drop("known")
         )
 
@@ -37,38 +37,36 @@ class RepeatFilter(HoldingStream):
 class VisitStream(HoldingStream):
     """Appends each help visit once no acceptable action can extend it. Open visits are held."""
 
-    held_schema = output_schema = (
-        "uid STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, read_count BIGINT, issue_count BIGINT"
+    output_schema = (
+        "uid STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, "
+        "read_count BIGINT, issue_count BIGINT"
     )
+    held_schema = output_schema
 
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
         pause = self.rules.deadline
         # Actions in one period of that length always share a visit. Summing them first leaves
         # the session window a few rows per user and hour, however busy the account.
-        stretches = actions.groupBy("uid", *named(period=period_no("event_time", pause))).agg(
-            *named(
-                visit_start="min(event_time)",
-                visit_end="max(event_time)",
-                read_count=f"count_if({IS_READ})",
-                issue_count=f"count_if({IS_ISSUE})",
-            )
+        stretches = actions.groupBy("uid", period_no("event_time", pause).alias("period")).agg(
+            F.min("event_time").alias("visit_start"),
+            F.max("event_time").alias("visit_end"),
+            F.count_if(is_read()).alias("read_count"),
+            F.count_if(is_issue()).alias("issue_count"),
         )
         # Session windows that merely touch are joined, so each ends a microsecond early.
-        reach = f"{micros_between('visit_start', 'visit_end')} + {micros(pause) - 1}"
-        session = F.session_window("visit_start", F.expr(f"make_interval(0, 0, 0, 0, 0, 0, ({reach}) * 0.000001)"))
-        visits = (
+        reach = micros_between("visit_start", shifted("visit_end", pause - MICROSECOND))
+        gap = F.make_interval(secs=reach.cast("decimal(18)") / 1_000_000)
+        return (
             held.unionByName(stretches.drop("period"))
-            .groupBy("uid", session)
+            .groupBy("uid", F.session_window("visit_start", gap))
             .agg(
-                *named(
-                    visit_start="min(visit_start)",
-                    visit_end="max(visit_end)",
-                    read_count="sum(read_count)",
-                    issue_count="sum(issue_count)",
-                )
+                F.min("visit_start").alias("visit_start"),
+                F.max("visit_end").alias("visit_end"),
+                F.sum("read_count").alias("read_count"),
+                F.sum("issue_count").alias("issue_count"),
             )
+            .select(*held.columns, (~run.has_passed(shifted("visit_end", pause))).alias("held"))
         )
-        return visits.selectExpr(*held.columns, f"NOT {run.has_passed(shifted('visit_end', pause))} AS held")
 
 
 class TicketContextStream(HoldingStream):
@@ -78,11 +76,11 @@ class TicketContextStream(HoldingStream):
     output_schema = f"{held_schema}, recent_reads BIGINT, first_eid STRING, last_eid STRING"
 
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
+        span = self.rules.deadline
         known = held.unionByName(actions.select(*held.columns))
-        settled = known.where(run.has_passed("event_time"))
-        issues = with_recent_reads(settled, self.rules.deadline, at_most_rows=run.actions + run.held_rows)
-        needed_until = f"IF({IS_READ}, {shifted('event_time', self.rules.deadline)}, event_time)"
-        waiting = known.where(f"NOT {run.has_passed(needed_until)}")
-        return issues.selectExpr("*", "false AS held").unionByName(
-            waiting.selectExpr("*", "true AS held"), allowMissingColumns=True
+        issues = issues_with_recent_reads(known.where(run.has_passed("event_time")), span)
+        needed_until = F.when(is_read(), shifted("event_time", span)).otherwise(F.col("event_time"))
+        waiting = known.where(~run.has_passed(needed_until))
+        return issues.withColumn("held", F.lit(False)).unionByName(
+            waiting.withColumn("held", F.lit(True)), allowMissingColumns=True
         )

@@ -5,32 +5,38 @@ so a popular article or an outage does not overload a partition.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from helpgauge import schemas
 from helpgauge.functions.times import HOUR, WEEK, interval, period_no
 from helpgauge.operators.totals import window_totals
 from helpgauge.rules import DEFAULT_RULES, Rules
-from helpgauge.sources.folders import Folder
+from helpgauge.sources.folders import Folder, cached
 from helpgauge.sources.tables import AppendTable, PartitionedTable
 from helpgauge.streaming.triggers import run_available
 
 
+@dataclass
 class OutcomeStream(ABC):
-    """A streaming query from the outcome table to a stored `table`."""
+    """A streaming query from the outcome table to a `table` that is stored in `output`."""
 
-    output_mode: str
-    table_type: type[AppendTable | PartitionedTable]
-    table_schema: str
+    output: Folder
+    checkpoint: Folder
+    rules: Rules = DEFAULT_RULES
 
-    def __init__(self, output: Folder, checkpoint: Folder, rules: Rules = DEFAULT_RULES) -> None:
-        self.table = self.table_type(output, self.table_schema)
-        self.checkpoint = checkpoint
-        self.rules = rules
+    output_mode: ClassVar[str]
+    table_type: ClassVar[type[AppendTable | PartitionedTable]]
+    table_schema: ClassVar[str]
+
+    @cached_property
+    def table(self) -> AppendTable | PartitionedTable:
+        return self.table_type(self.output, self.table_schema)
 
     @abstractmethod
     def transform(self, outcomes: DataFrame) -> DataFrame:
@@ -42,21 +48,16 @@ class OutcomeStream(ABC):
 
     def run_once(self, outcomes: AppendTable) -> None:
         """Process the outcomes appended since the last run, then stop."""
-        writer = self.transform(outcomes.read_stream()).writeStream.outputMode(self.output_mode)
-        run_available(writer.foreachBatch(self.store), self.checkpoint)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch that is read more than once from being aggregated more than once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+        run_available(
+            self.transform(outcomes.read_stream())
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.checkpoint.path)
+            .foreachBatch(self.store)
+        )
 
 
 class OutcomeFeed(OutcomeStream):
-    """Delivers each new outcome once, with the number of the run that delivered it."""
+    """Delivers each new outcome once. The table has one part per run, numbered `run_no`."""
 
     output_mode = "append"
     table_type = PartitionedTable
@@ -67,11 +68,11 @@ class OutcomeFeed(OutcomeStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         run_no = batch_id + 1
-        self.table.replace_part(batch.selectExpr("*", f"{run_no} AS run_no"), run_no)
+        self.table.replace_part(batch.withColumn("run_no", F.lit(run_no)), run_no)
 
 
 class TotalsFeed(OutcomeStream):
-    """Delivers the running totals of the groups that each run changes.
+    """Delivers the running totals of the groups that each run changes, one part per run.
 
     A verdict carries the time of its read, so it can arrive long after its window has ended.
     There is no watermark here, and no verdict is too late.
@@ -82,45 +83,61 @@ class TotalsFeed(OutcomeStream):
     table_schema = f"load_no INT, {schemas.WINDOW_TOTAL}"
 
     def transform(self, outcomes: DataFrame) -> DataFrame:
-        return window_totals(outcomes, self.rules.window, load_no="max(load_no)")
+        return window_totals(outcomes, self.rules.window, F.max("load_no").alias("load_no"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.replace_part(batch, batch_id + 1)
 
+    def latest(self) -> DataFrame:
+        """The last delivery for each group, with the number of `updates` that it has had."""
+        sums = ("successful_deflections", "failed_deflections")
+        return (
+            self.table.read()
+            .groupBy("window_start", "window_end", "eid")
+            .agg(
+                *(F.max_by(name, "load_no").alias(name) for name in sums),
+                F.count("*").alias("updates"),
+            )
+        )
+
 
+@dataclass
 class TotalsTable(OutcomeStream):
-    """Keeps one current row per window and article, rewriting only the weeks that change."""
+    """Keeps one current row per window and article, rewriting only the periods that change."""
+
+    part_length: timedelta = WEEK
 
     output_mode = "update"
     table_type = PartitionedTable
     table_schema = f"{schemas.WINDOW_TOTAL}, first_load_no INT, last_load_no INT"
 
     def transform(self, outcomes: DataFrame) -> DataFrame:
-        return window_totals(
-            outcomes, self.rules.window, first_load_no="min(load_no)", last_load_no="max(load_no)"
-        )
+        loads = F.min("load_no").alias("first_load_no"), F.max("load_no").alias("last_load_no")
+        return window_totals(outcomes, self.rules.window, *loads)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        part = period_no("window_start", self.part_length)
         with cached(batch) as changes:
-            self.table.merge(
-                changes, batch_id, key=("window_start", "eid"), part_of=period_no("window_start", WEEK)
-            )
+            self.table.merge(changes, batch_id, key=("window_start", "eid"), part_of=part)
 
 
+@dataclass
 class ClosedWindowTotals(OutcomeStream):
     """Appends each window's totals once, when it closes, and then forgets the window.
 
     State stays bounded, at the price of dropping verdicts that come after `lateness`.
     """
 
+    lateness: timedelta = HOUR
+
     output_mode = "append"
     table_type = AppendTable
     table_schema = schemas.WINDOW_TOTAL
-    lateness: timedelta = HOUR
 
     def transform(self, outcomes: DataFrame) -> DataFrame:
-        timed = outcomes.where("event_time IS NOT NULL")
-        return window_totals(timed.withWatermark("event_time", interval(self.lateness)), self.rules.window)
+        timed = outcomes.where(F.isnotnull("event_time"))
+        watermarked = timed.withWatermark("event_time", interval(self.lateness))
+        return window_totals(watermarked, self.rules.window)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch, batch_id)

@@ -32,19 +32,20 @@ class LiveRun:
         patience: timedelta | None = None,
         poll: timedelta = 5 * SECOND,
     ) -> None:
+        if patience is None:
+            patience = stream.rules.deadline + stream.rules.watermark_delay
         self._stream = stream
-        self._events = events
-        self._patience = stream.rules.deadline + stream.rules.watermark_delay if patience is None else patience
+        self._writer = stream.writer(events).trigger(processingTime=interval(poll))
+        self._patience = patience
         self._poll = poll
+        self._last_batch_id: int | None = None
+        self._quiet_since = time.monotonic()
 
     def __enter__(self) -> Self:
-        writer = self._stream.writer(self._events).option("checkpointLocation", self._stream.position.path)
-        self._query = writer.trigger(processingTime=interval(self._poll)).start()
-        self._last_batch_id = None
-        self._quiet_since = time.monotonic()
+        self._query = self._writer.start()
         return self
 
-    def __exit__(self, *_) -> None:
+    def __exit__(self, *_: object) -> None:
         self._query.stop()
 
     def catch_up(self) -> None:
@@ -56,7 +57,7 @@ class LiveRun:
 
     def tick(self) -> bool:
         """Wait for one poll. If the source has been quiet too long, settle and return True."""
-        self._query.awaitTermination(self._poll.total_seconds())
+        time.sleep(self._poll.total_seconds())
         self.catch_up()
         is_idle = time.monotonic() - self._quiet_since >= self._patience.total_seconds()
         if is_idle:

@@ -2,12 +2,10 @@
 
 from pyspark.sql.streaming import DataStreamWriter
 
-from helpgauge.sources.folders import Folder
 
-
-def run_available(writer: DataStreamWriter, checkpoint: Folder) -> None:
-    """Process everything that is new since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+def run_available(writer: DataStreamWriter) -> None:
+    """Process everything that is new since the writer's checkpoint, then stop."""
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
