@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from helpgauge import schemas
 from helpgauge.functions.times import SECOND, elapsed, utc_date
-from helpgauge.operators.actions import RejectCounter
+from helpgauge.operators.actions import CountedActions
 from helpgauge.operators.verdicts import Reread, classify
 from helpgauge.operators.watermarks import with_watermark
 from helpgauge.rules import DEFAULT_RULES, Rules
@@ -28,18 +28,18 @@ def rebuild_outcomes(
     reread: Reread = Reread.SUPERSEDE,
 ) -> SnapshotTable:
     """Replace the table in `target` with the verdicts, and log how many rows were unusable."""
-    table, rejects = SnapshotTable(target, JUDGED_READ), RejectCounter()
-    table.replace(classify(rejects.to_actions(events), rules, reread))
-    rejects.report()
+    table, actions = SnapshotTable(target, JUDGED_READ), CountedActions(events)
+    table.replace(classify(actions.rows, rules, reread))
+    actions.report_dropped()
     return table
 
 
 def rebuild_actions(events: DataFrame, target: Folder) -> SnapshotTable:
     """Replace the table in `target` with the parsed actions by day, and log the unusable rows."""
-    table, rejects = SnapshotTable(target, TYPED_ACTION), RejectCounter()
-    dated = rejects.to_actions(events).withColumn("event_date", utc_date("event_time"))
+    table, actions = SnapshotTable(target, TYPED_ACTION), CountedActions(events)
+    dated = actions.rows.withColumn("event_date", utc_date("event_time"))
     table.replace(dated, partition_by="event_date")
-    rejects.report()
+    actions.report_dropped()
     return table
 
 

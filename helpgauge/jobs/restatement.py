@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpgauge.functions.times import WEEK, period_no, sooner_than
-from helpgauge.operators.actions import READ, has_user, is_read, is_read_or_issue, to_actions
+from helpgauge.functions.times import WEEK, period_no
+from helpgauge.operators.actions import has_user, is_read, is_read_or_issue, to_actions
 from helpgauge.operators.joins import join_lookup
-from helpgauge.operators.timelines import FirstAfter, Timelines
+from helpgauge.operators.verdicts import fails, read_follows, with_next_action
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable, PartitionedTable
@@ -40,7 +40,8 @@ class Restatement:
     def apply(self, events: DataFrame, load_no: int) -> None:
         """Insert, revise and retract the verdicts that one load of the event table changes."""
         if load_no not in self.log.batches():
-            self.log.append(verdict_changes(events, load_no, self._rules), load_no)
+            changes = verdict_changes(events, load_no, self.outcomes.read(), self._rules)
+            self.log.append(changes, load_no)
         self.outcomes.merge(
             self.log.read_batch(load_no),
             version=load_no,
@@ -50,39 +51,37 @@ class Restatement:
         )
 
 
-def verdict_changes(events: DataFrame, load_no: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The verdicts that differ with and without a load. A `delete` carries the old values.
+def verdict_changes(
+    events: DataFrame, load_no: int, stored: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What a load changes in `stored`, the verdicts of the loads before it.
 
-    Only the users in the load are shuffled. One pass over their timelines judges each read twice:
-    by the next action of any load so far, and by the next one of an earlier load.
+    Only the users in the load are judged again, and of their reads only those that are new or
+    are now followed by a new action can differ. A `delete` carries the old values.
     """
-    is_old = F.col("load_no") < load_no
     arrived = events.where(F.col("load_no") == load_no)
     users = arrived.where(is_read_or_issue() & has_user()).select("uid").distinct()
     history = join_lookup(events.where(F.col("load_no") <= load_no), users, ["uid"], "semi")
-
-    action = F.struct("type", "event_time", "seq")
-    timelines = Timelines.of(to_actions(history)).with_running(
-        next_now=FirstAfter(action), next_before=FirstAfter(F.when(is_old, action))
+    touched = with_next_action(to_actions(history), also=["seq", "load_no"]).where(
+        is_read() & (F.greatest("load_no", "next_load_no") == load_no)
     )
-    old = F.when(is_old, _verdict(F.col("next_before"), rules))
-    new = _verdict(F.col("next_now"), rules)
+
+    verdict = F.struct(fails(rules).alias("failed"), F.col("next_seq").alias("issue_seq"))
+    before = stored.select("seq", F.struct("failed", "issue_seq").alias("old"))
+    old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    shown = F.coalesce(new, old)
-    return timelines.rows.where(is_read() & ~old.eqNullSafe(new)).select(
-        F.lit(load_no).alias("load_no"),
-        "seq",
-        change.alias("change"),
-        "uid",
-        "eid",
-        "event_time",
-        shown["failed"].alias("failed"),
-        shown["issue_seq"].alias("issue_seq"),
+    return (
+        touched.withColumn("new", F.when(~read_follows(), verdict))
+        .where(new.isNotNull() | (F.col("load_no") < load_no))
+        .join(before, "seq", "left")
+        .where(~old.eqNullSafe(new))
+        .select(
+            F.lit(load_no).alias("load_no"),
+            "seq",
+            change.alias("change"),
+            "uid",
+            "eid",
+            "event_time",
+            *(F.coalesce(new, old)[name].alias(name) for name in ("failed", "issue_seq")),
+        )
     )
-
-
-def _verdict(following: Column, rules: Rules) -> Column:
-    """A read's verdict given the action after it; null if that is another read."""
-    failed = sooner_than("event_time", following["event_time"], rules.deadline)
-    verdict = F.struct(failed.alias("failed"), following["seq"].alias("issue_seq"))
-    return F.when(~following["type"].eqNullSafe(READ), verdict)

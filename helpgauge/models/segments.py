@@ -27,7 +27,8 @@ def segment_users(actions: DataFrame, segments: int = 4, seed: int = 0) -> DataF
     )
     point = [F.log1p(name) for name in MEASURES]
     points = materialize(users.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES))
-    if points.isEmpty():
+    segments = min(segments, points.count())
+    if segments < 2:
         return users.withColumn("segment", F.lit(0))
 
     k_means = KMeans(

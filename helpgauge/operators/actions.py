@@ -2,6 +2,7 @@
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -60,24 +61,28 @@ def without_unnamed_reads(actions: DataFrame) -> DataFrame:
     return actions.where(is_issue() | F.isnotnull("eid"))
 
 
-class RejectCounter:
-    """Counts the reads and issues that are dropped, in the same pass that uses the others."""
+class CountedActions:
+    """The actions of `events` as `rows`, and a count of the reads and issues that are dropped.
 
-    def __init__(self) -> None:
-        self._observation = Observation()
+    The count is taken in passing, by the first job that reads `rows`.
+    """
 
-    def to_actions(self, events: DataFrame) -> DataFrame:
-        """Like `to_actions`, counting during the first job that runs on the result."""
-        observed = with_action_time(events.where(is_read_or_issue())).observe(
-            self._observation,
+    def __init__(self, events: DataFrame) -> None:
+        self._candidates = with_action_time(events.where(is_read_or_issue()))
+        self._counts = (
             F.count_if(~is_true(has_user())).alias("no_user"),
             F.count_if(has_user() & F.isnull("event_time")).alias("bad_time"),
         )
-        return _timed_only(observed)
-
-    def report(self) -> dict[str, int]:
-        """Log and return the counts by reason, once that job has finished."""
-        counts = self._observation.get
+        self._observation = Observation()
+        self.rows = _timed_only(self._candidates.observe(self._observation, *self._counts))
+
+    def report_dropped(self) -> dict[str, int]:
+        """Log and return the counts by reason. Call it after that job."""
+        try:
+            counts = self._observation.get
+        except Py4JJavaError:
+            # Spark discards a stage that gives no rows, together with what it observed.
+            counts = self._candidates.agg(*self._counts).first().asDict()
         logger.info("dropped reads and issues: %s", counts)
         return counts
 

@@ -21,7 +21,7 @@ from helpgauge.sources.folders import materialize
 TILE_WIDTH = 4096
 
 # Users are split into shards of about this many bytes of stored readings.
-SHARD_BYTES = 8 * 2**20
+SHARD_BYTES = 4 * 2**20
 
 
 def shared_readers(
@@ -76,17 +76,20 @@ def _tile_product(width: int) -> Callable:
     def multiply(
         key: tuple[pa.Scalar, ...], users: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((width, width), np.int32)
+        counts = np.zeros(width * width, np.int32)
         for batch in users:
-            slots = batch["slots"]
-            readings = pa.table({"slot": slots.flatten(), "user": slots.value_parent_indices()})
-            by_slot = readings.group_by("slot", use_threads=False).aggregate([("user", "list")])
-            for slot, readers in zip(by_slot["slot"].to_numpy(), by_slot["user_list"]):
-                also_read = batch["other_slots"].take(readers.values).flatten()
-                counts[slot] += np.bincount(also_read.to_numpy(), minlength=width)
-        rows, columns = np.nonzero(counts)
-        low, high = key[0].as_py() * width + rows, key[1].as_py() * width + columns
-        cells = {"low": low, "high": high, "readers": counts[rows, columns].astype(np.int64)}
-        yield pa.record_batch(cells).filter(low < high)
+            slots = batch["slots"].flatten().to_numpy()
+            readers = batch["slots"].value_parent_indices()
+            # Each reading adds its user's other tile to one row of the matrix. Taking `width`
+            # of them at a time keeps the index arrays no larger than the matrix.
+            for start in range(0, len(slots), width):
+                also_read = batch["other_slots"].take(readers.slice(start, width))
+                rows = slots[start + also_read.value_parent_indices().to_numpy()]
+                np.add.at(counts, rows * width + also_read.flatten().to_numpy(), np.int32(1))
+        cells = np.flatnonzero(counts)
+        low = key[0].as_py() * width + cells // width
+        high = key[1].as_py() * width + cells % width
+        columns = {"low": low, "high": high, "readers": counts[cells].astype(np.int64)}
+        yield pa.record_batch(columns).filter(low < high)
 
     return multiply

@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from helpgauge.functions.columns import quotient
 from helpgauge.operators.sizing import is_small, slice_rows
 
-# Bounds everything that is collected or broadcast here. On larger inputs the slices grow instead.
+# These bound everything that is collected or broadcast here. On larger inputs the slices grow
+# instead, and a timeline that is left whole is shorter than thousands of others.
 MAX_CUTS = 2**18
+MAX_CUT_TIMELINES = 2**12
+
 SAMPLES_PER_SLICE = 4
 
 
@@ -80,15 +83,23 @@ class FirstAfter(LastBefore):
 Running = SumSoFar | LastBefore | FirstAfter
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """A local `table` of each long timeline's cuts, and a filter for those timelines' rows."""
+
+    table: DataFrame
+    most_per_timeline: int
+    applies: Column
+
+
 @dataclass(frozen=True)
 class Timelines:
-    """Rows grouped by a key and ordered within it. Each method adds columns; `rows` returns them."""
+    """Rows grouped by a key and ordered within it. Methods add columns; `rows` gives the result."""
 
     _rows: DataFrame
     _key: list[str]
     _order: list[str]
-    _cuts: DataFrame | None = None
-    _most_cuts: int = 0
+    _cuts: _Cuts | None
 
     @classmethod
     def of(
@@ -104,18 +115,8 @@ class Timelines:
             key: The columns that name a timeline, without nulls.
             order: The columns that order a timeline, without ties.
         """
-        whole = cls(rows, list(key), list(order))
-        if is_small(rows):
-            return whole
-        cuts = _pick_cuts(rows, key, order)
-        picked = cuts.toArrow()
-        if not picked.num_rows:
-            return whole
-        return replace(
-            whole,
-            _cuts=F.broadcast(rows.sparkSession.createDataFrame(picked, cuts.schema)),
-            _most_cuts=pc.max(pc.list_value_length(picked["_cuts"])).as_py(),
-        )
+        cuts = None if is_small(rows) else _find_cuts(rows, key, order)
+        return cls(rows, list(key), list(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -152,7 +153,7 @@ class Timelines:
             f"_{name}": each.from_other_slices(name, slices) for name, each in running.items()
         }
         carried = (
-            values.join(self._cuts, self._key, "semi")
+            values.where(self._cuts.applies)
             .groupBy(*self._key, "_slice")
             .agg(*(each.of_slice(name, place).alias(name) for name, each in running.items()))
             .withColumns(outside)
@@ -191,11 +192,11 @@ class Timelines:
     def _located(self) -> DataFrame:
         """The rows with `_slice`, the number of cuts before them, and whether they are a cut."""
         place, passed = F.col("_place"), F.col("_slice")
-        search = self.rows.join(self._cuts, self._key, "left").withColumns(
+        search = self.rows.join(F.broadcast(self._cuts.table), self._key, "left").withColumns(
             {"_place": F.struct(*self._order), "_slice": F.lit(0)}
         )
         # The binary search is unrolled, because a loop over the array would leave generated code.
-        for bit in reversed(range(self._most_cuts.bit_length())):
+        for bit in reversed(range(self._cuts.most_per_timeline.bit_length())):
             step = 2**bit
             is_beyond = F.get("_cuts", passed + (step - 1)) < place
             search = search.withColumn("_slice", passed + F.when(is_beyond, step).otherwise(0))
@@ -203,26 +204,40 @@ class Timelines:
         return search.withColumn("_is_cut", is_cut).drop("_place", "_cuts")
 
 
-def _pick_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per long timeline, with the ascending positions of its cuts in `_cuts`."""
+def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    def ends_slice(_: Column, index: Column) -> Column:
+        return (index + 1) % SAMPLES_PER_SLICE == 0
+
+    fingerprint = F.xxhash64(*key)
+    cuts = (
+        _sample(rows, key, order)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .where(F.size("places") > SAMPLES_PER_SLICE)
+        .select(*key, F.filter("places", ends_slice).alias("_cuts"), fingerprint.alias("_hash"))
+        .orderBy(F.size("_cuts").desc())
+        .limit(MAX_CUT_TIMELINES)
+    )
+    found = cuts.toArrow()
+    if not found.num_rows:
+        return None
+    return _Cuts(
+        table=rows.sparkSession.createDataFrame(found, cuts.schema).drop("_hash"),
+        most_per_timeline=pc.max(pc.list_value_length(found["_cuts"])).as_py(),
+        applies=fingerprint.isin(found["_hash"].to_pylist()),
+    )
+
+
+def _sample(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The key and `place` of a few rows for each slice's worth of input."""
     every = max(slice_rows(rows.sparkSession) // SAMPLES_PER_SLICE, 1)
     # Drawing by `seq` alone lets Spark discard the other rows before it parses their times.
     lot = F.xxhash64("seq") if "seq" in order else F.xxhash64(*key, *order)
-    drawn = F.struct(*key, F.struct(*order).alias("_place"))
+    drawn = F.struct(*key, F.struct(*order).alias("place"))
     # Each of a fixed number of slots keeps one row, which bounds the sample at any input size.
-    sample = (
+    return (
         rows.where(F.pmod(lot, F.lit(every)) == 0)
         .groupBy(F.pmod(quotient(lot, every), F.lit(MAX_CUTS * SAMPLES_PER_SLICE)))
         .agg(F.min_by(drawn, lot).alias("drawn"))
         .select("drawn.*")
     )
-
-    def ends_slice(_: Column, index: Column) -> Column:
-        return (index + 1) % SAMPLES_PER_SLICE == 0
-
-    return (
-        sample.groupBy(*key)
-        .agg(F.sort_array(F.collect_list("_place")).alias("places"))
-        .where(F.size("places") > SAMPLES_PER_SLICE)
-        .select(*key, F.filter("places", ends_slice).alias("_cuts"))
-    )

@@ -49,7 +49,8 @@ def with_timer_verdict(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """All actions, with what `TimerClassifier` makes of the reads among them.
 
     `stream_verdict` is `late`, `success`, `failure` or `none`. `timeout_load_no` is set for the
-    reads that succeed because their timer fires.
+    reads that succeed because their timer fires. `resumed_load_no` is the load that brings the
+    user's next accepted action.
     """
     actions = with_watermark(events, rules)
     as_received = with_next_action(
@@ -66,5 +67,8 @@ def with_timer_verdict(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .otherwise("none")
     )
     return as_received.select(
-        *actions.columns, verdict.alias("stream_verdict"), timeout_load_no.alias("timeout_load_no")
+        *actions.columns,
+        verdict.alias("stream_verdict"),
+        timeout_load_no.alias("timeout_load_no"),
+        F.when(~late, F.col("next_load_no")).alias("resumed_load_no"),
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helpgauge import schemas
 from helpgauge.jobs.history import rebuild_actions
-from helpgauge.reports.quality import validate_events
-from helpgauge.sources.dataset import read_events, read_file_lines
+from helpgauge.reports.quality import actions_from_the_future, validate_events
+from helpgauge.sources.dataset import read_actions, read_events, read_file_lines
 from helpgauge.sources.event_files import (
     event_table,
     load_checked,
@@ -56,6 +56,11 @@ def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_events(read_events(spark, data_dir))
 
 
+def fast_clock_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actions dated over a day after the rest of their load, which drag the watermark along."""
+    return actions_from_the_future(read_actions(spark, data_dir))
+
+
 def typed_action_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reads and issues with parsed times in one folder per day, and return them."""
     return rebuild_actions(read_events(spark, data_dir), new_workspace(spark, "actions")).read()

@@ -54,6 +54,19 @@ SELECT load_no, count(*) AS input_rows,
     count(*) FILTER (class = 'accepted' AND copy_no > 1) AS accepted_repeats
 FROM classed GROUP BY load_no"""
 
+ACTIONS_FROM_THE_FUTURE = f"""
+WITH {ACTIONS},
+shares AS (
+    SELECT *, cume_dist() OVER (PARTITION BY load_no ORDER BY event_time) AS share FROM actions
+),
+loads AS (
+    SELECT load_no, date_trunc('hour', min(event_time)) AS load_hour
+    FROM shares WHERE share >= 0.99 GROUP BY load_no
+)
+SELECT seq, load_no, uid, type, event_time, load_hour,
+    date_diff('second', load_hour, event_time) // 3600 AS hours_ahead
+FROM actions JOIN loads USING (load_no) WHERE hours_ahead > 24"""
+
 TYPED_ACTIONS = f"""
 WITH {ACTIONS}
 SELECT seq, event_time, event_time::DATE AS event_date, uid, eid, type FROM actions"""

@@ -38,6 +38,11 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return tuning.stream_against_batch(read_events(spark, data_dir))
 
 
+def classifier_state_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reads the timer classifier holds after each run, and what releases them."""
+    return tuning.state_by_run(read_events(spark, data_dir))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's deflection rate under thresholds from a minute to a day."""
     return tuning.rates_by_threshold(read_actions(spark, data_dir))

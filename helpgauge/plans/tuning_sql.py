@@ -48,6 +48,18 @@ SELECT event_time::DATE AS read_date, coalesce(label, 'none') AS stream_verdict,
     count(*) AS read_count, count(DISTINCT uid) AS users
 FROM reads LEFT JOIN labels USING (seq) GROUP BY ALL"""
 
+STATE_BY_RUN = f"""
+WITH {ACTIONS}, {RUNS}, {TIMER_VERDICTS},
+held AS (
+    SELECT load_no AS since, if(timeout, timer_load_no, next_load_no) AS until, timeout
+    FROM timed_reads WHERE next_load_no IS DISTINCT FROM load_no
+)
+SELECT load_no, count(*) FILTER (since = load_no) AS newly_held,
+    count(*) FILTER (until = load_no AND timeout) AS released_by_timer,
+    count(*) FILTER (until = load_no AND NOT timeout) AS released_by_action,
+    count(since) FILTER (until IS NULL OR until > load_no) AS held_reads
+FROM runs LEFT JOIN held ON since <= load_no GROUP BY load_no"""
+
 RATES_BY_THRESHOLD = f"""
 WITH {ACTIONS}, {READS},
 trials AS (

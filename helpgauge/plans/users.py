@@ -34,3 +34,8 @@ def user_deflection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared accounts and robots with at least 0.5% of the actions, which distort verdicts."""
     return users.heavy_users(read_actions(spark, data_dir))
+
+
+def shared_account_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far shared accounts and robots shift each article's deflection rate."""
+    return users.rates_without_heavy_users(read_actions(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of `users` in DuckDB SQL."""
 
-from helpgauge.plans.common_sql import ACTIONS, OUTCOMES
+from helpgauge.plans.common_sql import ACTIONS, OUTCOMES, READS
 
 _TIMELINE = """
 timeline AS (
@@ -62,3 +62,14 @@ HEAVY_USERS = f"""
 WITH {ACTIONS}
 SELECT uid, count(*) AS estimated_actions, (SELECT count(*) FROM actions) AS total_actions
 FROM actions GROUP BY uid HAVING 200 * count(*) >= (SELECT count(*) FROM actions)"""
+
+RATES_WITHOUT_HEAVY_USERS = f"""
+WITH {ACTIONS}, {READS},
+users AS (
+    SELECT uid, 200 * count(*) >= (SELECT count(*) FROM actions) AS heavy FROM actions GROUP BY uid
+)
+SELECT eid, count(*) AS verdicts, count(*) FILTER (heavy) AS shared_verdicts,
+    avg((NOT failed)::INT) AS deflection_rate,
+    avg((NOT failed)::INT) FILTER (NOT heavy) AS personal_rate,
+    deflection_rate - personal_rate AS bias
+FROM reads JOIN users USING (uid) WHERE next_type IS DISTINCT FROM 'f' GROUP BY eid"""

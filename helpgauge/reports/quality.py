@@ -1,11 +1,14 @@
 """Checks on the event table and the outcome table."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import is_true
-from helpgauge.functions.times import micros, micros_between
+from helpgauge.functions.times import DAY, HOUR, elapsed, micros, micros_between, period_start
 from helpgauge.operators.actions import has_user, is_read_or_issue, to_actions, with_action_time
+from helpgauge.operators.joins import join_lookup
 from helpgauge.operators.totals import is_failure, is_success
 from helpgauge.rules import DEFAULT_RULES, Rules
 
@@ -42,6 +45,31 @@ def validate_events(events: DataFrame) -> DataFrame:
     )
 
 
+def actions_from_the_future(
+    actions: DataFrame, tolerance: timedelta = DAY, bulk: float = 0.99
+) -> DataFrame:
+    """The actions that lie more than `tolerance` after the hour in which their load's `bulk` ends.
+
+    A single one of them moves a stream's watermark past everything that is still to come.
+    """
+    in_order = Window.partitionBy("load_no").orderBy("hour")
+    share = F.sum("count").over(in_order) / F.sum("count").over(Window.partitionBy("load_no"))
+    loads = (
+        actions.groupBy("load_no", period_start("event_time", HOUR).alias("hour"))
+        .count()
+        .withColumn("share", share)
+        .where(F.col("share") >= bulk)
+        .groupBy("load_no")
+        .agg(F.min("hour").alias("load_hour"))
+    )
+    return (
+        join_lookup(actions, loads, ["load_no"])
+        .select("seq", "load_no", "uid", "type", "event_time", "load_hour")
+        .withColumn("hours_ahead", elapsed("load_hour", "event_time", HOUR))
+        .where(F.col("hours_ahead") > tolerance / HOUR)
+    )
+
+
 def audit_outcomes(outcomes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reads that have several verdicts or a flawed one.
 

@@ -133,3 +133,28 @@ def stream_against_batch(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         )
         .agg(F.count("*").alias("read_count"), F.count_distinct("uid").alias("users"))
     )
+
+
+def state_by_run(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per run, the reads that `TimerClassifier` starts and stops holding, and those it holds."""
+    load_no, timeout_load_no = F.col("load_no"), F.col("timeout_load_no")
+    changes = {
+        "newly_held": load_no,
+        "released_by_timer": timeout_load_no,
+        "released_by_action": F.when(timeout_load_no.isNull(), F.col("resumed_load_no")),
+    }
+    counts = (
+        with_timer_verdict(events, rules)
+        .where(is_read() & ~F.col("late") & ~F.col("resumed_load_no").eqNullSafe(load_no))
+        .select(F.posexplode(F.array(*changes.values())).alias("kind", "load_no"))
+        .groupBy("load_no")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(changes)))
+    )
+    growth = F.col("newly_held") - F.col("released_by_timer") - F.col("released_by_action")
+    return (
+        events.select("load_no")
+        .distinct()
+        .join(counts, "load_no", "left")
+        .fillna(0)
+        .withColumn("held_reads", F.sum(growth).over(Window.orderBy("load_no")))
+    )

@@ -7,8 +7,12 @@ from helpgauge.functions.times import MINUTE, elapsed, sooner_than
 from helpgauge.operators.actions import READ, is_issue
 from helpgauge.operators.timelines import FirstAfter, SumSoFar, Timelines
 from helpgauge.operators.totals import is_failure
+from helpgauge.operators.verdicts import classify
 from helpgauge.rules import DEFAULT_RULES, Rules
 
+# No single person makes this share of all actions, and at most 200 accounts can.
+HEAVY_SHARE = 0.005
+
 
 def numbered_actions(actions: DataFrame) -> DataFrame:
     """Every action with its number among its user's, and the action before it."""
@@ -100,7 +104,7 @@ def user_profiles(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def heavy_users(actions: DataFrame, least_share: float = 0.005) -> DataFrame:
+def heavy_users(actions: DataFrame, least_share: float = HEAVY_SHARE) -> DataFrame:
     """The users with at least that share of all actions, without a shuffle by user.
 
     A frequent-items sketch of fixed size names the candidates and cannot miss one. A second pass
@@ -114,3 +118,25 @@ def heavy_users(actions: DataFrame, least_share: float = 0.005) -> DataFrame:
         .withColumn("total_actions", F.sum(counted).over(Window.partitionBy()))
         .where(F.isnotnull("uid") & (counted / F.col("total_actions") >= least_share))
     )
+
+
+def rates_without_heavy_users(
+    actions: DataFrame, rules: Rules = DEFAULT_RULES, least_share: float = HEAVY_SHARE
+) -> DataFrame:
+    """Each article's deflection rate with and without the heavy users, and the `bias` between.
+
+    On a shared account, one person's issue fails another person's read.
+    """
+    heavy = [row["uid"] for row in heavy_users(actions, least_share).collect()]
+    is_heavy, succeeded = F.col("uid").isin(heavy), F.col("s_def_count")
+    return (
+        classify(actions, rules)
+        .groupBy("eid")
+        .agg(
+            F.count("*").alias("verdicts"),
+            F.count_if(is_heavy).alias("shared_verdicts"),
+            F.avg(succeeded).alias("deflection_rate"),
+            F.avg(F.when(~is_heavy, succeeded)).alias("personal_rate"),
+        )
+        .withColumn("bias", F.col("deflection_rate") - F.col("personal_rate"))
+    )

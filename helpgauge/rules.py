@@ -6,19 +6,22 @@ from datetime import timedelta
 
 @dataclass(frozen=True)
 class Rules:
-    """Four independent durations, shared by the batch and the streaming jobs.
+    """Independent durations, shared by the batch and the streaming jobs.
 
     Attributes:
         threshold_minutes: An issue at most this many whole minutes after a read fails it.
         watermark_delay: How far behind the latest action a stream still accepts actions.
         window: Length of the windows in which verdicts are totalled.
         timer: How far the watermark must move before the timer classifier gives up waiting.
+        max_clock_lead: If set, an action further than this ahead of the wall clock does not move
+            a stream's watermark. Otherwise one wrong clock makes all later actions late.
     """
 
     threshold_minutes: int = 5
     watermark_delay: timedelta = timedelta(minutes=5)
     window: timedelta = timedelta(minutes=5)
     timer: timedelta = timedelta(seconds=10)
+    max_clock_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.threshold_minutes < 0:

@@ -1,9 +1,12 @@
 """A Spark session for running the jobs on their own. The library works with any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
@@ -11,7 +14,9 @@ _SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create the session. Without `master`, the one that `spark-submit` names is used."""
-    builder = SparkSession.builder.appName("helpgauge").config(map=_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("helpgauge").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

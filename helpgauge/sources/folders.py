@@ -12,6 +12,10 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Scratch files are read only a few times, so they skip dictionary encoding, which is slow to
+# write. Small row groups let even a few files be read by many tasks.
+SCRATCH_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(2 * 2**20)}
+
 
 class Folder:
     """A location on a Hadoop-compatible file system."""
@@ -93,7 +97,7 @@ def new_workspace(spark: SparkSession, purpose: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they have a size and outlive executors."""
     path = (new_workspace(rows.sparkSession, "rows") / "data").path
-    rows.write.parquet(path)
+    rows.write.options(**SCRATCH_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import quotient
-from helpgauge.sources.folders import Folder, new_workspace
+from helpgauge.sources.folders import SCRATCH_PARQUET, Folder, new_workspace
 from helpgauge.sources.tables import AppendTable, write_by_load
 
 LINES_PER_PIECE = 250_000
@@ -22,7 +22,7 @@ def arriving_loads(recorded: DataFrame, schema: str) -> Iterator[tuple[AppendTab
     with new_workspace(recorded.sparkSession, "replay").draft() as scratch:
         table = AppendTable(scratch / "table", schema)
         waiting = scratch / "waiting"
-        load_numbers = write_by_load(recorded, waiting)
+        load_numbers = write_by_load(recorded, waiting, **SCRATCH_PARQUET)
 
         def arrivals() -> Iterator[int]:
             for load_no in load_numbers:

@@ -19,9 +19,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)
 
 
-def write_by_load(rows: DataFrame, target: Folder) -> list[int]:
+def write_by_load(rows: DataFrame, target: Folder, **options: str) -> list[int]:
     """Write each load to `target/batch=load_no` in a single pass, and return the load numbers."""
-    rows.withColumn("batch", F.col("load_no")).write.partitionBy("batch").parquet(target.path)
+    writer = rows.withColumn("batch", F.col("load_no")).write.options(**options)
+    writer.partitionBy("batch").parquet(target.path)
     return target.numbered("batch")
 
 
@@ -163,8 +164,10 @@ class PartitionedTable(_VersionedTable):
         wanted = copies if parts is None else [part_no for part_no in parts if part_no in copies]
         return self._read([copies[part_no][-1] for part_no in wanted])
 
-    def parts(self) -> list[int]:
-        return sorted(self._copies())
+    def parts_written_after(self, version: int) -> list[int]:
+        """The parts that a reader who has seen that version needs to read again."""
+        later = (self._version(number) for number in self.versions() if number > version)
+        return sorted({part_no for folder in later for part_no in folder.numbered("part")})
 
     def superseded(self) -> list[str]:
         """The paths that no longer count, for a retention policy to clear."""

@@ -137,8 +137,11 @@ class ActionStream:
 
     def _admit(self, events: DataFrame, run: Run) -> tuple[DataFrame, Run]:
         """The actions that are in time, and the run with its counts and the next watermark."""
-        latest = F.unix_micros(F.max("event_time"))
-        trailing = latest - micros(self.rules.watermark_delay)
+        time = credible = F.unix_micros("event_time")
+        if self.rules.max_clock_lead is not None:
+            lead = time - F.unix_micros(F.current_timestamp())
+            credible = F.when(lead <= micros(self.rules.max_clock_lead), time)
+        trailing = F.max(credible) - micros(self.rules.watermark_delay)
         [measured] = (
             with_action_time(events)
             .agg(
@@ -147,7 +150,7 @@ class ActionStream:
                 F.count_if(is_read_or_issue() & F.isnull("event_time")).alias("rejected"),
                 F.count("event_time").alias("actions"),
                 F.count_if(run.is_late()).alias("late_actions"),
-                latest.alias("max_action_time"),
+                F.max(time).alias("max_action_time"),
                 F.greatest(F.lit(run.watermark), trailing).alias("next_watermark"),
             )
             .collect()

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -31,17 +32,27 @@ def plain(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(fields))
 
 
+def fetch(sql: str, data_dir: str) -> pd.DataFrame:
+    with connect(data_dir) as connection:
+        return plain(connection.sql(sql).to_arrow_table()).to_pandas()
+
+
+def to_pandas(frame: DataFrame) -> pd.DataFrame:
+    return plain(frame.toArrow()).to_pandas()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls last, and with times as UTC without a zone."""
     table = plain((frame.select(*columns) if columns else frame).toArrow())
     return [tuple(row.values()) for row in _sorted(table).to_pylist()]
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, least_rows: int = 1) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding."""
     actual = _sorted(plain(frame.toArrow()))
     with connect(data_dir) as connection:
         expected = _sorted(plain(connection.sql(sql).to_arrow_table()))
+    assert expected.num_rows >= least_rows, "the data does not exercise the query"
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for field in actual.schema:

@@ -28,6 +28,7 @@ STATEMENTS = {
     loading.quarantine_bad_lines: loading_sql.QUARANTINED_LINES,
     loading.ingest_new_files_once: loading_sql.DELIVERY_LEDGER,
     loading.event_validation_report: loading_sql.VALIDATION_COUNTS,
+    loading.fast_clock_actions: loading_sql.ACTIONS_FROM_THE_FUTURE,
     loading.typed_action_table: loading_sql.TYPED_ACTIONS,
     history.classify_history: history_sql.LAST_READ_VERDICTS,
     history.classify_history_expire: history_sql.EXPIRING_VERDICTS,
@@ -57,6 +58,7 @@ STATEMENTS = {
     tuning.watermark_delay_sweep: tuning_sql.LOSSES_BY_DELAY,
     tuning.premature_timeouts: tuning_sql.PREMATURE_TIMEOUTS,
     tuning.stream_batch_reconciliation: tuning_sql.STREAM_AGAINST_BATCH,
+    tuning.classifier_state_by_run: tuning_sql.STATE_BY_RUN,
     tuning.threshold_sweep: tuning_sql.RATES_BY_THRESHOLD,
     tuning.time_to_issue_curve: tuning_sql.SURVIVAL_CURVE,
     users.user_timeline: users_sql.NUMBERED_ACTIONS,
@@ -64,6 +66,7 @@ STATEMENTS = {
     users.user_state_upsert: users_sql.MERGED_USER_STATE,
     users.user_deflection_profile: users_sql.USER_PROFILES,
     users.approx_heavy_users: users_sql.HEAVY_USERS,
+    users.shared_account_bias: users_sql.RATES_WITHOUT_HEAVY_USERS,
     articles.faq_scorecard: articles_sql.SCORECARD,
     articles.returns_after_success: articles_sql.LASTING_SUCCESSES,
     articles.faqs_read_together: articles_sql.SIMILAR_ARTICLES,
