@@ -49,14 +49,14 @@ def load_new(spark: SparkSession, options: argparse.Namespace) -> None:
 def process(spark: SparkSession, options: argparse.Namespace) -> None:
     """Judge the new events, deliver the new verdicts, update the totals, and stop."""
     job = _job(spark, options)
-    tables = job.feed.table, job.totals.table
-    versions_before = [max(table.versions(), default=-1) for table in tables]
+    delivered_before = set(job.feed.table.parts())
     job.run_once(event_table(Folder(spark, options.events)))
     if options.finish:
         job.finish()
     if options.show:
-        for table, version in zip(tables, versions_before):
-            table.read(table.parts_written_after(version)).show(options.show, truncate=False)
+        runs = sorted(set(job.feed.table.parts()) - delivered_before)
+        for news in job.news(runs):
+            news.show(options.show, truncate=False)
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
 
     processing = add(process, "events", "home", parents=[_job_options()])
     processing.add_argument("--finish", action="store_true", help="also decide all open reads")
-    processing.add_argument("--show", type=int, metavar="ROWS", help="print what the run wrote")
+    processing.add_argument("--show", type=int, metavar="ROWS", help="print the news of the run")
 
     watching = add(watch, "events", "home", parents=[_job_options()])
     watching.add_argument("--patience-minutes", type=_minutes, help="the silence that settles")
@@ -135,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(restate, "events", "home", parents=[_threshold_option()])
 
-    listing = (f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in QUERIES.items())
+    summaries = {name: inspect.getdoc(run).splitlines()[0] for name, run in QUERIES.items()}
+    listing = (f"{name}\n    {summary}" for name, summary in summaries.items())
     querying = add(query, epilog="\n".join(listing), formatter_class=argparse.RawTextHelpFormatter)
     querying.add_argument("name", choices=QUERIES, metavar="name")
     querying.add_argument("data_dir")

@@ -33,9 +33,9 @@ class Restatement:
 
     def catch_up(self, events: DataFrame) -> None:
         """Apply, in ascending order, the loads of the event table that are not merged yet."""
-        loads = {row["load_no"] for row in events.select("load_no").distinct().collect()}
-        for load_no in sorted(loads.difference(self.outcomes.versions())):
-            self.apply(events, load_no)
+        for [load_no] in sorted(events.select("load_no").distinct().collect()):
+            if not self.outcomes.has_merged(load_no):
+                self.apply(events, load_no)
 
     def apply(self, events: DataFrame, load_no: int) -> None:
         """Insert, revise and retract the verdicts that one load of the event table changes."""

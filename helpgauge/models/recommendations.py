@@ -12,8 +12,7 @@ from helpgauge.functions.times import utc_date
 from helpgauge.operators.actions import named_reads
 from helpgauge.operators.chains import move_counts, moves_between_articles
 from helpgauge.operators.joins import join_lookup
-from helpgauge.operators.ranking import top
-from helpgauge.operators.timelines import SumSoFar, Timelines
+from helpgauge.operators.ranking import ranked, top
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import materialize
 
@@ -35,7 +34,7 @@ def recommend(actions: DataFrame, rules: Rules = DEFAULT_RULES, listed: int = 5)
     """
     days = named_reads(actions).select("uid", "eid", utc_date("event_time").alias("day"))
     readings = materialize(days.distinct())
-    articles = materialize(_by_popularity(readings))
+    articles = _by_popularity(readings)
     own = readings.groupBy("uid", "eid").agg(F.count("*").alias("days"))
     own = join_lookup(own, _offers(actions, articles, rules), ["eid"]).withColumn(
         "nth", F.row_number().over(Window.partitionBy("uid").orderBy("own_rank"))
@@ -96,15 +95,12 @@ def _by_popularity(readings: DataFrame) -> DataFrame:
 
     Days are combined by their square roots, so that one outage does not make an article popular.
     """
-    steady = materialize(
+    steady = (
         readings.groupBy("eid", "day")
         .count()
         .groupBy("eid")
-        .agg(F.pow(F.sum(F.sqrt("count")), 2).cast("float").alias("readers"))
+        .agg(F.rint(F.sum(F.sqrt("count")) ** 2).alias("weight"))
     )
-    popularity = F.col("readers") / steady.select(F.sum("readers")).scalar()
-    ordered = steady.withColumns({"catalogue": F.lit(0), "rarity": -F.col("readers")})
-    ranked = Timelines.of(ordered, ["catalogue"], ["rarity", "eid"]).with_running(
-        rank=SumSoFar(F.lit(1))
-    )
-    return ranked.rows.select("eid", "rank", popularity.alias("popularity"))
+    articles = ranked(steady, "weight", "eid")
+    [[total]] = articles.agg(F.sum("weight")).collect()
+    return articles.select("eid", "rank", (F.col("weight") / F.lit(total)).alias("popularity"))

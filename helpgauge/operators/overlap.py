@@ -1,9 +1,9 @@
 """How many readers two articles share, as a blocked product of the reader matrix with itself.
 
 Joining the readings to themselves on the user would emit a row for every two articles that one
-user has read, and a shared account has read them all. Here the articles are numbered and cut into
-tiles. A task takes two tiles and a share of the users, adds those users up in one matrix of fixed
-size, and emits only its non-zero cells. Most catalogues fit in a single tile.
+user has read, and a shared account has read them all. Here the articles are ranked by readers and
+cut into tiles. A task takes two tiles and a share of the users, adds those users up in one matrix
+of fixed size, and emits only its non-zero cells. Most catalogues fit in a single tile.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import bucket_of, quotient
 from helpgauge.operators.joins import join_lookup
+from helpgauge.operators.ranking import ranked
 from helpgauge.operators.sizing import input_bytes
 from helpgauge.sources.folders import materialize
 
@@ -38,12 +39,8 @@ def shared_readers(
         `eid`, `other_eid`, their `readers` and `other_readers`, and their `shared_readers`.
     """
     readings = materialize(readings.select("uid", "eid").distinct())
-    articles = materialize(
-        readings.groupBy("eid")
-        .agg(F.count("*").alias("readers"))
-        .where(F.col("readers") >= at_least)
-        .withColumn("article", F.monotonically_increasing_id())
-    )
+    readers = readings.groupBy("eid").agg(F.count("*").alias("readers"))
+    articles = ranked(readers.where(F.col("readers") >= at_least), "readers", "eid")
     shards = input_bytes(readings) // SHARD_BYTES + 1
     cells = (
         _tile_pairs(join_lookup(readings, articles, ["eid"]), tile_width)
@@ -54,18 +51,18 @@ def shared_readers(
         .where(F.col("shared_readers") >= at_least)
     )
     both_sides = cells.select(
-        F.stack(F.lit(2), "low", "high", "high", "low").alias("article", "other_article"),
+        F.stack(F.lit(2), "low", "high", "high", "low").alias("rank", "other_rank"),
         "shared_readers",
     )
     others = articles.toDF(*(f"other_{name}" for name in articles.columns))
-    named = join_lookup(join_lookup(both_sides, articles, ["article"]), others, ["other_article"])
-    return named.drop("article", "other_article")
+    named = join_lookup(join_lookup(both_sides, articles, ["rank"]), others, ["other_rank"])
+    return named.drop("rank", "other_rank")
 
 
 def _tile_pairs(readings: DataFrame, width: int) -> DataFrame:
     """Per user and pair of tiles, the slots that the user has read in each of the two."""
-    tiles = readings.groupBy("uid", quotient("article", width).alias("tile")).agg(
-        F.collect_list((F.col("article") % width).cast("int")).alias("slots")
+    tiles = readings.groupBy("uid", quotient("rank", width).alias("tile")).agg(
+        F.collect_list((F.col("rank") % width).cast("int")).alias("slots")
     )
     others = tiles.toDF("uid", "other_tile", "other_slots")
     return tiles.join(others, "uid").where(F.col("tile") <= F.col("other_tile"))

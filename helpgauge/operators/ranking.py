@@ -1,4 +1,4 @@
-"""Top-k lists."""
+"""Top-k lists and global ranks, neither of which gathers its rows in one task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import ColumnOrName
+from helpgauge.operators.timelines import SumSoFar, Timelines
+from helpgauge.sources.folders import materialize
 
 
 def top(
@@ -21,3 +23,11 @@ def top(
     """
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)
+
+
+def ranked(rows: DataFrame, by: str, tie_break: str) -> DataFrame:
+    """All rows, stored, with a `rank` from 1 by descending `by` and then the unique `tie_break`."""
+    ordered = materialize(rows).withColumns({"_all": F.lit(0), "_negated": -F.col(by)})
+    timeline = Timelines.of(ordered, ["_all"], ["_negated", tie_break])
+    numbered = timeline.with_running(rank=SumSoFar(F.lit(1))).rows
+    return materialize(numbered.drop("_all", "_negated"))

@@ -91,7 +91,7 @@ def deflection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the timer classifier and both feeds after each load, and return the final totals."""
     job = DeflectionJob(new_workspace(spark, "job"), classifier=TimerClassifier, totals=TotalsFeed)
     replay_loads(read_events(spark, data_dir), schemas.EVENT, job.run_once)
-    return job.totals.latest()
+    return job.totals.current()
 
 
 def deflection_job_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def deflection_job_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DeflectionJob(new_workspace(spark, "job"))
     replay_loads(read_events(spark, data_dir), schemas.EVENT, job.run_once)
     job.finish()
-    return job.totals.table.read().drop("first_load_no", "last_load_no")
+    return job.totals.current().drop("first_load_no", "last_load_no")
 
 
 def files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Parquet tables that a failed or repeated job cannot damage.
 
-Every write goes to a hidden draft and becomes visible through one rename, as a numbered folder.
-Readers never see half a write, and nothing that was published is overwritten or removed. The
-three kinds of table differ in which of their folders count. Each expects one writer at a time.
+Every write goes to a hidden draft and becomes visible by a rename, as a numbered folder. Readers
+never see half a folder, and nothing that was published is overwritten or removed. The three kinds
+of table differ in which of their folders count. Each expects one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -79,19 +79,8 @@ class AppendTable(_Table):
         return self.folder / f"batch={batch_no}"
 
 
-class _VersionedTable(_Table):
-    def versions(self) -> list[int]:
-        return self.folder.numbered("version")
-
-    def _version(self, number: int) -> Folder:
-        return self.folder / f"version={number}"
-
-    def _next_version(self) -> Folder:
-        return self._version(max(self.versions(), default=-1) + 1)
-
-
-class SnapshotTable(_VersionedTable):
-    """A table that is replaced as a whole: only its newest version counts."""
+class SnapshotTable(_Table):
+    """A table that is replaced as a whole: only its newest `version=N` folder counts."""
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         rows = rows.select(*self.columns)
@@ -100,27 +89,32 @@ class SnapshotTable(_VersionedTable):
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
         with self.folder.draft() as draft:
             writer.parquet(draft.path)
-            draft.publish_as(self._next_version())
+            newest = max(self.folder.numbered("version"), default=-1)
+            draft.publish_as(self.folder / f"version={newest + 1}")
 
     def read(self) -> DataFrame:
         versions = self.versions()
         if not versions:
             return self._read([])
         reader = self.folder.spark.read.schema(self.schema)
-        return reader.parquet(self._version(versions[-1]).path).select(*self.columns)
+        return reader.parquet(versions[-1].path).select(*self.columns)
+
+    def versions(self) -> list[Folder]:
+        return [self.folder / f"version={number}" for number in self.folder.numbered("version")]
 
     def superseded(self) -> list[str]:
         """The paths that no longer count, for a retention policy to clear."""
-        return [self._version(number).path for number in self.versions()[:-1]]
+        return [version.path for version in self.versions()[:-1]]
+
 
+class PartitionedTable(_Table):
+    """A table of `part=N` folders, each of which is a `SnapshotTable`."""
 
-class PartitionedTable(_VersionedTable):
-    """A table that is replaced one numbered part at a time: each part's newest copy counts."""
+    def parts(self) -> list[int]:
+        return self.folder.numbered("part")
 
     def replace_part(self, rows: DataFrame, part_no: int) -> None:
-        with self.folder.draft() as draft:
-            rows.select(*self.columns).write.parquet((draft / f"part={part_no}").path)
-            draft.publish_as(self._next_version())
+        self._part(part_no).replace(rows)
 
     def merge(
         self,
@@ -136,15 +130,15 @@ class PartitionedTable(_VersionedTable):
         Args:
             changes: At most one row per key. It is read several times, so it should be cached
                 or stored.
-            version: The rising number of this set of changes. One that is not above the table's
-                newest version was applied before, and is skipped.
+            version: The rising number of this set of changes. Repeating a merge completes it if
+                it stopped between two parts, and otherwise does nothing.
             key: The columns that identify a row. Nulls match each other.
             part_of: The number of a row's part, fixed for a given key.
             deleted: The condition under which a change removes its row.
         """
         # Read even changes that are then skipped: a stateful stream saves its state only when read.
-        touched = [row[0] for row in changes.select(part_of).distinct().collect()]
-        if any(applied >= version for applied in self.versions()):
+        touched = [part_no for [part_no] in changes.select(part_of).distinct().collect()]
+        if self.has_merged(version):
             return
         stored = self.read(touched)
         same_key = [stored[name].eqNullSafe(changes[name]) for name in key]
@@ -153,29 +147,27 @@ class PartitionedTable(_VersionedTable):
         with self.folder.draft() as draft:
             parts = merged.withColumn("part", part_of).hint("rebalance", "part")
             parts.write.partitionBy("part").parquet(draft.path)
-            # A part that lost its last row needs an empty copy to hide the older ones.
-            for part_no in set(touched).difference(draft.numbered("part")):
-                (draft / f"part={part_no}").create()
-            draft.publish_as(self._version(version))
+            for part_no in touched:
+                written = draft / f"part={part_no}"
+                # A part that lost its last row needs an empty version to hide the older ones.
+                written.create()
+                written.publish_as(self._part(part_no).folder / f"version={version}")
+        self._merge_marker(version).create()
+
+    def has_merged(self, version: int) -> bool:
+        return self._merge_marker(version).exists()
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some parts."""
-        copies = self._copies()
-        wanted = copies if parts is None else [part_no for part_no in parts if part_no in copies]
-        return self._read([copies[part_no][-1] for part_no in wanted])
-
-    def parts_written_after(self, version: int) -> list[int]:
-        """The parts that a reader who has seen that version needs to read again."""
-        later = (self._version(number) for number in self.versions() if number > version)
-        return sorted({part_no for folder in later for part_no in folder.numbered("part")})
+        wanted = map(self._part, self.parts() if parts is None else parts)
+        return self._read([newest for part in wanted for newest in part.versions()[-1:]])
 
     def superseded(self) -> list[str]:
         """The paths that no longer count, for a retention policy to clear."""
-        return [copy.path for copies in self._copies().values() for copy in copies[:-1]]
-
-    def _copies(self) -> dict[int, list[Folder]]:
-        copies: dict[int, list[Folder]] = {}
-        for version in map(self._version, self.versions()):
-            for part_no in version.numbered("part"):
-                copies.setdefault(part_no, []).append(version / f"part={part_no}")
-        return copies
+        return [path for part_no in self.parts() for path in self._part(part_no).superseded()]
+
+    def _part(self, part_no: int) -> SnapshotTable:
+        return SnapshotTable(self.folder / f"part={part_no}", self.schema)
+
+    def _merge_marker(self, version: int) -> Folder:
+        return self.folder / "_merged" / str(version)

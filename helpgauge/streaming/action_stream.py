@@ -21,6 +21,7 @@ import json
 import logging
 import threading
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -115,15 +116,15 @@ class ActionStream:
         return writer.foreachBatch(self._on_batch)
 
     def last_run(self) -> Run:
-        numbers = self._runs.numbered("run")
-        if not numbers:
+        run_no = self._count_runs()
+        if not run_no:
             return Run()
-        return Run(**json.loads(self._run_folder(numbers[-1]).read_note(_PROGRESS_FILE)))
+        return Run(**json.loads(self._run_folder(run_no).read_note(_PROGRESS_FILE)))
 
     def progress(self) -> DataFrame:
         """One row per committed run, with the fields of `Run` that are worth monitoring."""
         records = no_rows(self.spark, _PROGRESS)
-        if self._runs.numbered("run"):
+        if self._count_runs():
             notes = self._runs / "run=*" / _PROGRESS_FILE
             records = self.spark.read.schema(_PROGRESS).json(notes.path)
         times = ("watermark", "max_action_time")
@@ -170,6 +171,13 @@ class ActionStream:
             raise RuntimeError(f"another job has committed run {run.run_no} in {self._runs.path}")
         logger.info("%s committed %s", type(self).__name__, run)
 
+    def _count_runs(self) -> int:
+        """Runs are numbered without gaps, so the last is found without listing them all."""
+        bound = 1
+        while self._run_folder(bound).exists():
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=lambda no: not self._run_folder(no).exists())
+
     def _run_folder(self, run_no: int) -> Folder:
         return self._runs / f"run={run_no}"
 
@@ -190,7 +198,7 @@ class HoldingStream(ActionStream, ABC):
 
     def held(self) -> DataFrame:
         """The rows that are undecided after the last run."""
-        return self._held_after(self.last_run().run_no)
+        return self._held_after(self._count_runs())
 
     def settle(self) -> None:
         """Decide everything that is held, because no further input is expected."""
@@ -202,7 +210,7 @@ class HoldingStream(ActionStream, ABC):
 
     def superseded(self) -> list[str]:
         """The held rows of earlier runs, for a retention policy to clear."""
-        earlier = map(self._held_folder, self._runs.numbered("run")[:-1])
+        earlier = map(self._held_folder, range(1, self._count_runs()))
         return [folder.path for folder in earlier if folder.exists()]
 
     def _resume(self) -> Run:

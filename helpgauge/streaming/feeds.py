@@ -88,7 +88,7 @@ class TotalsFeed(OutcomeStream):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.replace_part(batch, batch_id + 1)
 
-    def latest(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """The last delivery for each group, with the number of `updates` that it has had."""
         sums = ("successful_deflections", "failed_deflections")
         return (
@@ -120,6 +120,9 @@ class TotalsTable(OutcomeStream):
         with cached(batch) as changes:
             self.table.merge(changes, batch_id, key=("window_start", "eid"), part_of=part)
 
+    def current(self) -> DataFrame:
+        return self.table.read()
+
 
 @dataclass
 class ClosedWindowTotals(OutcomeStream):

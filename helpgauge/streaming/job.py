@@ -1,5 +1,11 @@
 """The main program: events to outcomes, and outcomes to a feed and windowed totals."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from helpgauge.operators.joins import join_null_safe
+from helpgauge.operators.totals import window_totals
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable
@@ -22,6 +28,7 @@ class DeflectionJob:
         totals: type[TotalsTable | TotalsFeed] = TotalsTable,
     ) -> None:
         checkpoints = home / "checkpoints"
+        self.rules = rules
         self.classifier = classifier(home / "outcomes", checkpoints / "outcomes", rules)
         self.feed = OutcomeFeed(home / "outcome_feed", checkpoints / "outcome_feed", rules)
         self.totals = totals(home / "totals", checkpoints / "totals", rules)
@@ -40,3 +47,10 @@ class DeflectionJob:
         """Bring the feed and the totals up to date with the outcome table."""
         self.feed.run_once(self.classifier.table)
         self.totals.run_once(self.classifier.table)
+
+    def news(self, runs: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        """The outcomes that these runs of the feed delivered, and the totals that they changed."""
+        outcomes = self.feed.table.read(runs)
+        touched = window_totals(outcomes, self.rules.window)
+        totals = join_null_safe(self.totals.current(), touched, ["window_start", "eid"], "semi")
+        return outcomes, totals

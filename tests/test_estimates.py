@@ -19,11 +19,6 @@ from tests.scenarios import frame
 ALL_READS = f"WITH {ACTIONS}, {READS} FROM reads"
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_escalation_chances_solve_their_equations(spark, data_dir):
     result = to_pandas(journeys.faq_escalation_chance(spark, data_dir)).set_index("eid")
     moves = fetch(journeys_sql.TRANSITIONS, data_dir)

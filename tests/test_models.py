@@ -1,5 +1,6 @@
 """The learned models: accuracy on held-out data, no use of the future, and tiny inputs."""
 
+from collections import Counter
 from datetime import UTC, timedelta
 
 import numpy as np
@@ -14,7 +15,7 @@ from helpgauge.models.risk import RiskModel, backtest, read_histories
 from helpgauge.models.segments import MEASURES, segment_users
 from helpgauge.operators.actions import to_actions
 from helpgauge.plans import learning
-from helpgauge.plans.common_sql import ACTIONS, READS
+from helpgauge.plans.common_sql import ACTIONS, EVENT_TIME, READS, with_visit_no
 from helpgauge.sources.dataset import read_actions
 from tests.comparison import fetch, rows_of, to_pandas
 from tests.scenarios import at, events
@@ -92,16 +93,18 @@ def test_suggestions_hit_more_often_than_the_most_popular_articles(spark, sample
 
 
 def test_without_moves_the_most_popular_unread_articles_are_suggested(spark):
-    scripts = {"a": "f1@01:00 f2@02:00 f3@03:00 f4@04:00", "b": "f1@01:00 f2@02:00", "c": "f1@01:00"}
-    suggested = recommend(to_actions(events(spark, **scripts)), listed=2)
+    recorded = events(
+        spark, a="f1@01:00 f2@02:00 f3@03:00 f4@04:00", b="f1@01:00 f2@02:00", c="f1@01:00"
+    )
+    suggested = recommend(to_actions(recorded), listed=2)
     assert rows_of(suggested) == [("b", 1, "f3"), ("b", 2, "f4"), ("c", 1, "f2"), ("c", 2, "f3")]
 
 
-def test_segments_are_compact_and_ordered_by_activity(spark, sample_dir):
-    users = to_pandas(learning.user_segments(spark, sample_dir)).sort_values("uid")
+def test_segments_are_compact_and_ordered_by_activity(spark, data_dir):
+    users = to_pandas(learning.user_segments(spark, data_dir)).sort_values("uid")
     counts = "count_if(type = 'f'), count_if(type = 'i'), count(DISTINCT event_time::DATE)"
     sql = f"WITH {ACTIONS} SELECT {counts} FROM actions GROUP BY uid ORDER BY uid"
-    np.testing.assert_array_equal(users[list(MEASURES)], fetch(sql, sample_dir))
+    np.testing.assert_array_equal(users[list(MEASURES)], fetch(sql, data_dir))
 
     points = np.log1p(users[list(MEASURES)])
     centres = points.groupby(users.segment).mean().to_numpy()
@@ -117,15 +120,24 @@ def test_equal_users_share_a_segment(spark):
     assert rows_of(segment_users(actions), "uid", "segment") == [("a", 0), ("b", 0), ("c", 1)]
 
 
-def test_the_forecast_beats_the_median_of_three_weeks(spark, sample_dir):
-    issues = fetch(f"WITH {ACTIONS} FROM actions WHERE type = 'i'", sample_dir)
+def forecast_and_counts(spark, data_dir):
+    """The forecast, and the issues per hour in the three weeks before it and in its own."""
+    issues = fetch(f"WITH {ACTIONS} FROM actions WHERE type = 'i'", data_dir)
     hours = pd.date_range(CUTOFF - timedelta(weeks=3), periods=4 * 168, freq="h")
     counts = issues.event_time.dt.floor("h").value_counts().reindex(hours, fill_value=0)
-    *history, actual = counts.to_numpy().reshape(4, 168)
-    week = to_pandas(learning.issue_volume_forecast(spark, sample_dir)).sort_values("hour_start")
+    week = to_pandas(learning.issue_volume_forecast(spark, data_dir)).sort_values("hour_start")
+    return week, counts.to_numpy().reshape(4, 168)
+
 
-    assert week.hour_start.tolist() == hours[-168:].tolist()
+def test_the_forecast_covers_every_hour_of_its_week(spark, data_dir):
+    week, (*_, actual) = forecast_and_counts(spark, data_dir)
+    assert week.hour_start.tolist() == pd.date_range(CUTOFF, periods=168, freq="h").tolist()
     assert week.actual_issues.tolist() == actual.tolist()
+    assert (week.forecast_issues >= 0).all()
+
+
+def test_the_forecast_beats_the_median_of_three_weeks(spark, sample_dir):
+    week, (*history, actual) = forecast_and_counts(spark, sample_dir)
     error = np.abs(week.forecast_issues - actual).mean()
     assert error < np.abs(np.median(history, axis=0) - actual).mean()
 
@@ -150,7 +162,7 @@ def test_avoided_issues_are_measured_against_visits_without_a_read(spark):
         "left_anyway": ("f3@10:00", 5),
         "filed_anyway": ("p1@10:00 f3@10:01 i1@10:02", 5),
     }
-    scripts = {f"{kind}{n}": script for kind, (script, users) in kinds.items() for n in range(users)}
+    scripts = {f"{kind}{n}": text for kind, (text, users) in kinds.items() for n in range(users)}
     estimate = issues_avoided(events(spark, **scripts))
     assert rows_of(estimate.drop("standard_error")) == [
         ("f1", 10, 1, 9, 5.0, 4.0),
@@ -158,6 +170,23 @@ def test_avoided_issues_are_measured_against_visits_without_a_read(spark):
     ]
 
 
+def test_a_visit_is_credited_to_its_first_read_before_any_issue(spark, awkward_dir):
+    usable = f"""(
+        FROM (SELECT *, {EVENT_TIME} AS event_time FROM faq_events)
+        WHERE uid <> '' AND event_time IS NOT NULL AND type IN ('f', 'i', 's', 'p', 'c'))"""
+    numbered = fetch(f"{with_visit_no(usable)} ORDER BY event_time, seq", awkward_dir)
+    visits, filed = Counter(), Counter()
+    for _, visit in numbered[numbered.type.isin(["f", "i"])].groupby(["uid", "visit_no"]):
+        first = visit.iloc[0]
+        if first.type == "f" and first.eid is not None:
+            visits[first.eid] += 1
+            filed[first.eid] += "i" in set(visit.type)
+    estimate = learning.tickets_avoided_estimate(spark, awkward_dir)
+    assert rows_of(estimate, "eid", "visits", "filed_visits") == [
+        (eid, visits[eid], filed[eid]) for eid in sorted(visits)
+    ]
+
+
 def test_avoided_issues_are_far_fewer_than_the_silent_readers(spark, sample_dir):
     estimate = to_pandas(learning.tickets_avoided_estimate(spark, sample_dir))
     assert estimate.eid.is_unique

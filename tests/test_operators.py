@@ -90,4 +90,5 @@ def test_overlap_across_several_tiles_and_shards(spark, monkeypatch):
 def test_coverage_prefers_new_users_and_stops_when_none_is_left(spark):
     users = {"big": "12345", "its twin": "1234", "small": "67", "tied": "67", "tiny": "18"}
     reach = frame(spark, [(user, eid) for eid, uids in users.items() for user in uids], READING)
-    assert rows_of(greedy_cover(reach, steps=10)) == [(1, "big", 5), (2, "small", 2), (3, "tiny", 1)]
+    picks = greedy_cover(reach, steps=10)
+    assert rows_of(picks) == [(1, "big", 5), (2, "small", 2), (3, "tiny", 1)]

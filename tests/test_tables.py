@@ -9,6 +9,7 @@ from helpgauge.jobs.restatement import Restatement
 from helpgauge.jobs.user_state import UserStateTable
 from helpgauge.operators.actions import CountedActions, to_actions
 from helpgauge.operators.verdicts import classify
+from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable, PartitionedTable
 from tests.comparison import rows_of
 from tests.scenarios import at, events, frame, verdicts_by_user
@@ -34,8 +35,22 @@ def test_a_merge_rewrites_only_the_parts_that_change(spark, home):
     merge(1, (1, None, 2), (1, "b", 2), (2, "a", -1))
     merge(1, (3, "a", 99))
     assert rows_of(table.read()) == [(1, "a", 1), (1, "b", 2), (1, None, 2), (3, "a", 1)]
-    assert table.parts_written_after(0) == [1, 2]
-    assert table.superseded() == [f"{table.folder.path}/version=0/part={day}" for day in (1, 2)]
+    assert table.superseded() == [f"{table.folder.path}/part={day}/version=0" for day in (1, 2)]
+
+
+def test_a_merge_that_stops_between_parts_is_completed(spark, home, monkeypatch):
+    table = PartitionedTable(home / "table", "id BIGINT")
+    publish_as = Folder.publish_as
+
+    def publish_then_stop(folder, target):
+        publish_as(folder, target)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(Folder, "publish_as", publish_then_stop)
+        table.merge(spark.range(3), 0, key=["id"], part_of=F.col("id"))
+    table.merge(spark.range(3), 0, key=["id"], part_of=F.col("id"))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
 def test_rebuilding_replaces_the_outcomes(spark, home):
