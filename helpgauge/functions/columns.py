@@ -34,3 +34,8 @@ def bucket_of(columns: Sequence[ColumnOrName], buckets: Column | int) -> Column:
 def is_true(condition: Column) -> Column:
     """`condition` with null read as false."""
     return condition.eqNullSafe(True)
+
+
+def sum_if(condition: Column, value: ColumnOrName) -> Column:
+    """The sum of `value` over the rows of a group that meet `condition`; 0 if none does."""
+    return F.sum(F.when(condition, as_column(value)).otherwise(0))

@@ -1,5 +1,7 @@
 """Tables that are built from the whole event history."""
 
+import json
+
 from pyspark.sql import DataFrame
 
 from helpgauge import schemas
@@ -20,6 +22,9 @@ LATE_ACTION = (
     "watermark TIMESTAMP, seconds_late BIGINT"
 )
 
+# Beside a rebuilt table's files: how many reads and issues were dropped, by reason.
+DROPPED_NOTE = "_dropped.json"
+
 
 def rebuild_outcomes(
     events: DataFrame,
@@ -27,19 +32,19 @@ def rebuild_outcomes(
     rules: Rules = DEFAULT_RULES,
     reread: Reread = Reread.SUPERSEDE,
 ) -> SnapshotTable:
-    """Replace the table in `target` with the verdicts, and log how many rows were unusable."""
+    """Replace the table in `target` with the verdicts, and count the unusable rows."""
     table, actions = SnapshotTable(target, JUDGED_READ), CountedActions(events)
     table.replace(classify(actions.rows, rules, reread))
-    actions.report_dropped()
+    _record_dropped(actions, table)
     return table
 
 
 def rebuild_actions(events: DataFrame, target: Folder) -> SnapshotTable:
-    """Replace the table in `target` with the parsed actions by day, and log the unusable rows."""
+    """Replace the table in `target` with the actions by day, and count the unusable rows."""
     table, actions = SnapshotTable(target, TYPED_ACTION), CountedActions(events)
     dated = actions.rows.withColumn("event_date", utc_date("event_time"))
     table.replace(dated, partition_by="event_date")
-    actions.report_dropped()
+    _record_dropped(actions, table)
     return table
 
 
@@ -51,3 +56,7 @@ def recover_late_actions(
     late = with_watermark(events, rules).where("late")
     table.append_loads(late.withColumn("seconds_late", elapsed("event_time", "watermark", SECOND)))
     return table
+
+
+def _record_dropped(actions: CountedActions, table: SnapshotTable) -> None:
+    table.versions()[-1].write_note(DROPPED_NOTE, json.dumps(actions.report_dropped()))

@@ -12,6 +12,7 @@ equally pressing problems.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import sum_if
 from helpgauge.operators.actions import (
     CHAT,
     ISSUE,
@@ -96,9 +97,8 @@ def _help_seeking_visits(events: DataFrame, rules: Rules) -> DataFrame:
 
 def _baselines(cells: DataFrame) -> DataFrame:
     """For each of the three kinds of user, the non-readers' filing rate and its variance."""
-    without_read = (~F.col("has_read")).cast("int")
     kinds = cells.groupBy("user_kind").agg(
-        *(F.sum(F.col(name) * without_read).alias(name) for name in ("visits", "filed"))
+        *(sum_if(~F.col("has_read"), name).alias(name) for name in ("visits", "filed"))
     )
     everyone = Window.partitionBy()
     overall = F.try_divide(F.sum("filed").over(everyone), F.sum("visits").over(everyone))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import sum_if
 from helpgauge.functions.times import sooner_than
 from helpgauge.operators.actions import is_issue, is_read
 from helpgauge.operators.timelines import Running, SumSoFar, Timelines
@@ -21,29 +22,34 @@ def with_visit_no(events: DataFrame, rules: Rules = DEFAULT_RULES, **further: Ru
 def visits(actions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per visit. An issue does not end a visit, and visits have no maximum length.
 
-    `depth` counts the reads before the first issue, or all reads if there is none. `result` is
-    `self_served` without an issue, `direct_issue` if one comes first, and otherwise `escalated`.
+    `result` is `self_served` without an issue, `direct_issue` if one comes first, and otherwise
+    `escalated`.
     """
-    read_no = F.when(is_read(), F.col("event_no"))
-    first_issue_no = F.min(F.when(is_issue(), F.col("event_no")))
-    depth = F.coalesce(first_issue_no - F.min("event_no"), F.count("*"))
-    result = (
-        F.when(first_issue_no.isNull(), "self_served")
-        .when(depth == 0, "direct_issue")
-        .otherwise("escalated")
-    )
-    return (
+    # Summing per article first counts the distinct ones, and keeps the strings out of the
+    # aggregation buffers, where they would force a sort of all actions.
+    parts = (
         with_visit_no(actions, rules)
-        .groupBy("uid", "visit_no")
+        .groupBy("uid", "visit_no", "type", F.when(is_read(), F.col("eid")).alias("eid"))
         .agg(
-            F.min("event_time").alias("visit_start"),
-            F.max("event_time").alias("visit_end"),
-            F.count_if(is_read()).alias("read_count"),
-            F.count_if(is_issue()).alias("issue_count"),
-            F.count_distinct(F.when(is_read(), F.col("eid"))).alias("faqs"),
-            F.min_by("eid", read_no).alias("first_eid"),
-            F.max_by("eid", read_no).alias("last_eid"),
-            result.alias("result"),
-            depth.alias("depth"),
+            F.count("*").alias("actions"),
+            F.min("event_no").alias("first_no"),
+            F.max("event_no").alias("last_no"),
+            F.min("event_time").alias("start"),
+            F.max("event_time").alias("end"),
         )
     )
+    result = (
+        F.when(F.bool_and(is_read()), "self_served")
+        .when(F.min_by(is_issue(), "first_no"), "direct_issue")
+        .otherwise("escalated")
+    )
+    return parts.groupBy("uid", "visit_no").agg(
+        F.min("start").alias("visit_start"),
+        F.max("end").alias("visit_end"),
+        sum_if(is_read(), "actions").alias("read_count"),
+        sum_if(is_issue(), "actions").alias("issue_count"),
+        F.count("eid").alias("faqs"),
+        F.min_by("eid", F.when(is_read(), F.col("first_no"))).alias("first_eid"),
+        F.max_by("eid", F.when(is_read(), F.col("last_no"))).alias("last_eid"),
+        result.alias("result"),
+    )

@@ -9,37 +9,65 @@ from helpgauge.sources.tables import SnapshotTable
 
 
 def faq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's reads, readers, verdicts and deflection rate over the whole history."""
+    """Each article's reads, readers, verdicts and deflection rate over the whole history.
+
+    The reads split into `unjudged`, `failures`, and successes by a slow issue or by silence.
+    `median_failure_seconds` tells how soon the failed readers gave up.
+    """
     return articles.scorecard(read_actions(spark, data_dir))
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per article, estimates of how many seconds pass between the last read and the issue."""
+    """Per article, estimates of how many seconds pass between the last read and the issue.
+
+    The median, 90th and 99th percentile are over all `pairs` of a read and the issue directly after
+    it, however much later.
+    """
     return articles.gap_quantiles(read_actions(spark, data_dir))
 
 
 def approx_reader_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's estimated readers per day and trailing week, from stored daily sketches."""
+    """Each article's estimated readers per day and trailing week, from stored daily sketches.
+
+    One row per article and day with a read. `read_count` is exact; `readers` and `readers_7d` are
+    typically within one or two percent.
+    """
     sketches = SnapshotTable(new_workspace(spark, "sketches"), reach.DAILY_SKETCH)
     sketches.replace(reach.daily_sketches(read_actions(spark, data_dir)))
     return reach.weekly_reach(sketches.read())
 
 
 def returns_after_success(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per article, the successes that did not last, because the user was back within a week."""
+    """Per article, the successes that did not last, because the user was back within a week.
+
+    `came_back` counts the successes followed by another verdict for the same user and article, and
+    `failed_later` those followed by a failure. `lasting_rate` is the share without a return.
+    """
     return articles.lasting_successes(read_outcomes(spark, data_dir))
 
 
 def faqs_read_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each article, the five whose readers overlap most with its own, to link or merge."""
+    """For each article, the five whose readers overlap most with its own, to link or merge.
+
+    `similarity` is the users who read both over those who read either. A single shared reader does
+    not count as overlap.
+    """
     return articles.similar_articles(read_actions(spark, data_dir))
 
 
 def faq_fix_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten articles to rewrite, in the order that reaches the most failed users at each step."""
+    """Ten articles to rewrite, in the order that reaches the most failed users at each step.
+
+    Articles that fail the same users are not picked together. Each row has the article's
+    `failed_users`, the `new_users` among them, and the users covered so far.
+    """
     return articles.rewrite_order(read_outcomes(spark, data_dir))
 
 
 def verdict_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of five failed and five successful cases per article, for review."""
+    """A repeatable sample of five failed and five successful cases per article, for review.
+
+    Repeated verdicts are one case. `slot` numbers the draws, and `stratum_size` tells how many
+    cases they stand for.
+    """
     return articles.review_sample(read_outcomes(spark, data_dir))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpgauge import schemas
-from helpgauge.functions.times import SECOND
+from helpgauge.functions.times import HOUR, SECOND
+from helpgauge.rules import Rules
 from helpgauge.sources.dataset import read_events, read_file_lines, read_user_state
 from helpgauge.sources.event_files import event_table, load_event_files
 from helpgauge.sources.folders import Folder, new_workspace
@@ -16,14 +17,21 @@ from helpgauge.streaming.live import LiveRun
 
 
 def classify_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts of the timer classifier, each with the load whose run decided it."""
+    """The verdicts of the timer classifier, each with the load whose run decided it.
+
+    There is one run per load. Actions at or before its watermark, five minutes behind the latest
+    earlier action, are dropped. Reads that are still pending after the last run have no row.
+    """
     classifier = TimerClassifier(*_new_folders(spark))
     replay_loads(read_events(spark, data_dir), schemas.EVENT, classifier.run_once)
     return classifier.table.read().drop("carried")
 
 
 def pending_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads that the timer classifier still holds after its last run, with their timers."""
+    """The reads that the timer classifier still holds after its last run, with their timers.
+
+    One row per user. The read would succeed in the first run with a watermark after `timeout_at`.
+    """
     classifier = TimerClassifier(*_new_folders(spark))
     replay_loads(read_events(spark, data_dir), schemas.EVENT, classifier.run_once)
     return classifier.held().select(
@@ -36,7 +44,11 @@ def pending_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timer classifier's verdicts when it takes over an earlier deployment's pending reads."""
+    """The timer classifier's verdicts when it takes over an earlier deployment's pending reads.
+
+    The verdicts on those reads are marked as `carried`. The other rows are those of
+    `classify_event_stream`.
+    """
     classifier = TimerClassifier(*_new_folders(spark))
     classifier.take_over(read_user_state(spark, data_dir))
     replay_loads(read_events(spark, data_dir), schemas.EVENT, classifier.run_once)
@@ -44,7 +56,11 @@ def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_stream_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts of the deadline classifier, which waits until no failing issue can come."""
+    """The verdicts of the deadline classifier, which waits until no failing issue can come.
+
+    One row per judged read, keyed by its `seq`. The end of the input decides the last reads. Apart
+    from actions dropped as late, successes and failures are those of `classify_history_expire`.
+    """
     classifier = DeadlineClassifier(*_new_folders(spark))
     replay_loads(read_events(spark, data_dir), schemas.EVENT, classifier.run_once)
     classifier.settle()
@@ -52,7 +68,11 @@ def classify_stream_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the first load in batch and stream the others, with no read missed or judged twice."""
+    """Judge the first load in batch and stream the others, with no read missed or judged twice.
+
+    `phase` is `backfill` for the reads whose deadline the first load's watermark has passed, and
+    `stream` for the rest. The verdicts are those of `classify_stream_deadline`.
+    """
     events = read_events(spark, data_dir)
     [[first_load]] = events.agg(F.min("load_no")).collect()
     is_backlog = F.col("load_no") == F.lit(first_load)
@@ -75,7 +95,7 @@ def idle_source_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     The reads that the stalled watermark leaves open are decided by `silence`. Since a replay runs
     much faster than real time, one quiet second counts as silence here.
     """
-    classifier = DeadlineClassifier(*_new_folders(spark))
+    classifier = DeadlineClassifier(*_new_folders(spark), Rules(max_clock_lead=HOUR))
     with (
         arriving_loads(read_events(spark, data_dir), schemas.EVENT) as (events, arrivals),
         LiveRun(classifier, events, patience=SECOND, poll=SECOND / 20) as live,
@@ -88,14 +108,22 @@ def idle_source_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deflection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the timer classifier and both feeds after each load, and return the final totals."""
+    """Run the timer classifier and both feeds after each load, and return the final totals.
+
+    One row per article and five-minute window, with the number of runs that changed it as
+    `updates`.
+    """
     job = DeflectionJob(new_workspace(spark, "job"), classifier=TimerClassifier, totals=TotalsFeed)
     replay_loads(read_events(spark, data_dir), schemas.EVENT, job.run_once)
     return job.totals.current()
 
 
 def deflection_job_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job with the deadline classifier to the end, and return its totals table."""
+    """Run the job with the deadline classifier to the end, and return its totals table.
+
+    One row per article and five-minute window. Stopping the job at any point and starting it again
+    leads to the same table.
+    """
     job = DeflectionJob(new_workspace(spark, "job"))
     replay_loads(read_events(spark, data_dir), schemas.EVENT, job.run_once)
     job.finish()
@@ -103,7 +131,11 @@ def deflection_job_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each delivery of CSV files and run the job on it; return every update to the totals."""
+    """Load each delivery of CSV files and run the job on it; return every update to the totals.
+
+    Loader and job share only the event table. Each run gives the running totals of the articles and
+    five-minute windows for which it decided a verdict.
+    """
     home = new_workspace(spark, "job")
     job = DeflectionJob(home, classifier=TimerClassifier, totals=TotalsFeed)
 

@@ -11,19 +11,30 @@ from helpgauge.streaming.enrichment import RepeatFilter, TicketContextStream, Vi
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each action once, however often it was sent or loaded, with the load that first had it."""
+    """Each action once, however often it was sent or loaded, with the load that first had it.
+
+    Actions are the same if time, user, id and type are. Those that come too late are dropped.
+    """
     return _replay_through(RepeatFilter, spark, data_dir).table.read()
 
 
 def stream_help_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each help visit, emitted once its user has been silent for long enough."""
+    """Each help visit, emitted once its user has been silent for long enough.
+
+    A visit is a user's actions with gaps under 360 seconds; a delayed action can still extend it or
+    join two. It has its first and last time and its numbers of reads and issues.
+    """
     stream = _replay_through(VisitStream, spark, data_dir)
     stream.settle()
     return stream.table.read()
 
 
 def stream_ticket_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each issue with what its user had just read, so that the agent does not suggest it again."""
+    """Each issue with what its user had just read, so that the agent does not suggest it again.
+
+    `recent_reads` counts the user's reads less than 360 seconds before the issue, and `first_eid`
+    and `last_eid` name the earliest and the latest of them.
+    """
     stream = _replay_through(TicketContextStream, spark, data_dir)
     stream.settle()
     issues = stream.table.read().drop("type")

@@ -17,32 +17,54 @@ from helpgauge.streaming.feeds import (
 
 
 def outcome_append_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every outcome once, with the run that delivered it."""
+    """Every outcome once, with the run that delivered it.
+
+    There is one run per load, and `run_no` counts them from 1. Rows are passed on as they are,
+    repeated and incomplete ones included.
+    """
     return _replay_through(OutcomeFeed, spark, data_dir)
 
 
 def totals_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each load, the running five-minute totals of the articles and windows that it changed."""
+    """For each load, the running five-minute totals of the articles and windows that it changed.
+
+    No verdict is too late, so a group's last row holds its sums over the whole table.
+    """
     return _replay_through(TotalsFeed, spark, data_dir)
 
 
 def totals_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute totals as a stored table into which each load's changes are merged."""
+    """The five-minute totals as a stored table into which each load's changes are merged.
+
+    One current row per article and window, with the first and last load that contributed to it.
+    """
     return _replay_through(TotalsTable, spark, data_dir)
 
 
 def stream_closed_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of each window, published once and for good an hour after it ends."""
+    """The totals of each window, published once and for good an hour after it ends.
+
+    The hour is measured in event time. Verdicts for a window that has closed are dropped, and
+    windows that are still open at the end have no row.
+    """
     return _replay_through(ClosedWindowTotals, spark, data_dir)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each sliding half hour in which an article mostly fails."""
+    """One alert for each sliding half hour in which an article mostly fails.
+
+    The first load after which a window has at least three failures, and more than successes, raises
+    it. Later verdicts neither repeat nor withdraw it.
+    """
     return _replay_through(FailureAlerts, spark, data_dir)
 
 
 def stream_worst_faqs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each load, the ten articles with the most failures so far, and their place before."""
+    """After each load, the ten articles with the most failures so far, and their place before.
+
+    Ties go to the article with fewer successes, then to the least id. `prev_place` is null for an
+    article that is new on the list.
+    """
     return _replay_through(WorstArticles, spark, data_dir)
 
 

@@ -29,34 +29,57 @@ SITE_THRESHOLD_MINUTES = (5, 1440)
 
 
 def classify_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return a verdict on each user's last read before an issue or silence."""
+    """Store and return a verdict on each user's last read before an issue or silence.
+
+    One row per judged read, keyed by its `seq`. `s_def_count` and `f_def_count` flag success and
+    failure. The `current_*` columns name the issue that followed, or repeat the read.
+    """
     return rebuild_outcomes(read_events(spark, data_dir), new_workspace(spark, "outcomes")).read()
 
 
 def classify_history_expire(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts if a read also succeeds when the next read comes only after the deadline."""
+    """The verdicts if a read also succeeds when the next read comes only after the deadline.
+
+    This adds to the rows of `classify_history` the successes that a live system would have declared
+    while the user was away.
+    """
     return classify(read_actions(spark, data_dir), reread=Reread.EXPIRE)
 
 
 def deflection_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figure: successful and failed deflections per article and five minutes."""
+    """The headline figure: successful and failed deflections per article and five minutes.
+
+    These are the verdicts of `classify_history`, counted in the window that holds the read. Windows
+    without a verdict have no row.
+    """
     return window_totals(classify(read_actions(spark, data_dir)), DEFAULT_RULES.window)
 
 
 def outcome_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge load after load into an outcome table, and return the log of changed verdicts."""
+    """Merge load after load into an outcome table, and return the log of changed verdicts.
+
+    A late event can turn a success into a failure or leave a read unjudged. The log has one row per
+    load and affected read, with a `change` of `insert`, `update` or `delete`.
+    """
     restatement = Restatement(new_workspace(spark, "restatement"))
     restatement.catch_up(read_events(spark, data_dir))
     return restatement.log.read()
 
 
 def outcome_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored reads that were judged twice, contradict the rule or lack a field."""
+    """The stored reads that were judged twice, contradict the rule or lack a field.
+
+    One row per user, time and article, with its number of `verdicts` and a flag per kind of flaw.
+    """
     return audit_outcomes(read_outcomes(spark, data_dir))
 
 
 def site_events_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deflection on the general site log, with five minutes and a day as threshold and window."""
+    """Deflection on the general site log, with five minutes and a day as threshold and window.
+
+    A view counts as a read and an error as an issue. The log is so sparse that few errors follow
+    within minutes, hence the second threshold. Window bounds are UTC without a time zone.
+    """
     actions = site_actions(read_site_events(spark, data_dir))
     judged = with_next_action(actions, order=SITE_ORDER).where(is_read() & ~read_follows())
 

@@ -8,35 +8,63 @@ from helpgauge.sources.dataset import read_actions
 
 
 def help_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's actions cut into visits, with how each visit ended."""
+    """Each user's actions cut into visits, with how each visit ended.
+
+    A gap of 360 seconds starts a new visit. Each has its times, its numbers of reads, issues and
+    distinct articles, its first and last article, and its `result`.
+    """
     return visits(read_actions(spark, data_dir)).drop("depth")
 
 
 def reading_depth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many articles users read in a visit before they file an issue or leave."""
+    """How many articles users read in a visit before they file an issue or leave.
+
+    Per `depth`, the visits that `reached` it, and those that ended there with or without an issue.
+    `filing_rate` is the share of the former that filed at that depth.
+    """
     return journeys.depth_funnel(read_actions(spark, data_dir))
 
 
 def failure_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blame for failures shared among all articles read before the issue."""
+    """The blame for failures shared among all articles read before the issue.
+
+    A chain is the unbroken series of reads that ends in a failure. Per article: the chains that
+    contain, end and start with it, and its `shared_failures` if each read takes an equal part.
+    """
     return journeys.shared_blame(read_actions(spark, data_dir))
 
 
 def top_failing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred reading paths that most often end in a failed deflection."""
+    """The hundred reading paths that most often end in a failed deflection.
+
+    A path is the last three articles before the issue, backwards, with nulls if fewer were read
+    without a break. Each has its failures and its distinct users.
+    """
     return journeys.failing_paths(read_actions(spark, data_dir))
 
 
 def faq_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where readers go from each article: to another article, to an issue, or away."""
+    """Where readers go from each article: to another article, to an issue, or away.
+
+    `step` is `read`, `issue` or, if nothing follows in under 360 seconds, `exit`. The shares of an
+    article add up to 1.
+    """
     return journeys.transitions(read_actions(spark, data_dir))
 
 
 def faq_escalation_chance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that an article's reader files an issue, at once or after further articles."""
+    """The chance that an article's reader files an issue, at once or after further articles.
+
+    An article with few `direct_issues` but a high `escalation_chance` passes its readers on to
+    articles that fail them.
+    """
     return journeys.escalation_chances(read_actions(spark, data_dir))
 
 
 def faq_topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles grouped into topics by how often readers move between them."""
+    """The articles grouped into topics by how often readers move between them.
+
+    One row per article, with the least id in its group as `group_eid`, and the group's numbers of
+    articles and reads. An article without strong links is a group of its own.
+    """
     return journeys.topic_groups(read_actions(spark, data_dir))

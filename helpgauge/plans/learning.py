@@ -18,33 +18,55 @@ CUTOFF = datetime(2025, 9, 22, tzinfo=UTC)
 
 
 def smoothed_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure rates that make rarely read articles comparable, by a prior learned from all."""
+    """Failure rates that make rarely read articles comparable, by a prior learned from all.
+
+    `smoothed_rate` is what an article's rate would be with `prior_alpha` more failures and
+    `prior_beta` more successes.
+    """
     return smooth_failure_rates(read_outcomes(spark, data_dir))
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """For each read from `cutoff` on, its predicted risk of failing and whether it did."""
+    """For each read from `cutoff` on, its predicted risk of failing and whether it did.
+
+    `risk` uses only the read and what its user did before, so it could be given live. It comes from
+    the stored copy of the model.
+    """
     model = RiskModel(new_workspace(spark, "risk-model"))
     return backtest(read_actions(spark, data_dir), cutoff, model)
 
 
 def faq_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Five unread articles to suggest to each user, best first."""
+    """Five unread articles to suggest to each user, best first.
+
+    They are the articles that others read next to the user's own, and otherwise the popular ones. A
+    user who has read nearly everything gets fewer.
+    """
     return recommend(read_actions(spark, data_dir).where(F.col("event_time") < F.lit(cutoff)))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users clustered into four kinds by how much they read, file and return."""
+    """The users clustered into four kinds by how much they read, file and return.
+
+    One row per user, with those three counts and a `segment` from 0, the least active, to 3.
+    """
     return segment_users(read_actions(spark, data_dir))
 
 
 def issue_volume_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """The issues expected in each hour of the week from `cutoff`, beside those really filed."""
+    """The issues expected in each hour of the week from `cutoff`, beside those really filed.
+
+    The forecast rests on the three weeks before, without their outages.
+    """
     return forecast_week(read_actions(spark, data_dir), cutoff)
 
 
 def tickets_avoided_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The issues that each article prevented, judged by similar visits without a read."""
+    """The issues that each article prevented, judged by similar visits without a read.
+
+    `silent_visits` is what counting every silent reader would claim. `avoided_issues` is the
+    `expected_issues` less the `filed_visits`, and comes with its `standard_error`.
+    """
     return issues_avoided(read_events(spark, data_dir))

@@ -23,7 +23,9 @@ _LOADED_FIELDS = f"{schemas.RAW_EVENT}, load_no INT"
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each load's CSV files to an event table, unparsed, and return that table.
 
-    Nothing is checked: short lines are padded with nulls, and a file sent twice is loaded twice.
+    Every line but a file's first and the blank ones gives a row with its first four fields and its
+    `load_no`. Nothing is checked: missing fields are null, and a file that is sent twice is loaded
+    twice.
     """
     table = new_workspace(spark, "events")
 
@@ -35,7 +37,11 @@ def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sound lines, and return the others with their origin and what is wrong."""
+    """Load the sound lines, and return the others with their origin and what is wrong.
+
+    `reason` is the first that applies of `header` (a second one), `field_count`, `bad_time`,
+    `no_user` and `no_type`. The line's text is kept, so that it can be mended and sent again.
+    """
     home = new_workspace(spark, "quarantine")
     quarantine = quarantine_table(home / "quarantine")
     events = AppendTable(home / "events", _LOADED_FIELDS)
@@ -44,7 +50,11 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_new_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the files whose name is new, and return the ledger of all deliveries."""
+    """Load only the files whose name is new, and return the ledger of all deliveries.
+
+    One row per file and load tells its data lines, whether it was `loaded`, the load that first
+    brought the name, and the rows that it added to the event table.
+    """
     home = new_workspace(spark, "landing")
     loader = LandingLoader(home / "events", home / "ledger")
     replay_deliveries(read_file_lines(spark, data_dir), lambda landing, _: loader.run_once(landing))
@@ -52,15 +62,27 @@ def ingest_new_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load, the events that the classifiers accept, ignore or reject, and why."""
+    """Per load, the events that the classifiers accept, ignore or reject, and why.
+
+    `ignored_type`, `no_user`, `bad_time` and `accepted` add up to `input_rows`. Two further counts
+    tell how many accepted rows lack an id or repeat an earlier arrival.
+    """
     return validate_events(read_events(spark, data_dir))
 
 
 def fast_clock_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actions dated over a day after the rest of their load, which drag the watermark along."""
+    """The actions dated over a day after the rest of their load, which drag the watermark along.
+
+    `load_hour` is the hour by whose end 99% of the load's actions have happened, and `hours_ahead`
+    the action's distance from its start.
+    """
     return actions_from_the_future(read_actions(spark, data_dir))
 
 
 def typed_action_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the reads and issues with parsed times in one folder per day, and return them."""
+    """Store the reads and issues with parsed times in one folder per day, and return them.
+
+    Later jobs can then skip the parsing and read only the days that they need. Ids are neither
+    trimmed nor folded, and repeated events stay.
+    """
     return rebuild_actions(read_events(spark, data_dir), new_workspace(spark, "actions")).read()

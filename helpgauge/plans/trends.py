@@ -7,25 +7,45 @@ from helpgauge.sources.dataset import read_outcomes
 
 
 def worst_faqs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten articles with the most failed deflections."""
+    """Each day's ten articles with the most failed deflections.
+
+    Ties go to the article with fewer successes, then to the least id. `failure_share` is relative
+    to all of that day's failures with a known article.
+    """
     return trends.daily_worst(read_outcomes(spark, data_dir))
 
 
 def deflection_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard table: totals by hour, day and all time, per article and overall."""
+    """The dashboard table: totals by hour, day and all time, per article and overall.
+
+    `grain` and `period_start` name the period. `all_faqs` tells the rows over all articles from
+    those of the unknown article. `users` is an exact distinct count.
+    """
     return trends.rollup(read_outcomes(spark, data_dir))
 
 
 def rolling_deflection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's deflection rate over the trailing seven days, quiet days included."""
+    """Each article's deflection rate over the trailing seven days, quiet days included.
+
+    One row per article and day from its first verdict to its last, with the sums of that day and of
+    the week that it ends. The rate is null for a week without verdicts.
+    """
     return trends.trailing_week(read_outcomes(spark, data_dir))
 
 
 def faq_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each article's failure rate moved from week to week, measured against chance."""
+    """How far each article's failure rate moved from week to week, measured against chance.
+
+    One row per article and week with verdicts in both that week and the one before. A `z_score`
+    beyond about 3 is unlikely to be noise.
+    """
     return trends.week_on_week(read_outcomes(spark, data_dir))
 
 
 def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages: windows with far more failures than the day before, and their leading article."""
+    """Outages: windows with far more failures than the day before, and their leading article.
+
+    A five-minute window is listed if it has at least three failures, and over five times the
+    `baseline`, the mean of the 288 windows before it.
+    """
     return trends.spikes(read_outcomes(spark, data_dir))

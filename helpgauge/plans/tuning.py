@@ -12,42 +12,73 @@ from helpgauge.streaming.action_stream import ActionStream
 
 
 def watermark_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run of the event stream, the rows read, the watermark and the actions lost to it."""
+    """Per run of the event stream, the rows read, the watermark and the actions lost to it.
+
+    `watermark` is the one in force during the run. A `max_action_time` far in the future warns that
+    the next run will drop nearly everything.
+    """
     stream = ActionStream(new_workspace(spark, "monitor"))
     replay_loads(read_events(spark, data_dir), schemas.EVENT, stream.run_once)
     return stream.progress().drop("run_no", "rejected")
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the actions that the streams drop as late, so that they can be replayed."""
+    """Store and return the actions that the streams drop as late, so that they can be replayed.
+
+    Each has the `watermark` of its run, and in `seconds_late` how far it lay behind.
+    """
     return recover_late_actions(read_events(spark, data_dir), new_workspace(spark, "late")).read()
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads, issues and users lost under delays from none to a week."""
+    """The reads, issues and users lost under delays from none to a week.
+
+    One row per candidate `delay_minutes`, with the lost share of all actions. A longer delay loses
+    less, but holds verdicts back for longer.
+    """
     return tuning.losses_by_delay(read_events(spark, data_dir))
 
 
 def premature_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successes that the timer declares although the user filed an issue in time."""
+    """The successes that the timer declares although the user filed an issue in time.
+
+    Each row has the read, the load whose run gave up on it, and the issue that came too late for
+    that run or was dropped.
+    """
     return tuning.wrongly_timed_out(read_events(spark, data_dir))
 
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how the timer classifier's verdicts differ from the batch's on the same reads."""
+    """Per day, how the timer classifier's verdicts differ from the batch's on the same reads.
+
+    Reads and users are counted per pair of labels: `success`, `failure` or `none`, and for the
+    stream also `late`. Rows with unequal labels are what streaming gets wrong or has left open.
+    """
     return tuning.stream_against_batch(read_events(spark, data_dir))
 
 
 def classifier_state_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many reads the timer classifier holds after each run, and what releases them."""
+    """How many reads the timer classifier holds after each run, and what releases them.
+
+    `held_reads` is the running sum of `newly_held`, less the reads released by their timer or by
+    the user's next action.
+    """
     return tuning.state_by_run(read_events(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's deflection rate under thresholds from a minute to a day."""
+    """Each article's deflection rate under thresholds from a minute to a day.
+
+    The same reads are judged under every `threshold_minutes`, so an article whose rate falls
+    steeply mostly delays issues instead of preventing them.
+    """
     return tuning.rates_by_threshold(read_actions(spark, data_dir))
 
 
 def time_to_issue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a reader has filed no issue after each minute, to place the threshold."""
+    """The chance that a reader has filed no issue after each minute, to place the threshold.
+
+    One row per whole `gap_minutes` at which an issue directly followed a read, with those `issues`,
+    the reads still `at_risk`, and the `survival` up to then.
+    """
     return tuning.survival_curve(read_actions(spark, data_dir))

@@ -9,17 +9,28 @@ from helpgauge.sources.folders import new_workspace
 
 
 def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's actions in order, each with the one before it and the minutes between them."""
+    """Each user's actions in order, each with the one before it and the minutes between them.
+
+    The order is by time, then arrival. `action_no` counts from 1, and `is_latest` marks the last.
+    """
     return users.numbered_actions(read_actions(spark, data_dir))
 
 
 def issue_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every issue, whether it directly followed a read, of which article, and how soon."""
+    """For every issue, whether it directly followed a read, of which article, and how soon.
+
+    `origin` is `failed_deflection` or `successful_deflection` after a read, `after_issue`, or
+    `first_action`. The columns about the read are null for the last two.
+    """
     return users.trace_issues(read_actions(spark, data_dir))
 
 
 def user_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each user's latest action into a copy of the saved state, and return the copy."""
+    """Merge each user's latest action into a copy of the saved state, and return the copy.
+
+    `change` is `inserted` for a new user, `kept` if the saved action is later than all of the
+    user's, and otherwise `updated`.
+    """
     state = UserStateTable(new_workspace(spark, "user-state"))
     state.seed(read_user_state(spark, data_dir))
     state.merge(read_actions(spark, data_dir))
@@ -27,15 +38,27 @@ def user_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_deflection_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How self-service works for each user, including their longest run of failures."""
+    """How self-service works for each user, including their longest run of failures.
+
+    One row per user, with their verdicts, failures, distinct articles, first and last time, and the
+    failures in a row that they have had at most and have now.
+    """
     return users.user_profiles(read_outcomes(spark, data_dir))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared accounts and robots with at least 0.5% of the actions, which distort verdicts."""
+    """The shared accounts and robots with at least 0.5% of the actions, which distort verdicts.
+
+    A sketch finds them without a count per user. Each comes with its own and the total number of
+    actions.
+    """
     return users.heavy_users(read_actions(spark, data_dir))
 
 
 def shared_account_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far shared accounts and robots shift each article's deflection rate."""
+    """How far shared accounts and robots shift each article's deflection rate.
+
+    `personal_rate` leaves out the `shared_verdicts`, those of the users in `approx_heavy_users`. A
+    negative `bias` means that these make the article look worse than it is.
+    """
     return users.rates_without_heavy_users(read_actions(spark, data_dir))

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import sum_if
 from helpgauge.functions.times import WEEK, shifted
 from helpgauge.operators.actions import is_read, named_reads
 from helpgauge.operators.coverage import greedy_cover
@@ -39,12 +40,12 @@ def scorecard(actions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     failed = F.isnotnull("failed_after")
     verdicts = endings.groupBy("eid").agg(
-        _sum_if(read_follows(), "reads").alias("unjudged"),
-        _sum_if(failed, "reads").alias("failures"),
-        _sum_if(issue_follows() & ~failed, "reads").alias("slow_issue_successes"),
-        _sum_if(nothing_follows(), "reads").alias("silent_successes"),
+        sum_if(read_follows(), "reads").alias("unjudged"),
+        sum_if(failed, "reads").alias("failures"),
+        sum_if(issue_follows() & ~failed, "reads").alias("slow_issue_successes"),
+        sum_if(nothing_follows(), "reads").alias("silent_successes"),
         deflection_rate(
-            _sum_if(~read_follows() & ~failed, "reads"), _sum_if(failed, "reads")
+            sum_if(~read_follows() & ~failed, "reads"), sum_if(failed, "reads")
         ).alias("deflection_rate"),
         F.percentile("failed_after", 0.5, F.col("reads")).alias("median_failure_seconds"),
     )
@@ -96,8 +97,8 @@ def lasting_successes(outcomes: DataFrame, within: timedelta = WEEK) -> DataFram
         .groupBy("eid")
         .agg(
             F.sum("succeeded").alias("successes"),
-            _sum_if(F.col("next_return") <= horizon, "succeeded").alias("came_back"),
-            _sum_if(F.col("next_failure") <= horizon, "succeeded").alias("failed_later"),
+            sum_if(F.col("next_return") <= horizon, "succeeded").alias("came_back"),
+            sum_if(F.col("next_failure") <= horizon, "succeeded").alias("failed_later"),
         )
         .withColumn("lasting_rate", (successes - F.col("came_back")) / successes)
     )
@@ -144,7 +145,3 @@ def review_sample(outcomes: DataFrame, size: int = 5, seed: int = 0) -> DataFram
     drawn = top(cases, size, [lot, "uid", "event_time"], per=stratum, name="slot")
     sizes = cases.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     return drawn.join(sizes, stratum).select(*stratum, "slot", "stratum_size", "uid", "event_time")
-
-
-def _sum_if(condition: Column, name: str) -> Column:
-    return F.sum(F.when(condition, F.col(name)).otherwise(0))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import sum_if
+from helpgauge.operators.actions import is_issue
 from helpgauge.operators.chains import failed_chains, move_counts, moves_between_articles
 from helpgauge.operators.graphs import absorption_chances, connected_components
 from helpgauge.operators.joins import join_lookup
 from helpgauge.operators.ranking import top
-from helpgauge.operators.visits import visits
+from helpgauge.operators.visits import with_visit_no
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import materialize
 
@@ -16,10 +18,15 @@ _PATH = ("last_eid", "second_last_eid", "third_last_eid")
 
 def depth_funnel(actions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per number of reads, the visits that got so far, and those that filed or left just then."""
-    filed = F.col("issue_count") > 0
-    reached = F.sum(F.col("filed") + F.col("not_filed")).over(Window.orderBy(F.desc("depth")))
+    first_issue_no = F.min(F.when(is_issue(), F.col("event_no")))
+    depth = F.coalesce(first_issue_no - F.min("event_no"), F.count("*"))
+    filed = F.col("filed")
+    # N actions give at most sqrt(2N) + 1 different depths, so this window stays small.
+    reached = F.sum(filed + F.col("not_filed")).over(Window.orderBy(F.desc("depth")))
     return (
-        visits(actions, rules)
+        with_visit_no(actions, rules)
+        .groupBy("uid", "visit_no")
+        .agg(depth.alias("depth"), first_issue_no.isNotNull().alias("filed"))
         .groupBy("depth")
         .agg(F.count_if(filed).alias("filed"), F.count_if(~filed).alias("not_filed"))
         .select("depth", reached.alias("reached"), "filed", "not_filed")
@@ -130,11 +137,8 @@ def topic_groups(
 
 
 def _article_totals(moves: DataFrame) -> DataFrame:
-    count = F.col("moves")
-    into_issue = F.when(F.col("step") == "issue", count).otherwise(0)
-    rereads = F.when(F.col("to_eid") == F.col("from_eid"), count).otherwise(0)
     return moves.groupBy(F.col("from_eid").alias("eid")).agg(
-        F.sum(count).alias("read_count"),
-        F.sum(into_issue).alias("direct_issues"),
-        F.sum(rereads).alias("rereads"),
+        F.sum("moves").alias("read_count"),
+        sum_if(F.col("step") == "issue", "moves").alias("direct_issues"),
+        sum_if(F.col("to_eid") == F.col("from_eid"), "moves").alias("rereads"),
     )

@@ -17,7 +17,8 @@ def site_actions(site_events: DataFrame) -> DataFrame:
     changes no verdict: only the last copy of a read, and the first of an issue, could be in one.
     """
     is_view = F.col("event_type") == "view"
-    last_digit = F.regexp_extract(F.get_json_object("props", "$.k"), r"\A\d*(\d)\z", 1)
+    k = F.from_json("props", "k BIGINT")["k"]
+    article = F.when(is_view & (k >= 0), F.concat(F.lit("f"), k % 10))
     return (
         site_events.where(F.col("event_type").isin("view", "error"))
         .where(F.isnotnull("ts") & F.isnotnull("user_id"))
@@ -26,7 +27,7 @@ def site_actions(site_events: DataFrame) -> DataFrame:
             period_start(from_utc_clock("ts"), SECOND).alias("event_time"),
             "event_id",
             F.when(is_view, READ).otherwise(ISSUE).alias("type"),
-            F.when(is_view & (last_digit != ""), F.concat(F.lit("f"), last_digit)).alias("eid"),
+            article.alias("eid"),
         )
         .distinct()
     )

@@ -3,6 +3,7 @@
 All ids, and the deliberately corrupted times and lines, are made up for the tests.
 """
 
+import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -152,7 +153,7 @@ def _user_state(random: Random) -> pa.Table:
 
 
 def _site_events(random: Random) -> pa.Table:
-    properties = ['{"k": 3}', '{"k": 120}', '{"k": 0}', '{"k": -4}', '{"k": 1.5}', "{}", "?", None]
+    properties = [json.dumps({"k": k}) for k in (3, 120, 0, -4, 1.5, "7")] + ["{}", "?", None]
     rows = []
     for _ in range(400):
         minutes = random.choice([0, 5, 6, 1440, 1441, 1446, 3000])

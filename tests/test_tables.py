@@ -1,14 +1,20 @@
 """Stored tables and the batch jobs that keep them."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from helpgauge import schemas
-from helpgauge.jobs.history import rebuild_actions, rebuild_outcomes, recover_late_actions
+from helpgauge.jobs.history import (
+    DROPPED_NOTE,
+    rebuild_actions,
+    rebuild_outcomes,
+    recover_late_actions,
+)
 from helpgauge.jobs.restatement import Restatement
 from helpgauge.jobs.user_state import UserStateTable
-from helpgauge.operators.actions import CountedActions, to_actions
-from helpgauge.operators.verdicts import classify
+from helpgauge.operators.actions import to_actions
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable, PartitionedTable
 from tests.comparison import rows_of
@@ -69,9 +75,8 @@ def test_actions_are_stored_in_one_folder_per_day(spark, home, tmp_path):
 def test_dropped_reads_and_issues_are_counted(spark, home, usable):
     unusable = [(7, 0, "?", "u", "a", "f"), (8, 0, "?", "", "a", "i"), (9, 0, "?", None, "a", "s")]
     recorded = events(spark, usable).union(frame(spark, unusable, schemas.EVENT))
-    actions = CountedActions(recorded)
-    classify(actions.rows).write.parquet((home / "outcomes").path)
-    assert actions.report_dropped() == {"no_user": 1, "bad_time": 1}
+    [version] = rebuild_outcomes(recorded, home).versions()
+    assert json.loads(version.read_note(DROPPED_NOTE)) == {"no_user": 1, "bad_time": 1}
 
 
 def test_late_actions_are_recovered_once(spark, home):
