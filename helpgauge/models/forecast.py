@@ -42,17 +42,12 @@ def forecast_week(actions: DataFrame, start: datetime, history_weeks: int = 3) -
     weekday = F.sum(typical).over(Window.partitionBy(quotient(slot, 24)))
     time_of_day = F.sum(typical).over(Window.partitionBy(slot % 24))
     week = F.sum(typical).over(Window.partitionBy())
-    profile = F.col("profile")
+    profile = F.zeroifnull(F.try_divide(weekday * time_of_day, week))
     signal = _PROFILE_ERROR**2 * profile * history_weeks
-    hour_start = F.timestamp_micros(F.unix_micros(F.lit(start)) + slot * micros(HOUR))
-    return (
-        slots.repartition(1)
-        .withColumn("profile", F.zeroifnull(F.try_divide(weekday * time_of_day, week)))
-        .select(
-            hour_start.alias("hour_start"),
-            "actual_issues",
-            ((profile + signal * typical) / (1 + signal)).alias("forecast_issues"),
-        )
+    return slots.select(
+        F.timestamp_micros(F.unix_micros(F.lit(start)) + slot * micros(HOUR)).alias("hour_start"),
+        "actual_issues",
+        ((profile + signal * typical) / (1 + signal)).alias("forecast_issues"),
     )
 
 

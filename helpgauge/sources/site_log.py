@@ -17,11 +17,11 @@ def site_actions(site_events: DataFrame) -> DataFrame:
     changes no verdict: only the last copy of a read, and the first of an issue, could be in one.
     """
     is_view = F.col("event_type") == "view"
-    k = F.from_json("props", "k BIGINT")["k"]
-    article = F.when(is_view & (k >= 0), F.concat(F.lit("f"), k % 10))
+    article = F.when(F.col("k") >= 0, F.concat(F.lit("f"), F.col("k") % 10))
     return (
         site_events.where(F.col("event_type").isin("view", "error"))
         .where(F.isnotnull("ts") & F.isnotnull("user_id"))
+        .withColumn("k", F.when(is_view, F.from_json("props", "k BIGINT")["k"]))
         .select(
             F.col("user_id").alias("uid"),
             period_start(from_utc_clock("ts"), SECOND).alias("event_time"),

@@ -103,7 +103,7 @@ class ActionStream:
         self.rules = rules
         self._position = checkpoint / "stream"
         self._runs = checkpoint / "runs"
-        self._one_run_at_a_time = threading.Lock()
+        self._one_run_at_a_time = threading.RLock()
 
     def run_once(self, events: AppendTable) -> None:
         """Process the events appended since the last run, then stop."""
@@ -116,7 +116,9 @@ class ActionStream:
         return writer.foreachBatch(self._on_batch)
 
     def last_run(self) -> Run:
-        run_no = self._count_runs()
+        """The record of the last run. If one is under way in another thread, this waits for it."""
+        with self._one_run_at_a_time:
+            run_no = self._count_runs()
         if not run_no:
             return Run()
         return Run(**json.loads(self._run_folder(run_no).read_note(_PROGRESS_FILE)))

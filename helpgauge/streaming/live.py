@@ -51,15 +51,21 @@ class LiveRun:
     def catch_up(self) -> None:
         """Wait until every event that has arrived is processed."""
         self._query.processAllAvailable()
-        batch_id = self._stream.last_run().batch_id
-        if batch_id != self._last_batch_id:
-            self._last_batch_id, self._quiet_since = batch_id, time.monotonic()
 
     def tick(self) -> bool:
         """Wait for one poll. If the source has been quiet too long, settle and return True."""
-        time.sleep(self._poll.total_seconds())
+        self._query.awaitTermination(self._poll.total_seconds())
+        if not self._is_out_of_patience():
+            return False
+        # The stream may have found new events just now.
         self.catch_up()
-        is_idle = time.monotonic() - self._quiet_since >= self._patience.total_seconds()
-        if is_idle:
-            self._stream.settle()
-        return is_idle
+        if not self._is_out_of_patience():
+            return False
+        self._stream.settle()
+        return True
+
+    def _is_out_of_patience(self) -> bool:
+        batch_id = self._stream.last_run().batch_id
+        if batch_id != self._last_batch_id:
+            self._last_batch_id, self._quiet_since = batch_id, time.monotonic()
+        return time.monotonic() - self._quiet_since >= self._patience.total_seconds()

@@ -124,6 +124,7 @@ def test_a_live_run_settles_only_when_its_patience_is_used_up(spark, home):
     classifier = DeadlineClassifier(home / "outcomes", home / "checkpoint")
 
     with LiveRun(classifier, table, patience=HOUR, poll=SECOND / 20) as live:
+        live.catch_up()
         assert not live.tick()
     assert classifier.table.read().isEmpty()
 
