@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import sum_if
+from helpgauge.functions.running import SumSoFar
 from helpgauge.operators.actions import (
     CHAT,
     ISSUE,
@@ -23,7 +24,7 @@ from helpgauge.operators.actions import (
     is_read,
     typed_events,
 )
-from helpgauge.operators.timelines import SumSoFar
+from helpgauge.operators.timelines import Timelines
 from helpgauge.operators.visits import with_visit_no
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import materialize

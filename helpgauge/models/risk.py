@@ -12,10 +12,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helpgauge.functions.running import FirstAfter, SumSoFar
 from helpgauge.functions.times import sooner_than
 from helpgauge.operators.actions import ISSUE, READ, is_issue, is_read
 from helpgauge.operators.joins import join_lookup
-from helpgauge.operators.timelines import FirstAfter, SumSoFar, Timelines
+from helpgauge.operators.timelines import Timelines
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import Folder, materialize
 from helpgauge.sources.tables import SnapshotTable

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helpgauge.functions.running import FirstAfter
 from helpgauge.operators.actions import is_read, without_unnamed_reads
-from helpgauge.operators.timelines import FirstAfter, Timelines
+from helpgauge.operators.timelines import Timelines
 from helpgauge.operators.verdicts import fails, follows_soon, read_follows, with_next_action
 from helpgauge.rules import DEFAULT_RULES, Rules
 

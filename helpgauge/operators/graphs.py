@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpgauge.operators.joins import join_lookup
-from helpgauge.operators.sizing import is_small
+from helpgauge.operators.sizing import fits_locally
 from helpgauge.sources.folders import materialize
 
 
@@ -27,14 +27,14 @@ def absorption_chances(steps: DataFrame, tolerance: float = 1e-13) -> DataFrame:
             of them is still under way.
     """
     steps = materialize(steps)
-    solve = _absorb_locally if is_small(steps) else _absorb_with_joins
+    solve = _absorb_locally if fits_locally(steps) else _absorb_with_joins
     return solve(steps, tolerance)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each `node` in `links` (`node`, `other`), the least node it reaches, as `component`."""
     links = materialize(links)
-    return _connect_locally(links) if is_small(links) else _connect_with_joins(links)
+    return _connect_locally(links) if fits_locally(links) else _connect_with_joins(links)
 
 
 def _absorb_locally(steps: DataFrame, tolerance: float) -> DataFrame:

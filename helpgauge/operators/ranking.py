@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import ColumnOrName
-from helpgauge.operators.timelines import SumSoFar, Timelines
+from helpgauge.functions.running import SumSoFar
+from helpgauge.operators.timelines import Timelines
 from helpgauge.sources.folders import materialize
 
 

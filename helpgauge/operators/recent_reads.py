@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from helpgauge.functions.running import FirstAfter, LastBefore, SumSoFar
 from helpgauge.functions.times import shifted
 from helpgauge.operators.actions import is_issue, is_read
-from helpgauge.operators.timelines import FirstAfter, LastBefore, SumSoFar, Timelines
+from helpgauge.operators.timelines import Timelines
 
 
 def issues_with_recent_reads(actions: DataFrame, span: timedelta) -> DataFrame:

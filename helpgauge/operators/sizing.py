@@ -1,18 +1,23 @@
-"""The two session settings that decide how work is split. Neither changes a result."""
+"""Size checks, and the session settings behind them. They decide plans, never results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Input of at most this many stored bytes is light work for one task, and may be broadcast.
 SMALL_BYTES_SETTING = "spark.helpgauge.smallBytes"
 DEFAULT_SMALL_BYTES = 8 * 2**20
 
+# An aggregate of at most this many uncompressed bytes may be collected.
+LOCAL_BYTES_SETTING = "spark.helpgauge.localBytes"
+DEFAULT_LOCAL_BYTES = 128 * 2**20
+
 # A key with more rows than this is spread over several tasks.
 SLICE_ROWS_SETTING = "spark.helpgauge.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 
 
 def slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return _setting(spark, SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -23,5 +28,17 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` come from so little input that splitting the work would only slow it."""
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+    limit = _setting(rows.sparkSession, SMALL_BYTES_SETTING, DEFAULT_SMALL_BYTES)
     return input_bytes(rows) <= limit
+
+
+def fits_locally(rows: DataFrame) -> bool:
+    """Whether flat `rows` are few and short enough to collect. This measures them with a job."""
+    texts = (F.octet_length(name) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * len(rows.columns)))
+    [[size]] = rows.agg(F.zeroifnull(F.sum(row_bytes))).collect()
+    return size <= _setting(rows.sparkSession, LOCAL_BYTES_SETTING, DEFAULT_LOCAL_BYTES)
+
+
+def _setting(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(name, str(default)))

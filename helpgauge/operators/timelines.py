@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import quotient
+from helpgauge.functions.running import Running
 from helpgauge.operators.sizing import is_small, slice_rows
 
 # These bound everything that is collected or broadcast here. On larger inputs the slices grow
@@ -32,57 +33,6 @@ MAX_CUT_TIMELINES = 2**12
 SAMPLES_PER_SLICE = 4
 
 
-@dataclass(frozen=True)
-class SumSoFar:
-    """The sum of `value` over this row and all before it. `value` must not be null."""
-
-    value: Column
-
-    def within(self, name: str, window: WindowSpec) -> Column:
-        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    def of_slice(self, name: str, place: Column) -> Column:
-        return F.sum(name)
-
-    def from_other_slices(self, name: str, slices: WindowSpec) -> Column:
-        return F.sum(name).over(slices.rowsBetween(Window.unboundedPreceding, -1))
-
-    def combined(self, within: str, outside: str) -> Column:
-        return F.col(within) + F.zeroifnull(outside)
-
-
-@dataclass(frozen=True)
-class LastBefore:
-    """The nearest non-null `value` before this row."""
-
-    value: Column
-
-    def within(self, name: str, window: WindowSpec) -> Column:
-        return F.expr(f"lag({name}) IGNORE NULLS").over(window)
-
-    def of_slice(self, name: str, place: Column) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), place))
-
-    def from_other_slices(self, name: str, slices: WindowSpec) -> Column:
-        return self.within(name, slices)
-
-    def combined(self, within: str, outside: str) -> Column:
-        return F.coalesce(within, outside)
-
-
-class FirstAfter(LastBefore):
-    """The nearest non-null `value` after this row."""
-
-    def within(self, name: str, window: WindowSpec) -> Column:
-        return F.expr(f"lead({name}) IGNORE NULLS").over(window)
-
-    def of_slice(self, name: str, place: Column) -> Column:
-        return F.min_by(name, F.when(F.isnotnull(name), place))
-
-
-Running = SumSoFar | LastBefore | FirstAfter
-
-
 @dataclass(frozen=True)
 class _Cuts:
     """A local `table` of each long timeline's cuts, and a filter for those timelines' rows."""

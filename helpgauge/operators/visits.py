@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import sum_if
+from helpgauge.functions.running import Running, SumSoFar
 from helpgauge.functions.times import sooner_than
 from helpgauge.operators.actions import is_issue, is_read
-from helpgauge.operators.timelines import Running, SumSoFar, Timelines
+from helpgauge.operators.timelines import Timelines
 from helpgauge.rules import DEFAULT_RULES, Rules
 
 

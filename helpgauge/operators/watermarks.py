@@ -1,10 +1,11 @@
-"""What a stream that runs once per load does with each action, worked out in one batch."""
+"""The watermark, and what a stream that runs once per load does with each action, in one batch."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import ColumnOrName
 from helpgauge.functions.times import instant, micros, shifted
 from helpgauge.operators.actions import is_read, to_actions, with_action_time
 from helpgauge.operators.joins import join_lookup
@@ -12,22 +13,30 @@ from helpgauge.operators.verdicts import fails, issue_follows, nothing_follows,
 from helpgauge.rules import DEFAULT_RULES, Rules
 
 
-def load_peaks(events: DataFrame) -> DataFrame:
+def peak_time(rules: Rules) -> Column:
+    """The latest time among the actions of a group that may move the watermark."""
+    time = F.col("event_time")
+    if rules.max_clock_lead is None:
+        return F.max(time)
+    return F.max(F.when(time <= shifted(F.current_timestamp(), rules.max_clock_lead), time))
+
+
+def watermark_behind(peak: ColumnOrName, delay: timedelta) -> Column:
+    """The watermark after an action at `peak`. It starts at the epoch."""
+    return F.greatest(shifted(peak, -delay), instant(0))
+
+
+def load_peaks(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per load, with its `actions` and `earlier_peak`, the latest action time before it."""
     earlier_loads = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_action_time(events)
         .groupBy("load_no")
-        .agg(F.count("event_time").alias("actions"), F.max("event_time").alias("peak"))
+        .agg(F.count("event_time").alias("actions"), peak_time(rules).alias("peak"))
         .select("load_no", "actions", F.max("peak").over(earlier_loads).alias("earlier_peak"))
     )
 
 
-def watermark_behind(peak: str, delay: timedelta) -> Column:
-    """The watermark after an action at `peak`. It starts at the epoch."""
-    return F.greatest(shifted(peak, -delay), instant(0))
-
-
 def with_watermark(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The actions, each with the `watermark` of its run and whether it is dropped as `late`.
 
@@ -37,7 +46,7 @@ def with_watermark(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         Window.unboundedPreceding, -micros(rules.timer) - 1
     )
     runs = (
-        load_peaks(events)
+        load_peaks(events, rules)
         .withColumn("watermark", watermark_behind("earlier_peak", rules.watermark_delay))
         .select("load_no", "watermark", F.min("load_no").over(firing_runs).alias("timer_load_no"))
     )

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import sum_if
+from helpgauge.functions.running import FirstAfter
 from helpgauge.functions.times import WEEK, shifted
 from helpgauge.operators.actions import is_read, named_reads
 from helpgauge.operators.coverage import greedy_cover
 from helpgauge.operators.joins import join_null_safe
 from helpgauge.operators.overlap import shared_readers
 from helpgauge.operators.ranking import top
-from helpgauge.operators.timelines import FirstAfter, Timelines
+from helpgauge.operators.timelines import Timelines
 from helpgauge.operators.totals import attributable, deflection_rate, is_failure, is_success
 from helpgauge.operators.verdicts import (
     fails,
@@ -39,14 +40,13 @@ def scorecard(actions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .agg(F.count("*").alias("reads"))
     )
     failed = F.isnotnull("failed_after")
+    failures, successes = sum_if(failed, "reads"), sum_if(~read_follows() & ~failed, "reads")
     verdicts = endings.groupBy("eid").agg(
         sum_if(read_follows(), "reads").alias("unjudged"),
-        sum_if(failed, "reads").alias("failures"),
+        failures.alias("failures"),
         sum_if(issue_follows() & ~failed, "reads").alias("slow_issue_successes"),
         sum_if(nothing_follows(), "reads").alias("silent_successes"),
-        deflection_rate(
-            sum_if(~read_follows() & ~failed, "reads"), sum_if(failed, "reads")
-        ).alias("deflection_rate"),
+        deflection_rate(successes, failures).alias("deflection_rate"),
         F.percentile("failed_after", 0.5, F.col("reads")).alias("median_failure_seconds"),
     )
     reach = (

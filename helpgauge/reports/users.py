@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.running import FirstAfter, SumSoFar
 from helpgauge.functions.times import MINUTE, elapsed, sooner_than
 from helpgauge.operators.actions import READ, is_issue
-from helpgauge.operators.timelines import FirstAfter, SumSoFar, Timelines
+from helpgauge.operators.timelines import Timelines
 from helpgauge.operators.totals import is_failure
 from helpgauge.operators.verdicts import classify
 from helpgauge.rules import DEFAULT_RULES, Rules

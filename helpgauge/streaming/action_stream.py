@@ -30,8 +30,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from helpgauge import schemas
 from helpgauge.functions.columns import ColumnOrName, as_column
-from helpgauge.functions.times import instant, micros
+from helpgauge.functions.times import instant
 from helpgauge.operators.actions import is_read_or_issue, to_actions, with_action_time
+from helpgauge.operators.watermarks import peak_time, watermark_behind
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable, no_rows
@@ -140,11 +141,7 @@ class ActionStream:
 
     def _admit(self, events: DataFrame, run: Run) -> tuple[DataFrame, Run]:
         """The actions that are in time, and the run with its counts and the next watermark."""
-        time = credible = F.unix_micros("event_time")
-        if self.rules.max_clock_lead is not None:
-            lead = time - F.unix_micros(F.current_timestamp())
-            credible = F.when(lead <= micros(self.rules.max_clock_lead), time)
-        trailing = F.max(credible) - micros(self.rules.watermark_delay)
+        trailing = watermark_behind(peak_time(self.rules), self.rules.watermark_delay)
         [measured] = (
             with_action_time(events)
             .agg(
@@ -153,8 +150,8 @@ class ActionStream:
                 F.count_if(is_read_or_issue() & F.isnull("event_time")).alias("rejected"),
                 F.count("event_time").alias("actions"),
                 F.count_if(run.is_late()).alias("late_actions"),
-                F.max(time).alias("max_action_time"),
-                F.greatest(F.lit(run.watermark), trailing).alias("next_watermark"),
+                F.unix_micros(F.max("event_time")).alias("max_action_time"),
+                F.greatest(F.lit(run.watermark), F.unix_micros(trailing)).alias("next_watermark"),
             )
             .collect()
         )

@@ -128,7 +128,8 @@ class TotalsTable(OutcomeStream):
 class ClosedWindowTotals(OutcomeStream):
     """Appends each window's totals once, when it closes, and then forgets the window.
 
-    State stays bounded, at the price of dropping verdicts that come after `lateness`.
+    State stays bounded, at the price of dropping verdicts that come after `lateness`. Windows
+    close in the batch without data that Spark runs by default once the watermark has moved.
     """
 
     lateness: timedelta = HOUR

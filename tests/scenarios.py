@@ -1,4 +1,4 @@
-"""A shorthand for hand-written events.
+"""Hand-written events in a shorthand, and stops in the middle of a job.
 
 `u1:f2@10:04` is user u1 reading f2 at 10:04 on `DAY`; the first letter of an id is its type. The
 user may be left out. A `/` starts the next load.
@@ -7,6 +7,7 @@ user may be left out. A `/` starts the next load.
 from datetime import datetime
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from helpgauge import schemas
@@ -49,3 +50,14 @@ def verdicts_by_user(outcomes: DataFrame) -> dict[str, str]:
     for uid, _, eid, failed in rows_of(outcomes, "uid", "event_time", "eid", "f_def_count"):
         verdicts.setdefault(uid, []).append(f"{'F' if failed else 'S'}({eid})")
     return {uid: " ".join(found) for uid, found in verdicts.items()}
+
+
+def stop_after(patch: pytest.MonkeyPatch, owner: object, method: str) -> None:
+    """Make a method do its work and then fail, as if the job had been stopped there."""
+    original = getattr(owner, method)
+
+    def then_stop(*arguments):
+        original(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    patch.setattr(owner, method, then_stop)

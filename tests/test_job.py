@@ -13,7 +13,7 @@ from helpgauge.streaming.feeds import TotalsFeed
 from helpgauge.streaming.job import DeflectionJob
 from helpgauge.streaming.live import LiveRun
 from tests.comparison import assert_matches_sql, rows_of
-from tests.scenarios import at, events, frame, parse, verdicts_by_user
+from tests.scenarios import at, events, frame, parse, stop_after, verdicts_by_user
 
 MORNING = """
     u1:f1@10:00 u1:f2@10:01 u1:f3@10:02 u2:f1@10:00 u2:f2@10:01 u2:f3@10:02
@@ -63,16 +63,6 @@ def test_three_deliveries_with_a_restart_after_each(home, tmp_path):
     assert progress[1:] == [(2, 12, 2, at("09:57")), (3, 6, 2, at("10:04"))]
 
 
-def stop_after(patch, owner, method):
-    original = getattr(owner, method)
-
-    def then_stop(*arguments):
-        original(*arguments)
-        raise RuntimeError("stopped by the test")
-
-    patch.setattr(owner, method, then_stop)
-
-
 @pytest.mark.parametrize("classifier_step", ["advance", "_commit", "_store"])
 def test_stops_in_every_stage_lose_and_repeat_nothing(spark, home, monkeypatch, classifier_step):
     recorded = events(spark, "a:f1@10:00 a:i1@10:01 b:f1@10:02 c:i2@10:07 / b:i3@10:03 c:f2@10:30")

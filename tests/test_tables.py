@@ -18,7 +18,7 @@ from helpgauge.operators.actions import to_actions
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable, PartitionedTable
 from tests.comparison import rows_of
-from tests.scenarios import at, events, frame, verdicts_by_user
+from tests.scenarios import at, events, frame, stop_after, verdicts_by_user
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, home, tmp_path):
@@ -46,14 +46,8 @@ def test_a_merge_rewrites_only_the_parts_that_change(spark, home):
 
 def test_a_merge_that_stops_between_parts_is_completed(spark, home, monkeypatch):
     table = PartitionedTable(home / "table", "id BIGINT")
-    publish_as = Folder.publish_as
-
-    def publish_then_stop(folder, target):
-        publish_as(folder, target)
-        raise RuntimeError("stopped by the test")
-
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
-        patch.setattr(Folder, "publish_as", publish_then_stop)
+        stop_after(patch, Folder, "publish_as")
         table.merge(spark.range(3), 0, key=["id"], part_of=F.col("id"))
     table.merge(spark.range(3), 0, key=["id"], part_of=F.col("id"))
     assert rows_of(table.read()) == [(0,), (1,), (2,)]

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.running import FirstAfter, LastBefore, SumSoFar
 from helpgauge.operators import timelines
 from helpgauge.operators.sizing import SLICE_ROWS_SETTING, SMALL_BYTES_SETTING
-from helpgauge.operators.timelines import FirstAfter, LastBefore, SumSoFar, Timelines
+from helpgauge.operators.timelines import Timelines
 from tests.comparison import rows_of
 
 
