@@ -24,7 +24,6 @@ from helpgauge.operators.actions import (
     is_read,
     typed_events,
 )
-from helpgauge.operators.timelines import Timelines
 from helpgauge.operators.visits import with_visit_no
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import materialize
