@@ -1,26 +1,32 @@
 """Keep the batch verdicts right as loads arrive, however late their events are."""
 
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpgauge.functions.times import WEEK, period_no
+from helpgauge.functions.running import FirstAfter
+from helpgauge.functions.times import WEEK, period_no, sooner_than
 from helpgauge.operators.actions import has_user, is_read, is_read_or_issue, to_actions
 from helpgauge.operators.joins import join_lookup
-from helpgauge.operators.verdicts import fails, read_follows, with_next_action
+from helpgauge.operators.timelines import Timelines
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable, PartitionedTable
 
+# When several loads are waiting, this many share one pass over the history.
+LOADS_PER_PASS = 8
+
 _VERDICT = "uid STRING, eid STRING, event_time TIMESTAMP, failed BOOLEAN, issue_seq BIGINT"
 
 
 class Restatement:
     """An outcome table keyed by the read's `seq`, and the log of the changes made to it.
 
-    A load's changes are logged first and then merged from the log. Either step is skipped if it
-    was done before, so a load can be applied again after a stop at any point.
+    A load's changes are logged first and then merged from the log. Neither step counts twice, so
+    a load can be applied again after a stop at any point.
     """
 
     def __init__(
@@ -33,55 +39,64 @@ class Restatement:
 
     def catch_up(self, events: DataFrame) -> None:
         """Apply, in ascending order, the loads of the event table that are not merged yet."""
-        for [load_no] in sorted(events.select("load_no").distinct().collect()):
-            if not self.outcomes.has_merged(load_no):
-                self.apply(events, load_no)
-
-    def apply(self, events: DataFrame, load_no: int) -> None:
-        """Insert, revise and retract the verdicts that one load of the event table changes."""
-        if load_no not in self.log.batches():
-            changes = verdict_changes(events, load_no, self.outcomes.read(), self._rules)
-            self.log.append(changes, load_no)
-        self.outcomes.merge(
-            self.log.read_batch(load_no),
-            version=load_no,
-            key=["seq"],
-            part_of=period_no("event_time", self._part_length),
-            deleted=F.col("change") == "delete",
-        )
+        loads = sorted(load_no for [load_no] in events.select("load_no").distinct().collect())
+        waiting = [load_no for load_no in loads if not self.outcomes.has_merged(load_no)]
+        for start in range(0, len(waiting), LOADS_PER_PASS):
+            self.apply(events, *waiting[start : start + LOADS_PER_PASS])
+
+    def apply(self, events: DataFrame, *loads: int) -> None:
+        """Insert, revise and retract the verdicts that these consecutive loads change, in turn."""
+        self.log.append_loads(verdict_changes(events, loads, self._rules))
+        for load_no in loads:
+            self.outcomes.merge(
+                self.log.read_batch(load_no),
+                version=load_no,
+                key=["seq"],
+                part_of=period_no("event_time", self._part_length),
+                deleted=F.col("change") == "delete",
+            )
 
 
 def verdict_changes(
-    events: DataFrame, load_no: int, stored: DataFrame, rules: Rules = DEFAULT_RULES
+    events: DataFrame, loads: Sequence[int], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """What a load changes in `stored`, the verdicts of the loads before it.
+    """For each of some consecutive loads, the verdicts that differ from before it.
 
-    Only the users in the load are judged again, and of their reads only those that are new or
-    are now followed by a new action can differ. A `delete` carries the old values.
+    Only the users in those loads are shuffled, and only once. Each of their reads is judged by
+    the next action among those known before the first load, and among those known after each.
+    A `delete` carries the old values, an `insert` or `update` the new ones.
     """
-    arrived = events.where(F.col("load_no") == load_no)
-    users = arrived.where(is_read_or_issue() & has_user()).select("uid").distinct()
-    history = join_lookup(events.where(F.col("load_no") <= load_no), users, ["uid"], "semi")
-    touched = with_next_action(to_actions(history), also=["seq", "load_no"]).where(
-        is_read() & (F.greatest("load_no", "next_load_no") == load_no)
+    load_no = F.col("load_no")
+    arrived = events.where(load_no.between(loads[0], loads[-1]) & is_read_or_issue() & has_user())
+    users = arrived.select("uid").distinct()
+    history = join_lookup(events.where(load_no <= loads[-1]), users, ["uid"], "semi")
+
+    stages = [load_no < loads[0], *(load_no <= number for number in loads)]
+    known = {f"stage_{place}": is_known for place, is_known in enumerate(stages)}
+    action = F.struct(is_read().alias("is_read"), "event_time", "seq")
+    timelines = Timelines.of(to_actions(history)).with_running(
+        **{stage: FirstAfter(F.when(is_known, action)) for stage, is_known in known.items()}
+    )
+    judged = timelines.rows.where(is_read()).withColumns(
+        {stage: F.when(is_known, _verdict(stage, rules)) for stage, is_known in known.items()}
     )
 
-    verdict = F.struct(fails(rules).alias("failed"), F.col("next_seq").alias("issue_seq"))
-    before = stored.select("seq", F.struct("failed", "issue_seq").alias("old"))
+    steps = [(F.lit(number), *around) for number, around in zip(loads, pairwise(known))]
+    step = F.stack(F.lit(len(steps)), *(value for values in steps for value in values))
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
-        touched.withColumn("new", F.when(~read_follows(), verdict))
-        .where(new.isNotNull() | (F.col("load_no") < load_no))
-        .join(before, "seq", "left")
+        judged.select("seq", "uid", "eid", "event_time", step.alias("load_no", "old", "new"))
         .where(~old.eqNullSafe(new))
-        .select(
-            F.lit(load_no).alias("load_no"),
-            "seq",
-            change.alias("change"),
-            "uid",
-            "eid",
-            "event_time",
-            *(F.coalesce(new, old)[name].alias(name) for name in ("failed", "issue_seq")),
-        )
+        .withColumn("change", change)
+        .withColumns({name: F.coalesce(new, old)[name] for name in ("failed", "issue_seq")})
+        .drop("old", "new")
     )
+
+
+def _verdict(following: str, rules: Rules) -> Column:
+    """A read's verdict given the action after it; null if that is another read."""
+    action = F.col(following)
+    failed = sooner_than("event_time", action["event_time"], rules.deadline)
+    verdict = F.struct(failed.alias("failed"), action["seq"].alias("issue_seq"))
+    return F.when(action.isNull() | ~action["is_read"], verdict)

@@ -1,4 +1,4 @@
-"""Loading real CSV files."""
+"""Loading CSV files from disk. Their lines, sound or corrupted, are made up for the tests."""
 
 import gzip
 

@@ -15,9 +15,11 @@ from helpgauge.jobs.history import (
 from helpgauge.jobs.restatement import Restatement
 from helpgauge.jobs.user_state import UserStateTable
 from helpgauge.operators.actions import to_actions
+from helpgauge.plans.history_sql import LAST_READ_VERDICTS, VERDICT_CHANGES
+from helpgauge.sources.dataset import read_events
 from helpgauge.sources.folders import Folder
 from helpgauge.sources.tables import AppendTable, PartitionedTable
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.scenarios import at, events, frame, stop_after, verdicts_by_user
 
 
@@ -67,6 +69,7 @@ def test_actions_are_stored_in_one_folder_per_day(spark, home, tmp_path):
 
 @pytest.mark.parametrize("usable", ["", "f1@10:00"])
 def test_dropped_reads_and_issues_are_counted(spark, home, usable):
+    # Made-up rows with a corrupted time, and with or without a user.
     unusable = [(7, 0, "?", "u", "a", "f"), (8, 0, "?", "", "a", "i"), (9, 0, "?", None, "a", "s")]
     recorded = events(spark, usable).union(frame(spark, unusable, schemas.EVENT))
     [version] = rebuild_outcomes(recorded, home).versions()
@@ -94,6 +97,16 @@ def test_restatement_inserts_revises_and_retracts(spark, home):
     assert rows_of(restatement.outcomes.read(), "seq", "failed") == [(1, False), (3, True)]
 
 
+def test_restating_in_several_steps_gives_the_same_log(spark, home, awkward_dir):
+    recorded = read_events(spark, awkward_dir)
+    restatement = Restatement(home)
+    for last_load_no in (2, 8, 12):
+        restatement.catch_up(recorded.where(F.col("load_no") <= last_load_no))
+    assert_matches_sql(restatement.log.read(), VERDICT_CHANGES, awkward_dir)
+    final = f"SELECT seq, f_def_count = 1 AS failed FROM ({LAST_READ_VERDICTS})"
+    assert_matches_sql(restatement.outcomes.read().select("seq", "failed"), final, awkward_dir)
+
+
 def test_merging_the_same_actions_again_leaves_the_user_state(spark, home):
     saved = [("tied", "f0", "f", at("10:00")), ("ahead", "i0", "i", at("11:00"))]
     actions = to_actions(events(spark, tied="i1@10:00", ahead="f1@10:00", new="f1@10:00 f2@10:00"))
