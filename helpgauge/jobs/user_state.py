@@ -4,30 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpgauge import schemas
-from helpgauge.sources.folders import Folder
+from helpgauge.sources.folders import Folder, materialize
 from helpgauge.sources.tables import SnapshotTable
 
 
-class UserStateTable:
+class UserStateTable(SnapshotTable):
     """One row per user. Merging the same actions again leaves the state as it is."""
 
     def __init__(self, folder: Folder) -> None:
-        self._table = SnapshotTable(folder, f"{schemas.USER_STATE}, change STRING")
+        super().__init__(folder, schemas.USER_STATE)
 
     def seed(self, saved_state: DataFrame) -> None:
         """Start from a copy of another table's rows, unless this one has been started."""
-        if not self._table.versions():
-            self._table.replace(saved_state.withColumn("change", F.lit("inserted")))
-
-    def merge(self, actions: DataFrame) -> None:
-        self._table.replace(merge_latest_actions(self.read(), actions))
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("change")
-
-    def last_merge(self) -> DataFrame:
-        """The state, with what the last merge did to each row."""
-        return self._table.read()
+        if not self.versions():
+            self.replace(saved_state)
+
+    def merge(self, actions: DataFrame) -> DataFrame:
+        """Store the state after `actions`, and return it with the `change` to each row."""
+        merged = materialize(merge_latest_actions(self.read(), actions))
+        self.replace(merged)
+        return merged
 
 
 def merge_latest_actions(state: DataFrame, actions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helpgauge import schemas
 from helpgauge.functions.times import HOUR, SECOND
-from helpgauge.rules import Rules
+from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.dataset import read_events, read_file_lines, read_user_state
 from helpgauge.sources.event_files import event_table, load_event_files
 from helpgauge.sources.folders import Folder, new_workspace
@@ -118,13 +118,15 @@ def deflection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.totals.current()
 
 
-def deflection_job_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
+def deflection_job_deadline(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Run the job with the deadline classifier to the end, and return its totals table.
 
     One row per article and five-minute window. Stopping the job at any point and starting it again
-    leads to the same table.
+    leads to the same table. `rules` sets the threshold, the watermark delay and the window.
     """
-    job = DeflectionJob(new_workspace(spark, "job"))
+    job = DeflectionJob(new_workspace(spark, "job"), rules)
     replay_loads(read_events(spark, data_dir), schemas.EVENT, job.run_once)
     job.finish()
     return job.totals.current().drop("first_load_no", "last_load_no")

@@ -33,8 +33,7 @@ def user_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     state = UserStateTable(new_workspace(spark, "user-state"))
     state.seed(read_user_state(spark, data_dir))
-    state.merge(read_actions(spark, data_dir))
-    return state.last_merge()
+    return state.merge(read_actions(spark, data_dir))
 
 
 def user_deflection_profile(spark: SparkSession, data_dir: str) -> DataFrame:

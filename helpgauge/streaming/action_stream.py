@@ -31,7 +31,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from helpgauge import schemas
 from helpgauge.functions.columns import ColumnOrName, as_column
 from helpgauge.functions.times import instant
-from helpgauge.operators.actions import is_read_or_issue, to_actions, with_action_time
+from helpgauge.operators.actions import is_read_or_issue, with_action_time
 from helpgauge.operators.watermarks import peak_time, watermark_behind
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import Folder
@@ -63,6 +63,7 @@ class Run:
         max_action_time: The latest time among the run's actions.
         next_watermark: The watermark afterwards. No action at or before it will be accepted.
         final: Whether the run decides everything that is held, whatever the watermark.
+        backlog_end: The last load that was processed as a batch before the stream began.
     """
 
     run_no: int = 0
@@ -76,6 +77,7 @@ class Run:
     max_action_time: int | None = None
     next_watermark: int = 0
     final: bool = False
+    backlog_end: int | None = None
 
     def following(self) -> Run:
         """The record with which the next run starts."""
@@ -85,10 +87,11 @@ class Run:
             load_no=self.load_no,
             watermark=self.next_watermark,
             next_watermark=self.next_watermark,
+            backlog_end=self.backlog_end,
         )
 
     def is_late(self) -> Column:
-        """Whether an action comes too late for this run."""
+        """Whether an action comes too late for this run; null for an event that is no action."""
         return F.col("event_time") <= instant(self.watermark)
 
     def has_passed(self, time: ColumnOrName) -> Column:
@@ -113,6 +116,8 @@ class ActionStream:
     def writer(self, events: AppendTable) -> DataStreamWriter:
         """The stream, ready to be started with any trigger."""
         stream = events.read_stream().select(*schemas.column_names(schemas.EVENT))
+        if (backlog_end := self.last_run().backlog_end) is not None:
+            stream = stream.where(F.col("load_no") > backlog_end)
         writer = stream.writeStream.option("checkpointLocation", self._position.path)
         return writer.foreachBatch(self._on_batch)
 
@@ -141,21 +146,18 @@ class ActionStream:
 
     def _admit(self, events: DataFrame, run: Run) -> tuple[DataFrame, Run]:
         """The actions that are in time, and the run with its counts and the next watermark."""
+        timed, is_late = with_action_time(events).drop("ts"), run.is_late()
         trailing = watermark_behind(peak_time(self.rules), self.rules.watermark_delay)
-        [measured] = (
-            with_action_time(events)
-            .agg(
-                F.coalesce(F.max("load_no"), F.lit(run.load_no)).alias("load_no"),
-                F.count("*").alias("input_rows"),
-                F.count_if(is_read_or_issue() & F.isnull("event_time")).alias("rejected"),
-                F.count("event_time").alias("actions"),
-                F.count_if(run.is_late()).alias("late_actions"),
-                F.unix_micros(F.max("event_time")).alias("max_action_time"),
-                F.greatest(F.lit(run.watermark), F.unix_micros(trailing)).alias("next_watermark"),
-            )
-            .collect()
-        )
-        return to_actions(events).where(~run.is_late()), replace(run, **measured.asDict())
+        [measured] = timed.agg(
+            F.coalesce(F.max("load_no"), F.lit(run.load_no)).alias("load_no"),
+            F.count("*").alias("input_rows"),
+            F.count_if(is_read_or_issue() & F.isnull("event_time")).alias("rejected"),
+            F.count("event_time").alias("actions"),
+            F.count_if(is_late).alias("late_actions"),
+            F.unix_micros(F.max("event_time")).alias("max_action_time"),
+            F.greatest(F.lit(run.watermark), F.unix_micros(trailing)).alias("next_watermark"),
+        ).collect()
+        return timed.where(~is_late), replace(run, **measured.asDict())
 
     def _resume(self) -> Run:
         return self.last_run()

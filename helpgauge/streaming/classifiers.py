@@ -1,5 +1,8 @@
 """Two ways to judge reads while their users may still act."""
 
+from dataclasses import replace
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,14 +63,13 @@ class TimerClassifier(HoldingStream):
         return (
             with_next_action(known, order=("is_new", "event_time", "seq"))
             .where(is_read() & is_judged(self.rules, Reread.SUPERSEDE))
-            .select(
-                *verdict_columns(fails(self.rules), cites_issue=issue_follows()),
-                *_bookkeeping(waits, run),
-                "carried",
-                "timeout_at",
-            )
+            .select(*self._verdict, *_bookkeeping(waits, run), "carried", "timeout_at")
         )
 
+    @cached_property
+    def _verdict(self) -> list[Column]:
+        return verdict_columns(fails(self.rules), cites_issue=issue_follows())
+
     def _timer(self, run: Run) -> Column:
         return instant(run.watermark + micros(self.rules.timer))
 
@@ -84,14 +86,16 @@ class DeadlineClassifier(HoldingStream):
     output_schema = f"seq BIGINT, {schemas.OUTCOME}, decided_by STRING"
 
     def backfill(self, backlog: DataFrame) -> None:
-        """Judge old events as a batch, and leave the stream its watermark and the open actions.
+        """Judge the first loads as a batch, leaving the stream the watermark and the open actions.
 
-        It must come before the first run. Later calls do nothing.
+        The stream then skips those loads if its table has them. This must come before the first
+        run; later calls do nothing.
         """
         last = self._resume()
         if last.run_no:
             return
         actions, run = self._admit(backlog, last.following())
+        run = replace(run, backlog_end=run.load_no if run.input_rows else None)
         self._store(self._judge(actions, run, self._deadline_passed(run), F.lit("backfill")), run)
 
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
@@ -109,17 +113,17 @@ class DeadlineClassifier(HoldingStream):
         return run.has_passed(shifted("event_time", self.rules.deadline))
 
     def _judge(self, known: DataFrame, run: Run, decided: Column, decided_by: Column) -> DataFrame:
-        failed = fails(self.rules)
         return (
             with_next_action(known)
             .where(~decided | (is_read() & is_judged(self.rules, Reread.EXPIRE)))
-            .select(
-                *verdict_columns(failed, cites_issue=failed),
-                *_bookkeeping(~decided, run),
-                decided_by.alias("decided_by"),
-            )
+            .select(*self._verdict, *_bookkeeping(~decided, run), decided_by.alias("decided_by"))
         )
 
+    @cached_property
+    def _verdict(self) -> list[Column]:
+        failed = fails(self.rules)
+        return verdict_columns(failed, cites_issue=failed)
+
 
 def _bookkeeping(held: Column, run: Run) -> list[Column]:
     """A held action keeps the load that brought it; a verdict gets the load that decided it."""

@@ -108,6 +108,16 @@ def test_a_backfill_hands_over_only_what_is_undecided(spark, home):
     assert rows_of(classifier.held(), "eid") == [("f2",)]
 
 
+def test_the_stream_skips_the_loads_that_were_backfilled(spark, home):
+    recorded = events(spark, "f1@10:00 / i1@10:01")
+    table = AppendTable(home / "events", schemas.EVENT)
+    table.append_loads(recorded)
+    classifier = DeadlineClassifier(home / "outcomes", home / "checkpoint")
+    classifier.backfill(table.read_batch(0))
+    classifier.run_once(table)
+    assert rows_of(classifier.held(), "eid") == [("f1",), ("i1",)]
+
+
 def test_a_live_run_settles_only_when_its_patience_is_used_up(spark, home):
     table = AppendTable(home / "events", schemas.EVENT)
     table.append(events(spark, "f1@10:00"), 0)
