@@ -80,7 +80,8 @@ def sooner_than(start: ColumnOrName, end: ColumnOrName, span: timedelta) -> Colu
 
 def from_utc_clock(reading: ColumnOrName) -> Column:
     """The instant at which a UTC clock shows `reading`, a timestamp without time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_CLOCK_AT_EPOCH), reading))
+    since_epoch = as_column(reading) - F.expr(_CLOCK_AT_EPOCH)
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
 
 
 def to_utc_clock(time: ColumnOrName) -> Column:
