@@ -13,7 +13,7 @@ def help_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     A gap of 360 seconds starts a new visit. Each has its times, its numbers of reads, issues and
     distinct articles, its first and last article, and its `result`.
     """
-    return visits(read_actions(spark, data_dir)).drop("depth")
+    return visits(read_actions(spark, data_dir))
 
 
 def reading_depth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

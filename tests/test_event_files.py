@@ -51,6 +51,19 @@ def test_lines_keep_their_numbers_when_files_are_split(configure, home, tmp_path
     assert found == [(seq, *line) for seq, line in enumerate(expected, start=100)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_keep_their_numbers_when_executors_are_lost(spark, configure, home, tmp_path):
+    write(tmp_path / "in.csv", *map(str, range(2, 200)))
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    with numbered_lines(home / "in.csv", load_no=0) as lines:
+        # Losing executors drops cached blocks, and makes a new scan split the file differently.
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        configure({"spark.sql.files.maxPartitionBytes": 330})
+        found = rows_of(lines, "line_no", "line")
+    assert found[1:] == [(line_no, str(line_no)) for line_no in range(2, 200)]
+
+
 def test_a_recording_survives_being_laid_out_in_pieces(spark, home):
     recorded = [("ü/1.csv", 3, line_no, f"line {line_no}") for line_no in range(1, 25)]
     write_deliveries(frame(spark, recorded, schemas.FILE_LINE), home / "files", lines_per_piece=2)

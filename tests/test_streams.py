@@ -44,6 +44,7 @@ def test_repeats_are_remembered_only_until_the_watermark_passes(spark, home):
     stream = streamed(RepeatFilter, home, recorded)
     assert rows_of(stream.table.read(), "eid", "load_no") == [("f1", 0), ("f2", 0)]
     assert rows_of(stream.held(), "eid") == [("f2",)]
+    assert stream.superseded() == [f"{home.path}/checkpoint/runs/run=1/held=true"]
 
 
 def test_a_delayed_action_joins_two_visits_and_closed_ones_are_released(spark, home):
