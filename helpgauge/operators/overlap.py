@@ -4,6 +4,9 @@ Joining the readings to themselves on the user would emit a row for every two ar
 user has read, and a shared account has read them all. Here the articles are ranked by readers and
 cut into tiles. A task takes two tiles and a share of the users, adds those users up in one matrix
 of fixed size, and emits only its non-zero cells. Most catalogues fit in a single tile.
+
+If a pair needs two readers to be listed, one user can stay out of the product, because each listed
+pair is found through another. The user with the most articles does, and is counted afterwards.
 """
 
 from collections.abc import Callable, Iterator
@@ -39,24 +42,39 @@ def shared_readers(
         `eid`, `other_eid`, their `readers` and `other_readers`, and their `shared_readers`.
     """
     readings = materialize(readings.select("uid", "eid").distinct())
-    readers = readings.groupBy("eid").agg(F.count("*").alias("readers"))
+    is_set_aside = F.col("uid").isin(_widest_readers(readings, count=int(at_least > 1)))
+    readers = readings.groupBy("eid").agg(
+        F.count("*").alias("readers"), F.count_if(is_set_aside).alias("aside")
+    )
     articles = ranked(readers.where(F.col("readers") >= at_least), "readers", "eid")
-    shards = input_bytes(readings) // SHARD_BYTES + 1
-    cells = (
-        _tile_pairs(join_lookup(readings, articles, ["eid"]), tile_width)
-        .groupBy("tile", "other_tile", bucket_of(["uid"], shards))
-        .applyInArrow(_tile_product(tile_width), "low BIGINT, high BIGINT, readers BIGINT")
-        .groupBy("low", "high")
-        .agg(F.sum("readers").alias("shared_readers"))
+    others = articles.toDF(*(f"other_{name}" for name in articles.columns))
+
+    numbered = join_lookup(readings.where(~is_set_aside), articles, ["eid"])
+    pairs = _product(numbered, tile_width, shards=input_bytes(readings) // SHARD_BYTES + 1)
+    shared = F.col("shared") + F.col("aside") * F.col("other_aside")
+    return (
+        join_lookup(join_lookup(pairs, articles, ["rank"]), others, ["other_rank"])
+        .select("eid", "other_eid", "readers", "other_readers", shared.alias("shared_readers"))
         .where(F.col("shared_readers") >= at_least)
     )
-    both_sides = cells.select(
-        F.stack(F.lit(2), "low", "high", "high", "low").alias("rank", "other_rank"),
-        "shared_readers",
+
+
+def _widest_readers(readings: DataFrame, count: int) -> list[str]:
+    by_breadth = readings.groupBy("uid").count().orderBy(F.desc("count"))
+    return [row["uid"] for row in by_breadth.take(count)]
+
+
+def _product(readings: DataFrame, width: int, shards: int) -> DataFrame:
+    """The readers `shared` by each `rank` and `other_rank` that have any."""
+    both_sides = F.stack(F.lit(2), "low", "high", "high", "low").alias("rank", "other_rank")
+    return (
+        _tile_pairs(readings, width)
+        .groupBy("tile", "other_tile", bucket_of(["uid"], shards))
+        .applyInArrow(_tile_product(width), "low BIGINT, high BIGINT, readers BIGINT")
+        .groupBy("low", "high")
+        .agg(F.sum("readers").alias("shared"))
+        .select(both_sides, "shared")
     )
-    others = articles.toDF(*(f"other_{name}" for name in articles.columns))
-    named = join_lookup(join_lookup(both_sides, articles, ["rank"]), others, ["other_rank"])
-    return named.drop("rank", "other_rank")
 
 
 def _tile_pairs(readings: DataFrame, width: int) -> DataFrame:

@@ -70,7 +70,8 @@ def test_absorption_solves_the_linear_system(spark):
     assert chances[3:] == [0.0, 0.0]
 
 
-def test_overlap_across_several_tiles_and_shards(spark, monkeypatch):
+@pytest.mark.parametrize("at_least", [1, 2])
+def test_overlap_across_several_tiles_and_shards(spark, monkeypatch, at_least):
     monkeypatch.setattr(overlap, "SHARD_BYTES", 1000)
     random, catalogue = Random(0), [f"a{number}" for number in range(20)]
     read = {f"u{user}": random.sample(catalogue, random.randint(1, 6)) for user in range(40)}
@@ -79,14 +80,23 @@ def test_overlap_across_several_tiles_and_shards(spark, monkeypatch):
     readers = Counter(article for _, article in readings)
     pairs = Counter(pair for articles in read.values() for pair in permutations(articles, 2))
 
-    found = overlap.shared_readers(frame(spark, readings * 2, READING), at_least=2, tile_width=4)
+    found = overlap.shared_readers(frame(spark, readings * 2, READING), at_least, tile_width=4)
     assert rows_of(found, "eid", "other_eid", "readers", "other_readers", "shared_readers") == [
         (one, other, readers[one], readers[other], shared)
         for (one, other), shared in sorted(pairs.items())
-        if shared >= 2
+        if shared >= at_least
     ]
 
 
+def test_a_user_who_has_read_a_huge_catalogue_is_not_multiplied(spark):
+    # Every article has this user and one more reader, who has read one other article.
+    readings = spark.range(60_000).selectExpr(
+        "explode(array('guest', string(id div 2))) AS uid", "string(100000 + id) AS eid"
+    )
+    found = overlap.shared_readers(readings, at_least=2)
+    assert rows_of(found.groupBy("shared_readers").count()) == [(2, 60_000)]
+
+
 def test_coverage_prefers_new_users_and_stops_when_none_is_left(spark):
     users = {"big": "12345", "its twin": "1234", "small": "67", "tied": "67", "tiny": "18"}
     reach = frame(spark, [(user, eid) for eid, uids in users.items() for user in uids], READING)
