@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpgauge.operators.joins import join_lookup
 from helpgauge.operators.sizing import fits_locally
 from helpgauge.sources.folders import materialize
 
@@ -31,12 +30,6 @@ def absorption_chances(steps: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     return solve(steps, tolerance)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each `node` in `links` (`node`, `other`), the least node it reaches, as `component`."""
-    links = materialize(links)
-    return _connect_locally(links) if fits_locally(links) else _connect_with_joins(links)
-
-
 def _absorb_locally(steps: DataFrame, tolerance: float) -> DataFrame:
     table = steps.toArrow()
     into_goal = table.filter(pc.is_null(table["target"]))
@@ -75,44 +68,5 @@ def _absorb_with_joins(steps: DataFrame, tolerance: float) -> DataFrame:
     return walks.drop("under_way")
 
 
-def _connect_locally(links: DataFrame) -> DataFrame:
-    table = links.toArrow()
-    ends = [table[end].combine_chunks() for end in ("node", "other")]
-    nodes = pc.unique(pa.concat_arrays(ends)).sort()
-    left, right = (_positions(end, nodes) for end in ends)
-    label = np.arange(len(nodes))
-    while (label[left] != label[right]).any():
-        lower, higher = np.sort([label[left], label[right]], axis=0)
-        np.minimum.at(label, higher, lower)
-        label = label[label]
-    components = pa.table({"node": nodes, "component": nodes.take(label)})
-    return links.sparkSession.createDataFrame(components)
-
-
-def _connect_with_joins(links: DataFrame) -> DataFrame:
-    """Hook the higher label of each link under the lower, then halve the paths to the labels."""
-    nodes = links.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    labels = materialize(nodes.withColumn("component", F.col("node")))
-    while True:
-        relabelled = _relabel(_relabel(links, "node", labels), "other", labels)
-        hooks = materialize(
-            relabelled.where(F.col("node") != F.col("other")).select(
-                F.greatest("node", "other").alias("node"),
-                F.least("node", "other").alias("component"),
-            )
-        )
-        if hooks.isEmpty():
-            return labels
-        hooked = materialize(
-            labels.unionByName(hooks).groupBy("node").agg(F.min("component").alias("component"))
-        )
-        labels = materialize(_relabel(hooked, "component", hooked))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("label"))
-    return join_lookup(rows, lookup, [column]).drop(column).withColumnRenamed("label", column)
-
-
 def _positions(values: pa.Array | pa.ChunkedArray, nodes: pa.Array) -> np.ndarray:
     return pc.index_in(values, nodes).to_numpy()

@@ -13,6 +13,7 @@ from helpgauge.sources.folders import materialize
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 2**14
 SAMPLES_PER_SALT = 8
+ROWS_PER_SALT = 256
 
 
 def join_lookup(
@@ -33,7 +34,34 @@ def join_lookup(
         lookup = materialize(lookup)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(key), how)
-    return _salted_join(facts, lookup, list(key), how)
+    return _salted_join(facts, lookup, _sample_heavy_keys(facts, key), list(key), how)
+
+
+def join_counted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts to a summary of any size, salting the keys that are known to be heavy.
+
+    Args:
+        facts: The large side. Its rows should differ, because their hash picks the salt.
+        lookup: One row per key.
+        key: The columns to join on.
+        how: `inner`, `left`, `semi` or `anti`.
+        counts: A stored table that gives each key's number of facts as `n_rows`. By default
+            `lookup` is that table.
+    """
+    heavy = (
+        (lookup if counts is None else counts)
+        .where(F.col("n_rows") > ROWS_PER_SALT)
+        .select(*key, F.ceil(F.col("n_rows") / ROWS_PER_SALT).alias("_salts"))
+        .orderBy(F.desc("_salts"), *key)
+        .limit(MAX_SALTED_KEYS)
+    )
+    return _salted_join(facts, lookup, heavy, list(key), how)
 
 
 def join_null_safe(
@@ -45,9 +73,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
+def _sample_heavy_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
     fraction = min(SAMPLES_PER_SALT / slice_rows(facts.sparkSession), 1.0)
-    heavy = materialize(
+    return materialize(
         facts.select(*key)
         .sample(fraction, seed=0)
         .groupBy(*key)
@@ -56,6 +84,11 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, key: list[str], how: str)
         .orderBy(F.desc("_salts"))
         .limit(MAX_SALTED_KEYS)
     )
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, heavy: DataFrame, key: list[str], how: str
+) -> DataFrame:
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
     spread = facts.join(F.broadcast(heavy), key, "left").select(
         *facts.columns, bucket_of(facts.columns, salts).alias("_salt")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from helpgauge.functions.columns import sum_if
 from helpgauge.operators.actions import is_issue
 from helpgauge.operators.chains import failed_chains, move_counts, moves_between_articles
-from helpgauge.operators.graphs import absorption_chances, connected_components
+from helpgauge.operators.components import connected_components
+from helpgauge.operators.graphs import absorption_chances
 from helpgauge.operators.joins import join_lookup
 from helpgauge.operators.ranking import top
 from helpgauge.operators.visits import with_visit_no

@@ -12,10 +12,15 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from helpgauge.session import with_settings
+
 # Scratch files are read only a few times, so they skip dictionary encoding, which is slow to
 # write. Small row groups let even a few files be read by many tasks.
 SCRATCH_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(2 * 2**20)}
 
+# Without this, the shuffle files behind a stored step stay until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """A location on a Hadoop-compatible file system."""
@@ -52,9 +57,12 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file in this folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._file_system.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -75,7 +83,10 @@ class Folder:
         try:
             yield hidden / "data"
         finally:
-            self._file_system.delete(hidden._location, True)
+            hidden._remove()
+
+    def _remove(self) -> None:
+        self._file_system.delete(self._location, True)
 
     @cached_property
     def _location(self) -> JavaObject:
@@ -96,9 +107,37 @@ def new_workspace(spark: SparkSession, purpose: str) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, where they have a size and outlive executors."""
-    path = (new_workspace(rows.sparkSession, "rows") / "data").path
-    rows.write.options(**SCRATCH_PARQUET).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_workspace(rows.sparkSession, "rows") / "data")
+
+
+class Scratch:
+    """The stored steps of one computation, which are removed when its `with` block ends.
+
+    Like `materialize`, storing a step cuts its lineage and outlives executors. A result that is
+    read after the block must be materialized inside it.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._home = new_workspace(spark, "steps")
+        self._steps: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._home._remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = self._home / uuid.uuid4().hex
+        with with_settings(rows.sparkSession, _FREE_SHUFFLES):
+            stored = _store(rows, folder)
+        self._steps[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove steps that nothing will read again."""
+        for rows in stored:
+            self._steps.pop(rows)._remove()
 
 
 @contextmanager
@@ -110,6 +149,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.options(**SCRATCH_PARQUET).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from helpgauge.operators import overlap
 from helpgauge.operators.coverage import greedy_cover
-from helpgauge.operators.graphs import absorption_chances, connected_components
+from helpgauge.operators.components import connected_components
+from helpgauge.operators.graphs import absorption_chances
 from helpgauge.operators.joins import join_lookup
 from tests.comparison import rows_of
 from tests.scenarios import frame
