@@ -69,14 +69,15 @@ def jaccard_components(
         classes = scratch.store(_equal_sets(linkable))
         members = scratch.store(_neighbourhoods(_offers(linkable, classes, scratch), scratch))
         sets = scratch.store(
-            texts.join(members.select("doc_id").distinct(), "doc_id")
+            texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
             .dropDuplicates(list(DOCUMENT))
             .select("doc_id", shingles.alias("shingles"))
         )
 
         copies = join_counted(linkable.select("doc_id", "set_id"), classes, ["set_id"])
         equal = copies.where(F.col("doc_id") != F.col("first_id")).select("doc_id", "first_id")
-        near = _links(_overlapping_tiles(members, tile_seats, scratch), sets, threshold)
+        overlapping = _overlapping_tiles(members, tile_seats, scratch)
+        near = scratch.store(_links(overlapping, sets, threshold))
         components = connected_components(near.union(equal))
         remaining = scratch.store(_remaining_tiles(members, components, tile_seats, scratch))
         if not remaining.isEmpty():
