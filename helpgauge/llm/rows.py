@@ -35,14 +35,15 @@ def with_findings(
 ) -> DataFrame:
     """Add columns to `docs` from `findings`, which has at most one row per id and version.
 
-    `columns` gets a document's finding as a struct, which is null if there is none.
+    `columns` gets a document's finding as a struct, which is null if there is none. The findings
+    are hashed, so that texts need not be sorted.
     """
     version, found = _unused_name(), _unused_name()
     finding = F.col(found)
     same = F.col("doc_id").eqNullSafe(finding["doc_id"]) & (F.col(version) == finding["version"])
     return (
         docs.withColumn(version, _version())
-        .join(findings.select(F.struct("*").alias(found)), same, "left")
+        .join(findings.select(F.struct("*").alias(found)).hint("shuffle_hash"), same, "left")
         .withColumns(columns(finding))
         .drop(version, found)
     )
