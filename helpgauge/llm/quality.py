@@ -90,8 +90,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: Policy = Policy())
     Returns:
         `docs` with the columns of `measure` and `kept`, which replace any of the same name.
     """
-    measured = measure(docs)
-    return apply_cutoffs(measured, calibrate(measured, labels, policy), policy)
+    return apply_cutoffs(measure(docs), calibrate(docs, labels, policy), policy)
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -108,11 +107,11 @@ def measure(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", failed)
 
 
-def calibrate(measured: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def calibrate(docs: DataFrame, labels: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Choose each stratum's cutoffs, sharing the allowed error equally among strata (Bonferroni).
 
     Args:
-        measured: The result of `measure`.
+        docs: `doc_id`, `text` and the stratum. Every labelled one is measured.
         labels: `doc_id` and `quality`: 1 for clean, 0 for junk. Nulls are ignored, a repeated row
             counts once, and a document with both labels is clean.
         policy: The guarantee to give.
@@ -122,9 +121,9 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: Policy = Policy())
         `pooled`), `cutoffs` (one per rule, null if off), and the holdout counts `n_clean`,
         `clean_rejected`, `n_junk` and `junk_rejected`.
     """
-    ship_package(measured.sparkSession)
-    with Scratch(measured.sparkSession) as scratch:
-        cells = scratch.store(_holdout_histogram(measured, labels, policy))
+    ship_package(docs.sparkSession)
+    with Scratch(docs.sparkSession) as scratch:
+        cells = scratch.store(_holdout_histogram(docs, labels, policy))
         own = F.when(F.sum("n_clean") >= policy.min_clean, F.col("stratum")).otherwise(_POOLED)
         strata = scratch.store(cells.groupBy("stratum").agg(own.alias("tested_as")))
         level = (1 - policy.confidence) / max(strata.select("tested_as").distinct().count(), 1)
@@ -156,7 +155,7 @@ def _stratum(policy: Policy) -> Column:
     return F.to_json(F.array(F.col(policy.stratum).cast("string"))).alias("stratum")
 
 
-def _holdout_histogram(measured: DataFrame, labels: DataFrame, policy: Policy) -> DataFrame:
+def _holdout_histogram(docs: DataFrame, labels: DataFrame, policy: Policy) -> DataFrame:
     verdicts = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -167,9 +166,9 @@ def _holdout_histogram(measured: DataFrame, labels: DataFrame, policy: Policy) -
         for rule in policy.rules
     ]
     return (
-        measured.where(~F.col("base_failed"))
-        .select("doc_id", _stratum(policy), F.array(*rungs).alias("rungs"))
-        .join(verdicts, "doc_id")
+        measure(join_lookup(docs.select("doc_id", "text", _stratum(policy)), verdicts, ["doc_id"]))
+        .where(~F.col("base_failed"))
+        .select("doc_id", "clean", "stratum", F.array(*rungs).alias("rungs"))
         .distinct()
         .groupBy("stratum", "rungs")
         .agg(F.count_if("clean").alias("n_clean"), F.count_if(~F.col("clean")).alias("n_junk"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from helpgauge.llm import queries
-from helpgauge.llm.quality import COUNTS, Policy, calibrate, judge_quality, measure
+from helpgauge.llm.quality import COUNTS, Policy, calibrate, judge_quality
 from helpgauge.llm.risk_control import binomial_tail, choose_rungs
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_texts, prose, same_rows, stored
@@ -42,7 +42,7 @@ def test_each_stratum_gets_its_own_cutoffs(spark):
     expected = [(i, lang == "thin" or quality != 0) for i, (lang, _, quality) in enumerate(kinds)]
     same_rows(judge_quality(docs, labels).select("doc_id", "kept"), expected)
     same_rows(
-        calibrate(measure(docs), labels).selectExpr("tested_as", "cutoffs[0]", "n_clean", "n_junk"),
+        calibrate(docs, labels).selectExpr("tested_as", "cutoffs[0]", "n_clean", "n_junk"),
         [('["en"]', 0.2, 200, 20), ("[null]", 0.5, 200, 20), ("pooled", None, 5, 1)],
     )
 
