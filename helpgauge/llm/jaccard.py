@@ -7,7 +7,9 @@
 4. The documents that share a key meet in the neighbourhood of the first of them. No pairs are
    emitted: a task compares the sets of one tile of a neighbourhood and reports merged labels.
 5. A large neighbourhood is first covered by overlapping tiles, which connects a crowd of near
-   copies in linear work. Then its members outside the main component meet all other members.
+   copies in linear work. Only members that could still add a link then meet in further tiles:
+   not two of the main component, and not two that each have too many shingles of their own, as
+   pages made from one template do.
 """
 
 from functools import partial
@@ -26,9 +28,13 @@ from helpgauge.operators.components import connected_components
 from helpgauge.operators.joins import join_counted
 from helpgauge.sources.folders import Scratch, materialize
 
-# In a tile, a document counts once more for every so many shingles.
+# In a tile, a document takes one seat, and another for every so many shingles.
 SHINGLES_PER_SEAT = 1024
 
+# A member's kind is a sum of these. Two members that have one in common need not be compared.
+_IN_MAIN_COMPONENT, _TOO_OWN = 1, 2
+_N_KINDS = 4
+
 _HASHES = pa.list_(pa.int64())
 _BAND = pa.struct([("band", pa.int64()), ("spare", pa.int32()), ("keys", _HASHES)])
 _SKETCHED = pa.struct(
@@ -71,16 +77,19 @@ def jaccard_components(
         sets = scratch.store(
             texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
             .dropDuplicates(list(DOCUMENT))
-            .select("doc_id", shingles.alias("shingles"))
+            .select(*DOCUMENT, shingles.alias("shingles"))
         )
 
         copies = join_counted(linkable.select("doc_id", "set_id"), classes, ["set_id"])
         equal = copies.where(F.col("doc_id") != F.col("first_id")).select("doc_id", "first_id")
-        overlapping = _overlapping_tiles(members, tile_seats, scratch)
-        near = scratch.store(_links(overlapping, sets, threshold))
+        n_tiles = _n_blocks(tile_seats).alias("n_tiles")
+        hubs = scratch.store(members.groupBy("hub").agg(n_tiles, _n_rows()))
+        near = scratch.store(_links(_overlapping_tiles(members, hubs), sets, threshold))
         components = connected_components(near.union(equal))
-        remaining = scratch.store(_remaining_tiles(members, components, tile_seats, scratch))
-        if not remaining.isEmpty():
+        if not (split := hubs.where(F.col("n_tiles") > 1)).isEmpty():
+            crowded = _labelled(join_counted(members, split, ["hub"], "semi"), components)
+            kinds = scratch.store(_with_kinds(scratch.store(crowded), split, sets, threshold))
+            remaining = _remaining_tiles(kinds, split, tile_seats)
             components = connected_components(_links(remaining, sets, threshold).union(components))
         sizes = sketched.select(*DOCUMENT, "n_shingles").distinct()
         findings = materialize(_labelled(sizes, components))
@@ -108,9 +117,8 @@ def _n_rows() -> Column:
 
 
 def _equal_sets(sketched: DataFrame) -> DataFrame:
-    seats = 1 + F.max("n_shingles") / SHINGLES_PER_SEAT
-    first = F.min("doc_id").alias("first_id")
-    return sketched.groupBy("set_id").agg(first, seats.alias("seats"), _n_rows())
+    weight = (SHINGLES_PER_SEAT + F.max("n_shingles")).alias("weight")
+    return sketched.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), weight, _n_rows())
 
 
 def _offers(sketched: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -119,7 +127,7 @@ def _offers(sketched: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFr
         "doc_id", "band", "spare", F.explode("keys").alias("key")
     )
     shared = scratch.store(keys.groupBy("key").agg(_n_rows()).where(F.col("n_rows") > 1))
-    firsts = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("seats").alias("seats"))
+    firsts = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("weight").alias("weight"))
     needed = F.size("rarest") - F.col("spare")
     return scratch.store(
         join_counted(keys, shared, ["key"])
@@ -127,24 +135,23 @@ def _offers(sketched: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFr
         .agg(F.sort_array(F.collect_set(F.struct("n_rows", "key")))["key"].alias("rarest"))
         .where(needed > 0)
         .join(firsts, "doc_id")
-        .select("doc_id", "seats", F.explode(F.slice("rarest", 1, needed)).alias("key"))
+        .select("doc_id", "weight", F.explode(F.slice("rarest", 1, needed)).alias("key"))
     )
 
 
 def _neighbourhoods(offers: DataFrame, scratch: Scratch) -> DataFrame:
     buckets = offers.groupBy("key").agg(F.min("doc_id").alias("hub"), _n_rows())
     met = join_counted(offers, scratch.store(buckets.where(F.col("n_rows") > 1)), ["key"])
-    return met.select("hub", "doc_id", "seats").distinct()
+    return met.select("hub", "doc_id", "weight").distinct()
 
 
-def _n_blocks(seats: Column, n_documents: Column, tile_seats: int) -> Column:
-    return F.least(F.ceil(seats / tile_seats), F.ceil(n_documents / 2))
+def _n_blocks(tile_seats: int) -> Column:
+    filled = F.sum("weight") / (tile_seats * SHINGLES_PER_SEAT)
+    return F.ceil(F.least(filled, F.count("*") / 2))
 
 
-def _overlapping_tiles(members: DataFrame, tile_seats: int, scratch: Scratch) -> DataFrame:
+def _overlapping_tiles(members: DataFrame, hubs: DataFrame) -> DataFrame:
     """Seat each member in two tiles of its neighbourhood, or in the only one."""
-    n_tiles = _n_blocks(F.sum("seats"), F.count("*"), tile_seats).alias("n_tiles")
-    hubs = scratch.store(members.groupBy("hub").agg(n_tiles, _n_rows()))
     tiles = F.array(*(bucket_of(["doc_id", F.lit(draw)], F.col("n_tiles")) for draw in (0, 1)))
     return join_counted(members, hubs, ["hub"]).select(
         "hub",
@@ -154,41 +161,59 @@ def _overlapping_tiles(members: DataFrame, tile_seats: int, scratch: Scratch) ->
     )
 
 
-def _remaining_tiles(
-    members: DataFrame, components: DataFrame, tile_seats: int, scratch: Scratch
+def _with_kinds(
+    members: DataFrame, hubs: DataFrame, sets: DataFrame, threshold: Threshold
 ) -> DataFrame:
-    """Tiles in which each outsider of a split neighbourhood meets every other member.
+    """The labelled members that can link at all, each with its `kind`.
 
-    Outsiders fill the first blocks and the main component the others. A tile is two blocks, of
-    which at least one holds outsiders.
+    A shingle that no other member has is a difference in every pair. Of two linked sets, at least
+    one has no more of those than its share of the differences allowed.
     """
-    labelled = scratch.store(_labelled(members, components))
-    seats, n_rows = F.sum("seats"), F.sum("n_rows")
-    main = F.max(F.struct("seats", "n_rows", "label"))
-    outer = _n_blocks(seats - main["seats"], n_rows - main["n_rows"], tile_seats)
-    hubs = scratch.store(
-        labelled.groupBy("hub", "label")
-        .agg(seats.alias("seats"), _n_rows())
-        .groupBy("hub")
-        .agg(
-            main["label"].alias("main"),
-            _n_blocks(seats, n_rows, tile_seats).alias("n_tiles"),
-            _n_blocks(main["seats"], main["n_rows"], tile_seats).alias("n_inner"),
-            outer.alias("n_outer"),
-            n_rows.alias("n_rows"),
-        )
-        .where((F.col("n_tiles") > 1) & (F.col("n_outer") > 0))
+    size, own, percent = F.col("size"), F.zeroifnull("n_own"), threshold.percent
+    too_own = F.bool_and(own * (100 + percent) > size * (100 - percent))
+    candidates = (
+        _own_shingles(sets.join(members.select("doc_id").distinct(), "doc_id"))
+        .where(100 * (size - own) >= percent * size)
+        .groupBy("doc_id")
+        .agg(too_own.cast("int").alias("too_own"))
+    )
+    components = members.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
+    mains = components.groupBy("hub").agg(F.max(F.struct("weight", "label")).alias("main"))
+    in_main = (F.col("label") == F.col("main.label")).cast("int")
+    kind = in_main * _IN_MAIN_COMPONENT + F.col("too_own") * _TOO_OWN
+    kept = join_counted(members.join(candidates, "doc_id"), mains, ["hub"], counts=hubs)
+    return kept.select(*members.columns, kind.alias("kind"))
+
+
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """Each set's `size`, and `n_own`: how many of its shingles no other has, or null for none."""
+    owners = (
+        sets.select(*DOCUMENT, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(*(F.min(name).alias(name) for name in DOCUMENT), _n_rows())
     )
-    n_inner, n_outer, inside = F.col("n_inner"), F.col("n_outer"), F.col("label") == F.col("main")
-    block = F.when(inside, n_outer + bucket_of(["doc_id"], n_inner)).otherwise(
-        bucket_of(["doc_id"], n_outer)
+    own = owners.where(F.col("n_rows") == 1).groupBy(*DOCUMENT).agg(F.count("*").alias("n_own"))
+    sizes = sets.select(*DOCUMENT, F.size("shingles").cast("long").alias("size"))
+    return sizes.join(own, list(DOCUMENT), "left")
+
+
+def _remaining_tiles(members: DataFrame, hubs: DataFrame, tile_seats: int) -> DataFrame:
+    """Cut each kind of a neighbourhood into blocks, and make a tile of any two that must meet."""
+    blocks = (
+        members.groupBy("hub", "kind")
+        .agg(_n_blocks(tile_seats).alias("count"))
+        .groupBy("hub")
+        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("n_blocks"))
     )
-    n_partners = F.when(inside, n_outer).otherwise(n_outer + n_inner)
-    tile = F.least(block, "partner") * (n_outer + n_inner) + F.greatest(block, "partner")
+    kind, other_kind, n_blocks = F.col("kind"), F.col("other_kind"), F.col("n_blocks")
+    block = bucket_of(["doc_id"], n_blocks[kind]) * _N_KINDS + kind
+    other_block = F.col("other_place") * _N_KINDS + other_kind
     return (
-        join_counted(labelled, hubs, ["hub"])
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select("hub", tile.alias("tile"), "doc_id", "label")
+        join_counted(members, blocks, ["hub"], counts=hubs)
+        .select("*", F.explode("n_blocks").alias("other_kind", "count"))
+        .where(kind.bitwiseAND(other_kind) == 0)
+        .withColumn("other_place", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .select("hub", F.sort_array(F.array(block, other_block)).alias("tile"), "doc_id", "label")
     )
 
 
