@@ -1,21 +1,35 @@
-"""Fixed points on the article graph.
+"""Where random walks end, by repeated squaring of the transition matrix in blocks.
 
-The graph is an aggregate of the traffic and is usually tiny, so that a Spark job per step would
-be all overhead. Each function stores the graph and checks its size: a small one is finished with
-NumPy, and a large one with the same steps as joins, each stored before the next.
+Each round doubles the length of the walks that are accounted for, so a loop that walkers leave
+only after a million steps costs some twenty rounds more than a graph without one. Only blocks and
+cells that are not zero are stored, and a task multiplies one pair of blocks at a time.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpgauge.operators.sizing import fits_locally
-from helpgauge.sources.folders import materialize
+from helpgauge.functions.columns import quotient
+from helpgauge.operators.joins import join_lookup
+from helpgauge.operators.ranking import ranked
+from helpgauge.sources.folders import Scratch, materialize
+
+BLOCK_WIDTH = 1024
+
+# The goal is a node that walks never leave. The others are numbered from 1.
+_GOAL = 0
 
+# A block's cells are numbered row by row. `under_way` is the greatest chance in one of its rows
+# of being at a node other than the goal.
+_BLOCK = "down BIGINT, across BIGINT, cells ARRAY<BIGINT>, chances ARRAY<DOUBLE>, under_way DOUBLE"
 
-def absorption_chances(steps: DataFrame, tolerance: float = 1e-13) -> DataFrame:
+
+def absorption_chances(
+    steps: DataFrame, tolerance: float = 1e-13, block_width: int = BLOCK_WIDTH
+) -> DataFrame:
     """For each `node`, the `chance` that a random walk from it ends in the goal.
 
     Args:
@@ -24,49 +38,76 @@ def absorption_chances(steps: DataFrame, tolerance: float = 1e-13) -> DataFrame:
             that a node's rows leave over, and must be sure to end.
         tolerance: The largest error allowed. Walks are followed until no more than this share
             of them is still under way.
+        block_width: The most nodes per block. A task holds a few times this many numbers, squared.
     """
-    steps = materialize(steps)
-    solve = _absorb_locally if fits_locally(steps) else _absorb_with_joins
-    return solve(steps, tolerance)
+    with Scratch(steps.sparkSession) as scratch:
+        steps = scratch.store(steps)
+        nodes = ranked(steps.groupBy("node").count(), "count", "node").select("node", "rank")
+        width = min(block_width, nodes.count() + 1)
+        walks = scratch.store(_blocks(steps, nodes, width))
+        while _under_way(walks) > tolerance:
+            shorter, walks = walks, scratch.store(_squared(walks, width))
+            scratch.release(shorter)
+        arrivals = (
+            walks.where(F.col("across") == 0)
+            .select("down", F.inline(F.arrays_zip("cells", "chances")).alias("cell", "chance"))
+            .where(F.col("cell") % width == _GOAL)
+            .withColumn("rank", F.col("down") * width + quotient("cell", width))
+        )
+        chances = nodes.join(arrivals, "rank", "left")
+        return materialize(chances.select("node", F.zeroifnull("chance").alias("chance")))
+
 
+def _blocks(steps: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    targets = nodes.toDF("target", "to")
+    numbered = join_lookup(join_lookup(steps, nodes, ["node"]), targets, ["target"], "left")
+    staying = steps.sparkSession.range(1).select(F.lit(_GOAL), F.lit(_GOAL), F.lit(1.0))
+    cell = F.col("rank") % width * width + F.col("to") % width
+    return (
+        numbered.select("rank", F.coalesce("to", F.lit(_GOAL)).alias("to"), "probability")
+        .union(staying)
+        .groupBy(quotient("rank", width).alias("down"), quotient("to", width).alias("across"))
+        .agg(F.collect_list(F.struct(cell.alias("cells"), "probability")).alias("filled"))
+        .select("down", "across", "filled.cells", F.col("filled.probability").alias("chances"))
+        .withColumn("under_way", F.lit(1.0))
+    )
 
-def _absorb_locally(steps: DataFrame, tolerance: float) -> DataFrame:
-    table = steps.toArrow()
-    into_goal = table.filter(pc.is_null(table["target"]))
-    onward = table.filter(pc.is_valid(table["target"]))
-    nodes = into_goal["node"].combine_chunks()
-    sources, targets = (_positions(onward[end], nodes) for end in ("node", "target"))
-    direct, probability = into_goal["probability"].to_numpy(), onward["probability"].to_numpy()
 
-    def after_one_step(values: np.ndarray) -> np.ndarray:
-        return np.bincount(sources, probability * values[targets], minlength=len(nodes))
+def _under_way(walks: DataFrame) -> float:
+    by_row = walks.groupBy("down").agg(F.sum("under_way").alias("share"))
+    return by_row.agg(F.max("share")).first()[0]
 
-    chance, under_way = np.zeros(len(nodes)), np.ones(len(nodes))
-    while (under_way > tolerance).any():
-        chance, under_way = direct + after_one_step(chance), after_one_step(under_way)
-    return steps.sparkSession.createDataFrame(pa.table({"node": nodes, "chance": chance}))
 
+def _squared(walks: DataFrame, width: int) -> DataFrame:
+    block = F.struct("cells", "chances")
+    first = walks.select("down", F.col("across").alias("via"), block.alias("first"))
+    second = walks.select(F.col("down").alias("via"), "across", block.alias("second"))
+    return first.join(second, "via").groupBy("down", "across").applyInArrow(_product(width), _BLOCK)
 
-def _absorb_with_joins(steps: DataFrame, tolerance: float) -> DataFrame:
-    probability = F.col("probability")
-    walks = steps.where(F.isnull("target")).select(
-        "node", F.lit(0.0).alias("chance"), F.lit(1.0).alias("under_way")
-    )
-    while not walks.where(F.col("under_way") > tolerance).isEmpty():
-        onward = steps.join(walks.withColumnRenamed("node", "target"), "target")
-        into_goal = steps.where(F.isnull("target")).withColumns(
-            {"chance": F.lit(1.0), "under_way": F.lit(0.0)}
-        )
-        walks = materialize(
-            onward.unionByName(into_goal)
-            .groupBy("node")
-            .agg(
-                F.sum(probability * F.col("chance")).alias("chance"),
-                F.sum(probability * F.col("under_way")).alias("under_way"),
-            )
-        )
-    return walks.drop("under_way")
 
+def _product(width: int) -> Callable:
+    # Nested functions are shipped whole, so executors need not have this package installed.
+    def dense(block: pa.StructScalar) -> np.ndarray:
+        cells, chances = block["cells"].values.to_numpy(), block["chances"].values.to_numpy()
+        return np.bincount(cells, chances, width * width).reshape(width, width)
+
+    def multiply(
+        key: tuple[pa.Scalar, ...], pairs: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        total = sum(
+            dense(first) @ dense(second)
+            for batch in pairs
+            for first, second in zip(batch["first"], batch["second"])
+        )
+        if len(cells := np.flatnonzero(total)):
+            block = {
+                "down": key[0].as_py(),
+                "across": key[1].as_py(),
+                "cells": cells,
+                "chances": total.ravel()[cells],
+            }
+            if block["across"] == 0:
+                total[:, _GOAL] = 0
+            yield pa.RecordBatch.from_pylist([block | {"under_way": total.sum(axis=1).max()}])
 
-def _positions(values: pa.Array | pa.ChunkedArray, nodes: pa.Array) -> np.ndarray:
-    return pc.index_in(values, nodes).to_numpy()
+    return multiply

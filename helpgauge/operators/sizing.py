@@ -1,16 +1,13 @@
 """Size checks, and the session settings behind them. They decide plans, never results."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from helpgauge.sources.folders import materialize
 
 # Input of at most this many stored bytes is light work for one task, and may be broadcast.
 SMALL_BYTES_SETTING = "spark.helpgauge.smallBytes"
 DEFAULT_SMALL_BYTES = 8 * 2**20
 
-# An aggregate of at most this many uncompressed bytes may be collected.
-LOCAL_BYTES_SETTING = "spark.helpgauge.localBytes"
-DEFAULT_LOCAL_BYTES = 128 * 2**20
-
 # A key with more rows than this is spread over several tasks.
 SLICE_ROWS_SETTING = "spark.helpgauge.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -32,12 +29,9 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
-def fits_locally(rows: DataFrame) -> bool:
-    """Whether flat `rows` are few and short enough to collect. This measures them with a job."""
-    texts = (F.octet_length(name) for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum(map(F.zeroifnull, texts), F.lit(8 * len(rows.columns)))
-    [[size]] = rows.agg(F.zeroifnull(F.sum(row_bytes))).collect()
-    return size <= _setting(rows.sparkSession, LOCAL_BYTES_SETTING, DEFAULT_LOCAL_BYTES)
+def stored_unless_small(rows: DataFrame) -> DataFrame:
+    """`rows` for reading several times: computed once, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
 
 
 def _setting(spark: SparkSession, name: str, default: int) -> int:

@@ -23,14 +23,20 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 
 class Folder:
-    """A location on a Hadoop-compatible file system."""
+    """A location on a Hadoop-compatible file system.
+
+    `is_own` marks what this run has made itself. Nothing else is ever removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
+        self.is_own = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child.is_own = self.is_own
+        return child
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
@@ -38,13 +44,17 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
-    def numbered(self, label: str) -> list[int]:
-        """The numbers of the subfolders named `label=number`, ascending."""
+    def labelled(self, label: str) -> list[str]:
+        """The values of the subfolders named `label=value`."""
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._location)
         names = (entry.getPath().getName().partition("=") for entry in entries)
-        return sorted(int(number) for name, _, number in names if name == label)
+        return [value for name, _, value in names if name == label]
+
+    def numbered(self, label: str) -> list[int]:
+        """The numbers of the subfolders named `label=number`, ascending."""
+        return sorted(map(int, self.labelled(label)))
 
     def publish_as(self, target: Folder) -> bool:
         """Rename this folder to `target` in one step. Returns False if `target` is taken."""
@@ -79,14 +89,21 @@ class Folder:
 
         Whatever has not been published from it when the block ends is removed with it.
         """
-        hidden = self / f"_draft-{uuid.uuid4().hex}"
+        hidden = self._new_child("_draft")
         try:
             yield hidden / "data"
         finally:
-            hidden._remove()
+            hidden.discard()
+
+    def discard(self) -> None:
+        """Remove this folder if this run has made it, and otherwise leave it alone."""
+        if self.is_own:
+            self._file_system.delete(self._location, True)
 
-    def _remove(self) -> None:
-        self._file_system.delete(self._location, True)
+    def _new_child(self, prefix: str) -> Folder:
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        child.is_own = True
+        return child
 
     @cached_property
     def _location(self) -> JavaObject:
@@ -99,7 +116,7 @@ class Folder:
 
 def new_workspace(spark: SparkSession, purpose: str) -> Folder:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    workspace = Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    workspace = Folder(spark, _shared_root(spark))._new_child(purpose)
     workspace.create()
     workspace._file_system.deleteOnExit(workspace._location)
     return workspace
@@ -125,7 +142,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._home._remove()
+        self._home.discard()
 
     def store(self, rows: DataFrame) -> DataFrame:
         folder = self._home / uuid.uuid4().hex
@@ -137,7 +154,7 @@ class Scratch:
     def release(self, *stored: DataFrame) -> None:
         """Remove steps that nothing will read again."""
         for rows in stored:
-            self._steps.pop(rows)._remove()
+            self._steps.pop(rows).discard()
 
 
 @contextmanager
@@ -161,5 +178,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="helpgauge-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from helpgauge.operators.sizing import LOCAL_BYTES_SETTING, SLICE_ROWS_SETTING, SMALL_BYTES_SETTING
+from helpgauge.operators.sizing import SLICE_ROWS_SETTING, SMALL_BYTES_SETTING
 from helpgauge.session import start_session
 from helpgauge.sources.folders import Folder
 from tests.awkward_data import write_awkward_tables
@@ -47,7 +47,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Take the code paths for large inputs, with slices of a few rows."""
-    configure({SMALL_BYTES_SETTING: -1, LOCAL_BYTES_SETTING: -1, SLICE_ROWS_SETTING: 12})
+    configure({SMALL_BYTES_SETTING: -1, SLICE_ROWS_SETTING: 12})
 
 
 @pytest.fixture(params=["small", "large"])
@@ -63,6 +63,8 @@ def home(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folder sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -5,8 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from helpgauge.operators.sizing import LOCAL_BYTES_SETTING, fits_locally, input_bytes
-from helpgauge.sources.folders import materialize, new_workspace
+from helpgauge.sources.folders import Scratch, materialize, new_workspace
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -32,9 +31,16 @@ def test_a_draft_removes_only_itself(home, tmp_path):
     assert notes == {Path("earlier.txt"): "kept", Path("published/note.txt"): "first"}
 
 
-def test_rows_that_compress_well_are_still_too_large_to_collect(spark, configure):
-    configure({LOCAL_BYTES_SETTING: 100_000})
-    rows = materialize(spark.range(100).selectExpr("repeat('x', 3000) AS eid"))
-    assert input_bytes(rows) < 100_000
-    assert not fits_locally(rows)
-    assert fits_locally(rows.limit(10))
+def test_a_folder_that_was_given_is_never_removed(home):
+    (home / "given").create()
+    (home / "given").discard()
+    assert (home / "given").exists()
+
+
+def test_scratch_steps_go_when_released_or_at_the_end(spark):
+    with Scratch(spark) as scratch:
+        steps = [scratch.store(spark.range(3, numPartitions=1)) for _ in range(2)]
+        files = [Path(step.inputFiles()[0].removeprefix("file://")) for step in steps]
+        scratch.release(steps[0])
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()

@@ -3,20 +3,22 @@
 from collections import Counter
 from itertools import pairwise, permutations
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helpgauge.operators import overlap
-from helpgauge.operators.coverage import greedy_cover
+from helpgauge.operators import graphs, overlap
 from helpgauge.operators.components import connected_components
+from helpgauge.operators.coverage import greedy_cover
 from helpgauge.operators.graphs import absorption_chances
-from helpgauge.operators.joins import join_lookup
+from helpgauge.operators.joins import join_counted, join_lookup
 from tests.comparison import rows_of
 from tests.scenarios import frame
 
 READING = "uid STRING, eid STRING"
+STEP = "node STRING, target STRING, probability DOUBLE"
 
 
 def skewed_facts(spark):
@@ -33,7 +35,8 @@ def test_a_lookup_join_equals_a_plain_join(spark, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_large_lookup_spreads_the_heavy_key(spark, configure):
+@pytest.mark.parametrize("join", [join_lookup, join_counted])
+def test_a_large_lookup_spreads_the_heavy_key(spark, configure, join):
     configure(
         {
             "spark.sql.shuffle.partitions": 8,
@@ -41,12 +44,12 @@ def test_a_large_lookup_spreads_the_heavy_key(spark, configure):
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )
-    joined = join_lookup(skewed_facts(spark), spark.range(50).toDF("key"), ["key"])
+    lookup = spark.range(50).selectExpr("id AS key", "IF(id = 0, 2000, 80) AS n_rows")
+    joined = join(skewed_facts(spark), lookup, ["key"])
     per_task = joined.groupBy(F.spark_partition_id().alias("task")).count()
     assert max(count for _, count in per_task.collect()) < 2 * 4000 / 8
 
 
-@pytest.mark.usefixtures("at_both_sizes")
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = Random(0).sample([f"p{number:02}" for number in range(24)], 24)
     links = [*pairwise(path), *(("s9", f"s{number}") for number in range(5))]
@@ -56,8 +59,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert rows_of(components, "node", "component") == expected
 
 
-@pytest.mark.usefixtures("at_both_sizes")
-def test_absorption_solves_the_linear_system(spark):
+@pytest.mark.parametrize("block_width", [2, 1024])
+def test_absorption_solves_the_linear_system(spark, block_width):
     into_goal = {"a": 0.5, "b": 0.0, "c": 0.2, "d": 0.0, "e": 0.0}
     onward = [("a", "b", 0.1), ("b", "a", 0.1), ("b", "c", 0.3), ("c", "d", 0.5), ("d", "e", 0.9)]
     steps = [(node, None, chance) for node, chance in into_goal.items()] + onward
@@ -65,12 +68,20 @@ def test_absorption_solves_the_linear_system(spark):
     for node, target, chance in onward:
         matrix["abcde".index(node), "abcde".index(target)] -= chance
 
-    steps = frame(spark, steps, "node STRING, target STRING, probability DOUBLE")
-    chances = [chance for _, chance in rows_of(absorption_chances(steps, tolerance=1e-9))]
+    steps = frame(spark, steps, STEP)
+    chances = [chance for _, chance in rows_of(absorption_chances(steps, 1e-9, block_width))]
     assert chances == pytest.approx(np.linalg.solve(matrix, list(into_goal.values())), abs=1e-9)
     assert chances[3:] == [0.0, 0.0]
 
 
+def test_a_robot_loop_of_100_000_reads_takes_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_squared", Mock(wraps=graphs._squared))
+    loop = [("a", "b", 1.0), ("a", None, 0.0), ("b", "a", 1 - 2e-5), ("b", None, 1e-5)]
+    chances = absorption_chances(frame(spark, loop, STEP))
+    assert dict(rows_of(chances)) == pytest.approx({"a": 0.5, "b": 0.5}, abs=1e-9)
+    assert graphs._squared.call_count < 25
+
+
 @pytest.mark.parametrize("at_least", [1, 2])
 def test_overlap_across_several_tiles_and_shards(spark, monkeypatch, at_least):
     monkeypatch.setattr(overlap, "SHARD_BYTES", 1000)
