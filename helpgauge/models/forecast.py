@@ -1,12 +1,12 @@
 """Forecast the issues filed in each hour of a week, for staffing."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import quotient
-from helpgauge.functions.times import HOUR, WEEK, elapsed, micros
+from helpgauge.functions.times import HOUR, WEEK, micros, micros_between
 from helpgauge.operators.actions import is_issue
 
 _HOURS = WEEK // HOUR
@@ -17,33 +17,47 @@ _OUTAGE_DEVIATIONS = 4
 # How far an hour's true mean may lie from the product of its weekday and time-of-day effects.
 _PROFILE_ERROR = 0.05
 
+# Weights are rounded to this many steps where a whole frequency is needed.
+_WEIGHT_STEPS = 1000
 
-def forecast_week(actions: DataFrame, start: datetime, history_weeks: int = 3) -> DataFrame:
+
+def forecast_week(
+    actions: DataFrame, start: datetime, half_life: timedelta = 8 * WEEK
+) -> DataFrame:
     """For each hour of the week from `start`, `forecast_issues` and the `actual_issues` so far.
 
-    An hour's typical count is its mean over the earlier weeks, outages left out. At low volume
-    that is noisy, so it is pulled towards a weekday by time-of-day profile. Everything after
-    the first aggregate runs on one row per hour.
+    An hour's typical count is its mean over all earlier weeks in which the source was live that
+    day, outages left out. A week's weight halves with every `half_life` of age. At low volume that
+    mean is noisy, so it is pulled towards a weekday by time-of-day profile. Everything after the
+    first aggregate runs on one row per hour.
     """
-    hours = _hourly_issues(actions, start - history_weeks * WEEK, (history_weeks + 1) * _HOURS)
-    past = F.when(F.col("hour") < history_weeks * _HOURS, F.col("issues"))
-    median = F.col("median")
-    is_ordinary = F.abs(past - median) <= _OUTAGE_DEVIATIONS * F.sqrt(median + 1)
+    hour, issues, median = F.col("hour"), F.col("issues"), F.col("median")
+    weeks_ago = -F.floor(hour / _HOURS)
+    newest = F.min(F.when(hour < 0, weeks_ago)).over(Window.partitionBy("slot"))
+    weight = F.when(hour < 0, F.pow(0.5, (weeks_ago - newest) / (half_life / WEEK))).otherwise(0.0)
+    frequency = F.round(F.col("weight") * _WEIGHT_STEPS).cast("long")
+    is_ordinary = F.abs(issues - median) <= _OUTAGE_DEVIATIONS * F.sqrt(median + 1)
+    counted = F.when(is_ordinary, F.col("weight"))
+    mean = F.try_divide(F.sum(counted * issues), F.sum(counted))
+    slot, typical = F.col("slot"), F.col("typical")
+    same_time = Window.partitionBy(slot % 24)
     slots = (
-        hours.withColumn("slot", F.col("hour") % _HOURS)
-        .withColumn("median", F.median(past).over(Window.partitionBy("slot")))
+        _hourly_issues(actions, start)
+        .withColumn("slot", F.pmod(hour, F.lit(_HOURS)))
+        .withColumn("weight", weight)
+        .withColumn("median", F.percentile(issues, 0.5, frequency).over(Window.partitionBy(slot)))
         .groupBy("slot")
         .agg(
-            F.coalesce(F.avg(F.when(is_ordinary, past)), F.max(median)).alias("typical"),
-            F.max_by("issues", "hour").alias("actual_issues"),
+            F.coalesce(mean, F.max(median)).alias("typical"),
+            F.sum("weight").alias("weeks"),
+            F.max_by(issues, hour).alias("actual_issues"),
         )
+        .withColumn("typical", F.coalesce(typical, F.avg(typical).over(same_time), F.lit(0.0)))
     )
-    slot, typical = F.col("slot"), F.col("typical")
     weekday = F.sum(typical).over(Window.partitionBy(quotient(slot, 24)))
-    time_of_day = F.sum(typical).over(Window.partitionBy(slot % 24))
     week = F.sum(typical).over(Window.partitionBy())
-    profile = F.zeroifnull(F.try_divide(weekday * time_of_day, week))
-    signal = _PROFILE_ERROR**2 * profile * history_weeks
+    profile = F.zeroifnull(F.try_divide(weekday * F.sum(typical).over(same_time), week))
+    signal = _PROFILE_ERROR**2 * profile * F.col("weeks")
     return slots.select(
         F.timestamp_micros(F.unix_micros(F.lit(start)) + slot * micros(HOUR)).alias("hour_start"),
         "actual_issues",
@@ -51,14 +65,26 @@ def forecast_week(actions: DataFrame, start: datetime, history_weeks: int = 3) -
     )
 
 
-def _hourly_issues(actions: DataFrame, start: datetime, hours: int) -> DataFrame:
-    """The `issues` in each `hour` from `start`, counted from 0, empty hours included."""
-    hour = elapsed(F.lit(start), "event_time", HOUR)
-    filed = actions.where(is_issue() & (F.col("event_time") >= F.lit(start)) & (hour < hours))
-    every_hour = actions.sparkSession.range(hours, numPartitions=1).withColumn("issues", F.lit(0))
+def _hourly_issues(actions: DataFrame, start: datetime) -> DataFrame:
+    """The `issues` in every `hour` of the week from `start` and of the live days before it.
+
+    Hours count from `start`. A day was live if at least half as many of its hours saw an action as
+    on the fullest day; the others are gaps in the log, or the work of wrong clocks.
+    """
+    hour = F.floor(micros_between(F.lit(start), "event_time") / micros(HOUR))
+    coming_week = actions.sparkSession.range(_HOURS, numPartitions=1).withColumn("issues", F.lit(0))
+    day, active_hours = F.col("day"), F.size("by_hour")
+    fullest = F.max(F.when(day < 0, active_hours)).over(Window.partitionBy())
     return (
-        filed.select(hour.alias("hour"), F.lit(1).alias("issues"))
-        .union(every_hour)
+        actions.select(hour.alias("hour"), is_issue().cast("int").alias("issues"))
+        .where(F.col("hour") < _HOURS)
+        .union(coming_week)
         .groupBy("hour")
         .agg(F.sum("issues").alias("issues"))
+        .groupBy(F.floor(F.col("hour") / 24).alias("day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "issues"))).alias("by_hour"))
+        .withColumn("wanted", (day >= 0) | (2 * active_hours >= fullest))
+        .where("wanted")
+        .withColumn("hour", F.explode(F.sequence(day * 24, day * 24 + 23)))
+        .select("hour", F.zeroifnull(F.col("by_hour")[F.col("hour")]).alias("issues"))
     )

@@ -1,93 +1,115 @@
 """Suggest unread articles from what a user has read and where other readers went from there.
 
-An article's score for a user is its popularity plus its affinity. Each article has a few
-neighbours, weighted by their share of its moves, and passes those weights on to a user once for
-each day on which they read it. Every unread article has a score, and the best are found exactly.
+An article's score for a user is its popularity plus its affinity. Every link between two articles
+has a weight, its share of the first one's moves, which is passed on to a user once for each day on
+which they read that article. Every unread article has a score, and the best are found exactly.
+
+Scores are never shuffled. A task takes a shard of the users and the links into one tile of the
+catalogue, sums one score vector per user, and emits only its best entries.
 """
 
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import bucket_of, quotient
 from helpgauge.functions.times import utc_date
 from helpgauge.operators.actions import named_reads
 from helpgauge.operators.chains import move_counts, moves_between_articles
 from helpgauge.operators.joins import join_lookup
+from helpgauge.operators.overlap import TILE_WIDTH, user_shards
 from helpgauge.operators.ranking import ranked, top
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import materialize
 
-# The model is sparse: on a held-out week, weighting every link gives under 1% more hits.
-NEIGHBOURS = 5
-
 # Shares of moves are taken as if this many more had gone nowhere, which damps rare articles.
 _PRIOR_MOVES = 10
 
-# The affinity of an article that the user has read, which nothing can make up for.
+# The weight of an article's link to itself: nothing makes up for having read it.
 _RULED_OUT = float("-inf")
 
+# Popularity is a link from this rank, which no article has and every user starts from.
+_EVERYONE = 0
 
-def recommend(actions: DataFrame, rules: Rules = DEFAULT_RULES, listed: int = 5) -> DataFrame:
-    """For each user with a read, the best articles that others have read and they have not.
 
-    Users are shuffled once, with one row per article that they have read. Their candidates are
-    produced, summed and ranked within that partition.
-    """
+def recommend(
+    actions: DataFrame, rules: Rules = DEFAULT_RULES, listed: int = 5, tile_width: int = TILE_WIDTH
+) -> DataFrame:
+    """For each user with a read, the best articles that others have read and they have not."""
     days = named_reads(actions).select("uid", "eid", utc_date("event_time").alias("day"))
     readings = materialize(days.distinct())
     articles = _by_popularity(readings)
+    shards, tiles = user_shards(readings), articles.count() // tile_width + 1
+
     own = readings.groupBy("uid", "eid").agg(F.count("*").alias("days"))
-    own = join_lookup(own, _offers(actions, articles, rules), ["eid"]).withColumn(
-        "nth", F.row_number().over(Window.partitionBy("uid").orderBy("own_rank"))
+    own = join_lookup(own, articles, ["eid"]).select(
+        "uid", "rank", "days", bucket_of(["uid"], shards).alias("shard"), _each(tiles).alias("tile")
     )
-    offers = F.concat("offers", _most_popular_unread(F.col("nth"), F.col("own_rank"), listed))
-    candidates = (
-        own.select("uid", "days", F.inline(offers))
-        .groupBy("uid", "rank")
-        .agg(F.sum(F.col("days") * F.col("weight")).alias("affinity"))
-        .where(F.col("affinity") > _RULED_OUT)
+    links = _links(actions, articles, rules).select(
+        "*", _each(shards).alias("shard"), quotient("target", tile_width).alias("tile")
     )
-    # Rounding keeps the order of a floating-point sum from deciding ties.
-    score = F.rint((F.col("affinity") + F.col("popularity")) * 1e9)
-    scored = join_lookup(candidates, articles, ["rank"]).withColumn("score", score)
-    return top(scored, listed, [F.desc("score"), "rank"], per=["uid"]).select("uid", "place", "eid")
-
-
-def _offer(rank: Column, weight: Column | float) -> Column:
-    """An article, named by its popularity rank, and the affinity to add to it."""
-    return F.struct(rank.cast("long").alias("rank"), F.lit(weight).alias("weight"))
-
-
-def _offers(actions: DataFrame, articles: DataFrame, rules: Rules) -> DataFrame:
-    """Per article, its `own_rank` and its `offers`: the neighbours, and itself as ruled out."""
-    links = materialize(moves_between_articles(move_counts(actions, rules)))
-    totals = links.groupBy("eid").agg(F.sum("moves").alias("all_moves"))
-    weight = F.col("moves") / (F.col("all_moves") + _PRIOR_MOVES)
-    neighbours = (
-        top(links, NEIGHBOURS, [F.desc("moves"), "other_eid"], per=["eid"])
-        .join(totals, "eid")
-        .join(articles.withColumnRenamed("eid", "other_eid"), "other_eid")
-        .select("eid", _offer(F.col("rank"), weight).alias("offer"))
-    )
-    itself = articles.select("eid", "rank", _offer(F.col("rank"), _RULED_OUT).alias("offer"))
-    return (
-        itself.unionByName(neighbours, allowMissingColumns=True)
-        .groupBy("eid")
-        .agg(F.max("rank").alias("own_rank"), F.collect_list("offer").alias("offers"))
+    best = (
+        own.groupBy("shard", "tile")
+        .cogroup(links.groupBy("shard", "tile"))
+        .applyInArrow(_best_in_tile(listed), "uid STRING, rank BIGINT, score DOUBLE")
     )
+    chosen = top(best, listed, [F.desc("score"), "rank"], per=["uid"])
+    return join_lookup(chosen, articles, ["rank"]).select("uid", "place", "eid")
 
 
-def _most_popular_unread(nth: Column, own_rank: Column, listed: int) -> Column:
-    """Offers that, over all of a user's articles, include their `listed` most popular unread ones.
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    No other article without affinity can be listed. The user's most popular article offers the
-    first `listed` ranks, and each that takes one of the ranks on offer adds the next.
-    """
-    opening = F.array(*(_offer(F.lit(rank), 0.0) for rank in range(1, listed + 1)))
-    one_more = F.array(_offer(nth + listed, 0.0))
-    return F.concat(
-        F.when(nth == 1, opening).otherwise(F.array()),
-        F.when(own_rank < nth + listed, one_more).otherwise(F.array()),
+
+def _links(actions: DataFrame, articles: DataFrame, rules: Rules) -> DataFrame:
+    """The `weight` that reading the article ranked `source` adds to the one ranked `target`."""
+    all_moves = F.sum("moves").over(Window.partitionBy("eid"))
+    onward = (
+        moves_between_articles(move_counts(actions, rules))
+        .withColumn("weight", F.col("moves") / (all_moves + _PRIOR_MOVES))
+        .join(articles.select("eid", F.col("rank").alias("source")), "eid")
+        .join(articles.select("eid", "rank").toDF("other_eid", "target"), "other_eid")
+        .select("source", "target", "weight")
     )
+    itself = articles.select("rank", "rank", F.lit(_RULED_OUT))
+    popular = articles.select(F.lit(_EVERYONE), "rank", "popularity")
+    return materialize(onward.union(itself).union(popular))
+
+
+def _best_in_tile(listed: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    # Nested functions are shipped whole, so executors need not have this package installed.
+    def runs(keys: np.ndarray) -> list[slice]:
+        cuts = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
+        return [slice(start, end) for start, end in pairwise(cuts)]
+
+    def best(readings: pa.Table, links: pa.Table) -> pa.Table:
+        links, readings = links.sort_by("source"), readings.sort_by("uid")
+        sources, weights = links["source"].to_numpy(), links["weight"].to_numpy()
+        tile, slots = np.unique(links["target"].to_numpy(), return_inverse=True)
+        vectors = {sources[run.start]: (slots[run], weights[run]) for run in runs(sources)}
+        ranks, days = readings["rank"].to_numpy(), readings["days"].to_numpy()
+        users = readings["uid"].combine_chunks().dictionary_encode()
+
+        found = {"uid": [], "rank": [], "score": []}
+        for uid, own in zip(users.dictionary.to_pylist(), runs(users.indices.to_numpy())):
+            scores = np.zeros(len(tile))
+            for rank, times in [(_EVERYONE, 1), *zip(ranks[own], days[own])]:
+                if rank in vectors:
+                    scores[vectors[rank][0]] += times * vectors[rank][1]
+            # Rounding keeps the order of a floating-point sum from deciding ties.
+            scores = scores.round(9)
+            for _ in range(min(listed, np.count_nonzero(scores > _RULED_OUT))):
+                slot = scores.argmax()
+                for column, value in zip(found.values(), (uid, tile[slot], scores[slot])):
+                    column.append(value)
+                scores[slot] = _RULED_OUT
+        return pa.table(found, pa.schema({"uid": "string", "rank": "int64", "score": "double"}))
+
+    return best
 
 
 def _by_popularity(readings: DataFrame) -> DataFrame:

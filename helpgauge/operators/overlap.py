@@ -24,8 +24,8 @@ from helpgauge.sources.folders import materialize
 
 TILE_WIDTH = 4096
 
-# Users are split into shards of about this many bytes of stored readings.
-SHARD_BYTES = 4 * 2**20
+# Users are split into shards of at least this many bytes of stored readings, one per task at most.
+SHARD_BYTES = 16 * 2**20
 
 
 def shared_readers(
@@ -36,7 +36,7 @@ def shared_readers(
     Args:
         readings: Rows of `uid` and `eid`, without nulls. Repeats count once.
         at_least: The fewest shared readers for which a pair is listed.
-        tile_width: The articles per tile. A task holds this many counters, squared.
+        tile_width: The most articles per tile. A task holds this many counters, squared.
 
     Returns:
         `eid`, `other_eid`, their `readers` and `other_readers`, and their `shared_readers`.
@@ -50,7 +50,7 @@ def shared_readers(
     others = articles.toDF(*(f"other_{name}" for name in articles.columns))
 
     numbered = join_lookup(readings.where(~is_set_aside), articles, ["eid"])
-    pairs = _product(numbered, tile_width, shards=input_bytes(readings) // SHARD_BYTES + 1)
+    pairs = _product(numbered, min(tile_width, articles.count() + 1), user_shards(readings))
     shared = F.col("shared") + F.col("aside") * F.col("other_aside")
     return (
         join_lookup(join_lookup(pairs, articles, ["rank"]), others, ["other_rank"])
@@ -59,6 +59,12 @@ def shared_readers(
     )
 
 
+def user_shards(readings: DataFrame) -> int:
+    """Into how many shards to split the users of stored readings, if each needs its own matrix."""
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(input_bytes(readings) // SHARD_BYTES + 1, tasks)
+
+
 def _widest_readers(readings: DataFrame, count: int) -> list[str]:
     by_breadth = readings.groupBy("uid").count().orderBy(F.desc("count"))
     return [row["uid"] for row in by_breadth.take(count)]

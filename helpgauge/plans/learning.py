@@ -58,7 +58,7 @@ def issue_volume_forecast(
 ) -> DataFrame:
     """The issues expected in each hour of the week from `cutoff`, beside those really filed.
 
-    The forecast rests on the three weeks before, without their outages.
+    The forecast rests on all earlier weeks, recent ones most, without their outages.
     """
     return forecast_week(read_actions(spark, data_dir), cutoff)
 

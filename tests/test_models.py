@@ -100,6 +100,16 @@ def test_without_moves_the_most_popular_unread_articles_are_suggested(spark):
     assert rows_of(suggested) == [("b", 1, "f3"), ("b", 2, "f4"), ("c", 1, "f2"), ("c", 2, "f3")]
 
 
+@pytest.mark.parametrize("tile_width", [3, 4096])
+def test_even_the_weakest_link_outweighs_popularity(spark, tile_width):
+    # Readers of f0 go on to f1 to f7, each less often than to the one before; f9 is read alone.
+    onward = {f"u{n}-{copy}": f"f0@10:00 f{n}@10:01" for n in range(1, 8) for copy in range(9 - n)}
+    alone = {f"v{copy}": "f9@10:00" for copy in range(3)}
+    actions = to_actions(events(spark, "f0@10:00", **onward, **alone))
+    suggested = recommend(actions, listed=9, tile_width=tile_width).where("uid = 'me'")
+    assert [eid for _, _, eid in rows_of(suggested)] == [f"f{n}" for n in (*range(1, 8), 9)]
+
+
 def test_segments_are_compact_and_ordered_by_activity(spark, data_dir):
     users = to_pandas(learning.user_segments(spark, data_dir)).sort_values("uid")
     counts = "count_if(type = 'f'), count_if(type = 'i'), count(DISTINCT event_time::DATE)"
@@ -142,13 +152,26 @@ def test_the_forecast_beats_the_median_of_three_weeks(spark, sample_dir):
     assert error < np.abs(np.median(history, axis=0) - actual).mean()
 
 
-def test_the_forecast_ignores_outages_and_its_own_week(spark):
-    outages = "IF(id IN (-100, 5), 5000, 10)"
-    actions = spark.range(-3 * 168, 168).selectExpr(
+def forecast_from(spark, weeks, issues_per_hour):
+    """The forecast after some weeks, in which `id` counts the hours from the cut-off."""
+    actions = spark.range(-weeks * 168, 168).selectExpr(
         f"timestamp_seconds({learning.CUTOFF.timestamp():.0f} + 3600 * id) AS event_time",
-        f"explode(array_repeat('i', {outages})) AS type",
+        f"explode(array_repeat('i', {issues_per_hour})) AS type",
     )
-    forecast = to_pandas(forecast_week(actions, learning.CUTOFF)).forecast_issues
+    return to_pandas(forecast_week(actions, learning.CUTOFF)).forecast_issues
+
+
+def test_the_forecast_ignores_outages_and_its_own_week(spark):
+    forecast = forecast_from(spark, 3, "IF(id IN (-100, 5), 5000, 10)")
+    np.testing.assert_allclose(forecast, np.full(168, 10.0))
+
+
+def test_a_fourth_week_counts_but_less_than_a_recent_one(spark):
+    assert forecast_from(spark, 4, "IF(id < -3 * 168, 18, 10)").between(11.5, 11.9).all()
+
+
+def test_days_without_a_live_source_do_not_count_as_quiet(spark):
+    forecast = forecast_from(spark, 9, "IF(id >= -72, 10, INT(id = -999))")
     np.testing.assert_allclose(forecast, np.full(168, 10.0))
 
 
