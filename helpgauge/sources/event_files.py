@@ -24,6 +24,14 @@ HEADER = ",".join(schemas.column_names(schemas.RAW_EVENT))
 # Each load owns this many values of `seq`.
 _SEQ_PER_LOAD = 2**40
 
+# A large file may come in pieces below a folder `file=<key>`. A table of `file` and `file_name` at
+# this place beside those folders then gives the real names, which need not suit a file system.
+MANIFEST = "_manifest/names"
+
+# Spark's CSV parser fails on a line with more than 20,480 fields, so long lines are cut first.
+_SAFE_LINE_LENGTH = 20_000
+_FOUR_FIELDS_AND_MORE = r'(?s)^((?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){4}).*'
+
 
 def event_table(folder: Folder) -> AppendTable:
     """The table that the loaders append to and the classifiers read."""
@@ -87,7 +95,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     `misfit` is set for a line that does not have exactly four fields.
     """
     options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
-    fields = F.from_csv("line", f"{schemas.RAW_EVENT}, misfit STRING", options)
+    cut = F.regexp_replace("line", _FOUR_FIELDS_AND_MORE, "$1")
+    line = F.when(F.octet_length("line") > _SAFE_LINE_LENGTH, cut).otherwise(F.col("line"))
+    fields = F.from_csv(line, f"{schemas.RAW_EVENT}, misfit STRING", options)
     return lines.where(is_data_line()).select("*", F.inline(F.array(fields)))
 
 
@@ -108,7 +118,7 @@ def numbered_lines(files: Folder, load_no: int, start: int = 0) -> Iterator[Data
     )
     with cached(scan):
         row_id = F.col("row_id")
-        yield join_lookup(scan, _split_offsets(scan), ["path", "split_start"]).select(
+        yield join_lookup(scan, _split_offsets(scan, files), ["path", "split_start"]).select(
             (row_id + F.col("load_offset") + start).alias("seq"),
             "file_name",
             F.lit(load_no).alias("load_no"),
@@ -117,7 +127,7 @@ def numbered_lines(files: Folder, load_no: int, start: int = 0) -> Iterator[Data
         )
 
 
-def _split_offsets(scan: DataFrame) -> DataFrame:
+def _split_offsets(scan: DataFrame, files: Folder) -> DataFrame:
     """Per input split, what to add to a `row_id` for its position in the load and in its file."""
     earlier = Window.orderBy("file_name", "path", "split_start").rowsBetween(
         Window.unboundedPreceding, -1
@@ -126,23 +136,26 @@ def _split_offsets(scan: DataFrame) -> DataFrame:
     def offset(*per: str) -> Column:
         return F.zeroifnull(F.sum("lines").over(earlier.partitionBy(*per))) - F.col("first_row_id")
 
-    return (
-        scan.groupBy("path", "split_start")
-        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_row_id"))
-        .withColumn("file_name", _file_name(F.col("path")))
-        .withColumns({"load_offset": offset(), "file_offset": offset("file_name")})
+    splits = scan.groupBy("path", "split_start").agg(
+        F.count("*").alias("lines"), F.min("row_id").alias("first_row_id")
     )
+    offsets = {"load_offset": offset(), "file_offset": offset("file_name")}
+    return _with_file_name(splits, files / MANIFEST).withColumns(offsets)
 
 
-def _file_name(uri: Column) -> Column:
-    """The name of a file, or of the file that it is a piece of.
-
-    A large file may come in pieces below a partition folder `file_name=<URL-encoded name>`. That
-    name is escaped again as a folder name, and once more in the URI.
-    """
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    piece_of = F.url_decode(F.url_decode(F.regexp_extract(path, ".*/file_name=([^/]*)", 1)))
-    return F.when(piece_of != "", piece_of).otherwise(F.substring_index(path, "/", -1))
+def _with_file_name(splits: DataFrame, manifest: Folder) -> DataFrame:
+    """Add the name of the file at `path`, or of the file that it is a piece of."""
+    path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    own_name = F.substring_index(path, "/", -1)
+    if not manifest.exists():
+        return splits.withColumn("file_name", own_name)
+    names = manifest.spark.read.schema("file STRING, file_name STRING").parquet(manifest.path)
+    return (
+        splits.withColumn("file", F.regexp_extract(path, ".*/file=([^/]*)/", 1))
+        .join(names, "file", "left")
+        .withColumn("file_name", F.coalesce("file_name", own_name))
+        .drop("file")
+    )
 
 
 def _refusal_reason() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import quotient
+from helpgauge.sources.event_files import MANIFEST
 from helpgauge.sources.folders import SCRATCH_PARQUET, Folder, new_workspace
 from helpgauge.sources.tables import AppendTable, write_by_load
 
@@ -53,15 +54,15 @@ def write_deliveries(
     lines: DataFrame, target: Folder, lines_per_piece: int = LINES_PER_PIECE
 ) -> None:
     """Lay recorded lines out as CSV files. Long files are written in pieces, by several tasks."""
-    lines_before = F.col("line_no") - 1
+    lines_before, key = F.col("line_no") - 1, F.sha2("file_name", 256).alias("file")
     pieces = lines.select(
         "load_no",
-        F.url_encode("file_name").alias("file_name"),
+        key,
         F.lpad(quotient(lines_before, lines_per_piece).cast("string"), 19, "0").alias("piece"),
         (lines_before % lines_per_piece).cast("int").alias("place"),
         "line",
     )
-    folders = ["load_no", "file_name", "piece"]
+    folders = ["load_no", "file", "piece"]
     # Lines that the recording lacks are left blank, so that the others keep their numbers.
     place_before = F.lag("place", default=-1).over(Window.partitionBy(*folders).orderBy("place"))
     blanks = F.repeat(F.lit("\n"), F.col("place") - place_before - 1)
@@ -72,3 +73,7 @@ def write_deliveries(
         .write.partitionBy(*folders)
         .text(target.path)
     )
+    names = lines.select("load_no", "file_name").distinct().select("*", key)
+    with target.draft() as draft:
+        for load_no in write_by_load(names, draft):
+            (draft / f"batch={load_no}").publish_as(target / f"load_no={load_no}" / MANIFEST)

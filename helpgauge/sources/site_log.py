@@ -17,11 +17,14 @@ def site_actions(site_events: DataFrame) -> DataFrame:
     changes no verdict: only the last copy of a read, and the first of an issue, could be in one.
     """
     is_view = F.col("event_type") == "view"
-    article = F.when(F.col("k") >= 0, F.concat(F.lit("f"), F.col("k") % 10))
+    # The number is read as text, since it may exceed every integer type.
+    is_number = F.from_json("props", "k DOUBLE")["k"].isNotNull()
+    is_natural = F.col("k").rlike(r"\A(\d+|-0)\z") & is_number
+    article = F.when(is_natural, F.concat(F.lit("f"), F.right("k", F.lit(1))))
     return (
         site_events.where(F.col("event_type").isin("view", "error"))
         .where(F.isnotnull("ts") & F.isnotnull("user_id"))
-        .withColumn("k", F.when(is_view, F.from_json("props", "k BIGINT")["k"]))
+        .withColumn("k", F.when(is_view, F.from_json("props", "k STRING")["k"]))
         .select(
             F.col("user_id").alias("uid"),
             period_start(from_utc_clock("ts"), SECOND).alias("event_time"),
