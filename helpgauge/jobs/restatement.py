@@ -4,19 +4,21 @@ from collections.abc import Sequence
 from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge import schemas
+from helpgauge.functions.columns import is_true
 from helpgauge.functions.running import FirstAfter
-from helpgauge.functions.times import WEEK, period_no, sooner_than
-from helpgauge.operators.actions import has_user, is_read, is_read_or_issue, to_actions
+from helpgauge.functions.times import DAY, period_no, sooner_than, utc_date
+from helpgauge.operators.actions import is_read, to_actions
 from helpgauge.operators.joins import join_lookup
 from helpgauge.operators.timelines import Timelines
 from helpgauge.rules import DEFAULT_RULES, Rules
-from helpgauge.sources.folders import Folder
-from helpgauge.sources.tables import AppendTable, PartitionedTable
+from helpgauge.sources.folders import Folder, Scratch
+from helpgauge.sources.tables import AppendTable, DailyTable, PartitionedTable
 
-# When several loads are waiting, this many share one pass over the history.
+# When several loads are waiting, this many are judged together.
 LOADS_PER_PASS = 8
 
 _VERDICT = "uid STRING, eid STRING, event_time TIMESTAMP, failed BOOLEAN, issue_seq BIGINT"
@@ -25,28 +27,47 @@ _VERDICT = "uid STRING, eid STRING, event_time TIMESTAMP, failed BOOLEAN, issue_
 class Restatement:
     """An outcome table keyed by the read's `seq`, and the log of the changes made to it.
 
-    A load's changes are logged first and then merged from the log. Neither step counts twice, so
-    a load can be applied again after a stop at any point.
+    The actions are kept by day, with an index of the days on which each user acted. A load is
+    judged against its users' actions on its own days and on their active days next to those, so
+    only those days are read and rewritten.
+
+    A load's changes are logged first and then merged from the log. No step counts twice, so a load
+    can be applied again after a stop at any point.
     """
 
     def __init__(
-        self, home: Folder, rules: Rules = DEFAULT_RULES, part_length: timedelta = WEEK
+        self, home: Folder, rules: Rules = DEFAULT_RULES, part_length: timedelta = DAY
     ) -> None:
         self.outcomes = PartitionedTable(home / "outcomes", f"seq BIGINT, {_VERDICT}")
         self.log = AppendTable(home / "log", f"load_no INT, seq BIGINT, change STRING, {_VERDICT}")
+        self.actions = DailyTable(home / "actions", f"{schemas.ACTION}, date DATE", "date")
+        self._active_days = AppendTable(home / "active_days", "uid STRING, date DATE, load_no INT")
         self._rules = rules
         self._part_length = part_length
 
     def catch_up(self, events: DataFrame) -> None:
-        """Apply, in ascending order, the loads of the event table that are not merged yet."""
-        loads = sorted(load_no for [load_no] in events.select("load_no").distinct().collect())
-        waiting = [load_no for load_no in loads if not self.outcomes.has_merged(load_no)]
+        """Apply, in ascending order, the loads of the event table after the last one merged."""
+        if (merged := self.outcomes.last_merged()) is not None:
+            events = events.where(F.col("load_no") > merged)
+        waiting = sorted(load_no for [load_no] in events.select("load_no").distinct().collect())
         for start in range(0, len(waiting), LOADS_PER_PASS):
             self.apply(events, *waiting[start : start + LOADS_PER_PASS])
 
     def apply(self, events: DataFrame, *loads: int) -> None:
         """Insert, revise and retract the verdicts that these consecutive loads change, in turn."""
-        self.log.append_loads(verdict_changes(events, loads, self._rules))
+        with Scratch(events.sparkSession) as scratch:
+            arrived = to_actions(events.where(F.col("load_no").between(loads[0], loads[-1])))
+            dated = arrived.withColumn("date", utc_date("event_time")).select(*self.actions.columns)
+            arrived = scratch.store(dated)
+            self.actions.append(arrived, batch=F.col("load_no"))
+            self._active_days.append_loads(arrived.select(*self._active_days.columns).distinct())
+
+            affected = scratch.store(self._affected_days(arrived, loads))
+            dates = affected.select(F.col("date").cast("string")).distinct()
+            days = [day for [day] in dates.collect()]
+            nearby = self.actions.read(days).where(F.col("load_no") <= loads[-1])
+            history = join_lookup(nearby, affected, ["uid", "date"], "semi")
+            self.log.append_loads(verdict_changes(history, loads, self._rules))
         for load_no in loads:
             self.outcomes.merge(
                 self.log.read_batch(load_no),
@@ -56,25 +77,36 @@ class Restatement:
                 deleted=F.col("change") == "delete",
             )
 
+    def _affected_days(self, arrived: DataFrame, loads: Sequence[int]) -> DataFrame:
+        """Each `uid` and `date` with a new action, and that user's active days next to it."""
+        is_new, in_order = F.col("is_new"), Window.partitionBy("uid").orderBy("date")
+        near_new = is_new | F.lag(is_new).over(in_order) | F.lead(is_new).over(in_order)
+        return (
+            self._active_days.read()
+            .where(F.col("load_no") <= loads[-1])
+            .join(arrived.select("uid").distinct(), "uid", "semi")
+            .groupBy("uid", "date")
+            .agg((F.max("load_no") >= loads[0]).alias("is_new"))
+            .withColumn("near_new", is_true(near_new))
+            .where("near_new")
+            .select("uid", "date")
+        )
+
 
 def verdict_changes(
-    events: DataFrame, loads: Sequence[int], rules: Rules = DEFAULT_RULES
+    actions: DataFrame, loads: Sequence[int], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """For each of some consecutive loads, the verdicts that differ from before it.
 
-    Only the users in those loads are shuffled, and only once. Each of their reads is judged by
+    `actions` must include those of the loads and their neighbours in time. Each read is judged by
     the next action among those known before the first load, and among those known after each.
     A `delete` carries the old values, an `insert` or `update` the new ones.
     """
     load_no = F.col("load_no")
-    arrived = events.where(load_no.between(loads[0], loads[-1]) & is_read_or_issue() & has_user())
-    users = arrived.select("uid").distinct()
-    history = join_lookup(events.where(load_no <= loads[-1]), users, ["uid"], "semi")
-
     stages = [load_no < loads[0], *(load_no <= number for number in loads)]
     known = {f"stage_{place}": is_known for place, is_known in enumerate(stages)}
     action = F.struct(is_read().alias("is_read"), "event_time", "seq")
-    timelines = Timelines.of(to_actions(history)).with_running(
+    timelines = Timelines.of(actions).with_running(
         **{stage: FirstAfter(F.when(is_known, action)) for stage, is_known in known.items()}
     )
     judged = timelines.rows.where(is_read()).withColumns(

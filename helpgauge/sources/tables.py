@@ -1,11 +1,11 @@
 """Parquet tables that a failed or repeated job cannot damage.
 
 Every write goes to a hidden draft and becomes visible by a rename, as a numbered folder. Readers
-never see half a folder, and nothing that was published is overwritten or removed. The three kinds
-of table differ in which of their folders count. Each expects one writer at a time.
+never see half a folder, and nothing that was published is overwritten. The kinds of table differ
+in which of their folders count. Each expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ class AppendTable(_Table):
     """An append-only table with one folder per batch, readable whole or as a stream."""
 
     def batches(self) -> list[int]:
-        return self.folder.numbered("batch")
+        """Every batch that was ever added, retired ones included."""
+        return sorted({*self.folder.numbered("batch"), *self._retirements.numbered("batch")})
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add `rows` as that batch, unless the table already has it."""
@@ -60,9 +61,23 @@ class AppendTable(_Table):
 
     def adopt(self, written: Folder, batch_no: int) -> None:
         """Move a folder of finished Parquet files in as that batch, unless the table has it."""
-        written.publish_as(self._batch(batch_no))
+        if not (self._retirements / f"batch={batch_no}").exists():
+            written.publish_as(self._batch(batch_no))
+
+    def retire(self, batch_no: int) -> None:
+        """Take a batch out of the table for good. If its files stay, `superseded` lists them."""
+        (self._retirements / f"batch={batch_no}").create()
+        self._batch(batch_no).discard()
+
+    def superseded(self) -> list[str]:
+        """The paths that no longer count, for a retention policy to clear."""
+        retired = set(self._retirements.numbered("batch"))
+        return [self._batch(no).path for no in self.folder.numbered("batch") if no in retired]
 
     def read(self) -> DataFrame:
+        if retired := set(self._retirements.numbered("batch")):
+            stored = self.folder.numbered("batch")
+            return self._read([self._batch(no) for no in stored if no not in retired])
         return self._read([self.folder] if self.folder.exists() else [])
 
     def read_batch(self, batch_no: int) -> DataFrame:
@@ -78,6 +93,39 @@ class AppendTable(_Table):
     def _batch(self, batch_no: int) -> Folder:
         return self.folder / f"batch={batch_no}"
 
+    @property
+    def _retirements(self) -> Folder:
+        return self.folder / "_retired"
+
+
+class DailyTable(_Table):
+    """An append-only table with a folder for each date in the column `day`."""
+
+    def __init__(self, folder: Folder, schema: str, day: str) -> None:
+        super().__init__(folder, schema)
+        self._day = day
+
+    def append(self, rows: DataFrame, batch: Column) -> None:
+        """Add each day's rows as the batches that `batch` names, unless that day has them.
+
+        Rows are gathered by day, so that files are few and of even size.
+        """
+        placed = rows.select(*self.columns, F.col(self._day).alias("day"), batch.alias("batch"))
+        with self.folder.draft() as draft:
+            placed.hint("rebalance", "day").write.partitionBy("day", "batch").parquet(draft.path)
+            for day in draft.labelled("day"):
+                for batch_no in (draft / f"day={day}").numbered("batch"):
+                    name = f"batch={batch_no}"
+                    (draft / f"day={day}" / name).publish_as(self._day_folder(day) / name)
+
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The whole table, or only some days, given as `yyyy-MM-dd`."""
+        folders = [self.folder] if days is None else map(self._day_folder, days)
+        return self._read([folder for folder in folders if folder.exists()])
+
+    def _day_folder(self, day: str) -> Folder:
+        return self.folder / f"{self._day}={day}"
+
 
 class SnapshotTable(_Table):
     """A table that is replaced as a whole: only its newest `version=N` folder counts."""
@@ -157,6 +205,9 @@ class PartitionedTable(_Table):
     def has_merged(self, version: int) -> bool:
         return self._merge_marker(version).exists()
 
+    def last_merged(self) -> int | None:
+        return max((self.folder / "_merged").numbered("version"), default=None)
+
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some parts."""
         wanted = map(self._part, self.parts() if parts is None else parts)
@@ -170,4 +221,4 @@ class PartitionedTable(_Table):
         return SnapshotTable(self.folder / f"part={part_no}", self.schema)
 
     def _merge_marker(self, version: int) -> Folder:
-        return self.folder / "_merged" / str(version)
+        return self.folder / "_merged" / f"version={version}"

@@ -1,6 +1,7 @@
 """Stored tables and the batch jobs that keep them."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,21 @@ def test_restatement_inserts_revises_and_retracts(spark, home):
     assert rows_of(restatement.outcomes.read(), "seq", "failed") == [(1, False), (3, True)]
 
 
+def test_a_small_load_reads_and_rewrites_only_the_days_that_it_affects(spark, home, monkeypatch):
+    daily = [(n, 0, f"2021-03-0{n} 10:00:00", "me", "a", "fi"[n % 2]) for n in range(1, 10)]
+    late = (99, 1, "2021-03-05 09:00:00", "me", "b", "f")
+    restatement = Restatement(home)
+    restatement.catch_up(frame(spark, daily, schemas.EVENT))
+    monkeypatch.setattr(restatement.actions, "read", Mock(wraps=restatement.actions.read))
+    restatement.catch_up(frame(spark, [late], schemas.EVENT))
+
+    [days] = restatement.actions.read.call_args.args
+    assert sorted(days) == ["2021-03-04", "2021-03-05", "2021-03-06"]
+    changes = rows_of(restatement.log.read_batch(1), "seq", "change")
+    assert changes == [(4, "delete"), (99, "insert")]
+    assert len(restatement.outcomes.superseded()) == 1
+
+
 def test_restating_in_several_steps_gives_the_same_log(spark, home, awkward_dir):
     recorded = read_events(spark, awkward_dir)
     restatement = Restatement(home)
