@@ -73,8 +73,8 @@ def event_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fast_clock_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actions dated over a day after the rest of their load, which drag the watermark along.
 
-    `load_hour` is the hour by whose end 99% of the load's actions have happened, and `hours_ahead`
-    the action's distance from its start.
+    `load_hour` is the last hour, from the load's median on, before a gap of over a day, and
+    `hours_ahead` the action's distance from its start.
     """
     return actions_from_the_future(read_actions(spark, data_dir))
 

@@ -56,12 +56,17 @@ FROM classed GROUP BY load_no"""
 
 ACTIONS_FROM_THE_FUTURE = f"""
 WITH {ACTIONS},
-shares AS (
-    SELECT *, cume_dist() OVER (PARTITION BY load_no ORDER BY event_time) AS share FROM actions
+hours AS (
+    SELECT DISTINCT load_no, date_trunc('hour', event_time) AS hour,
+        date_trunc('hour', quantile_disc(event_time, 0.5) OVER (PARTITION BY load_no)) AS median
+    FROM actions
 ),
 loads AS (
-    SELECT load_no, date_trunc('hour', min(event_time)) AS load_hour
-    FROM shares WHERE share >= 0.99 GROUP BY load_no
+    SELECT load_no, min(hour) AS load_hour FROM hours
+    WHERE hour >= median AND NOT EXISTS (
+        FROM hours AS later WHERE later.load_no = hours.load_no
+            AND later.hour > hours.hour AND later.hour <= hours.hour + INTERVAL 24 HOUR)
+    GROUP BY load_no
 )
 SELECT seq, load_no, uid, type, event_time, load_hour,
     date_diff('second', load_hour, event_time) // 3600 AS hours_ahead

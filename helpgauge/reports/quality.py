@@ -45,20 +45,21 @@ def validate_events(events: DataFrame) -> DataFrame:
     )
 
 
-def actions_from_the_future(
-    actions: DataFrame, tolerance: timedelta = DAY, bulk: float = 0.99
-) -> DataFrame:
-    """The actions that lie more than `tolerance` after the hour in which their load's `bulk` ends.
+def actions_from_the_future(actions: DataFrame, tolerance: timedelta = DAY) -> DataFrame:
+    """The actions that lie more than `tolerance` after the last hour of their load's bulk.
 
-    A single one of them moves a stream's watermark past everything that is still to come.
+    The bulk runs from the load's median hour up to the first gap of more than `tolerance`, so up to
+    half of a load may have wrong clocks. A single one of them moves an unguarded watermark past
+    everything that is still to come.
     """
     in_order = Window.partitionBy("load_no").orderBy("hour")
     share = F.sum("count").over(in_order) / F.sum("count").over(Window.partitionBy("load_no"))
+    goes_on = is_true(micros_between("hour", F.lead("hour").over(in_order)) <= micros(tolerance))
     loads = (
         actions.groupBy("load_no", period_start("event_time", HOUR).alias("hour"))
         .count()
-        .withColumn("share", share)
-        .where(F.col("share") >= bulk)
+        .withColumn("ends_bulk", (share >= 0.5) & ~goes_on)
+        .where("ends_bulk")
         .groupBy("load_no")
         .agg(F.min("hour").alias("load_hour"))
     )
