@@ -4,10 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from helpgauge.jobs.archive import EventArchive
+from helpgauge.jobs.erasure import Erasure
 from helpgauge.jobs.history import rebuild_outcomes
 from helpgauge.jobs.restatement import Restatement
 from helpgauge.operators.verdicts import Reread
@@ -85,6 +87,22 @@ def restate(spark: SparkSession, options: argparse.Namespace) -> None:
     restatement.catch_up(event_table(Folder(spark, options.events)).read())
 
 
+def erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase the users not seen since a cut-off, and list the old versions that still hold them."""
+    tables = options.events, options.outcomes, options.user_state
+    erasure = Erasure(*(Folder(spark, path) for path in tables))
+    erasure.run(options.cutoff).write.parquet(options.report)
+    print(*erasure.superseded(), sep="\n")
+
+
+def archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the delivered loads of past days to the archive, and list their old folders."""
+    tables = options.events, options.archive, options.delivered
+    job = EventArchive(*(Folder(spark, path) for path in tables))
+    job.run_once()
+    print(*job.live.superseded(), sep="\n")
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
     result = QUERIES[options.name](spark, options.data_dir)
@@ -135,6 +153,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add(restate, "events", "home", parents=[_threshold_option()])
 
+    erasing = add(erase, "events", "outcomes", "user_state", "report")
+    erasing.add_argument("--cutoff", type=_moment, required=True, help="ISO time, by default UTC")
+
+    add(archive, "events", "archive", "delivered")
+
     summaries = {name: inspect.getdoc(run).splitlines()[0] for name, run in QUERIES.items()}
     listing = (f"{name}\n    {summary}" for name, summary in summaries.items())
     querying = add(query, epilog="\n".join(listing), formatter_class=argparse.RawTextHelpFormatter)
@@ -162,3 +185,8 @@ def _job_options() -> argparse.ArgumentParser:
 
 def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

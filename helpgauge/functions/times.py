@@ -30,9 +30,9 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def instant(since_epoch: int) -> Column:
+def instant(since_epoch: int | None) -> Column:
     """A constant time, given in microseconds since the epoch."""
-    return F.timestamp_micros(F.lit(since_epoch))
+    return F.timestamp_micros(F.lit(since_epoch).cast("long"))
 
 
 def parse_event_time(text: ColumnOrName) -> Column:

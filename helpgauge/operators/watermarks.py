@@ -9,16 +9,28 @@ from helpgauge.functions.columns import ColumnOrName
 from helpgauge.functions.times import instant, micros, shifted
 from helpgauge.operators.actions import is_read, to_actions, with_action_time
 from helpgauge.operators.joins import join_lookup
+from helpgauge.operators.sizing import stored_unless_small
 from helpgauge.operators.verdicts import fails, issue_follows, nothing_follows, with_next_action
 from helpgauge.rules import DEFAULT_RULES, Rules
 
 
+def with_receipt_time(events: DataFrame) -> DataFrame:
+    """Stored events with `received_at`; if they lack it, the time their file was written."""
+    if "received_at" in events.columns:
+        return events
+    return events.withColumn("received_at", F.col("_metadata.file_modification_time"))
+
+
+def is_ahead(rules: Rules) -> Column:
+    """Whether an action is dated so long after its `received_at` that its clock must be wrong."""
+    if rules.max_clock_lead is None:
+        return F.lit(False)
+    return F.col("event_time") > shifted("received_at", rules.max_clock_lead)
+
+
 def peak_time(rules: Rules) -> Column:
     """The latest time among the actions of a group that may move the watermark."""
-    time = F.col("event_time")
-    if rules.max_clock_lead is None:
-        return F.max(time)
-    return F.max(F.when(time <= shifted(F.current_timestamp(), rules.max_clock_lead), time))
+    return F.max(F.when(~is_ahead(rules), F.col("event_time")))
 
 
 def watermark_behind(peak: ColumnOrName, delay: timedelta) -> Column:
@@ -61,7 +73,7 @@ def with_timer_verdict(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     reads that succeed because their timer fires. `resumed_load_no` is the load that brings the
     user's next accepted action.
     """
-    actions = with_watermark(events, rules)
+    actions = stored_unless_small(with_watermark(events, rules).drop("watermark"))
     as_received = with_next_action(
         actions, ["load_no"], key=("uid", "late"), order=("load_no", "event_time", "seq")
     )

@@ -14,6 +14,7 @@ from helpgauge.plans import (
     journeys,
     learning,
     loading,
+    retention,
     trends,
     tuning,
     users,
@@ -21,7 +22,7 @@ from helpgauge.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PROCESSING = (loading, history, classifying, feeds, enriching)
+_PROCESSING = (loading, history, classifying, feeds, enriching, retention)
 _ANALYSIS = (tuning, users, articles, trends, journeys, learning)
 
 QUERIES: dict[str, Query] = {

@@ -1,12 +1,23 @@
 """Judging the event stream, from the classifiers alone to the whole job."""
 
+from datetime import timedelta
+from functools import partial
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpgauge import schemas
-from helpgauge.functions.times import HOUR, SECOND
+from helpgauge.functions.times import MINUTE, SECOND
+from helpgauge.operators.actions import READ
+from helpgauge.operators.totals import is_failure
 from helpgauge.rules import DEFAULT_RULES, Rules
-from helpgauge.sources.dataset import read_events, read_file_lines, read_user_state
+from helpgauge.sources.dataset import (
+    read_events,
+    read_file_lines,
+    read_received_events,
+    read_user_state,
+)
 from helpgauge.sources.event_files import event_table, load_event_files
 from helpgauge.sources.folders import Folder, new_workspace
 from helpgauge.sources.replay import arriving_loads, replay_deliveries, replay_loads
@@ -15,6 +26,8 @@ from helpgauge.streaming.feeds import TotalsFeed
 from helpgauge.streaming.job import DeflectionJob
 from helpgauge.streaming.live import LiveRun
 
+_JUDGED_READ = ("seq", *schemas.column_names(schemas.VERDICT))
+
 
 def classify_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the timer classifier, each with the load whose run decided it.
@@ -64,7 +77,43 @@ def classify_stream_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = DeadlineClassifier(*_new_folders(spark))
     replay_loads(read_events(spark, data_dir), schemas.EVENT, classifier.run_once)
     classifier.settle()
-    return classifier.table.read().drop("load_no", "decided_by")
+    return classifier.table.read().select(*_JUDGED_READ)
+
+
+def classify_stream_clock_guard(
+    spark: SparkSession, data_dir: str, max_clock_lead: timedelta = MINUTE
+) -> DataFrame:
+    """The deadline classifier's verdicts under a watermark that a fast clock cannot move.
+
+    An action is `ahead` if it is dated more than `max_clock_lead` after the store received it. It
+    is judged at the time that it claims, but does not make anybody else's actions late.
+    """
+    classifier = DeadlineClassifier(*_new_folders(spark), Rules(max_clock_lead=max_clock_lead))
+    replay_loads(read_received_events(spark, data_dir), schemas.RECEIVED_EVENT, classifier.run_once)
+    classifier.settle()
+    return classifier.table.read().select(*_JUDGED_READ, "ahead")
+
+
+def resume_after_silence(
+    spark: SparkSession, data_dir: str, patience: timedelta = 15 * MINUTE
+) -> DataFrame:
+    """Keep judging while the source falls silent and resumes, and account for what comes too late.
+
+    The times of receipt stand for the wall clock. When nothing is received for longer than
+    `patience`, the watermark moves on without input, and the reads that this decides get that
+    moment as `settled_at`. `result` is `success` or `failure` for a judged read, and `late` for a
+    dropped action. Every load and every silence is handled by a new start from the checkpoint.
+    """
+    rules, late = Rules(max_clock_lead=MINUTE), new_workspace(spark, "late")
+    restarted = partial(DeadlineClassifier, *_new_folders(spark), rules, late)
+    recorded = read_received_events(spark, data_dir)
+    with arriving_loads(recorded, schemas.RECEIVED_EVENT) as (events, arrivals):
+        for load_no in arrivals:
+            [resumed] = events.read_batch(load_no).agg(F.unix_micros(F.min("received_at"))).first()
+            restarted().notice_silence(resumed, patience)
+            restarted().run_once(events)
+    restarted().settle()
+    return _judged_and_late(restarted())
 
 
 def backfill_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,21 +139,23 @@ def backfill_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idle_source_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the deadline classifier running while the loads arrive and after they have stopped.
+    """Keep the deadline classifier running through a pause of its source, and after its end.
 
-    The reads that the stalled watermark leaves open are decided by `silence`. Since a replay runs
-    much faster than real time, one quiet second counts as silence here.
+    The source pauses after the first load, until the wall clock has settled the open reads, and
+    then sends the others. Since a replay runs much faster than real time, two quiet seconds count
+    as silence. The columns are those of `resume_after_silence`, with `settled_at` in event time.
     """
-    classifier = DeadlineClassifier(*_new_folders(spark), Rules(max_clock_lead=HOUR))
+    classifier = DeadlineClassifier(*_new_folders(spark), late=new_workspace(spark, "late"))
     with (
         arriving_loads(read_events(spark, data_dir), schemas.EVENT) as (events, arrivals),
-        LiveRun(classifier, events, patience=SECOND, poll=SECOND / 20) as live,
+        LiveRun(classifier, events, patience=2 * SECOND, poll=SECOND / 20) as live,
     ):
-        for _ in arrivals:
-            live.catch_up()
-        while not live.tick():
-            pass
-    return classifier.table.read()
+        for burst in (islice(arrivals, 1), arrivals):
+            for _ in burst:
+                live.catch_up()
+            while not live.tick():
+                pass
+    return _judged_and_late(classifier)
 
 
 def deflection_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +197,22 @@ def files_to_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         job.run_once(event_table(home / "events"))
 
     replay_deliveries(read_file_lines(spark, data_dir), load_and_process)
-    return job.totals.table.read()
+    return job.totals.table.read().drop("run_no")
+
+
+def _judged_and_late(classifier: DeadlineClassifier) -> DataFrame:
+    judged = classifier.table.read().select(
+        "seq",
+        F.col("read_load_no").alias("load_no"),
+        "uid",
+        "eid",
+        F.lit(READ).alias("type"),
+        "event_time",
+        F.when(is_failure(), "failure").otherwise("success").alias("result"),
+        "settled_at",
+    )
+    late = classifier.late.read().withColumn("result", F.lit("late"))
+    return judged.unionByName(late, allowMissingColumns=True)
 
 
 def _new_folders(spark: SparkSession) -> tuple[Folder, Folder]:

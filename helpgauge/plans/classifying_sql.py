@@ -1,6 +1,13 @@
 """The results of `classifying` in DuckDB SQL."""
 
-from helpgauge.plans.common_sql import ACTIONS, DEADLINE_VERDICTS, RUNS, TIMER_VERDICTS, WINDOW
+from helpgauge.plans.common_sql import (
+    ACTIONS,
+    DEADLINE_VERDICTS,
+    EVENT_TIME,
+    RUNS,
+    TIMER_VERDICTS,
+    WINDOW,
+)
 from helpgauge.plans.loading_sql import DATA_LINES
 
 _SUMS = """
@@ -43,6 +50,74 @@ FROM judged WHERE NOT timeout AND type = 'i'"""
 
 DEADLINE_OUTCOMES = f"WITH {ACTIONS}, {RUNS}, {DEADLINE_VERDICTS} FROM deadline_verdicts"
 
+_RECEIVED_LOADS = f"""
+received AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at),
+        if(type IN ('f', 'i') AND uid <> '', {EVENT_TIME}, NULL) AS event_time
+    FROM faq_received_events
+),
+actions AS (
+    SELECT *, event_time > received_at + INTERVAL 60 SECOND AS ahead
+    FROM received WHERE event_time IS NOT NULL
+),
+loads AS (
+    SELECT load_no, min(received_at) AS first_receipt, max(received_at) AS last_receipt,
+        max(event_time) FILTER (event_time <= received_at + INTERVAL 60 SECOND) AS peak
+    FROM received GROUP BY load_no
+)"""
+
+# After `actions` and `pauses`, which gives each load's `peak` and the `idle_at` that follows it.
+_RUNS_WITH_SILENCES = f"""
+runs AS (
+    SELECT load_no, idle_at, idle_at - INTERVAL 5 MINUTE AS lifted,
+        greatest(max(greatest(peak, idle_at)) OVER earlier - INTERVAL 5 MINUTE,
+            TIMESTAMP '1970-01-01') AS watermark,
+        greatest(watermark, peak - INTERVAL 5 MINUTE) AS moved
+    FROM pauses
+    WINDOW earlier AS (ORDER BY load_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+kept AS (FROM actions JOIN runs USING (load_no) WHERE event_time > watermark),
+{DEADLINE_VERDICTS}"""
+
+_JUDGED_AND_LATE = """
+SELECT seq, load_no, kept.uid, kept.eid, type, kept.event_time,
+    if(f_def_count = 1, 'failure', 'success') AS result,
+    (SELECT idle_at FROM runs WHERE s_def_count = 1
+        AND kept.event_time + INTERVAL 360 SECOND > runs.moved
+        AND kept.event_time + INTERVAL 360 SECOND <= runs.lifted) AS settled_at
+FROM deadline_verdicts JOIN kept USING (seq)
+UNION ALL
+SELECT seq, load_no, uid, eid, type, event_time, 'late', NULL
+FROM actions ANTI JOIN kept USING (seq)"""
+
+GUARDED_OUTCOMES = f"""
+WITH {_RECEIVED_LOADS},
+pauses AS (SELECT load_no, peak, NULL::TIMESTAMP AS idle_at FROM loads),
+{_RUNS_WITH_SILENCES}
+SELECT deadline_verdicts.*, ahead FROM deadline_verdicts JOIN kept USING (seq)"""
+
+RESULTS_THROUGH_SILENCES = f"""
+WITH {_RECEIVED_LOADS},
+pauses AS (
+    SELECT load_no, peak, max(last_receipt) OVER w + INTERVAL 15 MINUTE AS due,
+        if(lead(first_receipt) OVER w > due, due, NULL) AS idle_at
+    FROM loads WINDOW w AS (ORDER BY load_no)
+),
+{_RUNS_WITH_SILENCES} {_JUDGED_AND_LATE}"""
+
+RESULTS_THROUGH_ONE_PAUSE = f"""
+WITH {ACTIONS},
+loads AS (
+    SELECT load_no, (SELECT max(event_time) FROM actions WHERE load_no <= seen.load_no) AS peak
+    FROM (SELECT DISTINCT load_no FROM faq_events) AS seen
+),
+pauses AS (
+    SELECT *, if(load_no IN (min(load_no) OVER (), max(load_no) OVER ()),
+        peak + INTERVAL 11 MINUTE, NULL) AS idle_at
+    FROM loads
+),
+{_RUNS_WITH_SILENCES} {_JUDGED_AND_LATE}"""
+
 OUTCOMES_BY_PHASE = f"""
 WITH {ACTIONS}, {RUNS}, {DEADLINE_VERDICTS},
 handover AS (
@@ -66,6 +141,7 @@ UPDATES_FROM_FILES = f"""
 WITH {DATA_LINES},
 faq_events AS (
     SELECT *, row_number() OVER (ORDER BY load_no, file_name, line_no) AS seq FROM data_lines
+    UNION ALL BY NAME SELECT DISTINCT load_no FROM faq_file_lines
 ),
 {ACTIONS}, {RUNS}, {TIMER_VERDICTS},
 per_run AS (SELECT load_no, {WINDOW}, eid, {_SUMS} FROM timer_verdicts GROUP BY ALL)

@@ -1,5 +1,7 @@
 """Streams that clean the actions and put them in context."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from helpgauge import schemas
@@ -9,6 +11,8 @@ from helpgauge.sources.replay import replay_loads
 from helpgauge.streaming.action_stream import HoldingStream
 from helpgauge.streaming.enrichment import RepeatFilter, TicketContextStream, VisitStream
 
+_Stream = TypeVar("_Stream", HoldingStream, RepeatFilter)
+
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action once, however often it was sent or loaded, with the load that first had it.
@@ -41,7 +45,7 @@ def stream_ticket_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.withColumnsRenamed({"eid": "issue_eid", "event_time": "issue_time"})
 
 
-def _replay_through(kind: type[HoldingStream], spark: SparkSession, data_dir: str) -> HoldingStream:
+def _replay_through(kind: type[_Stream], spark: SparkSession, data_dir: str) -> _Stream:
     home = new_workspace(spark, "stream")
     stream = kind(home / "output", home / "checkpoint")
     replay_loads(read_events(spark, data_dir), schemas.EVENT, stream.run_once)

@@ -7,13 +7,8 @@ from helpgauge.sources.dataset import read_outcomes
 from helpgauge.sources.folders import new_workspace
 from helpgauge.sources.replay import replay_loads
 from helpgauge.streaming.alerts import FailureAlerts, WorstArticles
-from helpgauge.streaming.feeds import (
-    ClosedWindowTotals,
-    OutcomeFeed,
-    OutcomeStream,
-    TotalsFeed,
-    TotalsTable,
-)
+from helpgauge.streaming.feeds import ClosedWindowTotals, OutcomeFeed, TotalsFeed, TotalsTable
+from helpgauge.streaming.table_stream import TableStream
 
 
 def outcome_append_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +25,7 @@ def totals_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No verdict is too late, so a group's last row holds its sums over the whole table.
     """
-    return _replay_through(TotalsFeed, spark, data_dir)
+    return _replay_through(TotalsFeed, spark, data_dir).drop("run_no")
 
 
 def totals_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +63,7 @@ def stream_worst_faqs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_through(WorstArticles, spark, data_dir)
 
 
-def _replay_through(kind: type[OutcomeStream], spark: SparkSession, data_dir: str) -> DataFrame:
+def _replay_through(kind: type[TableStream], spark: SparkSession, data_dir: str) -> DataFrame:
     home = new_workspace(spark, "feed")
     stream = kind(home / "output", home / "checkpoint")
     replay_loads(read_outcomes(spark, data_dir), schemas.OUTCOME, stream.run_once)

@@ -9,6 +9,7 @@ from helpgauge.sources.dataset import read_actions, read_events
 from helpgauge.sources.folders import new_workspace
 from helpgauge.sources.replay import replay_loads
 from helpgauge.streaming.action_stream import ActionStream
+from helpgauge.streaming.classifiers import TimerClassifier
 
 
 def watermark_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +62,12 @@ def classifier_state_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reads the timer classifier holds after each run, and what releases them.
 
     `held_reads` is the running sum of `newly_held`, less the reads released by their timer or by
-    the user's next action.
+    the user's next action. The figures are measured on the state that the classifier stores.
     """
-    return tuning.state_by_run(read_events(spark, data_dir))
+    home = new_workspace(spark, "classifier")
+    classifier = TimerClassifier(home / "outcomes", home / "checkpoint")
+    replay_loads(read_events(spark, data_dir), schemas.EVENT, classifier.run_once)
+    return tuning.state_by_run(classifier)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

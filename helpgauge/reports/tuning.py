@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import sum_if
 from helpgauge.functions.times import MINUTE, utc_date
 from helpgauge.operators.actions import is_issue, is_read, to_actions
 from helpgauge.operators.joins import join_lookup
-from helpgauge.operators.totals import deflection_rate
+from helpgauge.operators.sizing import stored_unless_small
+from helpgauge.operators.totals import deflection_rate, is_success
 from helpgauge.operators.verdicts import (
     fails,
     gap_minutes,
@@ -19,6 +21,7 @@ from helpgauge.operators.verdicts import (
 from helpgauge.operators.watermarks import load_peaks, watermark_behind, with_timer_verdict
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import materialize
+from helpgauge.streaming.classifiers import TimerClassifier
 
 THRESHOLD_MINUTES = (1, 2, 5, 10, 30, 60, 1440)
 DELAY_MINUTES = (0, 1, 5, 15, 60, 1440, 10080)
@@ -103,7 +106,7 @@ def losses_by_delay(events: DataFrame, delays: Sequence[int] = DELAY_MINUTES) ->
 def wrongly_timed_out(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reads that `TimerClassifier` gives up on, although an issue followed them in time."""
     return (
-        with_next_action(with_timer_verdict(events, rules), also=["load_no"])
+        with_next_action(stored_unless_small(with_timer_verdict(events, rules)), also=["load_no"])
         .where(F.isnotnull("timeout_load_no") & fails(rules))
         .select(
             "seq",
@@ -124,7 +127,7 @@ def stream_against_batch(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         F.when(read_follows(), "none").when(fails(rules), "failure").otherwise("success")
     )
     return (
-        with_next_action(with_timer_verdict(events, rules))
+        with_next_action(stored_unless_small(with_timer_verdict(events, rules)))
         .where(is_read())
         .groupBy(
             utc_date("event_time").alias("read_date"),
@@ -135,26 +138,32 @@ def stream_against_batch(events: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
-def state_by_run(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per run, the reads that `TimerClassifier` starts and stops holding, and those it holds."""
-    load_no, timeout_load_no = F.col("load_no"), F.col("timeout_load_no")
-    changes = {
-        "newly_held": load_no,
-        "released_by_timer": timeout_load_no,
-        "released_by_action": F.when(timeout_load_no.isNull(), F.col("resumed_load_no")),
-    }
-    counts = (
-        with_timer_verdict(events, rules)
-        .where(is_read() & ~F.col("late") & ~F.col("resumed_load_no").eqNullSafe(load_no))
-        .select(F.posexplode(F.array(*changes.values())).alias("kind", "load_no"))
+def state_by_run(classifier: TimerClassifier) -> DataFrame:
+    """Per run, the reads that a classifier started and stopped holding, from its checkpoint."""
+    runs = classifier.progress().select("run_no", "load_no")
+    held = (
+        classifier.held_by_run()
+        .groupBy("run_no", F.col("load_no").alias("held_since"))
+        .count()
+        .join(runs, "run_no")
+        .groupBy("run_no")
+        .agg(
+            sum_if(F.col("held_since") == F.col("load_no"), "count").alias("newly_held"),
+            F.sum("count").alias("held_reads"),
+        )
+    )
+    timeouts = (
+        classifier.table.read()
+        .where(is_success() & (F.col("current_event_time") == F.col("event_time")))
         .groupBy("load_no")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(changes)))
+        .agg(F.count("*").alias("released_by_timer"))
     )
-    growth = F.col("newly_held") - F.col("released_by_timer") - F.col("released_by_action")
+    before = F.lag("held_reads", default=0).over(Window.orderBy("run_no"))
+    released = before + F.col("newly_held") - F.col("held_reads")
     return (
-        events.select("load_no")
-        .distinct()
-        .join(counts, "load_no", "left")
+        runs.join(held, "run_no", "left")
+        .join(timeouts, "load_no", "left")
         .fillna(0)
-        .withColumn("held_reads", F.sum(growth).over(Window.orderBy("load_no")))
+        .withColumn("released_by_action", released - F.col("released_by_timer"))
+        .select("load_no", "newly_held", "released_by_timer", "released_by_action", "held_reads")
     )

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from helpgauge.functions.columns import sum_if
 from helpgauge.functions.running import FirstAfter, SumSoFar
 from helpgauge.functions.times import MINUTE, elapsed, sooner_than
-from helpgauge.operators.actions import READ, is_issue
+from helpgauge.operators.actions import READ, is_issue, is_read
 from helpgauge.operators.timelines import Timelines
 from helpgauge.operators.totals import is_failure
-from helpgauge.operators.verdicts import classify
+from helpgauge.operators.verdicts import fails, read_follows, with_next_action
 from helpgauge.rules import DEFAULT_RULES, Rules
+from helpgauge.sources.folders import materialize
 
 # No single person makes this share of all actions, and at most 200 accounts can.
 HEAVY_SHARE = 0.005
@@ -126,18 +128,32 @@ def rates_without_heavy_users(
 ) -> DataFrame:
     """Each article's deflection rate with and without the heavy users, and the `bias` between.
 
-    On a shared account, one person's issue fails another person's read.
+    On a shared account, one person's issue fails another person's read. The pass that judges the
+    reads also counts each user's actions.
     """
-    heavy = [row["uid"] for row in heavy_users(actions, least_share).collect()]
-    is_heavy, succeeded = F.col("uid").isin(heavy), F.col("s_def_count")
+    judged = is_read() & ~read_follows()
+    tallies = materialize(
+        with_next_action(actions)
+        .groupBy("uid", F.when(judged, F.col("eid")).alias("eid"))
+        .agg(
+            F.count("*").alias("actions"),
+            F.count_if(judged).alias("judged"),
+            F.count_if(judged & ~fails(rules)).alias("successes"),
+        )
+    )
+    [total] = tallies.agg(F.sum("actions")).first()
+    shares = tallies.groupBy("uid").agg((F.sum("actions") / F.lit(total)).alias("share"))
+    heavy = [row["uid"] for row in shares.where(F.col("share") >= least_share).collect()]
+    personal = ~F.col("uid").isin(heavy)
+    personal_rate = F.try_divide(sum_if(personal, "successes"), sum_if(personal, "judged"))
     return (
-        classify(actions, rules)
+        tallies.where(F.col("judged") > 0)
         .groupBy("eid")
         .agg(
-            F.count("*").alias("verdicts"),
-            F.count_if(is_heavy).alias("shared_verdicts"),
-            F.avg(succeeded).alias("deflection_rate"),
-            F.avg(F.when(~is_heavy, succeeded)).alias("personal_rate"),
+            F.sum("judged").alias("verdicts"),
+            sum_if(~personal, "judged").alias("shared_verdicts"),
+            (F.sum("successes") / F.sum("judged")).alias("deflection_rate"),
+            personal_rate.alias("personal_rate"),
         )
         .withColumn("bias", F.col("deflection_rate") - F.col("personal_rate"))
     )

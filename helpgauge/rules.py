@@ -13,7 +13,7 @@ class Rules:
         watermark_delay: How far behind the latest action a stream still accepts actions.
         window: Length of the windows in which verdicts are totalled.
         timer: How far the watermark must move before the timer classifier gives up waiting.
-        max_clock_lead: If set, an action further than this ahead of the wall clock does not move
+        max_clock_lead: If set, an action dated further than this after its receipt does not move
             a stream's watermark. Otherwise one wrong clock makes all later actions late.
     """
 

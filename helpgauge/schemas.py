@@ -7,6 +7,9 @@ RAW_EVENT = "ts STRING, uid STRING, eid STRING, type STRING"
 # `seq` is the unique arrival position, which breaks ties in time; `load_no` is the append.
 EVENT = f"seq BIGINT, load_no INT, {RAW_EVENT}"
 
+# An event with the time at which the store received it, by the store's own clock.
+RECEIVED_EVENT = f"seq BIGINT, load_no INT, received_at TIMESTAMP, {RAW_EVENT}"
+
 # An event that is a read or an issue, by a known user, at a valid time.
 ACTION = "seq BIGINT, load_no INT, event_time TIMESTAMP, uid STRING, eid STRING, type STRING"
 

@@ -11,6 +11,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "faq_events", schemas.EVENT)
 
 
+def read_received_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unparsed event log that also tells when each row was received."""
+    return _read(spark, data_dir, "faq_received_events", schemas.RECEIVED_EVENT)
+
+
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads and issues of the event log that have a user and a valid time."""
     return to_actions(read_events(spark, data_dir))

@@ -22,7 +22,11 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from bisect import bisect_left
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +34,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from helpgauge import schemas
 from helpgauge.functions.columns import ColumnOrName, as_column
-from helpgauge.functions.times import instant
+from helpgauge.functions.times import instant, micros
 from helpgauge.operators.actions import is_read_or_issue, with_action_time
-from helpgauge.operators.watermarks import peak_time, watermark_behind
+from helpgauge.operators.sizing import is_small
+from helpgauge.operators.watermarks import is_ahead, peak_time, with_receipt_time
 from helpgauge.rules import DEFAULT_RULES, Rules
-from helpgauge.sources.folders import Folder
+from helpgauge.sources.folders import Folder, cached
 from helpgauge.sources.tables import AppendTable, no_rows
 from helpgauge.streaming.triggers import run_available
 
 logger = logging.getLogger(__name__)
 
+# An action as streams pass it on: `ahead` tells that the clock guard distrusts its time.
+ARRIVED_ACTION = f"{schemas.ACTION}, ahead BOOLEAN"
+
 _PROGRESS_FILE = "progress.json"
 _PROGRESS = (
     "run_no INT, load_no INT, input_rows BIGINT, rejected BIGINT, actions BIGINT, "
@@ -64,6 +72,9 @@ class Run:
         next_watermark: The watermark afterwards. No action at or before it will be accepted.
         final: Whether the run decides everything that is held, whatever the watermark.
         backlog_end: The last load that was processed as a batch before the stream began.
+        peak: The latest time so far of an action that may move the watermark.
+        last_receipt: The latest time so far at which an event of any type was received.
+        idle_at: For a run that a silence caused, the moment by which it moved the watermark.
     """
 
     run_no: int = 0
@@ -78,6 +89,9 @@ class Run:
     next_watermark: int = 0
     final: bool = False
     backlog_end: int | None = None
+    peak: int = 0
+    last_receipt: int | None = None
+    idle_at: int | None = None
 
     def following(self) -> Run:
         """The record with which the next run starts."""
@@ -88,6 +102,8 @@ class Run:
             watermark=self.next_watermark,
             next_watermark=self.next_watermark,
             backlog_end=self.backlog_end,
+            peak=self.peak,
+            last_receipt=self.last_receipt,
         )
 
     def is_late(self) -> Column:
@@ -111,15 +127,16 @@ class ActionStream:
 
     def run_once(self, events: AppendTable) -> None:
         """Process the events appended since the last run, then stop."""
-        run_available(self.writer(events))
+        run_available(self.spark, self.writer(events))
 
     def writer(self, events: AppendTable) -> DataStreamWriter:
         """The stream, ready to be started with any trigger."""
-        stream = events.read_stream().select(*schemas.column_names(schemas.EVENT))
+        columns = schemas.column_names(schemas.RECEIVED_EVENT)
+        stream = with_receipt_time(events.read_stream()).select(*columns)
         if (backlog_end := self.last_run().backlog_end) is not None:
             stream = stream.where(F.col("load_no") > backlog_end)
         writer = stream.writeStream.option("checkpointLocation", self._position.path)
-        return writer.foreachBatch(self._on_batch)
+        return writer.foreachBatch(partial(self._on_batch, events))
 
     def last_run(self) -> Run:
         """The record of the last run. If one is under way in another thread, this waits for it."""
@@ -138,31 +155,41 @@ class ActionStream:
         times = ("watermark", "max_action_time")
         return records.withColumns({name: F.timestamp_micros(name) for name in times})
 
-    def _on_batch(self, events: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, table: AppendTable, events: DataFrame, batch_id: int) -> None:
         with self._one_run_at_a_time:
             last = self._resume()
-            if batch_id > last.batch_id:
-                self._process(*self._admit(events, replace(last.following(), batch_id=batch_id)))
-
-    def _admit(self, events: DataFrame, run: Run) -> tuple[DataFrame, Run]:
-        """The actions that are in time, and the run with its counts and the next watermark."""
-        timed, is_late = with_action_time(events).drop("ts"), run.is_late()
-        trailing = watermark_behind(peak_time(self.rules), self.rules.watermark_delay)
+            if batch_id <= last.batch_id:
+                return
+            timed = self._parse(events)
+            with nullcontext() if is_small(timed) else cached(timed):
+                run = self._measure(timed, replace(last.following(), batch_id=batch_id))
+                if not run.input_rows:
+                    run = replace(run, load_no=_last_empty_load(table, after=run.load_no))
+                self._process(timed.drop("received_at"), run)
+
+    def _parse(self, events: DataFrame) -> DataFrame:
+        return with_action_time(events).drop("ts").withColumn("ahead", is_ahead(self.rules))
+
+    def _measure(self, timed: DataFrame, run: Run) -> Run:
+        """The run with its counts and the next watermark."""
+        last_receipt = F.unix_micros(F.max("received_at"))
         [measured] = timed.agg(
             F.coalesce(F.max("load_no"), F.lit(run.load_no)).alias("load_no"),
             F.count("*").alias("input_rows"),
             F.count_if(is_read_or_issue() & F.isnull("event_time")).alias("rejected"),
             F.count("event_time").alias("actions"),
-            F.count_if(is_late).alias("late_actions"),
+            F.count_if(run.is_late()).alias("late_actions"),
             F.unix_micros(F.max("event_time")).alias("max_action_time"),
-            F.greatest(F.lit(run.watermark), F.unix_micros(trailing)).alias("next_watermark"),
+            F.greatest(F.lit(run.peak), F.unix_micros(peak_time(self.rules))).alias("peak"),
+            F.greatest(F.lit(run.last_receipt), last_receipt).alias("last_receipt"),
         ).collect()
-        return timed.where(~is_late), replace(run, **measured.asDict())
+        trailing = measured["peak"] - micros(self.rules.watermark_delay)
+        return replace(run, **measured.asDict(), next_watermark=max(run.watermark, trailing))
 
     def _resume(self) -> Run:
         return self.last_run()
 
-    def _process(self, actions: DataFrame, run: Run) -> None:
+    def _process(self, timed: DataFrame, run: Run) -> None:
         with self._runs.draft() as draft:
             self._commit(draft, run)
 
@@ -184,14 +211,24 @@ class ActionStream:
 
 
 class HoldingStream(ActionStream, ABC):
-    """An action stream that appends what is decided to `table` and holds the rest."""
+    """An action stream that appends what is decided to `table` and holds the rest.
+
+    Given a folder for them, the actions that come too late are appended to the table `late`.
+    """
 
     held_schema: str
     output_schema: str
 
-    def __init__(self, output: Folder, checkpoint: Folder, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        output: Folder,
+        checkpoint: Folder,
+        rules: Rules = DEFAULT_RULES,
+        late: Folder | None = None,
+    ) -> None:
         super().__init__(checkpoint, rules)
         self.table = AppendTable(output, self.output_schema)
+        self.late = late and AppendTable(late, schemas.ACTION)
 
     @abstractmethod
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
@@ -201,13 +238,49 @@ class HoldingStream(ActionStream, ABC):
         """The rows that are undecided after the last run."""
         return self._held_after(self._count_runs())
 
+    def held_by_run(self) -> DataFrame:
+        """The rows held after each run, with its `run_no`, as far as they have not been cleared."""
+        folders = map(self._held_folder, range(1, self._count_runs() + 1))
+        paths = [folder.path for folder in folders if folder.exists()]
+        schema = f"{self.held_schema}, run INT"
+        reader = self.spark.read.schema(schema).option("basePath", self._runs.path)
+        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+        return rows.drop("held").withColumnRenamed("run", "run_no")
+
+    def fall_silent(self, idle_at: int | None = None) -> None:
+        """Let time pass without input: move the watermark as an action at `idle_at` would.
+
+        This decides what that watermark decides and keeps the rest. Actions that are older count as
+        late when they come after all, so no verdict is ever contradicted.
+
+        Args:
+            idle_at: Microseconds since the epoch. By default, the moment at which the watermark
+                reaches the deadline of the latest action.
+        """
+        delay = micros(self.rules.watermark_delay)
+        with self._one_run_at_a_time:
+            last = self._resume()
+            if idle_at is None:
+                idle_at = self._last_deadline(last) + delay
+            if idle_at - delay > last.next_watermark:
+                self._run_without_input(replace(last.following(), idle_at=idle_at), idle_at - delay)
+
+    def notice_silence(self, until: int, patience: timedelta) -> None:
+        """Fall silent if `patience` ran out between the last receipt and the time `until`."""
+        last_receipt = self.last_run().last_receipt
+        if last_receipt is not None and (idle_at := last_receipt + micros(patience)) < until:
+            self.fall_silent(idle_at)
+
     def settle(self) -> None:
-        """Decide everything that is held, because no further input is expected."""
+        """Decide everything that is held, because no further input is expected.
+
+        If some comes after all, the actions that could have changed those decisions are late.
+        """
         with self._one_run_at_a_time:
             last = self._resume()
             if self._held_folder(last.run_no).exists():
-                nothing_new = no_rows(self.spark, schemas.ACTION)
-                self._process(nothing_new, replace(last.following(), final=True))
+                watermark = max(last.next_watermark, self._last_deadline(last))
+                self._run_without_input(replace(last.following(), final=True), watermark)
 
     def superseded(self) -> list[str]:
         """The held rows of earlier runs, for a retention policy to clear."""
@@ -219,19 +292,30 @@ class HoldingStream(ActionStream, ABC):
         self._publish(last)
         return last
 
-    def _process(self, actions: DataFrame, run: Run) -> None:
-        self._store(self.advance(self._held_after(run.run_no - 1), actions, run), run)
+    def _last_deadline(self, run: Run) -> int:
+        return run.peak + micros(self.rules.deadline)
+
+    def _run_without_input(self, run: Run, watermark: int) -> None:
+        run = replace(run, watermark=watermark, next_watermark=watermark)
+        self._process(no_rows(self.spark, ARRIVED_ACTION), run)
 
-    def _store(self, rows: DataFrame, run: Run) -> None:
+    def _process(self, timed: DataFrame, run: Run) -> None:
+        rows = self.advance(self._held_after(run.run_no - 1), timed.where(~run.is_late()), run)
+        self._store(rows, run, timed)
+
+    def _store(self, rows: DataFrame, run: Run, timed: DataFrame | None = None) -> None:
         with self._runs.draft() as draft:
             rows.write.partitionBy("held").parquet(draft.path)
+            if self.late and run.late_actions:
+                late = timed.where(run.is_late()).select(*self.late.columns)
+                late.write.parquet((draft / "late").path)
             self._commit(draft, run)
         self._publish(run)
 
     def _publish(self, run: Run) -> None:
-        decided = self._run_folder(run.run_no) / "held=false"
-        if decided.exists():
-            self.table.adopt(decided, run.run_no)
+        for table, name in ((self.table, "held=false"), (self.late, "late")):
+            if table and (written := self._run_folder(run.run_no) / name).exists():
+                table.adopt(written, run.run_no)
 
     def _held_after(self, run_no: int) -> DataFrame:
         folder = self._held_folder(run_no)
@@ -241,3 +325,9 @@ class HoldingStream(ActionStream, ABC):
 
     def _held_folder(self, run_no: int) -> Folder:
         return self._run_folder(run_no) / "held=true"
+
+
+def _last_empty_load(events: AppendTable, after: int) -> int:
+    """The load that a micro-batch without rows ends with, since no row can tell."""
+    later = (load_no for load_no in events.batches() if load_no > after)
+    return max(takewhile(lambda no: events.read_batch(no).isEmpty(), later), default=after)

@@ -10,11 +10,11 @@ from helpgauge.operators.ranking import top
 from helpgauge.operators.totals import attributable, per_window, verdict_sums, worst_first
 from helpgauge.sources.folders import cached
 from helpgauge.sources.tables import AppendTable, PartitionedTable
-from helpgauge.streaming.feeds import OutcomeStream
+from helpgauge.streaming.table_stream import TableStream
 
 
 @dataclass
-class FailureAlerts(OutcomeStream):
+class FailureAlerts(TableStream):
     """Raises one alert for each sliding window in which an article comes to fail more than help.
 
     Windows last `length` and start every `rules.window`. An alert keeps the sums that raised it.
@@ -41,7 +41,7 @@ class FailureAlerts(OutcomeStream):
 
 
 @dataclass
-class WorstArticles(OutcomeStream):
+class WorstArticles(TableStream):
     """Publishes after every run the articles with the most failures so far, and how they moved."""
 
     listed: int = 10

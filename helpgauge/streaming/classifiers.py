@@ -19,7 +19,8 @@ from helpgauge.operators.verdicts import (
     verdict_columns,
     with_next_action,
 )
-from helpgauge.streaming.action_stream import HoldingStream, Run
+from helpgauge.operators.watermarks import with_receipt_time
+from helpgauge.streaming.action_stream import ARRIVED_ACTION, HoldingStream, Run
 
 
 class TimerClassifier(HoldingStream):
@@ -54,7 +55,7 @@ class TimerClassifier(HoldingStream):
         self._store(last_actions.where(is_read() & has_user() & F.isnotnull("event_time")), run)
 
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
-        arrived = actions.withColumns(
+        arrived = actions.drop("ahead").withColumns(
             {"carried": F.lit(False), "timeout_at": self._timer(run), "is_new": F.lit(True)}
         )
         known = held.withColumn("is_new", F.lit(False)).unionByName(arrived)
@@ -79,11 +80,16 @@ class DeadlineClassifier(HoldingStream):
 
     Apart from actions dropped as late, the verdicts do not depend on how the input is batched.
     Only failures cite an issue, since a slower issue may or may not be known at the deadline.
-    `decided_by` is `issue`, `watermark`, `silence` (after `settle`) or `backfill`.
+    `decided_by` is `issue`, `watermark`, `silence` or `backfill`, and `settled_at` is the moment
+    of the silence, if one made the read a success before the input ended. `read_load_no` is the
+    load that brought the read.
     """
 
-    held_schema = schemas.ACTION
-    output_schema = f"seq BIGINT, {schemas.OUTCOME}, decided_by STRING"
+    held_schema = ARRIVED_ACTION
+    output_schema = (
+        f"seq BIGINT, {schemas.OUTCOME}, decided_by STRING, "
+        "settled_at TIMESTAMP, read_load_no INT, ahead BOOLEAN"
+    )
 
     def backfill(self, backlog: DataFrame) -> None:
         """Judge the first loads as a batch, leaving the stream the watermark and the open actions.
@@ -94,9 +100,13 @@ class DeadlineClassifier(HoldingStream):
         last = self._resume()
         if last.run_no:
             return
-        actions, run = self._admit(backlog, last.following())
+        if self.rules.max_clock_lead is None and "received_at" not in backlog.columns:
+            backlog = backlog.withColumn("received_at", instant(None))
+        timed = self._parse(with_receipt_time(backlog))
+        run = self._measure(timed, last.following())
         run = replace(run, backlog_end=run.load_no if run.input_rows else None)
-        self._store(self._judge(actions, run, self._deadline_passed(run), F.lit("backfill")), run)
+        actions, decided = timed.where(~run.is_late()), self._deadline_passed(run)
+        self._store(self._judge(actions, run, decided, F.lit("backfill")), run, timed)
 
     def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
         # An issue stays until the watermark passes it, for a delayed read may still precede it.
@@ -105,7 +115,7 @@ class DeadlineClassifier(HoldingStream):
             .when(follows_soon(self.rules), run.has_passed("next_event_time"))
             .otherwise(self._deadline_passed(run))
         )
-        waited_for = "silence" if run.final else "watermark"
+        waited_for = "silence" if run.final or run.idle_at is not None else "watermark"
         decided_by = F.when(fails(self.rules), "issue").otherwise(waited_for)
         return self._judge(held.unionByName(actions), run, decided, decided_by)
 
@@ -116,7 +126,14 @@ class DeadlineClassifier(HoldingStream):
         return (
             with_next_action(known)
             .where(~decided | (is_read() & is_judged(self.rules, Reread.EXPIRE)))
-            .select(*self._verdict, *_bookkeeping(~decided, run), decided_by.alias("decided_by"))
+            .select(
+                *self._verdict,
+                *_bookkeeping(~decided, run),
+                decided_by.alias("decided_by"),
+                F.when(decided_by == "silence", instant(run.idle_at)).alias("settled_at"),
+                F.col("load_no").alias("read_load_no"),
+                "ahead",
+            )
         )
 
     @cached_property

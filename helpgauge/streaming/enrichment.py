@@ -3,36 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from helpgauge.functions.times import MICROSECOND, micros_between, period_no, shifted
-from helpgauge.operators.actions import is_issue, is_read
+from helpgauge.functions.times import (
+    MICROSECOND,
+    instant,
+    interval,
+    micros_between,
+    period_no,
+    shifted,
+)
+from helpgauge.operators.actions import is_issue, is_read, to_actions
 from helpgauge.operators.recent_reads import issues_with_recent_reads
+from helpgauge.sources.tables import AppendTable
 from helpgauge.streaming.action_stream import HoldingStream, Run
+from helpgauge.streaming.table_stream import TableStream
 
 
-class RepeatFilter(HoldingStream):
-    """Appends each event once, however often it is sent or loaded.
+class RepeatFilter(TableStream):
+    """Appends each action once, however often it is sent or loaded.
 
-    An event is remembered only until the watermark passes it; later copies are dropped as late.
-    Copies are combined before the shuffle, so a flood of one event does not reach one task.
+    An action is remembered only until the watermark passes it; later copies are dropped as late.
+    The state is keyed by the whole action, so a shared account is spread like any other. The
+    watermark is Spark's own, which `Rules.max_clock_lead` does not guard.
     """
 
-    output_schema = "event_time TIMESTAMP, uid STRING, eid STRING, type STRING, load_no INT"
-    held_schema = output_schema
+    output_mode = "append"
+    table_type = AppendTable
+    table_schema = "event_time TIMESTAMP, uid STRING, eid STRING, type STRING, load_no INT"
 
-    def advance(self, held: DataFrame, actions: DataFrame, run: Run) -> DataFrame:
-        copies = held.withColumn("known", F.lit(True)).unionByName(
-            actions.select(*held.columns, F.lit(False).alias("known"))
-        )
-        # A new event near the watermark is both appended and held.
-        wanted = F.when(F.col("held"), ~run.has_passed("event_time")).otherwise(~F.col("known"))
+    def transform(self, events: DataFrame) -> DataFrame:
         return (
-            copies.groupBy("event_time", "uid", "eid", "type")
-            .agg(F.min("load_no").alias("load_no"), F.bool_or("known").alias("known"))
-            .withColumn("held", F.explode(F.lit([False, True])))
-            .where(wanted)
-            .drop("known")
+            to_actions(events)
+            .where(F.col("event_time") > instant(0))
+            .withWatermark("event_time", interval(self.rules.watermark_delay))
+            .dropDuplicates(["event_time", "uid", "eid", "type"])
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch, batch_id)
+
 
 class VisitStream(HoldingStream):
     """Appends each help visit once no acceptable action can extend it. Open visits are held."""

@@ -4,59 +4,21 @@ Their state is Spark's own streaming aggregation, which sums within each task be
 so a popular article or an outage does not overload a partition.
 """
 
-from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpgauge import schemas
-from helpgauge.functions.times import HOUR, WEEK, interval, period_no
+from helpgauge.functions.times import DAY, HOUR, interval, period_no
 from helpgauge.operators.totals import window_totals
-from helpgauge.rules import DEFAULT_RULES, Rules
-from helpgauge.sources.folders import Folder, cached
+from helpgauge.sources.folders import cached
 from helpgauge.sources.tables import AppendTable, PartitionedTable
-from helpgauge.streaming.triggers import run_available
+from helpgauge.streaming.table_stream import TableStream
 
 
-@dataclass
-class OutcomeStream(ABC):
-    """A streaming query from the outcome table to a `table` that is stored in `output`."""
-
-    output: Folder
-    checkpoint: Folder
-    rules: Rules = DEFAULT_RULES
-
-    output_mode: ClassVar[str]
-    table_type: ClassVar[type[AppendTable | PartitionedTable]]
-    table_schema: ClassVar[str]
-
-    @cached_property
-    def table(self) -> AppendTable | PartitionedTable:
-        return self.table_type(self.output, self.table_schema)
-
-    @abstractmethod
-    def transform(self, outcomes: DataFrame) -> DataFrame:
-        """The streaming result."""
-
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep one micro-batch of the result. Storing it again must not count it twice."""
-
-    def run_once(self, outcomes: AppendTable) -> None:
-        """Process the outcomes appended since the last run, then stop."""
-        run_available(
-            self.transform(outcomes.read_stream())
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint.path)
-            .foreachBatch(self.store)
-        )
-
-
-class OutcomeFeed(OutcomeStream):
+class OutcomeFeed(TableStream):
     """Delivers each new outcome once. The table has one part per run, numbered `run_no`."""
 
     output_mode = "append"
@@ -71,7 +33,7 @@ class OutcomeFeed(OutcomeStream):
         self.table.replace_part(batch.withColumn("run_no", F.lit(run_no)), run_no)
 
 
-class TotalsFeed(OutcomeStream):
+class TotalsFeed(TableStream):
     """Delivers the running totals of the groups that each run changes, one part per run.
 
     A verdict carries the time of its read, so it can arrive long after its window has ended.
@@ -80,13 +42,14 @@ class TotalsFeed(OutcomeStream):
 
     output_mode = "update"
     table_type = PartitionedTable
-    table_schema = f"load_no INT, {schemas.WINDOW_TOTAL}"
+    table_schema = f"load_no INT, {schemas.WINDOW_TOTAL}, run_no INT"
 
     def transform(self, outcomes: DataFrame) -> DataFrame:
         return window_totals(outcomes, self.rules.window, F.max("load_no").alias("load_no"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace_part(batch, batch_id + 1)
+        run_no = batch_id + 1
+        self.table.replace_part(batch.withColumn("run_no", F.lit(run_no)), run_no)
 
     def current(self) -> DataFrame:
         """The last delivery for each group, with the number of `updates` that it has had."""
@@ -95,17 +58,17 @@ class TotalsFeed(OutcomeStream):
             self.table.read()
             .groupBy("window_start", "window_end", "eid")
             .agg(
-                *(F.max_by(name, "load_no").alias(name) for name in sums),
+                *(F.max_by(name, "run_no").alias(name) for name in sums),
                 F.count("*").alias("updates"),
             )
         )
 
 
 @dataclass
-class TotalsTable(OutcomeStream):
+class TotalsTable(TableStream):
     """Keeps one current row per window and article, rewriting only the periods that change."""
 
-    part_length: timedelta = WEEK
+    part_length: timedelta = DAY
 
     output_mode = "update"
     table_type = PartitionedTable
@@ -125,7 +88,7 @@ class TotalsTable(OutcomeStream):
 
 
 @dataclass
-class ClosedWindowTotals(OutcomeStream):
+class ClosedWindowTotals(TableStream):
     """Appends each window's totals once, when it closes, and then forgets the window.
 
     State stays bounded, at the price of dropping verdicts that come after `lateness`. Windows

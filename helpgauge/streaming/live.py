@@ -1,7 +1,8 @@
 """Keep a stream running, and fall back on the wall clock when its source goes quiet.
 
 The watermark moves only when actions arrive. After the last action of the night, or when the
-collectors are down, the reads that are held would wait for their verdicts indefinitely.
+collectors are down, the reads that are held would wait for their verdicts indefinitely. So a
+silence moves the watermark past their deadlines, and older actions that still come count as late.
 """
 
 import time
@@ -19,7 +20,7 @@ class LiveRun:
     Args:
         stream: The stream. It uses the same checkpoint as when it is run once.
         events: The event table.
-        patience: How long the source must be quiet before everything held is decided. The
+        patience: How long the source must be quiet before the open reads are decided. The
             default is the deadline plus the watermark delay: had the source been alive, the
             watermark would by then have passed every deadline.
         poll: How often to look for new events.
@@ -61,7 +62,7 @@ class LiveRun:
         self.catch_up()
         if not self._is_out_of_patience():
             return False
-        self._stream.settle()
+        self._stream.fall_silent()
         return True
 
     def _is_out_of_patience(self) -> bool:

@@ -1,12 +1,19 @@
 """Start streaming queries."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from helpgauge.session import with_settings
 
-def run_available(writer: DataStreamWriter) -> None:
+# A run ends with a batch without data, in which a moved watermark closes windows and frees state.
+_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
+
+def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that is new since the writer's checkpoint, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with with_settings(spark, _SETTINGS):
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

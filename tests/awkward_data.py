@@ -39,12 +39,18 @@ JITTER_SECONDS = [0, 0, 0, 0, 1, -1]
 LOADS = [(2, 500, 3600), (3, 100, 3610), (5, 100, 3621), (8, 200, 4200), (12, 400, 7800)]
 LOAD_WITHOUT_ACTIONS = 9
 
+# Each load's number and its first and last second of receipt. The pauses last 15 minutes, a second
+# more, and a night; the last load was received before the one ahead of it.
+RECEIPTS = [(1, 0, 600), (2, 1500, 1800), (5, 2701, 4200), (9, 95000, 95100), (11, 4000, 4500)]
+CLOCK_LEADS = [0, 0, 0, 0, -1, -60, -300, -301, -360, -1200, 60, 61, 240, 241, 10**4, 10**8]
+
 TIME = pa.timestamp("us", tz="UTC")
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     builders = {
         "faq_events": _events,
+        "faq_received_events": _received_events,
         "faq_file_lines": _file_lines,
         "faq_outcomes": _outcomes,
         "faq_user_state": _user_state,
@@ -89,6 +95,20 @@ def _events(random: Random) -> pa.Table:
     return _table(random, numbered, seq="int64", load_no="int32", **text)
 
 
+def _received_events(random: Random) -> pa.Table:
+    rows = []
+    for load_no, first, last in RECEIPTS:
+        for receipt in [first, last, *(random.randint(first, last) // 60 * 60 for _ in range(90))]:
+            receipt = max(receipt, first)
+            ts = _clock(receipt + random.choice(CLOCK_LEADS))
+            kind = "p" if load_no == LOAD_WITHOUT_ACTIONS else random.choice(TYPES)
+            event = random.choice([ts] * 99 + BAD_TIMES), *map(random.choice, (USERS, ARTICLES))
+            rows.append((load_no, START + timedelta(seconds=receipt), *event, kind))
+    numbered = [(3 * seq, *row) for seq, row in enumerate(rows + rows[::20])]
+    text = dict.fromkeys(["ts", "uid", "eid", "type"], "string")
+    return _table(random, numbered, seq="int64", load_no="int32", received_at=TIME, **text)
+
+
 def _csv_line(random: Random, event: tuple) -> str:
     fields = [(field or "").replace("\n", " ") for field in event]
     sound = ",".join(fields)
@@ -104,7 +124,8 @@ def _file_lines(random: Random) -> pa.Table:
     deliveries = {
         1: ["b.csv", "B.csv", "_é 1+1%.csv", "header-only.csv"],
         4: ["b.csv", "dir/007", "header-only.csv"],
-        10: ["b.csv.gz", "B.csv"],
+        6: ["header-only.csv"],
+        10: ["b.csv.gz", "B.csv", "", "漢" * 200],
     }
     rows = []
     for load_no, names in deliveries.items():
@@ -112,6 +133,8 @@ def _file_lines(random: Random) -> pa.Table:
             events = [] if name == "header-only.csv" else _raw_events(random, 90, 100 * load_no)
             lines = ["ts,uid,eid,type", *(_csv_line(random, event) for event in events)]
             rows += [(name, load_no, number, line) for number, line in enumerate(lines, start=1)]
+    wide = f'{_clock(100)},u1,"a,b",f' + "," * 30_000
+    rows += [("wide.csv", 1, 1, "ts,uid,eid,type"), ("wide.csv", 1, 2, wide)]
     return _table(random, rows, file_name="string", load_no="int32", line_no="int64", line="string")
 
 
@@ -153,7 +176,8 @@ def _user_state(random: Random) -> pa.Table:
 
 
 def _site_events(random: Random) -> pa.Table:
-    properties = [json.dumps({"k": k}) for k in (3, 120, 0, -4, 1.5, "7")] + ["{}", "?", None]
+    properties = [json.dumps({"k": k}) for k in (3, 120, 0, -4, 1.5, "7", 10**25 + 9)]
+    properties += ["{}", "?", None]
     rows = []
     for _ in range(400):
         minutes = random.choice([0, 5, 6, 1440, 1441, 1446, 3000])

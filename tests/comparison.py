@@ -8,7 +8,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("faq_events", "faq_file_lines", "faq_outcomes", "faq_user_state", "events")
+TABLES = (
+    "faq_events",
+    "faq_received_events",
+    "faq_file_lines",
+    "faq_outcomes",
+    "faq_user_state",
+    "events",
+)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

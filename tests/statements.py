@@ -15,6 +15,8 @@ from helpgauge.plans import (
     journeys_sql,
     loading,
     loading_sql,
+    retention,
+    retention_sql,
     trends,
     trends_sql,
     tuning,
@@ -40,6 +42,9 @@ STATEMENTS = {
     classifying.pending_reads: classifying_sql.PENDING_READS,
     classifying.resume_from_saved_state: classifying_sql.OUTCOMES_WITH_CARRIED_READS,
     classifying.classify_stream_deadline: classifying_sql.DEADLINE_OUTCOMES,
+    classifying.classify_stream_clock_guard: classifying_sql.GUARDED_OUTCOMES,
+    classifying.resume_after_silence: classifying_sql.RESULTS_THROUGH_SILENCES,
+    classifying.idle_source_timeouts: classifying_sql.RESULTS_THROUGH_ONE_PAUSE,
     classifying.backfill_stream_handover: classifying_sql.OUTCOMES_BY_PHASE,
     classifying.deflection_job: classifying_sql.TIMER_TOTALS,
     classifying.deflection_job_deadline: classifying_sql.DEADLINE_TOTALS,
@@ -53,6 +58,8 @@ STATEMENTS = {
     enriching.stream_drop_repeats: enriching_sql.DISTINCT_ACTIONS,
     enriching.stream_help_visits: enriching_sql.STREAMED_VISITS,
     enriching.stream_ticket_context: enriching_sql.ISSUES_WITH_CONTEXT,
+    retention.erase_inactive_users: retention_sql.ERASURE_REPORT,
+    retention.event_table_archive: retention_sql.ARCHIVED_EVENTS,
     tuning.watermark_by_run: tuning_sql.RUN_PROGRESS,
     tuning.late_events: tuning_sql.LATE_ACTIONS,
     tuning.watermark_delay_sweep: tuning_sql.LOSSES_BY_DELAY,

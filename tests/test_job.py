@@ -5,14 +5,13 @@ from pyspark.errors import StreamingQueryException
 
 from helpgauge import schemas
 from helpgauge.functions.times import HOUR, SECOND
-from helpgauge.plans import classifying, classifying_sql
 from helpgauge.sources.event_files import HEADER, event_table, load_event_files
 from helpgauge.sources.tables import AppendTable
 from helpgauge.streaming.classifiers import DeadlineClassifier, TimerClassifier
 from helpgauge.streaming.feeds import TotalsFeed
 from helpgauge.streaming.job import DeflectionJob
 from helpgauge.streaming.live import LiveRun
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import rows_of
 from tests.scenarios import at, events, frame, parse, stop_after, verdicts_by_user
 
 MORNING = """
@@ -53,7 +52,7 @@ def test_three_deliveries_with_a_restart_after_each(home, tmp_path):
         (at("10:08"), "f3", 1, 0, at("10:14"), "i1", "u5", 2),
     ]
     assert rows_of(job.feed.table.read()) == rows_of(job.classifier.table.read().drop("carried"))
-    assert rows_of(job.totals.table.read()) == [
+    assert rows_of(job.totals.table.read().drop("run_no")) == [
         (1, at("10:00"), at("10:05"), "f3", 2, 1),
         (1, at("10:05"), at("10:10"), "f2", 0, 1),
         (2, at("10:05"), at("10:10"), "f1", 1, 0),
@@ -136,8 +135,41 @@ def test_a_live_run_settles_only_when_its_patience_is_used_up(spark, home):
     assert decisions == [("f1", "silence"), ("f2", "issue")]
 
 
-def test_a_live_replay_gives_the_verdicts_of_separate_runs(spark, awkward_dir):
-    outcomes = classifying.idle_source_timeouts(spark, awkward_dir)
-    assert not outcomes.where("decided_by = 'silence'").isEmpty()
-    verdicts = outcomes.drop("load_no", "decided_by")
-    assert_matches_sql(verdicts, classifying_sql.DEADLINE_OUTCOMES, awkward_dir)
+@pytest.mark.parametrize("giving_up", ["fall_silent", "settle"])
+def test_a_read_before_a_forgotten_issue_is_counted_as_late(spark, home, monkeypatch, giving_up):
+    recorded = events(spark, "i1@10:01 / f1@10:00 f2@10:07:01")
+    table = AppendTable(home / "events", schemas.EVENT)
+    classifier = DeadlineClassifier(home / "outcomes", home / "checkpoint", late=home / "late")
+    table.append(recorded.where("load_no = 0"), 0)
+    classifier.run_once(table)
+    for _ in range(2):
+        getattr(classifier, giving_up)()
+
+    table.append(recorded.where("load_no = 1"), 1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after(patch, classifier, "_commit")
+        classifier.run_once(table)
+    classifier.run_once(table)
+    assert rows_of(classifier.late.read(), "eid") == [("f1",)]
+    assert rows_of(classifier.held(), "eid") == [("f2",)]
+
+
+def test_the_current_totals_include_what_the_finish_decides(spark, home):
+    table = AppendTable(home / "events", schemas.EVENT)
+    readers = {f"u{number}": f"f{number % 20}@10:04" for number in range(40)}
+    early = " ".join(f"e{number}:f{number}@10:00" for number in range(20))
+    table.append(events(spark, f"{early} i1@10:12", **readers), 0)
+    job = DeflectionJob(home / "job", totals=TotalsFeed)
+    job.run_once(table)
+    job.finish()
+    assert rows_of(job.totals.current(), "successful_deflections", "updates") == [(3, 2)] * 20
+
+
+def test_a_load_without_rows_is_a_run_of_its_own(spark, home):
+    table = AppendTable(home / "events", schemas.EVENT)
+    classifier = TimerClassifier(home / "outcomes", home / "checkpoint")
+    recorded = events(spark, "a:f1@09:00 b:f1@09:01 b:i1@09:02")
+    for load_no in (0, 7):
+        table.append(recorded.where(f"load_no = {load_no}"), load_no)
+        classifier.run_once(table)
+    assert rows_of(classifier.table.read(), "uid", "load_no") == [("a", 7), ("b", 0)]

@@ -39,18 +39,26 @@ def test_deadline_verdicts_do_not_depend_on_the_batching(spark, home, awkward_di
     assert rows_of(classifier.table.read(), *columns) == rows_of(in_batch, *columns)
 
 
+@pytest.fixture
+def without_idle_batches(configure):
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+
+
+@pytest.mark.usefixtures("without_idle_batches")
 def test_repeats_are_remembered_only_until_the_watermark_passes(spark, home):
-    recorded = events(spark, "f1@10:00 f1@10:00 f2@10:10 / f1@10:00 f2@10:10")
+    recorded = events(spark, "f1@10:00 f1@10:00 f2@10:10 / f1@10:00 f2@10:10 f3@10:05")
     stream = streamed(RepeatFilter, home, recorded)
+    state = spark.read.format("statestore").load(stream.checkpoint.path)
     assert rows_of(stream.table.read(), "eid", "load_no") == [("f1", 0), ("f2", 0)]
-    assert rows_of(stream.held(), "eid") == [("f2",)]
-    assert stream.superseded() == [f"{home.path}/checkpoint/runs/run=1/held=true"]
+    assert rows_of(state, "key.eid") == [("f2",)]
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "false"
 
 
 def test_a_delayed_action_joins_two_visits_and_closed_ones_are_released(spark, home):
     stream = streamed(VisitStream, home, events(spark, "f1@10:00 f2@10:08 / i1@10:04 f3@10:19"))
     assert rows_of(stream.table.read()) == [("me", at("10:00"), at("10:08"), 2, 1)]
     assert rows_of(stream.held()) == [("me", at("10:19"), at("10:19"), 1, 0)]
+    assert stream.superseded() == [f"{home.path}/checkpoint/runs/run=1/held=true"]
 
 
 def test_an_issue_waits_for_delayed_reads_and_old_reads_are_forgotten(spark, home):
@@ -84,6 +92,7 @@ def test_a_batch_that_is_stored_twice_counts_once(spark, home, monkeypatch, kind
     assert restarted.table.read().count() == rows
 
 
+@pytest.mark.usefixtures("without_idle_batches")
 def test_closed_windows_leave_the_state(spark, home):
     stream = ClosedWindowTotals(home / "output", home / "checkpoint")
     stream.run_once(failures_at(spark, home, "10:00", "10:55", "11:00", "12:00"))
