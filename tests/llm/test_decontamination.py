@@ -2,8 +2,9 @@
 
 import pytest
 
-from helpgauge.llm import queries
+from helpgauge.llm import queries, queries_sql
 from helpgauge.llm.decontamination import decontaminate
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_texts, prose, same_rows, stored
 
@@ -51,4 +52,6 @@ def test_the_query_on_sample_data(spark, sample_dir):
         digest = brute_force.sha256(",".join(sorted(map(str, items))))
         expected.append((doc_id, len(words), len(hit), len(items), digest, bool(hit)))
     assert any(row[-1] for row in expected)
-    same_rows(queries.benchmark_overlap(spark, sample_dir), expected)
+    found = queries.benchmark_overlap(spark, sample_dir)
+    same_rows(found, expected)
+    assert_matches_sql(found, queries_sql.BENCHMARK_OVERLAP, sample_dir)

@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from helpgauge.llm import jaccard, queries
+from helpgauge.llm import jaccard, queries, queries_sql
 from helpgauge.llm.jaccard import jaccard_components
 from helpgauge.llm.parity_sketch import Threshold, pigeonhole_keys
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_texts, prose, same_rows, stored
 
@@ -77,4 +78,6 @@ def test_no_documents(spark):
 
 def test_the_query_on_sample_data(spark, sample_dir):
     expected = brute_force.jaccard_groups(stored(sample_dir, "documents", "doc_id", "text"))
-    same_rows(queries.near_duplicate_groups(spark, sample_dir), expected)
+    found = queries.near_duplicate_groups(spark, sample_dir)
+    same_rows(found, expected)
+    assert_matches_sql(found, queries_sql.NEAR_DUPLICATE_GROUPS, sample_dir)

@@ -2,8 +2,9 @@
 
 import pytest
 
-from helpgauge.llm import queries
+from helpgauge.llm import queries, queries_sql
 from helpgauge.llm.substrings import dedup_substrings
+from tests.comparison import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_texts, prose, same_rows, stored
 
@@ -47,4 +48,6 @@ def test_the_query_on_sample_data(spark, sample_dir):
         words = brute_force.words(text)
         kept = " ".join(word for i, word in enumerate(words) if i not in removed)
         expected.append((doc_id, len(words), len(removed), brute_force.sha256(kept)))
-    same_rows(queries.repeated_passages(spark, sample_dir), expected)
+    found = queries.repeated_passages(spark, sample_dir)
+    same_rows(found, expected)
+    assert_matches_sql(found, queries_sql.REPEATED_PASSAGES, sample_dir)
