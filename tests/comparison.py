@@ -8,25 +8,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "faq_events",
-    "faq_received_events",
-    "faq_file_lines",
-    "faq_outcomes",
-    "faq_user_state",
-    "events",
-)
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the data folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

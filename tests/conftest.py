@@ -10,6 +10,9 @@ from helpgauge.session import start_session
 from helpgauge.sources.folders import Folder
 from tests.awkward_data import write_awkward_tables
 
+# Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "2",
             "spark.log.level": "OFF",
         },

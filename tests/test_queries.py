@@ -2,31 +2,27 @@
 
 import pytest
 
-from helpgauge.plans import (
-    articles,
-    classifying,
-    enriching,
-    history,
-    journeys,
-    trends,
-    tuning,
-    users,
-)
+from helpgauge.plans import articles, classifying, feeds, history, journeys, trends, tuning, users
 from tests.comparison import assert_matches_sql
 from tests.statements import STATEMENTS
 
-# One query for each way in which timelines are sliced or joins are salted.
+# These only add feeds or another view to a classifier that is tested on its own.
+SAME_CLASSIFIER = {
+    classifying.classify_event_stream,
+    classifying.classify_stream_clock_guard,
+    classifying.pending_reads,
+    classifying.idle_source_timeouts,
+    classifying.deflection_job,
+    classifying.deflection_job_deadline,
+    classifying.files_to_totals,
+    tuning.classifier_state_by_run,
+}
+
+# Feeds and trends are plain aggregates, with one plan at every size.
 SIZE_DEPENDENT = [
-    history.classify_history,
-    history.site_events_totals,
-    classifying.resume_from_saved_state,
-    enriching.stream_ticket_context,
-    tuning.stream_batch_reconciliation,
-    users.user_timeline,
-    users.user_deflection_profile,
-    articles.returns_after_success,
-    journeys.help_visits,
-    journeys.failure_attribution,
+    query
+    for query in STATEMENTS
+    if query not in SAME_CLASSIFIER and query.__module__ not in (feeds.__name__, trends.__name__)
 ]
 
 
