@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import math
 import os
 from array import array
 from collections.abc import Mapping
@@ -26,10 +25,12 @@ from helpgauge.llm.workers import per_row, per_text
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # A worker remembers the ids of this many pre-tokens, each of at most this many characters.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 2**20
 MEMO_LENGTH = 48
 
 ID_BYTES = 4
+
+_NO_PAIR = 2**62
 _IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct([("token_ids", _IDS), ("decoded", pa.binary())])
 
@@ -74,20 +75,21 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class MinTree:
     """A segment tree that knows the least of its leaves."""
 
-    def __init__(self, leaves: list[float]) -> None:
+    def __init__(self, leaves: list[int]) -> None:
         self._first_leaf = len(leaves)
         self._nodes = nodes = leaves * 2
         for node in range(len(leaves) - 1, 0, -1):
             nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
 
-    def least(self) -> float:
+    def least(self) -> int:
         return self._nodes[1]
 
-    def update(self, leaf: int, value: float) -> None:
+    def update(self, leaf: int, value: int) -> None:
         nodes, node = self._nodes, self._first_leaf + leaf
         while node and nodes[node] != value:
             nodes[node] = value
-            value = min(value, nodes[node ^ 1])
+            if (sibling := nodes[node ^ 1]) < value:
+                value = sibling
             node >>= 1
 
 
@@ -100,18 +102,18 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     size = len(piece)
     following, preceding = list(range(1, size + 1)), list(range(-1, size))
 
-    def pair_key(start: int) -> float:
+    def pair_key(start: int) -> int:
         middle = following[start]
         rank = ranks.get(piece[start : following[middle]]) if middle < size else None
-        return math.inf if rank is None else rank * size + start
+        return _NO_PAIR if rank is None else rank * size + start
 
     tree = MinTree([pair_key(start) for start in range(size)])
-    while (key := tree.least()) != math.inf:
+    while (key := tree.least()) != _NO_PAIR:
         start = key % size
         absorbed = following[start]
         following[start] = following[absorbed]
         preceding[following[start]] = start
-        tree.update(absorbed, math.inf)
+        tree.update(absorbed, _NO_PAIR)
         tree.update(start, pair_key(start))
         if start:
             tree.update(preceding[start], pair_key(preceding[start]))
@@ -124,7 +126,10 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 class PackedIds(dict[str, bytes]):
-    """The ids of any pre-token as 32-bit integers, remembering those of recent short ones."""
+    """The ids of any pre-token as 32-bit integers, remembering those of short ones.
+
+    A full memo forgets its newer half, since frequent pre-tokens are the first to turn up.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         super().__init__()
@@ -135,7 +140,8 @@ class PackedIds(dict[str, bytes]):
         ids = [ranks[piece]] if piece in ranks else merge_bytes(piece, ranks)
         packed = array("i", ids).tobytes()
         if len(self) >= MEMO_ENTRIES:
-            self.clear()
+            for _ in range(MEMO_ENTRIES // 2):
+                self.popitem()
         if len(pre_token) <= MEMO_LENGTH:
             self[pre_token] = packed
         return packed

@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from helpgauge.llm import queries
+from helpgauge.llm import bpe, queries
 from helpgauge.llm.bpe import codec_of, decode, encode, merge_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_texts, same_rows, stored
@@ -16,6 +16,14 @@ def test_the_leftmost_of_the_lowest_pairs_merges_first():
     assert merge_bytes(b"baab", ranks) == [1, 4]
 
 
+def test_the_memo_stays_bounded(monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO_ENTRIES", 4)
+    memo = bpe.PackedIds({b"a": 0})
+    assert all(memo["a" * length] == bytes(4 * length) for length in range(1, 99))
+    assert "a" in memo
+    assert len(memo) <= 4
+
+
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n'aeinrst")))
 def test_any_text_gets_the_ids_of_tiktoken(vocabulary, tiktoken_ids, text):
