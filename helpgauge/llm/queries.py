@@ -15,6 +15,7 @@ from helpgauge.llm.spans import merged, words_of
 from helpgauge.llm.substrings import dedup_substrings
 from helpgauge.llm.tables import read_table
 from helpgauge.llm.token_counts import apply_edits, count_tokens
+from helpgauge.sources.folders import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 24
@@ -82,8 +83,15 @@ def tokens_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
         merged(F.col("personal_spans")), lambda one: one.withField("replacement", F.lit(REDACTION))
     )
     counted = count_tokens(find_personal_data(_documents(spark, data_dir)), vocabulary)
-    before = counted.withColumns({"edits": edits, "n_before": F.col("n_tokens")})
-    return apply_edits(before, vocabulary).select(
+    is_edited = F.size("personal_spans") > 0
+    before = counted.select(
+        "doc_id",
+        "n_tokens",
+        F.col("n_tokens").alias("n_before"),
+        edits.alias("edits"),
+        *(F.when(is_edited, F.col(name)).alias(name) for name in ("text", "token_tree")),
+    )
+    return apply_edits(materialize(before), vocabulary).select(
         "doc_id",
         F.col("n_before").alias("n_tokens"),
         _count(F.col("edits")).alias("n_edits"),
