@@ -4,12 +4,8 @@
 2. Documents with equal sets are linked directly, and only the first of them goes on.
 3. Keys are counted over the corpus. Unique keys match nothing, and the commonest, which come from
    boilerplate, are withheld as far as the pigeonhole principle allows.
-4. The documents that share a key meet in the neighbourhood of the first of them. No pairs are
-   emitted: a task compares the sets of one tile of a neighbourhood and reports merged labels.
-5. A large neighbourhood is first covered by overlapping tiles, which connects a crowd of near
-   copies in linear work. Only members that could still add a link then meet in further tiles:
-   not two of the main component, and not two that each have too many shingles of their own, as
-   pages made from one template do.
+4. The documents that share a key meet in the neighbourhood of the first of them. There their bit
+   sketches are compared, and their sets if those are close.
 """
 
 from functools import partial
@@ -20,21 +16,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpgauge.functions.columns import bucket_of
-from helpgauge.llm.parity_sketch import Threshold, link_labels, pigeonhole_keys, shingle_sets
+from helpgauge.llm.neighbourhoods import SHINGLES_PER_SEAT, connect_similar, labelled
+from helpgauge.llm.parity_sketch import Threshold, pigeonhole_keys, shingle_sets
 from helpgauge.llm.rows import DOCUMENT, versioned, with_findings
 from helpgauge.llm.workers import per_text
-from helpgauge.operators.components import connected_components
 from helpgauge.operators.joins import join_counted
 from helpgauge.sources.folders import Scratch, materialize
 
-# In a tile, a document takes one seat, and another for every so many shingles.
-SHINGLES_PER_SEAT = 1024
-
-# A member's kind is a sum of these. Two members that have one in common need not be compared.
-_IN_MAIN_COMPONENT, _TOO_OWN = 1, 2
-_N_KINDS = 4
-
 _HASHES = pa.list_(pa.int64())
 _BAND = pa.struct([("band", pa.int64()), ("spare", pa.int32()), ("keys", _HASHES)])
 _SKETCHED = pa.struct(
@@ -82,17 +70,9 @@ def jaccard_components(
 
         copies = join_counted(linkable.select("doc_id", "set_id"), classes, ["set_id"])
         equal = copies.where(F.col("doc_id") != F.col("first_id")).select("doc_id", "first_id")
-        n_tiles = _n_blocks(tile_seats).alias("n_tiles")
-        hubs = scratch.store(members.groupBy("hub").agg(n_tiles, _n_rows()))
-        near = scratch.store(_links(_overlapping_tiles(members, hubs), sets, threshold))
-        components = connected_components(near.union(equal))
-        if not (split := hubs.where(F.col("n_tiles") > 1)).isEmpty():
-            crowded = _labelled(join_counted(members, split, ["hub"], "semi"), components)
-            kinds = scratch.store(_with_kinds(scratch.store(crowded), split, sets, threshold))
-            remaining = _remaining_tiles(kinds, split, tile_seats)
-            components = connected_components(_links(remaining, sets, threshold).union(components))
+        components = connect_similar(members, sets, equal, threshold, tile_seats)
         sizes = sketched.select(*DOCUMENT, "n_shingles").distinct()
-        findings = materialize(_labelled(sizes, components))
+        findings = materialize(labelled(sizes, components))
     return with_findings(
         docs,
         findings,
@@ -143,94 +123,3 @@ def _neighbourhoods(offers: DataFrame, scratch: Scratch) -> DataFrame:
     buckets = offers.groupBy("key").agg(F.min("doc_id").alias("hub"), _n_rows())
     met = join_counted(offers, scratch.store(buckets.where(F.col("n_rows") > 1)), ["key"])
     return met.select("hub", "doc_id", "weight").distinct()
-
-
-def _n_blocks(tile_seats: int) -> Column:
-    filled = F.sum("weight") / (tile_seats * SHINGLES_PER_SEAT)
-    return F.ceil(F.least(filled, F.count("*") / 2))
-
-
-def _overlapping_tiles(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Seat each member in two tiles of its neighbourhood, or in the only one."""
-    tiles = F.array(*(bucket_of(["doc_id", F.lit(draw)], F.col("n_tiles")) for draw in (0, 1)))
-    return join_counted(members, hubs, ["hub"]).select(
-        "hub",
-        F.explode(F.array_distinct(tiles)).alias("tile"),
-        "doc_id",
-        F.col("doc_id").alias("label"),
-    )
-
-
-def _with_kinds(
-    members: DataFrame, hubs: DataFrame, sets: DataFrame, threshold: Threshold
-) -> DataFrame:
-    """The labelled members that can link at all, each with its `kind`.
-
-    A shingle that no other member has is a difference in every pair. Of two linked sets, at least
-    one has no more of those than its share of the differences allowed.
-    """
-    size, own, percent = F.col("size"), F.zeroifnull("n_own"), threshold.percent
-    too_own = F.bool_and(own * (100 + percent) > size * (100 - percent))
-    candidates = (
-        _own_shingles(sets.join(members.select("doc_id").distinct(), "doc_id"))
-        .where(100 * (size - own) >= percent * size)
-        .groupBy("doc_id")
-        .agg(too_own.cast("int").alias("too_own"))
-    )
-    components = members.groupBy("hub", "label").agg(F.sum("weight").alias("weight"))
-    mains = components.groupBy("hub").agg(F.max(F.struct("weight", "label")).alias("main"))
-    in_main = (F.col("label") == F.col("main.label")).cast("int")
-    kind = in_main * _IN_MAIN_COMPONENT + F.col("too_own") * _TOO_OWN
-    kept = join_counted(members.join(candidates, "doc_id"), mains, ["hub"], counts=hubs)
-    return kept.select(*members.columns, kind.alias("kind"))
-
-
-def _own_shingles(sets: DataFrame) -> DataFrame:
-    """Each set's `size`, and `n_own`: how many of its shingles no other has, or null for none."""
-    owners = (
-        sets.select(*DOCUMENT, F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(*(F.min(name).alias(name) for name in DOCUMENT), _n_rows())
-    )
-    own = owners.where(F.col("n_rows") == 1).groupBy(*DOCUMENT).agg(F.count("*").alias("n_own"))
-    sizes = sets.select(*DOCUMENT, F.size("shingles").cast("long").alias("size"))
-    return sizes.join(own, list(DOCUMENT), "left")
-
-
-def _remaining_tiles(members: DataFrame, hubs: DataFrame, tile_seats: int) -> DataFrame:
-    """Cut each kind of a neighbourhood into blocks, and make a tile of any two that must meet."""
-    blocks = (
-        members.groupBy("hub", "kind")
-        .agg(_n_blocks(tile_seats).alias("count"))
-        .groupBy("hub")
-        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "count"))).alias("n_blocks"))
-    )
-    kind, other_kind, n_blocks = F.col("kind"), F.col("other_kind"), F.col("n_blocks")
-    block = bucket_of(["doc_id"], n_blocks[kind]) * _N_KINDS + kind
-    other_block = F.col("other_place") * _N_KINDS + other_kind
-    return (
-        join_counted(members, blocks, ["hub"], counts=hubs)
-        .select("*", F.explode("n_blocks").alias("other_kind", "count"))
-        .where(kind.bitwiseAND(other_kind) == 0)
-        .withColumn("other_place", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        .select("hub", F.sort_array(F.array(block, other_block)).alias("tile"), "doc_id", "label")
-    )
-
-
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.join(components.toDF("doc_id", "label"), "doc_id", "left")
-    return labelled.withColumn("label", F.coalesce("label", "doc_id"))
-
-
-def _links(tiles: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    def compare(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
-        shingles = [row.values.to_numpy().view(np.uint64) for row in tile["shingles"]]
-        merged = link_labels(shingles, labels, threshold)
-        return pa.table({"node": labels, "other": merged}).filter(labels != merged)
-
-    return (
-        tiles.join(sets, "doc_id")
-        .groupBy("hub", "tile")
-        .applyInArrow(compare, "node long, other long")
-    )

@@ -37,7 +37,7 @@ class Threshold:
         return sizes * (100 - self.percent) // (100 + self.percent)
 
     def bands(self, size: int) -> Iterator[tuple[int, int]]:
-        """The size bands of a set and its larger partners: each band's limit and largest partner."""
+        """The bands of a set and its larger partners: each one's limit and largest partner."""
         largest = size * 100 // self.percent
         limit = max(1 << (size - 1).bit_length(), SMALLEST_BAND)
         while limit < largest:

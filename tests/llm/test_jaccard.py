@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from helpgauge.llm import jaccard, queries, queries_sql
+from helpgauge.llm import neighbourhoods, queries, queries_sql
 from helpgauge.llm.jaccard import jaccard_components
 from helpgauge.llm.parity_sketch import Threshold, pigeonhole_keys
 from tests.comparison import assert_matches_sql
@@ -60,13 +60,13 @@ def test_pages_of_one_template_meet_the_template_but_not_each_other(spark, monke
     template = prose("template", 104)
     texts = [(i, " ".join(template + prose(i, 20 + 20 * (i % 2)))) for i in range(600)]
     texts.append((600, " ".join(template)))
-    seated, compare = [], jaccard._links
+    seated, compare = [], neighbourhoods._links
 
     def counting(tiles, *others):
         seated.append(tiles.count())
         return compare(tiles, *others)
 
-    monkeypatch.setattr(jaccard, "_links", counting)
+    monkeypatch.setattr(neighbourhoods, "_links", counting)
     found = jaccard_components(documents(spark, texts), tile_seats=16)
     same_rows(found.select(*RESULT), brute_force.jaccard_groups(texts))
     assert seated[1] < seated[0]

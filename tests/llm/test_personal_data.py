@@ -46,7 +46,9 @@ def test_expanded_anchors_equal_leftmost_matches():
         assert found == brute_force.personal_spans(text), text
 
 
-@pytest.mark.parametrize("unit", ["1", "@", "a@", "+1 ", ":", "a:", "http://", "tel ", "1" * 9 + ". "])
+@pytest.mark.parametrize(
+    "unit", ["1", "@", "a@", "+1 ", ":", "a:", "http://", "tel ", "1" * 9 + ". "]
+)
 def test_long_runs_of_anchors_finish(unit):
     assert spans_in(unit * 50_000 + "x") == []
 

@@ -29,7 +29,8 @@ def test_a_rung_over_the_rate_is_rarely_chosen_however_much_junk_it_catches():
     # Rung 1 rejects 1% of clean documents and rung 2 rejects 5.5%. Only rung 2 catches the junk.
     draw, junk = np.random.default_rng(0), np.array([1, 10_000, 0])
     holdouts = draw.multinomial(400, [0.01, 0.045, 0.945], size=1000)
-    assert np.mean([choose_rungs(clean, junk, 0.05, 0.05).rungs == (2,) for clean in holdouts]) < 0.05
+    chosen = [choose_rungs(clean, junk, 0.05, 0.05).rungs for clean in holdouts]
+    assert chosen.count((2,)) < 0.05 * len(chosen)
     assert choose_rungs(np.array([0, 4, 396]), junk, 0.05, 0.05).rungs == (2,)
 
 
@@ -65,7 +66,8 @@ def test_odd_rows_without_labels_get_the_base_rule(spark, at_both_sizes):
         (21, " ".join(half * 2 + prose(2, 49))),
         (22, "a <b>\n\n \na <b>\na <b> \n \na <b>"),
     ]
-    judged = judge_quality(documents(spark, texts, clashing=True), spark.createDataFrame([], LABELS))
+    docs = documents(spark, texts, clashing=True)
+    judged = judge_quality(docs, spark.createDataFrame([], LABELS))
     counted = [(doc_id, *brute_force.quality_counts(text)) for doc_id, text in texts]
     same_rows(
         judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", "stratum"),

@@ -70,13 +70,14 @@ def test_odd_rows(spark, vocabulary, tiktoken_ids):
 
 def test_no_documents(spark, vocabulary):
     counted = count_tokens(documents(spark, []), vocabulary)
-    assert apply_edits(counted.withColumn("edits", F.lit(None).cast(EDITS)), vocabulary).count() == 0
+    edited = apply_edits(counted.withColumn("edits", F.lit(None).cast(EDITS)), vocabulary)
+    assert edited.collect() == []
 
 
 def test_the_query_on_sample_data(spark, sample_dir, tiktoken_ids):
     expected = []
     for doc_id, text in stored(sample_dir, "documents", "doc_id", "text"):
-        hidden = {i for _, start, end in brute_force.personal_spans(text) for i in range(start, end)}
+        hidden = {i for _, *span in brute_force.personal_spans(text) for i in range(*span)}
         spans, redacted = brute_force.as_spans(hidden), text
         for start, end in reversed(spans):
             redacted = redacted[:start] + queries.REDACTION + redacted[end:]
