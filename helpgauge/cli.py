@@ -96,7 +96,7 @@ def erase(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def archive(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Move the delivered loads of past days to the archive, and list their old folders."""
+    """Archive the delivered loads of past days by their received_at, and list their old folders."""
     tables = options.events, options.archive, options.delivered
     job = EventArchive(*(Folder(spark, path) for path in tables))
     job.run_once()

@@ -51,6 +51,9 @@ class Erasure:
 
     def run(self, cutoff: datetime) -> DataFrame:
         """Erase, and report per table and load the rows and users erased and left."""
+        for holding in self._holdings:
+            if not holding.table.versions():
+                raise FileNotFoundError(f"{holding.table.folder.path} has no folder version=N")
         with Scratch(self.events.folder.spark) as scratch:
             users = scratch.store(self._users(cutoff))
             erased = F.col("erased")

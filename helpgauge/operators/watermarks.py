@@ -40,6 +40,8 @@ def watermark_behind(peak: ColumnOrName, delay: timedelta) -> Column:
 
 def load_peaks(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per load, with its `actions` and `earlier_peak`, the latest action time before it."""
+    if rules.max_clock_lead is not None:
+        events = with_receipt_time(events)
     earlier_loads = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
         with_action_time(events)
@@ -70,8 +72,7 @@ def with_timer_verdict(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """All actions, with what `TimerClassifier` makes of the reads among them.
 
     `stream_verdict` is `late`, `success`, `failure` or `none`. `timeout_load_no` is set for the
-    reads that succeed because their timer fires. `resumed_load_no` is the load that brings the
-    user's next accepted action.
+    reads that succeed because their timer fires.
     """
     actions = stored_unless_small(with_watermark(events, rules).drop("watermark"))
     as_received = with_next_action(
@@ -88,8 +89,5 @@ def with_timer_verdict(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         .otherwise("none")
     )
     return as_received.select(
-        *actions.columns,
-        verdict.alias("stream_verdict"),
-        timeout_load_no.alias("timeout_load_no"),
-        F.when(~late, F.col("next_load_no")).alias("resumed_load_no"),
+        *actions.columns, verdict.alias("stream_verdict"), timeout_load_no.alias("timeout_load_no")
     )

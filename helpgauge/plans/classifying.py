@@ -142,13 +142,13 @@ def idle_source_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the deadline classifier running through a pause of its source, and after its end.
 
     The source pauses after the first load, until the wall clock has settled the open reads, and
-    then sends the others. Since a replay runs much faster than real time, two quiet seconds count
+    then sends the others. Since a replay runs much faster than real time, one quiet second counts
     as silence. The columns are those of `resume_after_silence`, with `settled_at` in event time.
     """
     classifier = DeadlineClassifier(*_new_folders(spark), late=new_workspace(spark, "late"))
     with (
         arriving_loads(read_events(spark, data_dir), schemas.EVENT) as (events, arrivals),
-        LiveRun(classifier, events, patience=2 * SECOND, poll=SECOND / 20) as live,
+        LiveRun(classifier, events, patience=SECOND, poll=SECOND / 20) as live,
     ):
         for burst in (islice(arrivals, 1), arrivals):
             for _ in burst:

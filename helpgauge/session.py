@@ -14,12 +14,19 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without Hadoop's native library, Spark's default starts several processes per checkpoint file.
+_ON_ONE_MACHINE = {
+    "spark.sql.streaming.checkpointFileManagerClass": "org.apache.spark.sql.execution."
+    "streaming.checkpointing.FileSystemBasedCheckpointFileManager",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create the session. Without `master`, the one that `spark-submit` names is used."""
-    builder = SparkSession.builder.appName("helpgauge").config(map=_SETTINGS | dict(settings or {}))
+    defaults = _SETTINGS | (_ON_ONE_MACHINE if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("helpgauge").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

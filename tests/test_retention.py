@@ -25,7 +25,8 @@ def filled(home):
         (at("09:00"), "f1", 1, 0, at("13:00"), "i2", "filing", 0),
     ]
     erasure.outcomes.replace(frame(spark, verdicts, schemas.OUTCOME))
-    erasure.user_state.replace(frame(spark, [("stale", "f1", "f", at("08:00"))], schemas.USER_STATE))
+    saved = [("stale", "f1", "f", at("08:00"))]
+    erasure.user_state.replace(frame(spark, saved, schemas.USER_STATE))
     return erasure
 
 
@@ -53,6 +54,11 @@ def test_erasing_given_tables_lists_the_versions_to_clear(home, capsys):
     assert rows_of(erasure.events.read(), "uid") == [("filing",), ("paging",)]
 
 
+def test_erasure_refuses_a_place_without_a_table(home):
+    with pytest.raises(FileNotFoundError, match="version"):
+        Erasure(*(home / name for name in TABLES)).run(at("12:00"))
+
+
 def test_loads_are_archived_once_and_only_after_their_delivery(home, tmp_path, monkeypatch, capsys):
     places = [home / name for name in ("live", "archive", "delivered")]
     archive, feed = EventArchive(*places), EventFeed(home / "delivered", home / "checkpoint")
