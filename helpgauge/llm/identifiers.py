@@ -35,7 +35,7 @@ _HEX_GROUP_CHARACTERS = frozenset(string.hexdigits + ":")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _FOUR_NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
-_HEX_GROUPS = re.compile(r"(?<!\w)(?:[0-9A-Fa-f]++|::|:(?=[0-9A-Fa-f]))++(?!\w)")
+_HEX_GROUPS = re.compile(r"(?<!\w)(?:[0-9A-Fa-f]++|::|:(?=[0-9A-Fa-f]))++\w*+")
 _DIGIT_CHAIN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 

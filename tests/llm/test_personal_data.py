@@ -47,7 +47,7 @@ def test_expanded_anchors_equal_leftmost_matches():
 
 
 @pytest.mark.parametrize(
-    "unit", ["1", "@", "a@", "+1 ", ":", "a:", "http://", "tel ", "1" * 9 + ". "]
+    "unit", ["1", "@", "a@", "+1 ", ":", "a:", "a::", "http://", "tel ", "1" * 9 + ". "]
 )
 def test_long_runs_of_anchors_finish(unit):
     assert spans_in(unit * 50_000 + "x") == []
