@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helpgauge import schemas
 from helpgauge.jobs.history import recover_late_actions
+from helpgauge.operators.actions import to_actions
 from helpgauge.reports import tuning
-from helpgauge.sources.dataset import read_actions, read_events
+from helpgauge.sources.dataset import read_actions, read_events, read_received_events
 from helpgauge.sources.folders import new_workspace
 from helpgauge.sources.replay import replay_loads
 from helpgauge.streaming.action_stream import ActionStream
@@ -40,6 +41,23 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.losses_by_delay(read_events(spark, data_dir))
 
 
+def clock_lead_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each allowed clock lead, from none to a day, does to the stream.
+
+    `ahead_actions` are kept from moving the watermark. `late_actions` are dropped all the same,
+    and their number rises once the lead lets fast clocks drag the watermark along.
+    """
+    return tuning.losses_by_clock_lead(to_actions(read_received_events(spark, data_dir)))
+
+
+def source_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which nothing was received for over five minutes, to choose a patience.
+
+    One row per silence, from the last receipt before it to the first after it.
+    """
+    return tuning.silences(read_received_events(spark, data_dir))
+
+
 def premature_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successes that the timer declares although the user filed an issue in time.
 

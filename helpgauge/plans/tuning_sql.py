@@ -1,6 +1,6 @@
 """The results of `tuning` in DuckDB SQL."""
 
-from helpgauge.plans.common_sql import ACTIONS, READS, RUNS, TIMER_VERDICTS
+from helpgauge.plans.common_sql import ACTIONS, EVENT_TIME, READS, RUNS, TIMER_VERDICTS
 
 RUN_PROGRESS = f"""
 WITH {ACTIONS}, {RUNS}
@@ -82,3 +82,30 @@ durations AS (
 SELECT gap_minutes, count(*) AS issues, at_risk,
     product(1 - count(*) / at_risk) OVER (ORDER BY gap_minutes) AS survival
 FROM durations WHERE next_type = 'i' GROUP BY gap_minutes, at_risk"""
+
+LOSSES_BY_CLOCK_LEAD = f"""
+WITH leads AS (SELECT unnest([0, 60, 300, 3600, 86400]) AS lead_seconds),
+trials AS (
+    SELECT lead_seconds, load_no, {EVENT_TIME} AS event_time,
+        epoch_us(event_time) - epoch_us(received_at) > 1e6 * lead_seconds AS ahead
+    FROM faq_received_events, leads
+    WHERE type IN ('f', 'i') AND uid <> '' AND event_time IS NOT NULL
+),
+judged AS (
+    SELECT *, event_time <= greatest(TIMESTAMP '1970-01-01', (
+        SELECT max(event_time) - INTERVAL 5 MINUTE FROM trials AS earlier
+        WHERE earlier.load_no < trials.load_no AND earlier.lead_seconds = trials.lead_seconds
+            AND NOT earlier.ahead)) AS late
+    FROM trials
+)
+SELECT lead_seconds, count(*) FILTER (ahead) AS ahead_actions,
+    count(*) FILTER (late) AS late_actions, avg(late::INT) AS late_share
+FROM leads LEFT JOIN judged USING (lead_seconds) GROUP BY lead_seconds"""
+
+SILENCES = """
+SELECT make_timestamp(before) AS silent_from, make_timestamp(receipt) AS resumed_at,
+    (receipt - before) // 1000000 AS silent_seconds
+FROM (
+    SELECT epoch_us(received_at) AS receipt, lag(receipt) OVER (ORDER BY received_at) AS before
+    FROM faq_received_events)
+WHERE receipt - before > 300000000"""

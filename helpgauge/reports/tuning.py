@@ -1,12 +1,14 @@
 """Evidence for choosing the threshold, the watermark delay and the streaming classifier."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import sum_if
-from helpgauge.functions.times import MINUTE, utc_date
+from helpgauge.functions.times import MINUTE, SECOND, elapsed, period_no, shifted, utc_date
 from helpgauge.operators.actions import is_issue, is_read, to_actions
 from helpgauge.operators.joins import join_lookup
 from helpgauge.operators.sizing import stored_unless_small
@@ -18,13 +20,20 @@ from helpgauge.operators.verdicts import (
     read_follows,
     with_next_action,
 )
-from helpgauge.operators.watermarks import load_peaks, watermark_behind, with_timer_verdict
+from helpgauge.operators.watermarks import (
+    is_ahead,
+    load_peaks,
+    peak_time,
+    watermark_behind,
+    with_timer_verdict,
+)
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import materialize
 from helpgauge.streaming.classifiers import TimerClassifier
 
 THRESHOLD_MINUTES = (1, 2, 5, 10, 30, 60, 1440)
 DELAY_MINUTES = (0, 1, 5, 15, 60, 1440, 10080)
+LEAD_SECONDS = (0, 60, 300, 3600, 86400)
 
 
 def rates_by_threshold(
@@ -103,6 +112,54 @@ def losses_by_delay(events: DataFrame, delays: Sequence[int] = DELAY_MINUTES) ->
     )
 
 
+def losses_by_clock_lead(
+    actions: DataFrame, rules: Rules = DEFAULT_RULES, leads: Sequence[int] = LEAD_SECONDS
+) -> DataFrame:
+    """Per allowed clock lead in seconds, the actions that are distrusted and those that are lost.
+
+    `actions` must have `received_at`. All leads are counted in the same two passes.
+    """
+    guards = {seconds: replace(rules, max_clock_lead=seconds * SECOND) for seconds in leads}
+    earlier_loads = Window.orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_peaks = (F.max(F.col("peaks")[i]).over(earlier_loads) for i in range(len(guards)))
+    watermarks = F.array(*(watermark_behind(peak, rules.watermark_delay) for peak in earlier_peaks))
+    loads = (
+        actions.groupBy("load_no")
+        .agg(F.array(*map(peak_time, guards.values())).alias("peaks"))
+        .select("load_no", watermarks.alias("watermarks"))
+    )
+    results = (
+        F.struct(
+            F.lit(seconds).alias("lead_seconds"),
+            F.count_if(is_ahead(guard)).alias("ahead_actions"),
+            F.count_if(F.col("event_time") <= F.col("watermarks")[i]).alias("late_actions"),
+        )
+        for i, (seconds, guard) in enumerate(guards.items())
+    )
+    return (
+        join_lookup(actions, loads, ["load_no"])
+        .agg(F.array(*results).alias("results"), F.count("*").alias("actions"))
+        .select(F.inline("results"), "actions")
+        .withColumn("late_share", F.try_divide("late_actions", "actions"))
+        .drop("actions")
+    )
+
+
+def silences(events: DataFrame, longer_than: timedelta = 5 * MINUTE) -> DataFrame:
+    """The stretches in which no event of any type was received.
+
+    No such stretch fits inside a period of `longer_than`, so each period's ends are enough.
+    """
+    silent_from = F.lag("last_receipt").over(Window.orderBy("resumed_at"))
+    return (
+        events.groupBy(period_no("received_at", longer_than))
+        .agg(F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last_receipt"))
+        .select(silent_from.alias("silent_from"), "resumed_at")
+        .where(F.col("resumed_at") > shifted("silent_from", longer_than))
+        .withColumn("silent_seconds", elapsed("silent_from", "resumed_at", SECOND))
+    )
+
+
 def wrongly_timed_out(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The reads that `TimerClassifier` gives up on, although an issue followed them in time."""
     return (

@@ -63,6 +63,8 @@ STATEMENTS = {
     tuning.watermark_by_run: tuning_sql.RUN_PROGRESS,
     tuning.late_events: tuning_sql.LATE_ACTIONS,
     tuning.watermark_delay_sweep: tuning_sql.LOSSES_BY_DELAY,
+    tuning.clock_lead_sweep: tuning_sql.LOSSES_BY_CLOCK_LEAD,
+    tuning.source_silences: tuning_sql.SILENCES,
     tuning.premature_timeouts: tuning_sql.PREMATURE_TIMEOUTS,
     tuning.stream_batch_reconciliation: tuning_sql.STREAM_AGAINST_BATCH,
     tuning.classifier_state_by_run: tuning_sql.STATE_BY_RUN,

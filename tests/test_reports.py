@@ -120,6 +120,16 @@ def test_losses_by_delay(spark):
     assert rows_of(losses) == [(5, 1, 0, 1, 0.2), (6, 0, 0, 0, 0.0)]
 
 
+def test_clock_leads_and_silences(spark):
+    # The first read claims a time an hour after its receipt. The pauses last 300 and 301 seconds.
+    receipts = [("10:00", "11:00"), ("10:05", "10:05"), ("10:10:01", "10:10")]
+    rows = [(n, n, at(got), str(at(ts)), "u", "a", "f") for n, (got, ts) in enumerate(receipts)]
+    recorded = frame(spark, rows, schemas.RECEIVED_EVENT)
+    losses = tuning.losses_by_clock_lead(to_actions(recorded), leads=[3599, 3600])
+    assert rows_of(losses) == [(3599, 1, 0, 0.0), (3600, 0, 2, 2 / 3)]
+    assert rows_of(tuning.silences(recorded)) == [(at("10:05"), at("10:10:01"), 301)]
+
+
 @pytest.mark.usefixtures("at_both_sizes")
 def test_premature_timeouts(spark):
     found = tuning.wrongly_timed_out(events(spark, TIMED_OUT))
