@@ -10,12 +10,12 @@ from helpgauge.llm.jaccard import jaccard_components
 from helpgauge.llm.line_runs import dedup_lines
 from helpgauge.llm.personal_data import find_personal_data
 from helpgauge.llm.quality import judge_quality
+from helpgauge.llm.rows import versioned, with_findings
 from helpgauge.llm.sharding import assign_shards
-from helpgauge.llm.spans import merged, words_of
+from helpgauge.llm.spans import merged, or_none, words_of
 from helpgauge.llm.substrings import dedup_substrings
 from helpgauge.llm.tables import read_table
 from helpgauge.llm.token_counts import apply_edits, count_tokens
-from helpgauge.sources.folders import materialize
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 24
@@ -82,16 +82,14 @@ def tokens_after_redaction(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = F.transform(
         merged(F.col("personal_spans")), lambda one: one.withField("replacement", F.lit(REDACTION))
     )
-    counted = count_tokens(find_personal_data(_documents(spark, data_dir)), vocabulary)
-    is_edited = F.size("personal_spans") > 0
-    before = counted.select(
-        "doc_id",
-        "n_tokens",
-        F.col("n_tokens").alias("n_before"),
-        edits.alias("edits"),
-        *(F.when(is_edited, F.col(name)).alias(name) for name in ("text", "token_tree")),
+    docs = _documents(spark, data_dir)
+    personal = find_personal_data(docs).where(F.size("personal_spans") > 0)
+    before = with_findings(
+        count_tokens(docs, vocabulary).withColumn("n_before", F.col("n_tokens")),
+        versioned(personal, edits.alias("edits")).distinct(),
+        lambda edited: {"text": edited["text"], "edits": or_none(edited["edits"])},
     )
-    return apply_edits(materialize(before), vocabulary).select(
+    return apply_edits(before, vocabulary).select(
         "doc_id",
         F.col("n_before").alias("n_tokens"),
         _count(F.col("edits")).alias("n_edits"),

@@ -46,11 +46,13 @@ def per_row(
     """Call `function` on Arrow arrays of `inputs`; the first decides the size of the portions."""
     ship_package(spark)
 
-    def in_portions(*arrays: pa.Array) -> pa.Array:
-        results = [function(*(array[rows] for array in arrays)) for rows in _portions(arrays[0])]
-        return pa.concat_arrays(results)
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows in _portions(batch.field(0)):
+                yield function(*batch[rows].flatten())
 
-    return F.arrow_udf(in_portions, from_arrow_type(result))(*inputs)
+    packed = F.struct(*(value.alias(f"input_{place}") for place, value in enumerate(inputs)))
+    return F.arrow_udf(in_portions, from_arrow_type(result))(packed)
 
 
 def per_text(
