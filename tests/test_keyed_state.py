@@ -9,7 +9,6 @@ from helpgauge.operators.actions import to_actions
 from helpgauge.plans.classifying import classify_event_stream
 from helpgauge.sources.dataset import read_events
 from helpgauge.sources.replay import replay_loads
-from helpgauge.streaming.triggers import run_available
 from tests.comparison import rows_of
 
 VERDICT = "uid STRING, read_at BIGINT, eid STRING, f_def_count INT, decided_at BIGINT"
@@ -65,7 +64,8 @@ def test_the_timer_classifier_agrees_with_keyed_state(spark, configure, home, aw
 
     def run(table):
         writer = judge_with_keyed_state(table.read_stream()).writeStream.format("parquet")
-        run_available(writer.options(path=output, checkpointLocation=(home / "checkpoint").path))
+        writer = writer.options(path=output, checkpointLocation=(home / "checkpoint").path)
+        writer.trigger(availableNow=True).start().awaitTermination()
 
     replay_loads(read_events(spark, awkward_dir), schemas.EVENT, run)
 
