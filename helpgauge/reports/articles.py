@@ -11,7 +11,6 @@ from helpgauge.functions.running import FirstAfter
 from helpgauge.functions.times import WEEK, shifted
 from helpgauge.operators.actions import is_read, named_reads
 from helpgauge.operators.coverage import greedy_cover
-from helpgauge.operators.joins import join_null_safe
 from helpgauge.operators.overlap import shared_readers
 from helpgauge.operators.ranking import top
 from helpgauge.operators.timelines import Timelines
@@ -31,17 +30,22 @@ from helpgauge.sources.folders import materialize
 def scorecard(actions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each article's reads by how they ended, its readers, and its deflection rate.
 
-    Failures have few distinct gaps, so their exact median comes from a small histogram.
+    One pass groups an article's reads both by ending and by reader. Failures have few distinct
+    gaps, so their exact median comes from the small histogram of endings.
     """
-    endings = (
+    ending = ["eid", "next_type", "failed_after"]
+    groups = (
         with_next_action(actions)
         .where(is_read())
-        .groupBy("eid", "next_type", F.when(fails(rules), gap_seconds()).alias("failed_after"))
-        .agg(F.count("*").alias("reads"))
+        .withColumn("failed_after", F.when(fails(rules), gap_seconds()))
+        .groupingSets([ending, ["eid", "uid"]], *ending, "uid")
+        .agg(F.when(F.grouping("uid") == 1, F.count("*")).otherwise(0).alias("reads"))
     )
     failed = F.isnotnull("failed_after")
     failures, successes = sum_if(failed, "reads"), sum_if(~read_follows() & ~failed, "reads")
-    verdicts = endings.groupBy("eid").agg(
+    return groups.groupBy("eid").agg(
+        F.sum("reads").alias("read_count"),
+        F.count("uid").alias("readers"),
         sum_if(read_follows(), "reads").alias("unjudged"),
         failures.alias("failures"),
         sum_if(issue_follows() & ~failed, "reads").alias("slow_issue_successes"),
@@ -49,12 +53,6 @@ def scorecard(actions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         deflection_rate(successes, failures).alias("deflection_rate"),
         F.percentile("failed_after", 0.5, F.col("reads")).alias("median_failure_seconds"),
     )
-    reach = (
-        actions.where(is_read())
-        .groupBy("eid")
-        .agg(F.count("*").alias("read_count"), F.count_distinct("uid").alias("readers"))
-    )
-    return join_null_safe(reach, verdicts, ["eid"])
 
 
 def gap_quantiles(

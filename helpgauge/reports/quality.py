@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from helpgauge.functions.columns import is_true
+from helpgauge.functions.columns import is_true, sum_if
 from helpgauge.functions.times import DAY, HOUR, elapsed, micros, micros_between, period_start
-from helpgauge.operators.actions import has_user, is_read_or_issue, to_actions, with_action_time
+from helpgauge.operators.actions import has_user, is_read_or_issue, with_action_time
 from helpgauge.operators.joins import join_lookup
 from helpgauge.operators.totals import is_failure, is_success
 from helpgauge.rules import DEFAULT_RULES, Rules
@@ -16,32 +16,35 @@ from helpgauge.rules import DEFAULT_RULES, Rules
 def validate_events(events: DataFrame) -> DataFrame:
     """Per load, how many events are ignored, rejected and accepted. Each is in one class.
 
-    `accepted_repeats` counts the accepted rows that equal an earlier arrival of any load.
+    `accepted_repeats` counts the accepted rows that equal an earlier arrival of any load. One scan
+    feeds two groupings: rows by load and class, and distinct actions with the load that came first.
     """
-    relevant, accepted = is_true(is_read_or_issue()), F.isnotnull("event_time")
-    classes = (
-        with_action_time(events)
-        .groupBy("load_no")
-        .agg(
-            F.count("*").alias("input_rows"),
-            F.count_if(~relevant).alias("ignored_type"),
-            F.count_if(relevant & ~is_true(has_user())).alias("no_user"),
-            F.count_if(relevant & has_user() & ~accepted).alias("bad_time"),
-            F.count_if(accepted).alias("accepted"),
-            F.count_if(accepted & F.isnull("eid")).alias("accepted_no_eid"),
-        )
+    kind = (
+        F.when(~is_true(is_read_or_issue()), "ignored_type")
+        .when(~is_true(has_user()), "no_user")
+        .when(F.isnull("event_time"), "bad_time")
+        .when(F.isnull("eid"), "accepted_no_eid")
+        .otherwise("accepted")
     )
-    originals = (
-        to_actions(events)
-        .groupBy("event_time", "uid", "eid", "type")
-        .agg(F.min_by("load_no", "seq").alias("load_no"))
-        .groupBy("load_no")
-        .agg(F.count("*").alias("originals"))
+    action = ["event_time", "uid", "eid", "type"]
+    if_accepted = (F.when(F.isnotnull("event_time"), F.col(name)).alias(name) for name in action)
+    groups = (
+        with_action_time(events)
+        .select("seq", "load_no", kind.alias("kind"), *if_accepted)
+        .groupingSets([["load_no", "kind"], action], "load_no", "kind", *action)
+        .agg(F.count("*").alias("n_rows"), F.min_by("load_no", "seq").alias("first_load"))
     )
-    return (
-        classes.join(originals, "load_no", "left")
-        .withColumn("accepted_repeats", F.col("accepted") - F.zeroifnull("originals"))
-        .drop("originals")
+
+    def rows_of(*kinds: str) -> Column:
+        return sum_if(F.col("kind").isin(*kinds), "n_rows")
+
+    accepted = rows_of("accepted", "accepted_no_eid")
+    return groups.groupBy(F.col("first_load").alias("load_no")).agg(
+        sum_if(F.isnotnull("kind"), "n_rows").alias("input_rows"),
+        *(rows_of(name).alias(name) for name in ("ignored_type", "no_user", "bad_time")),
+        accepted.alias("accepted"),
+        rows_of("accepted_no_eid").alias("accepted_no_eid"),
+        (accepted - F.count("event_time")).alias("accepted_repeats"),
     )
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from helpgauge.plans import articles, history, journeys, trends, users
+from helpgauge.plans import articles, history, journeys, loading, trends, users
 
 
 @pytest.fixture
@@ -38,3 +38,10 @@ def test_large_timelines_are_shuffled_by_slice(plan_of, query):
 @pytest.mark.parametrize("query", [trends.worst_faqs_by_day, articles.verdict_review_sample])
 def test_top_lists_are_cut_before_their_shuffle(plan_of, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query))
+
+
+@pytest.mark.usefixtures("at_both_sizes")
+@pytest.mark.parametrize("query", [articles.faq_scorecard, loading.event_validation_report])
+def test_two_groupings_share_one_scan(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("FileScan") == plan.count("RLIKE") == 1
