@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpgauge import schemas
 from helpgauge.jobs.history import rebuild_actions
 from helpgauge.reports.quality import actions_from_the_future, validate_events
 from helpgauge.sources.dataset import read_actions, read_events, read_file_lines
 from helpgauge.sources.event_files import (
-    event_table,
+    UNNUMBERED_EVENT,
     load_checked,
-    load_event_files,
+    load_unnumbered,
     quarantine_table,
 )
 from helpgauge.sources.folders import Folder, new_workspace
@@ -17,8 +16,6 @@ from helpgauge.sources.landing import LandingLoader
 from helpgauge.sources.replay import replay_deliveries
 from helpgauge.sources.tables import AppendTable
 
-_LOADED_FIELDS = f"{schemas.RAW_EVENT}, load_no INT"
-
 
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each load's CSV files to an event table, unparsed, and return that table.
@@ -30,10 +27,10 @@ def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_workspace(spark, "events")
 
     def load(landing: Folder, load_no: int) -> None:
-        load_event_files(landing / f"load_no={load_no}", table, load_no)
+        load_unnumbered(landing / f"load_no={load_no}", table, load_no)
 
     replay_deliveries(read_file_lines(spark, data_dir), load)
-    return event_table(table).read().select(*schemas.column_names(_LOADED_FIELDS))
+    return AppendTable(table, UNNUMBERED_EVENT).read()
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +41,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     home = new_workspace(spark, "quarantine")
     quarantine = quarantine_table(home / "quarantine")
-    events = AppendTable(home / "events", _LOADED_FIELDS)
+    events = AppendTable(home / "events", UNNUMBERED_EVENT)
     load_checked(read_file_lines(spark, data_dir), events, quarantine)
     return quarantine.read()
 

@@ -1,7 +1,8 @@
 """CSV event files: read them with their origin, check them, and append them to the event table.
 
 Files are read as numbered lines and parsed as CSV afterwards. Unlike a plain CSV scan, that keeps
-the arrival order that breaks ties in time, and the place and text of a line that is refused.
+the arrival order that breaks ties in time, and the place and text of a line that is refused. Where
+neither is needed, `load_unnumbered` does without the cache and the join that numbering takes.
 """
 
 from collections.abc import Iterator
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 from helpgauge import schemas
 from helpgauge.functions.times import parse_event_time
 from helpgauge.operators.joins import join_lookup
+from helpgauge.session import with_settings
 from helpgauge.sources.folders import Folder, cached
 from helpgauge.sources.tables import AppendTable
 
 LOADED_EVENT = f"{schemas.EVENT}, file_name STRING, line_no BIGINT"
+UNNUMBERED_EVENT = f"{schemas.RAW_EVENT}, load_no INT"
 QUARANTINED_LINE = f"{schemas.FILE_LINE}, reason STRING"
 
 HEADER = ",".join(schemas.column_names(schemas.RAW_EVENT))
@@ -24,9 +27,20 @@ HEADER = ",".join(schemas.column_names(schemas.RAW_EVENT))
 # Each load owns this many values of `seq`.
 _SEQ_PER_LOAD = 2**40
 
-# A large file may come in pieces below a folder `file=<key>`. A table of `file` and `file_name` at
-# this place beside those folders then gives the real names, which need not suit a file system.
+# A large file may come in folders `file=<key>/piece=<number from 0>`. A table of `file` and
+# `file_name` at this place then gives the real names, which need not suit a file system.
 MANIFEST = "_manifest/names"
+_LATER_PIECE = "/file=[^/]*/piece=0*[1-9][0-9]*/[^/]+$"
+
+# Opening a file is made to look so dear that Spark never packs two input splits into one task.
+_ONE_SPLIT_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "64m",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
+# Each task owns this many values of `monotonically_increasing_id`.
+_IDS_PER_TASK = 2**33
 
 # Spark's CSV parser fails on a line with more than 20,480 fields, so long lines are cut first.
 _SAFE_LINE_LENGTH = 20_000
@@ -59,8 +73,7 @@ def load_event_files(
         The number of the load.
     """
     events = event_table(table)
-    if load_no is None:
-        load_no = max(events.batches(), default=-1) + 1
+    load_no = _given_or_next(load_no, events)
     with numbered_lines(files, load_no, first_seq(events, load_no)) as lines:
         if quarantine is None:
             events.append(parse_lines(lines), load_no)
@@ -69,6 +82,22 @@ def load_event_files(
     return load_no
 
 
+def load_unnumbered(files: Folder, table: Folder, load_no: int | None = None) -> int:
+    """Like `load_event_files`, but in one pass, keeping only the four fields and `load_no`.
+
+    Such a table does not record the order within a load, so it suits counts and archives but not
+    the classifiers, which break ties in time by it.
+    """
+    events = AppendTable(table, UNNUMBERED_EVENT)
+    load_no = _given_or_next(load_no, events)
+    opens_split = F.col("row_id") % _IDS_PER_TASK == 0
+    is_header = opens_split & (F.col("split_start") == 0) & ~F.col("path").rlike(_LATER_PIECE)
+    with with_settings(files.spark, _ONE_SPLIT_PER_TASK):
+        lines = _scan_lines(files).where(~is_header & _is_filled())
+        events.append(_with_fields(lines).withColumn("load_no", F.lit(load_no)), load_no)
+    return load_no
+
+
 def load_checked(lines: DataFrame, events: AppendTable, quarantine: AppendTable) -> None:
     """Append the sound lines to `events`, and the others, with the reason, to `quarantine`."""
     checked = parse_lines(lines).withColumn("reason", _refusal_reason())
@@ -86,7 +115,7 @@ def first_seq(events: AppendTable, load_no: int) -> int:
 
 def is_data_line() -> Column:
     """False for a file's header, and for lines that are empty or only spaces."""
-    return (F.col("line_no") != 1) & (F.trim("line") != "")
+    return (F.col("line_no") != 1) & _is_filled()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -94,11 +123,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     `misfit` is set for a line that does not have exactly four fields.
     """
-    options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
-    cut = F.regexp_replace("line", _FOUR_FIELDS_AND_MORE, "$1")
-    line = F.when(F.octet_length("line") > _SAFE_LINE_LENGTH, cut).otherwise(F.col("line"))
-    fields = F.from_csv(line, f"{schemas.RAW_EVENT}, misfit STRING", options)
-    return lines.where(is_data_line()).select("*", F.inline(F.array(fields)))
+    return _with_fields(lines.where(is_data_line()))
 
 
 @contextmanager
@@ -109,14 +134,7 @@ def numbered_lines(files: Folder, load_no: int, start: int = 0) -> Iterator[Data
     no line is shuffled and large files stay split. The scan is cached for the length of the
     block, because two scans may split the files differently when executors come and go.
     """
-    text = F.col("value")
-    scan = files.spark.read.text(files.path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
-    )
-    with cached(scan):
+    with cached(_scan_lines(files)) as scan:
         row_id = F.col("row_id")
         yield join_lookup(scan, _split_offsets(scan, files), ["path", "split_start"]).select(
             (row_id + F.col("load_offset") + start).alias("seq"),
@@ -127,6 +145,32 @@ def numbered_lines(files: Folder, load_no: int, start: int = 0) -> Iterator[Data
         )
 
 
+def _given_or_next(load_no: int | None, events: AppendTable) -> int:
+    return max(events.batches(), default=-1) + 1 if load_no is None else load_no
+
+
+def _scan_lines(files: Folder) -> DataFrame:
+    text = F.col("value")
+    return files.spark.read.text(files.path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+    )
+
+
+def _is_filled() -> Column:
+    return F.trim("line") != ""
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
+    cut = F.regexp_replace("line", _FOUR_FIELDS_AND_MORE, "$1")
+    line = F.when(F.octet_length("line") > _SAFE_LINE_LENGTH, cut).otherwise(F.col("line"))
+    fields = F.from_csv(line, f"{schemas.RAW_EVENT}, misfit STRING", options)
+    return lines.select("*", F.inline(F.array(fields)))
+
+
 def _split_offsets(scan: DataFrame, files: Folder) -> DataFrame:
     """Per input split, what to add to a `row_id` for its position in the load and in its file."""
     earlier = Window.orderBy("file_name", "path", "split_start").rowsBetween(

@@ -5,15 +5,19 @@ import gzip
 import pytest
 
 from helpgauge import schemas
+from helpgauge.sources import event_files
 from helpgauge.sources.event_files import (
     HEADER,
+    UNNUMBERED_EVENT,
     event_table,
     load_event_files,
+    load_unnumbered,
     numbered_lines,
     quarantine_table,
 )
 from helpgauge.sources.landing import LandingLoader
 from helpgauge.sources.replay import write_deliveries
+from helpgauge.sources.tables import AppendTable
 from tests.comparison import rows_of
 from tests.scenarios import frame
 
@@ -71,6 +75,28 @@ def test_a_recording_survives_being_laid_out_in_pieces(spark, home):
         assert rows_of(lines.drop("seq")) == recorded
 
 
+def test_one_pass_drops_the_first_line_of_each_file_and_no_other(configure, home, tmp_path):
+    configure({"spark.sql.files.maxPartitionNum": 1, "spark.sql.files.openCostInBytes": 0})
+    write(tmp_path / "in" / "a.csv", "a", HEADER, "  ", "\t", newline="\r\n")
+    write(tmp_path / "in" / "b.csv", "b" + "," * 30_000)
+    write(tmp_path / "in" / "c.csv")
+    (tmp_path / "in" / "d.csv").write_text("\nd\n")
+    (tmp_path / "in" / "e.csv.gz").write_bytes(gzip.compress(f"{HEADER}\ne\n".encode()))
+    for _ in range(2):
+        load_unnumbered(home / "in", home / "events", 4)
+    loaded = rows_of(AppendTable(home / "events", UNNUMBERED_EVENT).read(), "ts", "load_no")
+    assert loaded == [(ts, 4) for ts in ("\t", "a", "b", "d", "e", "ts")]
+
+
+def test_one_pass_finds_no_header_in_later_splits_and_pieces(spark, home, monkeypatch):
+    monkeypatch.setitem(event_files._ONE_SPLIT_PER_TASK, "spark.sql.files.maxPartitionBytes", "40")
+    recorded = [("a.csv", 0, line_no, f"line {line_no:02}") for line_no in range(1, 30)]
+    write_deliveries(frame(spark, recorded, schemas.FILE_LINE), home / "files", lines_per_piece=12)
+    load_unnumbered(home / "files" / "load_no=0", home / "events")
+    loaded = AppendTable(home / "events", UNNUMBERED_EVENT).read()
+    assert rows_of(loaded, "ts") == [(line,) for *_, line in recorded[1:]]
+
+
 def test_a_file_is_loaded_again_but_a_load_is_not(home, tmp_path):
     write(tmp_path / "in.csv", LINE)
     for load_no in (5, 5, None):
