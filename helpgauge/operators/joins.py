@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helpgauge.functions.columns import bucket_of
-from helpgauge.operators.sizing import is_small, slice_rows
+from helpgauge.operators.sizing import fits_broadcast, is_small, slice_rows, stored_unless_small
 from helpgauge.sources.folders import materialize
 
 # Only this many of the heaviest keys are salted; any other holds a negligible share of the rows.
@@ -21,8 +21,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join facts to a summary that is usually small, without assuming that it is.
 
-    The summary is broadcast if its input is small, or if it proves small once it is stored.
-    Otherwise both sides are shuffled, with the heavy keys salted.
+    If both inputs are small, Spark picks the plan. Otherwise the summary is measured, and
+    broadcast if it fits. If it does not, both sides are shuffled, with the heavy keys salted.
 
     Args:
         facts: The large side. Its rows should differ, because their hash picks the salt.
@@ -30,9 +30,10 @@ def join_lookup(
         key: The columns to join on.
         how: `inner`, `left`, `semi` or `anti`.
     """
-    if not is_small(lookup):
-        lookup = materialize(lookup)
-    if is_small(lookup):
+    if is_small(facts) and is_small(lookup):
+        return facts.join(lookup, list(key), how)
+    lookup = stored_unless_small(lookup)
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(key), how)
     return _salted_join(facts, lookup, _sample_heavy_keys(facts, key), list(key), how)
 

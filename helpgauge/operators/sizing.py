@@ -1,13 +1,19 @@
 """Size checks, and the session settings behind them. They decide plans, never results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from helpgauge.sources.folders import materialize
 
-# Input of at most this many stored bytes is light work for one task, and may be broadcast.
+# Input of at most this many stored bytes is light work for one task.
 SMALL_BYTES_SETTING = "spark.helpgauge.smallBytes"
 DEFAULT_SMALL_BYTES = 8 * 2**20
 
+# The memory that a broadcast may take, and what a hash table needs per row and per field.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_ROW_BYTES = 48
+_FIELD_BYTES = 8
+
 # A key with more rows than this is spread over several tasks.
 SLICE_ROWS_SETTING = "spark.helpgauge.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
@@ -29,6 +35,18 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are small in memory too, where long values are not compressed.
+
+    If their input is small, this runs one job to measure them.
+    """
+    if not is_small(rows):
+        return False
+    overhead = _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + overhead)).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def stored_unless_small(rows: DataFrame) -> DataFrame:
     """`rows` for reading several times: computed once, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows)

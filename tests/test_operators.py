@@ -14,6 +14,8 @@ from helpgauge.operators.components import connected_components
 from helpgauge.operators.coverage import greedy_cover
 from helpgauge.operators.graphs import absorption_chances
 from helpgauge.operators.joins import join_counted, join_lookup
+from helpgauge.operators.sizing import fits_broadcast, is_small
+from helpgauge.sources.folders import materialize
 from tests.comparison import rows_of
 from tests.scenarios import frame
 
@@ -34,6 +36,24 @@ def test_a_lookup_join_equals_a_plain_join(spark, how):
     )
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "padding", "fits"), [(0, 0, True), (1000, 10, True), (1000, 70_000, False)]
+)
+def test_a_broadcast_is_measured_without_compression(spark, n_rows, padding, fits):
+    stored = materialize(spark.range(n_rows).selectExpr(f"repeat('x', {padding}) || id AS key"))
+    assert is_small(stored)
+    assert fits_broadcast(stored) == fits
+
+
+def test_a_measured_lookup_is_broadcast_to_facts_of_unknown_size(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    facts = spark.createDataFrame([(1,), (7,), (None,)], "id long")
+    joined = join_lookup(facts, spark.range(5), ["id"])
+    joined.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert joined.collect() == [(1,)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("join", [join_lookup, join_counted])
 def test_a_large_lookup_spreads_the_heavy_key(spark, configure, join):
