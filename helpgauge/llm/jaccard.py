@@ -8,7 +8,7 @@
    sketches are compared, and their sets if those are close.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ from helpgauge.llm.workers import per_text
 from helpgauge.operators.joins import join_counted
 from helpgauge.sources.folders import Scratch, materialize
 
+# The keys are the largest shuffle. Each pass takes a share of them, and frees its disk for the next.
+KEY_PASSES = 2
+
 _HASHES = pa.list_(pa.int64())
 _BAND = pa.struct([("band", pa.int64()), ("spare", pa.int32()), ("keys", _HASHES)])
 _SKETCHED = pa.struct(
@@ -57,21 +60,25 @@ def jaccard_components(
     texts = versioned(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     sketch = per_text(spark, partial(_sketch, shingle_words, threshold), _SKETCHED)
     shingles = per_text(spark, partial(_shingles, shingle_words), _HASHES)
+    linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     with Scratch(spark) as scratch:
         sketched = scratch.store(texts.select(*DOCUMENT, F.inline(F.array(sketch))))
-        linkable = sketched.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
-        classes = scratch.store(_equal_sets(linkable))
-        members = scratch.store(_neighbourhoods(_offers(linkable, classes, scratch), scratch))
+        summaries = scratch.store(sketched.drop("bands"))
+        set_ids = summaries.where(linkable)
+        classes = scratch.store(_equal_sets(set_ids))
+        offers = _offers(sketched.where(linkable), classes, scratch)
+        members = scratch.store(_neighbourhoods(offers, scratch))
+        scratch.release(sketched, offers)
         sets = scratch.store(
             texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id")
             .dropDuplicates(list(DOCUMENT))
             .select(*DOCUMENT, shingles.alias("shingles"))
         )
 
-        copies = join_counted(linkable.select("doc_id", "set_id"), classes, ["set_id"])
+        copies = join_counted(set_ids.select("doc_id", "set_id"), classes, ["set_id"])
         equal = copies.where(F.col("doc_id") != F.col("first_id")).select("doc_id", "first_id")
         components = connect_similar(members, sets, equal, threshold, tile_seats)
-        sizes = sketched.select(*DOCUMENT, "n_shingles").distinct()
+        sizes = summaries.select(*DOCUMENT, "n_shingles").distinct()
         findings = materialize(labelled(sizes, components))
     return with_findings(
         docs,
@@ -106,17 +113,28 @@ def _offers(sketched: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFr
     keys = sketched.select("doc_id", F.inline("bands")).select(
         "doc_id", "band", "spare", F.explode("keys").alias("key")
     )
-    shared = scratch.store(keys.groupBy("key").agg(_n_rows()).where(F.col("n_rows") > 1))
+    turn = F.pmod("key", F.lit(KEY_PASSES))
+    shared = [_shared(keys.where(turn == number), scratch) for number in range(KEY_PASSES)]
     firsts = classes.groupBy(F.col("first_id").alias("doc_id")).agg(F.sum("weight").alias("weight"))
     needed = F.size("rarest") - F.col("spare")
-    return scratch.store(
-        join_counted(keys, shared, ["key"])
+    offers = scratch.store(
+        reduce(DataFrame.unionByName, shared)
         .groupBy("doc_id", "band", "spare")
         .agg(F.sort_array(F.collect_set(F.struct("n_rows", "key")))["key"].alias("rarest"))
         .where(needed > 0)
         .join(firsts, "doc_id")
         .select("doc_id", "weight", F.explode(F.slice("rarest", 1, needed)).alias("key"))
     )
+    scratch.release(*shared)
+    return offers
+
+
+def _shared(keys: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows whose key occurs more than once, with its count as `n_rows`."""
+    counts = scratch.store(keys.groupBy("key").agg(_n_rows()).where(F.col("n_rows") > 1))
+    shared = scratch.store(join_counted(keys, counts, ["key"]))
+    scratch.release(counts)
+    return shared
 
 
 def _neighbourhoods(offers: DataFrame, scratch: Scratch) -> DataFrame:
