@@ -15,6 +15,7 @@ from helpgauge.llm.rows import with_fields
 from helpgauge.llm.words import Pieces, split_lines, split_words
 from helpgauge.llm.workers import per_text, ship_package
 from helpgauge.operators.joins import join_lookup
+from helpgauge.operators.sizing import fits_broadcast
 from helpgauge.sources.folders import Scratch, materialize
 
 # The base rule, which no calibration relaxes.
@@ -111,7 +112,8 @@ def calibrate(docs: DataFrame, labels: DataFrame, policy: Policy = Policy()) ->
     """Choose each stratum's cutoffs, sharing the allowed error equally among strata (Bonferroni).
 
     Args:
-        docs: `doc_id`, `text` and the stratum. Every labelled one is measured.
+        docs: `doc_id`, `text` and the stratum. Every labelled one is measured where it is read,
+            so no text is shuffled.
         labels: `doc_id` and `quality`: 1 for clean, 0 for junk. Nulls are ignored, a repeated row
             counts once, and a document with both labels is clean.
         policy: The guarantee to give.
@@ -123,7 +125,7 @@ def calibrate(docs: DataFrame, labels: DataFrame, policy: Policy = Policy()) ->
     """
     ship_package(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
-        cells = scratch.store(_holdout_histogram(docs, labels, policy))
+        cells = scratch.store(_holdout_histogram(docs, labels, policy, scratch))
         own = F.when(F.sum("n_clean") >= policy.min_clean, F.col("stratum")).otherwise(_POOLED)
         strata = scratch.store(cells.groupBy("stratum").agg(own.alias("tested_as")))
         level = (1 - policy.confidence) / max(strata.select("tested_as").distinct().count(), 1)
@@ -155,8 +157,15 @@ def _stratum(policy: Policy) -> Column:
     return F.to_json(F.array(F.col(policy.stratum).cast("string"))).alias("stratum")
 
 
-def _holdout_histogram(docs: DataFrame, labels: DataFrame, policy: Policy) -> DataFrame:
-    verdicts = (
+def _holdout_histogram(
+    docs: DataFrame, labels: DataFrame, policy: Policy, scratch: Scratch
+) -> DataFrame:
+    """Count clean and junk documents by the rungs that they pass.
+
+    Labels that fit a broadcast pick their documents before these are measured. With more labels
+    all documents are measured, and only their rungs travel to the labels.
+    """
+    verdicts = scratch.store(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg((F.max("quality") == 1).alias("clean"))
@@ -165,11 +174,17 @@ def _holdout_histogram(docs: DataFrame, labels: DataFrame, policy: Policy) -> Da
         sum(rule.passes(F.lit(cutoff)).cast("int") for cutoff in rule.ladder)
         for rule in policy.rules
     ]
-    return (
-        measure(join_lookup(docs.select("doc_id", "text", _stratum(policy)), verdicts, ["doc_id"]))
+    texts = docs.select("doc_id", "text", _stratum(policy)).where(F.isnotnull("doc_id"))
+    if fits_broadcast(verdicts):
+        texts = texts.join(F.broadcast(verdicts), "doc_id", "semi")
+    passed = scratch.store(
+        measure(texts)
         .where(~F.col("base_failed"))
-        .select("doc_id", "clean", "stratum", F.array(*rungs).alias("rungs"))
+        .select("doc_id", "stratum", F.array(*rungs).alias("rungs"))
         .distinct()
+    )
+    return (
+        join_lookup(passed, verdicts, ["doc_id"])
         .groupBy("stratum", "rungs")
         .agg(F.count_if("clean").alias("n_clean"), F.count_if(~F.col("clean")).alias("n_junk"))
     )

@@ -1,6 +1,7 @@
 """Quality rules and their calibration."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from helpgauge.llm import queries
 from helpgauge.llm.quality import COUNTS, Policy, calibrate, judge_quality
 from helpgauge.llm.risk_control import binomial_tail, choose_rungs
+from helpgauge.sources.folders import Scratch
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_texts, prose, same_rows, stored
 
@@ -34,7 +36,7 @@ def test_a_rung_over_the_rate_is_rarely_chosen_however_much_junk_it_catches():
     assert choose_rungs(np.array([0, 4, 396]), junk, 0.05, 0.05).rungs == (2,)
 
 
-def test_each_stratum_gets_its_own_cutoffs(spark):
+def test_each_stratum_gets_its_own_cutoffs(spark, at_both_sizes):
     kinds = [("en", 99, 1)] * 200 + [("en", 3, 0)] * 20 + [(None, 3, 1)] * 200
     kinds += [(None, 1, 0)] * 20 + [("thin", 99, 1)] * 5 + [("thin", 1, 0), ("unseen", 1, None)]
     texts = [(i, with_symbols(i, every), lang) for i, (lang, every, _) in enumerate(kinds)]
@@ -75,6 +77,20 @@ def test_odd_rows_without_labels_get_the_base_rule(spark, at_both_sizes):
     )
 
 
+def test_no_text_is_shuffled_to_reach_many_labels(spark, as_if_large, monkeypatch, capsys):
+    store = Scratch.store
+
+    def explained(scratch, rows):
+        rows.explain("formatted")
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", explained)
+    calibrate(documents(spark, [(1, with_symbols(1, 99))]), spark.createDataFrame([(1, 1)], LABELS))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("rungs#" in columns for columns in shuffled)
+    assert not any("text#" in columns for columns in shuffled)
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, []), spark.createDataFrame([], LABELS)).collect() == []
 
