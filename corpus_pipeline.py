@@ -26,13 +26,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, and the documents that this leaves without a line.
+    """Delete later copies of lines, alone or in runs, and the documents left without a line.
 
     `n_chars` follows a changed text. Null and empty texts, and rows without an id, pass unchanged.
     """
     changed = F.col("n_removed") > 0
     n_chars = F.when(changed, F.length("kept_text")).otherwise(F.col("original.n_chars"))
-    left = dedup_lines(set_aside(docs)).where(~changed | (F.col("n_removed") < F.col("n_lines")))
+    shortened = dedup_lines(set_aside(docs), min_lines=1)
+    left = shortened.where(~changed | (F.col("n_removed") < F.col("n_lines")))
     measured = left.withColumn("original", F.col("original").withField("n_chars", n_chars))
     return restored(measured, "kept_text")
 

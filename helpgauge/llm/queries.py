@@ -116,8 +116,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occur earlier, and which runs those were."""
-    return dedup_lines(_documents(spark, data_dir)).select(
+    """Each document without the lines that occur earlier, alone or in runs, and where they were."""
+    return dedup_lines(_documents(spark, data_dir), min_lines=1).select(
         "doc_id", "n_lines", "n_removed", "removed_runs", "kept_text"
     )
 

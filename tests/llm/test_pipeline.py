@@ -73,6 +73,13 @@ def test_the_length_follows_a_shortened_text(spark, corpus_dir):
     same_rows(left.select("text", "n_chars"), [("a\nb", 3), ("é", 1)])
 
 
+def test_later_copies_of_a_lone_line_go(spark, corpus_dir):
+    docs = documents(spark, [(1, "a\nb"), (2, "x\nb\ny"), (3, "b"), (4, "p\nq\np")])
+    left = corpus_pipeline.delete_repeated_lines(spark, docs, corpus_dir)
+    kept = [(1, "a\nb", 3), (2, "x\ny", 3), (4, "p\nq", 3)]
+    same_rows(left.select("doc_id", "text", "n_chars"), kept)
+
+
 def test_no_documents(spark, corpus_dir):
     docs = documents(spark, [])
     for _, stage in corpus_pipeline.STAGES:
