@@ -4,12 +4,14 @@ An article's score for a user is its popularity plus its affinity. Every link be
 has a weight, its share of the first one's moves, which is passed on to a user once for each day on
 which they read that article. Every unread article has a score, and the best are found exactly.
 
-Scores are never shuffled. A task takes a shard of the users and the links into one tile of the
-catalogue, sums one score vector per user, and emits only its best entries.
+Scores are never shuffled. A task holds the links into one tile of the catalogue while a shard of
+the users streams past. It sums one user's score vector at a time and emits only its best entries,
+so its memory does not depend on the number of users.
 """
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,12 @@ from helpgauge.operators.ranking import ranked, top
 from helpgauge.rules import DEFAULT_RULES, Rules
 from helpgauge.sources.folders import materialize
 
+# The catalogue is dealt into enough tiles that each has at most this many links on average.
+TILE_LINKS = 2**22
+
+# Suggestions leave a task in batches of this many rows.
+_BATCH_ROWS = 10_000
+
 # Shares of moves are taken as if this many more had gone nowhere, which damps rare articles.
 _PRIOR_MOVES = 10
 
@@ -43,19 +51,36 @@ def recommend(
     days = named_reads(actions).select("uid", "eid", utc_date("event_time").alias("day"))
     readings = materialize(days.distinct())
     articles = _by_popularity(readings)
-    shards, tiles = user_shards(readings), articles.count() // tile_width + 1
+    links = _links(actions, articles, rules)
+    shards, last_rank = user_shards(readings), articles.count()
+    tiles = max(last_rank // tile_width, links.count() // TILE_LINKS) + 1
 
     own = readings.groupBy("uid", "eid").agg(F.count("*").alias("days"))
     own = join_lookup(own, articles, ["eid"]).select(
-        "uid", "rank", "days", bucket_of(["uid"], shards).alias("shard"), _each(tiles).alias("tile")
+        bucket_of(["uid"], shards).alias("shard"),
+        _each(tiles).alias("tile"),
+        "uid",
+        F.col("rank").alias("source"),
+        F.col("days").cast("double").alias("weight"),
     )
-    links = _links(actions, articles, rules).select(
-        "*", _each(shards).alias("shard"), quotient("target", tile_width).alias("tile")
+    # Dealing the ranks out in turn spreads the popular articles, which have the most links.
+    links = links.select(
+        _each(shards).alias("shard"),
+        (F.col("target") % tiles).alias("tile"),
+        "source",
+        quotient("target", tiles).alias("slot"),
+        "weight",
     )
     best = (
-        own.groupBy("shard", "tile")
-        .cogroup(links.groupBy("shard", "tile"))
-        .applyInArrow(_best_in_tile(listed), "uid STRING, rank BIGINT, score DOUBLE")
+        own.unionByName(links, allowMissingColumns=True)
+        .select("shard", "tile", "uid", "source", "slot", "weight")
+        .fillna({"slot": 0})
+        .repartition("shard", "tile")
+        .sortWithinPartitions("shard", "tile", F.asc_nulls_first("uid"), "source")
+        .mapInArrow(
+            _best_in_tile(listed, tiles, width=last_rank // tiles + 1),
+            "uid STRING, rank BIGINT, score DOUBLE",
+        )
     )
     chosen = top(best, listed, [F.desc("score"), "rank"], per=["uid"])
     return join_lookup(chosen, articles, ["rank"]).select("uid", "place", "eid")
@@ -80,34 +105,51 @@ def _links(actions: DataFrame, articles: DataFrame, rules: Rules) -> DataFrame:
     return materialize(onward.union(itself).union(popular))
 
 
-def _best_in_tile(listed: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _best_in_tile(listed: int, tiles: int, width: int) -> Callable:
+    """Turn rows of `shard`, `tile`, `uid`, `source`, `slot` and `weight` into the best per user.
+
+    The rows must be sorted by the first four. A tile's links have no `uid` and come first. The
+    other rows are readings, weighted by their days. A batch may end anywhere.
+    """
+    schema = pa.schema({"uid": "string", "rank": "int64", "score": "double"})
+
     # Nested functions are shipped whole, so executors need not have this package installed.
-    def runs(keys: np.ndarray) -> list[slice]:
-        cuts = np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
-        return [slice(start, end) for start, end in pairwise(cuts)]
-
-    def best(readings: pa.Table, links: pa.Table) -> pa.Table:
-        links, readings = links.sort_by("source"), readings.sort_by("uid")
-        sources, weights = links["source"].to_numpy(), links["weight"].to_numpy()
-        tile, slots = np.unique(links["target"].to_numpy(), return_inverse=True)
-        vectors = {sources[run.start]: (slots[run], weights[run]) for run in runs(sources)}
-        ranks, days = readings["rank"].to_numpy(), readings["days"].to_numpy()
-        users = readings["uid"].combine_chunks().dictionary_encode()
-
-        found = {"uid": [], "rank": [], "score": []}
-        for uid, own in zip(users.dictionary.to_pylist(), runs(users.indices.to_numpy())):
-            scores = np.zeros(len(tile))
-            for rank, times in [(_EVERYONE, 1), *zip(ranks[own], days[own])]:
-                if rank in vectors:
-                    scores[vectors[rank][0]] += times * vectors[rank][1]
+    def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(np.asarray(column).tolist() for column in batch.columns))
+
+    def by_source(links: Iterator[tuple]) -> Iterator[tuple]:
+        for source, onward in groupby(links, itemgetter(3)):
+            *_, slots, weights = zip(*onward)
+            yield source, (np.array(slots), np.array(weights))
+
+    def scores_by_user(rows: Iterator[tuple]) -> Iterator[tuple[str, np.ndarray]]:
+        vectors, popularity = {}, np.full(width, _RULED_OUT)
+        for uid, own in groupby(rows, itemgetter(2)):
+            if uid is None:
+                vectors = dict(by_source(own))
+                popularity.put(*vectors[_EVERYONE])
+                continue
+            scores = popularity.copy()
+            for *_, source, _, days in own:
+                if source in vectors:
+                    slots, weights = vectors[source]
+                    scores[slots] += days * weights
             # Rounding keeps the order of a floating-point sum from deciding ties.
-            scores = scores.round(9)
-            for _ in range(min(listed, np.count_nonzero(scores > _RULED_OUT))):
-                slot = scores.argmax()
-                for column, value in zip(found.values(), (uid, tile[slot], scores[slot])):
-                    column.append(value)
-                scores[slot] = _RULED_OUT
-        return pa.table(found, pa.schema({"uid": "string", "rank": "int64", "score": "double"}))
+            yield uid, scores.round(9)
+
+    def suggestions(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (_, tile), in_tile in groupby(rows, itemgetter(0, 1)):
+            for uid, scores in scores_by_user(in_tile):
+                for _ in range(min(listed, np.count_nonzero(scores > _RULED_OUT))):
+                    slot = scores.argmax()
+                    yield uid, slot * tiles + tile, scores[slot]
+                    scores[slot] = _RULED_OUT
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = suggestions(rows_in(batches))
+        while rows := list(islice(found, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     return best
 

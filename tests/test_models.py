@@ -1,18 +1,23 @@
 """The learned models: accuracy on held-out data, no use of the future, and tiny inputs."""
 
+import tracemalloc
 from collections import Counter
 from datetime import UTC, timedelta
+from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from helpgauge.models import recommendations
 from helpgauge.models.avoided import issues_avoided
 from helpgauge.models.forecast import forecast_week
 from helpgauge.models.recommendations import recommend
 from helpgauge.models.risk import RiskModel, backtest, read_histories
 from helpgauge.models.segments import MEASURES, segment_users
+from helpgauge.operators import overlap
 from helpgauge.operators.actions import to_actions
 from helpgauge.plans import learning
 from helpgauge.plans.common_sql import ACTIONS, EVENT_TIME, READS, with_visit_no
@@ -110,6 +115,56 @@ def test_even_the_weakest_link_outweighs_popularity(spark, tile_width):
     assert [eid for _, _, eid in rows_of(suggested)] == [f"f{n}" for n in (*range(1, 8), 9)]
 
 
+def peak_bytes_of_scoring(users):
+    """The most memory that one task takes for so many readers of the first of nine articles."""
+
+    def batches():
+        links = [(None, 0, rank, 1 / rank) for rank in range(1, 10)] + [(None, 1, 1, -np.inf)]
+        for start in range(0, users, 1000):
+            readings = [(f"u{user:06}", 1, 0, 1.0) for user in range(start, start + 1000)]
+            rows = [(0, 0, *row) for row in (readings if start else links + readings)]
+            yield pa.record_batch(
+                list(zip(*rows)), ["shard", "tile", "uid", "source", "slot", "weight"]
+            )
+
+    best = recommendations._best_in_tile(5, tiles=1, width=10)
+    tracemalloc.start()
+    try:
+        ranks = Counter(rank for batch in best(batches()) for rank in batch["rank"].to_pylist())
+        assert ranks == dict.fromkeys(range(2, 7), users)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_memory_for_suggestions_does_not_grow_with_the_users():
+    assert peak_bytes_of_scoring(30_000) < 1.25 * peak_bytes_of_scoring(6_000)
+
+
+@pytest.mark.parametrize(("tile_width", "tile_links"), [(1, 10_000), (5, 10_000), (4096, 40)])
+def test_suggestions_do_not_depend_on_batches_shards_or_tiles(
+    spark, configure, monkeypatch, tile_width, tile_links
+):
+    random = Random(0)
+    read = {f"u{user}": random.sample(range(12), random.randint(1, 12)) for user in range(40)}
+    scripts = {
+        user: " ".join(f"f{article}@10:{minute:02}" for minute, article in enumerate(articles))
+        for user, articles in read.items()
+    }
+    actions = to_actions(events(spark, **scripts))
+    in_one_piece = rows_of(recommend(actions))
+    assert len(in_one_piece) == sum(min(5, 12 - len(articles)) for articles in read.values())
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    monkeypatch.setattr(overlap, "SHARD_BYTES", 100)
+    monkeypatch.setattr(recommendations, "TILE_LINKS", tile_links)
+    assert rows_of(recommend(actions, tile_width=tile_width)) == in_one_piece
+
+
+def test_without_reads_nothing_is_suggested(spark):
+    assert rows_of(recommend(to_actions(events(spark, "i1@10:00")))) == []
+
+
 def test_segments_are_compact_and_ordered_by_activity(spark, data_dir):
     users = to_pandas(learning.user_segments(spark, data_dir)).sort_values("uid")
     counts = "count_if(type = 'f'), count_if(type = 'i'), count(DISTINCT event_time::DATE)"
