@@ -105,18 +105,20 @@ class DailyTable(_Table):
         super().__init__(folder, schema)
         self._day = day
 
-    def append(self, rows: DataFrame, batch: Column) -> None:
+    def append(self, rows: DataFrame, batch: Column) -> list[str]:
         """Add each day's rows as the batches that `batch` names, unless that day has them.
 
-        Rows are gathered by day, so that files are few and of even size.
+        Rows are gathered by day, so that files are few and of even size. Returns their days.
         """
         placed = rows.select(*self.columns, F.col(self._day).alias("day"), batch.alias("batch"))
         with self.folder.draft() as draft:
             placed.hint("rebalance", "day").write.partitionBy("day", "batch").parquet(draft.path)
-            for day in draft.labelled("day"):
+            days = draft.labelled("day")
+            for day in days:
                 for batch_no in (draft / f"day={day}").numbered("batch"):
                     name = f"batch={batch_no}"
                     (draft / f"day={day}" / name).publish_as(self._day_folder(day) / name)
+        return days
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only some days, given as `yyyy-MM-dd`."""

@@ -1,6 +1,8 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds the sample data at several sizes."""
 
 import os
+import re
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -60,6 +62,30 @@ def at_both_sizes(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def file_scans(spark, configure):
+    """A function that lists the folders scanned since its last call, once for every scan."""
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions_after(known):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = (run.executionId() for run in as_list(history.executionsList().reverse()))
+        return takewhile(lambda number: number > known, newest_first)
+
+    def scans():
+        nonlocal last_seen
+        new = list(executions_after(last_seen))
+        last_seen = max(new, default=last_seen)
+        nodes = (node for number in new for node in as_list(history.planGraph(number).allNodes()))
+        found = (re.search(r"^FileScan .*? paths\)\[(.*?)\]", node.desc()) for node in nodes)
+        return [path for match in found if match for path in match[1].split(", ")]
+
+    last_seen = next(executions_after(-1), -1)
+    return scans
+
+
 @pytest.fixture
 def home(spark, tmp_path):
     return Folder(spark, tmp_path)

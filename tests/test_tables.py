@@ -113,6 +113,50 @@ def test_a_small_load_reads_and_rewrites_only_the_days_that_it_affects(spark, ho
     assert len(restatement.outcomes.superseded()) == 1
 
 
+def test_the_first_loads_are_judged_without_a_search_for_earlier_actions(spark, home, file_scans):
+    Restatement(home).catch_up(events(spark, "f1@10:00 z:f1@10:00 / i1@10:05"))
+    scans = file_scans()
+    assert any(f"{home.path}/actions/" in path for path in scans)
+    assert not any(f"{home.path}/active_days" in path for path in scans)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_earlier_days_are_not_scanned_again_for_each_timeline_pass(spark, home, file_scans):
+    busy = [(n, 0, f"2021-03-01 10:{n:02}:00", "me", "a", "f") for n in range(60)]
+    restatement = Restatement(home)
+    restatement.catch_up(frame(spark, busy, schemas.EVENT))
+    file_scans()
+    next_day = (99, 1, "2021-03-02 09:00:00", "me", "b", "i")
+    restatement.catch_up(frame(spark, [next_day], schemas.EVENT))
+
+    # One scan samples the heavy keys for the join, and the other feeds the join.
+    assert sum(path.endswith("date=2021-03-01") for path in file_scans()) == 2
+    assert rows_of(restatement.log.read_batch(1), "seq", "change") == [(59, "update")]
+
+
+@pytest.mark.usefixtures("at_both_sizes")
+def test_restatement_of_repeated_null_and_unusable_rows(spark, home):
+    # Made-up rows: a load without actions, a read that comes twice, nulls and a corrupted time.
+    rows = [
+        (0, 0, "2021-03-01 09:00:00", None, "a", "f"),
+        (1, 1, "2021-03-01 23:59:00", "me", None, "f"),
+        (1, 1, "2021-03-01 23:59:00", "me", None, "f"),
+        (2, 2, "?", "me", "a", "i"),
+        (3, 2, None, "me", "a", None),
+        (4, 3, "2021-03-02 00:01:00", "me", None, "i"),
+    ]
+    recorded = frame(spark, rows, schemas.EVENT)
+    restatement = Restatement(home)
+    for last_load_no in (-1, 0, 2, 3):
+        restatement.catch_up(recorded.where(F.col("load_no") <= last_load_no))
+    assert rows_of(restatement.log.read(), "load_no", "seq", "change", "eid", "failed") == [
+        (1, 1, "insert", None, False),
+        (3, 1, "update", None, True),
+    ]
+    assert rows_of(restatement.outcomes.read(), "seq", "issue_seq") == [(1, 4)]
+
+
+@pytest.mark.usefixtures("at_both_sizes")
 def test_restating_in_several_steps_gives_the_same_log(spark, home, awkward_dir):
     recorded = read_events(spark, awkward_dir)
     restatement = Restatement(home)
