@@ -8,9 +8,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from helpgauge.session import with_settings
 
@@ -166,6 +167,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def summarize(rows: DataFrame, *aggregates: Column) -> dict[str, Any]:
+    """Small aggregates over all `rows`, by name, from one pass without a shuffle.
+
+    If `rows` are `cached`, the same pass fills the cache.
+    """
+    observation = Observation()
+    rows.observe(observation, *aggregates).select().write.format("noop").mode("append").save()
+    return observation.get
+
+
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.options(**SCRATCH_PARQUET).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -22,7 +22,7 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from bisect import bisect_left
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 from functools import partial
@@ -36,10 +36,9 @@ from helpgauge import schemas
 from helpgauge.functions.columns import ColumnOrName, as_column
 from helpgauge.functions.times import instant, micros
 from helpgauge.operators.actions import is_read_or_issue, with_action_time
-from helpgauge.operators.sizing import is_small
 from helpgauge.operators.watermarks import is_ahead, peak_time, with_receipt_time
 from helpgauge.rules import DEFAULT_RULES, Rules
-from helpgauge.sources.folders import Folder, cached
+from helpgauge.sources.folders import Folder, cached, summarize
 from helpgauge.sources.tables import AppendTable, no_rows
 from helpgauge.streaming.triggers import run_available
 
@@ -161,7 +160,7 @@ class ActionStream:
             if batch_id <= last.batch_id:
                 return
             timed = self._parse(events)
-            with nullcontext() if is_small(timed) else cached(timed):
+            with self._keeping_input(timed):
                 run = self._measure(timed, replace(last.following(), batch_id=batch_id))
                 if not run.input_rows:
                     run = replace(run, load_no=_last_empty_load(table, after=run.load_no))
@@ -170,10 +169,15 @@ class ActionStream:
     def _parse(self, events: DataFrame) -> DataFrame:
         return with_action_time(events).drop("ts").withColumn("ahead", is_ahead(self.rules))
 
+    def _keeping_input(self, timed: DataFrame) -> AbstractContextManager:
+        """A context that keeps what a run reads more than once. Counting takes a single pass."""
+        return nullcontext()
+
     def _measure(self, timed: DataFrame, run: Run) -> Run:
         """The run with its counts and the next watermark."""
         last_receipt = F.unix_micros(F.max("received_at"))
-        [measured] = timed.agg(
+        measured = summarize(
+            timed,
             F.coalesce(F.max("load_no"), F.lit(run.load_no)).alias("load_no"),
             F.count("*").alias("input_rows"),
             F.count_if(is_read_or_issue() & F.isnull("event_time")).alias("rejected"),
@@ -182,9 +186,9 @@ class ActionStream:
             F.unix_micros(F.max("event_time")).alias("max_action_time"),
             F.greatest(F.lit(run.peak), F.unix_micros(peak_time(self.rules))).alias("peak"),
             F.greatest(F.lit(run.last_receipt), last_receipt).alias("last_receipt"),
-        ).collect()
+        )
         trailing = measured["peak"] - micros(self.rules.watermark_delay)
-        return replace(run, **measured.asDict(), next_watermark=max(run.watermark, trailing))
+        return replace(run, **measured, next_watermark=max(run.watermark, trailing))
 
     def _resume(self) -> Run:
         return self.last_run()
@@ -287,6 +291,9 @@ class HoldingStream(ActionStream, ABC):
         earlier = map(self._held_folder, range(1, self._count_runs()))
         return [folder.path for folder in earlier if folder.exists()]
 
+    def _keeping_input(self, timed: DataFrame) -> AbstractContextManager:
+        return cached(timed)
+
     def _resume(self) -> Run:
         last = self.last_run()
         self._publish(last)

@@ -1,5 +1,8 @@
 """Other views of the action stream: without repeats, as visits, and as issues with context."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from helpgauge.functions.times import (
 )
 from helpgauge.operators.actions import is_issue, is_read, to_actions
 from helpgauge.operators.recent_reads import issues_with_recent_reads
+from helpgauge.operators.sizing import is_small
+from helpgauge.sources.folders import cached
 from helpgauge.sources.tables import AppendTable
 from helpgauge.streaming.action_stream import HoldingStream, Run
 from helpgauge.streaming.table_stream import TableStream
@@ -92,3 +97,11 @@ class TicketContextStream(HoldingStream):
         return issues.withColumn("held", F.lit(False)).unionByName(
             waiting.withColumn("held", F.lit(True)), allowMissingColumns=True
         )
+
+    @contextmanager
+    def _keeping_input(self, timed: DataFrame) -> Iterator[None]:
+        """A large run passes over the held rows up to four times, so it keeps those as well."""
+        held = self.held()
+        is_large = not (is_small(held) and is_small(timed))
+        with cached(timed), cached(held) if is_large and held.inputFiles() else nullcontext():
+            yield

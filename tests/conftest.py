@@ -63,8 +63,8 @@ def at_both_sizes(request):
 
 
 @pytest.fixture
-def file_scans(spark, configure):
-    """A function that lists the folders scanned since its last call, once for every scan."""
+def executed_plans(spark, configure):
+    """A function that lists the plans run since its last call, each as the text of its nodes."""
     configure({"spark.sql.maxMetadataStringLength": 1000})
     history = spark._jsparkSession.sharedState().statusStore()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
@@ -74,15 +74,25 @@ def file_scans(spark, configure):
         newest_first = (run.executionId() for run in as_list(history.executionsList().reverse()))
         return takewhile(lambda number: number > known, newest_first)
 
-    def scans():
+    def plans():
         nonlocal last_seen
-        new = list(executions_after(last_seen))
+        new = sorted(executions_after(last_seen))
         last_seen = max(new, default=last_seen)
-        nodes = (node for number in new for node in as_list(history.planGraph(number).allNodes()))
-        found = (re.search(r"^FileScan .*? paths\)\[(.*?)\]", node.desc()) for node in nodes)
-        return [path for match in found if match for path in match[1].split(", ")]
+        return [[node.desc() for node in as_list(history.planGraph(no).allNodes())] for no in new]
 
     last_seen = next(executions_after(-1), -1)
+    return plans
+
+
+@pytest.fixture
+def file_scans(executed_plans):
+    """A function that lists the folders scanned since its last call, once for every scan."""
+
+    def scans():
+        nodes = (node for plan in executed_plans() for node in plan)
+        found = (re.search(r"^FileScan .*? paths\)\[(.*?)\]", node) for node in nodes)
+        return [path for match in found if match for path in match[1].split(", ")]
+
     return scans
 
 

@@ -107,6 +107,13 @@ def test_a_backfill_hands_over_only_what_is_undecided(spark, home):
     assert rows_of(classifier.held(), "eid") == [("f2",)]
 
 
+def test_a_backfill_of_no_rows_skips_no_load(spark, home):
+    classifier = DeadlineClassifier(home / "outcomes", home / "checkpoint")
+    classifier.backfill(AppendTable(home / "events", schemas.EVENT).read())
+    run = classifier.last_run()
+    assert (run.run_no, run.input_rows, run.next_watermark, run.backlog_end) == (1, 0, 0, None)
+
+
 def test_the_stream_skips_the_loads_that_were_backfilled(spark, home):
     recorded = events(spark, "f1@10:00 / i1@10:01")
     table = AppendTable(home / "events", schemas.EVENT)

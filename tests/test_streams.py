@@ -69,6 +69,49 @@ def test_an_issue_waits_for_delayed_reads_and_old_reads_are_forgotten(spark, hom
     assert rows_of(stream.held(), "eid") == [("f4",)]
 
 
+@pytest.mark.usefixtures("at_both_sizes")
+def test_the_context_of_repeated_null_and_unusable_rows(spark, home):
+    # Made-up rows: a load without actions, rows that come twice, nulls and a corrupted time.
+    read, issue = (1, 1, str(at("10:00")), "me", None, "f"), (5, 2, str(at("10:03")), "z", "t", "i")
+    rows = [
+        (0, 0, str(at("09:00")), None, "a", "f"),
+        *[read, issue] * 2,
+        (2, 1, "?", "me", "a", "f"),
+        (3, 2, str(at("10:01")), "me", "b", "f"),
+        (4, 2, str(at("10:02")), "me", None, "i"),
+        (6, 2, None, "me", "c", None),
+    ]
+    stream = streamed(TicketContextStream, home, frame(spark, rows, schemas.EVENT))
+    stream.settle()
+    context = rows_of(stream.table.read(), "seq", "eid", "recent_reads", "first_eid", "last_eid")
+    assert context == [(4, None, 3, None, "b"), (5, "t", 0, None, None)]
+    counts = rows_of(stream.progress(), "run_no", "input_rows", "rejected", "max_action_time")
+    assert counts[:3] == [(1, 1, 1, None), (2, 3, 1, at("10:00")), (3, 5, 0, at("10:03"))]
+
+
+def test_a_small_batch_is_counted_in_the_pass_that_caches_it(spark, home, executed_plans):
+    streamed(TicketContextStream, home, events(spark, "f1@10:00 i1@10:01 f2@10:30"))
+    counting, judging = ("\n".join(plan) for plan in executed_plans() if "RLIKE" in str(plan))
+    assert "InMemoryTableScan" in counting
+    assert "Exchange" not in counting
+    assert judging.count("InMemoryTableScan") == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_run_caches_the_held_rows_until_it_ends(spark, home, monkeypatch):
+    advance, held_rows, was_cached = TicketContextStream.advance, [], []
+
+    def watching(stream, held, actions, run):
+        held_rows.append(held)
+        was_cached.append(held.storageLevel.useMemory)
+        return advance(stream, held, actions, run)
+
+    monkeypatch.setattr(TicketContextStream, "advance", watching)
+    streamed(TicketContextStream, home, events(spark, "f1@10:00 / i1@10:01 f2@10:30"))
+    assert was_cached == [False, True]
+    assert not any(held.storageLevel.useMemory for held in held_rows)
+
+
 def failures_at(spark, home, *clocks):
     table = AppendTable(home / "outcomes", schemas.OUTCOME)
     rows = [(at(clock), "f1", 0, 1, at(clock), "i1", "me", 0) for clock in clocks]
