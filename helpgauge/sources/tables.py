@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpgauge.schemas import column_names
-from helpgauge.sources.folders import Folder
+from helpgauge.sources.folders import Folder, summarize
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -187,7 +187,7 @@ class PartitionedTable(_Table):
             deleted: The condition under which a change removes its row.
         """
         # Read even changes that are then skipped: a stateful stream saves its state only when read.
-        touched = [part_no for [part_no] in changes.select(part_of).distinct().collect()]
+        touched = summarize(changes, F.collect_set(part_of).alias("parts"))["parts"]
         if self.has_merged(version):
             return
         stored = self.read(touched)

@@ -47,6 +47,17 @@ def test_a_merge_rewrites_only_the_parts_that_change(spark, home):
     assert table.superseded() == [f"{table.folder.path}/part={day}/version=0" for day in (1, 2)]
 
 
+def test_a_merge_of_empty_repeated_and_null_changes(spark, home):
+    table = PartitionedTable(home / "table", "day INT, name STRING")
+    twice = frame(spark, [(-1, None), (-1, None), (2, "a")], table.schema)
+    for version, changes in enumerate([table.read(), twice, twice.where("day > 2")]):
+        table.merge(changes, version, key=["day", "name"], part_of=F.col("day"))
+        assert table.last_merged() == version
+    assert rows_of(table.read()) == [(-1, None), (-1, None), (2, "a")]
+    assert table.parts() == [-1, 2]
+    assert table.superseded() == []
+
+
 def test_a_merge_that_stops_between_parts_is_completed(spark, home, monkeypatch):
     table = PartitionedTable(home / "table", "id BIGINT")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
